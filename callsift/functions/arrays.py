@@ -7,10 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Function = Callable[[Column], Column] | str
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+
+def each(items: Column, function: Function) -> Column:
+    """``transform``, which also takes the function as the text of an SQL lambda."""
+    if isinstance(function, str):
+        return F.call_function("transform", items, F.expr(function))
+    return F.transform(items, lambda item: function(item))
+
+
+def let(value: Column, body: Function) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` or its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return each(F.array(value), body)[0]
 
 
 def total(numbers: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
-from callsift.functions.text import char_ngrams, clean_key, is_long_enough, tokens
+from callsift.functions.text import WORD, char_ngrams, clean_key, is_long_enough, tokens
 from callsift.learning.terms import ANY_TEXT, default_terms, is_held_out, telling_terms
 from callsift.operators.joins import join_skewed
 from callsift.operators.language import UNKNOWN, LanguageDetector
@@ -76,9 +76,10 @@ def fit_detector(texts: DataFrame) -> DataFrame:
     return telling_terms(examples).union(default_terms(commonest)).toDF("lang", "feature", "weight")
 
 
-class LearnedDetector(LanguageDetector):
-    """Detects languages by a model from :func:`fit_detector`. Without letters a text is unknown."""
+def learned_detector(model: DataFrame) -> LanguageDetector:
+    """The detector for a model from :func:`fit_detector`. A text without letters is unknown."""
 
-    def __call__(self, rows: DataFrame, features: Column | None = None) -> DataFrame:
-        shapes = F.array_append(word_shapes("transcript"), ANY_TEXT)
-        return super().__call__(rows, F.when(F.col("transcript").rlike(r"\p{L}"), shapes))
+    def features(text: str) -> Column:
+        return F.when(F.col(text).rlike(WORD), F.array_append(word_shapes(text), ANY_TEXT))
+
+    return LanguageDetector(model, features)

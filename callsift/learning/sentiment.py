@@ -12,8 +12,9 @@ from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import tokens
 from callsift.learning.terms import ANY_TEXT
+from callsift.operators.judges import Judge
 from callsift.operators.lookup import Lookup
-from callsift.operators.sentiment import NEGATORS
+from callsift.operators.sentiment import is_negated
 from callsift.sources.scratch import materialize
 
 # The size of the model. Up to a few thousand terms, the regression is solved in a single pass.
@@ -29,13 +30,10 @@ MIN_EVIDENCE = 2.0
 def mood_terms(words: Column) -> Column:
     """The distinct words of a text. After a negator, a word is a term of its own."""
 
-    def marked(said: Column) -> Column:
-        return F.transform(
-            said,
-            lambda word, i: F.concat_ws(" ", F.when(F.get(said, i - 1).isin(*NEGATORS), "not"), word),
-        )
+    def marked(word: Column, i: Column) -> Column:
+        return F.when(is_negated(words, i), F.concat(F.lit("not "), word)).otherwise(word)
 
-    return F.array_distinct(let(words, marked))
+    return F.array_distinct(F.transform(words, marked))
 
 
 def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
@@ -43,7 +41,7 @@ def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
 
     The row of the empty term is the intercept.
     """
-    terms = mood_terms(tokens("translated_transcript"))
+    terms = let(tokens("translated_transcript"), mood_terms)
     examples = calls.select(terms.alias("terms"), F.col("reviewed_sentiment").alias("label"))
     examples = materialize(examples, "examples")
     n_calls, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
@@ -63,19 +61,21 @@ def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
     return calls.sparkSession.createDataFrame(model)
 
 
-class LearnedScorer:
+class LearnedScorer(Judge):
     """Adds ``sentiment`` by a model from :func:`fit_scorer`. It fits an ``Enricher``."""
 
     def __init__(self, model: DataFrame):
         self._lookup = Lookup.of(model.select(F.col("term").alias("key"), F.col("weight").alias("value")))
 
-    def __call__(self, rows: DataFrame, words: Column | None = None) -> DataFrame:
-        words = tokens("translated_transcript") if words is None else words
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        return self._lookup.bind(rows, F.array_append(let(words, mood_terms), ANY_TEXT))
+
+    def verdict(self, words: Column) -> Column:
         terms = F.array_append(mood_terms(words), ANY_TEXT)
-        weights = F.array_compact(F.transform(terms, self._lookup.value))
+        weights = F.array_compact(F.transform(terms, self._lookup.get))
         score = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score))
-        return self._lookup.compute(rows, terms, sentiment=F.round(bounded, SCORE_PLACES))
+        bounded = let(score, "score -> if(abs(score) > 1, signum(score), score)")
+        return F.struct(F.round(bounded, SCORE_PLACES).alias("sentiment"))
 
 
 def _strongest_terms(examples: DataFrame, mean: float, spread: float, n_terms: int) -> list[str]:

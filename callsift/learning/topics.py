@@ -61,9 +61,11 @@ class LearnedClassifier(TopicClassifier):
     def __init__(self, database: Database):
         super().__init__(database.read(LEARNED_TAXONOMY), database.read(LEARNED_TERMS))
 
-    def __call__(self, rows: DataFrame, words: Column | None = None) -> DataFrame:
-        words = tokens("translated_transcript") if words is None else words
-        return super().__call__(rows, F.array_append(F.array_distinct(words), ANY_TEXT))
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        return super().bind(rows, F.array_append(words, ANY_TEXT))
+
+    def verdict(self, words: Column) -> Column:
+        return super().verdict(F.array_append(F.array_distinct(words), ANY_TEXT))
 
 
 def _seen_pairs(calls: DataFrame) -> DataFrame:

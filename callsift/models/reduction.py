@@ -8,6 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def aggregate_text(
     ship_code()
     parts = limit_concurrency(rows.select(*keys, text), model).select(
         *keys,
-        F.spark_partition_id().alias("branch"),
+        F.lit(None).cast("int").alias("branch"),
         F.col(text).alias("answer"),
         F.lit(1).cast("bigint").alias("n_calls"),
         F.lit(None).cast("string").alias("error"),
@@ -94,7 +95,8 @@ def name_topics(
 class _Reducer:
     """Turns the rows of one task, sorted by ``keys``, into one row per key.
 
-    It holds one Arrow batch at a time. The last key's answer is carried into the next batch.
+    It holds one Arrow batch at a time. The last key's answer is carried into the next batch. Rows
+    that are in no branch of the tree yet form this task's own.
     """
 
     def __init__(self, keys: Sequence[str], model: Model, instruction: str, limit: int):
@@ -116,6 +118,8 @@ class _Reducer:
 
     def _merge(self, rows: list[dict]) -> dict:
         merged = rows[0] | {"n_calls": sum(row["n_calls"] for row in rows), "answer": None}
+        if merged["branch"] is None:
+            merged["branch"] = TaskContext.get().partitionId()
         merged["error"] = next((row["error"] for row in rows if row["error"]), None)
         texts = [row["answer"] for row in rows if row["answer"] is not None]
         while texts and not merged["error"]:

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import let
 from callsift.functions.text import tokens
+from callsift.operators.judges import Judge
 from callsift.operators.scoring import CueScorer
 from callsift.operators.taxonomy import FALLBACK_LABEL, Taxonomy
 from callsift.session import side_by_side
 
+_CHOICE = f"""
+    offer -> coalesce(
+        get(filter(offer.ranking, entry -> array_contains(offer.labels, entry.label)), 0),
+        struct(
+            if(offer.ranking IS NOT NULL AND array_contains(offer.labels, '{FALLBACK_LABEL}'),
+                '{FALLBACK_LABEL}', NULL) AS label,
+            bigint(NULL) AS score))
+"""
+
 
 def choose_label(ranking: Column, candidates: Column) -> Column:
     """The first ``(label, score)`` of a :class:`CueScorer` ranking that is among ``candidates``.
@@ -17,10 +28,7 @@ def choose_label(ranking: Column, candidates: Column) -> Column:
     Candidates may differ from row to row. If none is ranked, the score is null and the label is
     ``N/A`` where that is on offer. A null text, and so a null ranking, gets no label at all.
     """
-    winner = F.get(F.filter(ranking, lambda entry: F.array_contains(candidates, entry["label"])), 0)
-    falls_back = ranking.isNotNull() & F.array_contains(candidates, FALLBACK_LABEL)
-    label = F.coalesce(winner["label"], F.when(falls_back, FALLBACK_LABEL))
-    return F.struct(label.alias("label"), winner["score"].alias("score"))
+    return let(F.struct(ranking.alias("ranking"), candidates.alias("labels")), _CHOICE)
 
 
 def scorable_labels(pairs: DataFrame) -> DataFrame:
@@ -44,7 +52,24 @@ def taxonomy_cues(pairs: DataFrame, label_terms: DataFrame) -> DataFrame:
     return listed.join(scorable_labels(pairs), matching).select("label", "term", "weight")
 
 
-class TopicClassifier:
+class TextClassifier(Judge):
+    """Adds the best ``label`` among each row's own ``candidates``, and its ``score``.
+
+    ``cues`` has the columns ``label``, spelled like the candidates, ``term`` and ``weight``.
+    """
+
+    def __init__(self, cues: DataFrame, candidates: Column):
+        self._scorer = CueScorer(cues)
+        self._candidates = candidates
+
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        return self._scorer.lookup.bind(rows, words)
+
+    def verdict(self, words: Column) -> Column:
+        return choose_label(self._scorer.ranking(words), self._candidates)
+
+
+class TopicClassifier(Judge):
     """Adds ``primary_topic``, its ``topic_score``, and ``secondary_topic`` among its children.
 
     ``pairs`` is the taxonomy; ``label_terms`` has ``label`` (in any case), ``term`` and ``weight``.
@@ -58,16 +83,21 @@ class TopicClassifier:
             lambda: CueScorer(taxonomy_cues(pairs, label_terms)),
         )
 
-    def __call__(self, rows: DataFrame, words: Column | None = None) -> DataFrame:
-        """``words`` are those of ``translated_transcript`` by default."""
-        words = tokens("translated_transcript") if words is None else words
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        contenders = F.flatten(F.array_compact(F.transform(words, self._scorer.lookup.get)))["label"]
+        rows = self._scorer.lookup.bind(rows, words)
+        return self.taxonomy.bind(rows, F.array_append(contenders, FALLBACK_LABEL))
+
+    def verdict(self, words: Column) -> Column:
+        def both_levels(ranking: Column) -> Column:
+            def with_subtopic(topic: Column) -> Column:
+                subtopic = choose_label(ranking, self.taxonomy.subtopics(topic["label"]))
+                return F.struct(
+                    topic["label"].alias("primary_topic"),
+                    topic["score"].alias("topic_score"),
+                    subtopic["label"].alias("secondary_topic"),
+                )
 
-        def choose(candidates: Column) -> Column:
-            return choose_label(F.col("_ranking"), candidates)
+            return let(choose_label(ranking, self.taxonomy.topics()), with_subtopic)
 
-        rows = self._scorer.rank(rows, words, "_ranking")
-        rows = self.taxonomy.offer_topics(rows, "_topic", choose)
-        rows = rows.withColumn("primary_topic", F.col("_topic.label"))
-        rows = self.taxonomy.offer_subtopics(rows, "_subtopic", choose)
-        results = {"topic_score": F.col("_topic.score"), "secondary_topic": F.col("_subtopic.label")}
-        return rows.withColumns(results).drop("_ranking", "_topic", "_subtopic")
+        return let(self._scorer.ranking(words), both_levels)

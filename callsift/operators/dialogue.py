@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.text import find_all, strip_blanks, tokens
+from callsift.functions.text import find_all, strip_blanks
 from callsift.operators.ranking import latest
 from callsift.operators.sentiment import SentimentScorer, sentiment_of
 
@@ -89,8 +89,7 @@ def speaker_sentiment(
     calls: DataFrame, scorer: SentimentScorer, key: str = "interaction_id"
 ) -> DataFrame:
     """Score each speaker's pooled turns, and the customer's first and last turn on their own."""
-    turns = calls.select(key, F.inline_outer(speaker_turns()))
-    turns = scorer.attach_evidence(turns, tokens("utterance"), "evidence")
+    turns = scorer(calls.select(key, F.inline_outer(speaker_turns())), "utterance")
     net, strength = F.col("evidence.net"), F.col("evidence.strength")
 
     def pooled(speaker: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ PAGE_SIZE = 2000
 # A frequent-items sketch with this many slots is off by at most 3.5 / slots of all it was fed.
 SKETCH_SLOTS = 2**16
 SKETCH_ERROR = 3.5
+SKETCHES_PER_MERGE = 64
 
 
 def propose_topics(
@@ -75,29 +78,35 @@ def _pick_disjoint(candidates: DataFrame, n_topics: int) -> list[str]:
 def frequent_phrases(calls: DataFrame, stop_words: StopWords, share: float = 0.01) -> DataFrame:
     """The two-word phrases that at least ``share`` of the translated calls mention.
 
-    One pass feeds a sketch of fixed size, so the long tail of rare phrases is never shuffled.
-    Counts are off by at most a quarter of ``share`` of the calls. No frequent phrase is missed, and
-    none below half the share is reported. If the texts are too long for the sketch to guarantee
-    this, the phrases are counted exactly instead.
+    Each task feeds a sketch of fixed size, so the long tail of rare phrases is never shuffled. No
+    frequent phrase is missed, none below half the share is reported, and counts are off by less
+    than half the share. Where texts are too long for sketches to promise this, counting is exact.
     """
     worded = stop_words.blank(calls, tokens("translated_transcript"), "words")
     mentions = worded.select(F.posexplode_outer(phrases("words", 2, 2)).alias("position", "phrase"))
     tracked = SKETCH_SLOTS * 3 // 4
-    sketch = mentions.agg(
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("total_calls"),
-        F.count("phrase").alias("n_mentions"),
-        F.expr(f"approx_top_k(phrase, {tracked}, {tracked}) FILTER (WHERE phrase IS NOT NULL)").alias("top"),
+    top = F.expr(f"approx_top_k(phrase, {tracked}, {tracked}) FILTER (WHERE phrase IS NOT NULL)")
+    sketches = (
+        mentions.withColumn("branch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("branch")
+        .agg(
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_calls"),
+            F.count("phrase").alias("n_mentions"),
+            top.alias("top"),
+        )
     )
-    sketch = materialize(sketch, "sketch")
-    total_calls, n_mentions = sketch.select("total_calls", "n_mentions").first()
+    sketches = materialize(sketches, "sketches")
+    n_calls, n_mentions = sketches.agg(F.sum("n_calls"), F.sum("n_mentions")).fillna(0).first()
 
-    tolerance = share * total_calls / 4
-    if n_mentions <= tracked or n_mentions * SKETCH_ERROR / SKETCH_SLOTS <= tolerance:
-        counts = sketch.select(F.inline("top"))
+    # A sketch may overcount a phrase by its error, and leave out one of twice that count.
+    error = n_mentions * SKETCH_ERROR / SKETCH_SLOTS
+    if 3 * error <= share * n_calls / 2:
+        counts = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count"))
     else:
-        counts = mentions.dropna().groupBy("phrase").count()
+        counts, error = mentions.dropna().groupBy("phrase").count(), 0
+    threshold = max(math.floor(share * n_calls - 2 * error), share * n_calls / 2)
     return (
         counts.toDF("phrase", "approx_calls")
-        .where(F.col("approx_calls") >= share * total_calls - tolerance)
-        .withColumn("total_calls", F.lit(total_calls).cast("bigint"))
+        .where(F.col("approx_calls") >= threshold)
+        .withColumn("total_calls", F.lit(n_calls).cast("bigint"))
     )

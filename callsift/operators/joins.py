@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 SALTS = 256
 

@@ -1,0 +1,43 @@
+"""Steps that read a text as a sequence of words, and can share the work of cutting it up."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callsift.functions.arrays import let
+from callsift.functions.text import tokens
+from callsift.operators.columns import compute_once
+
+
+class Judge(ABC):
+    """Finds something out about each text from its words, such as its mood or its topic."""
+
+    @abstractmethod
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Bind the lookups that :meth:`verdict` uses on these words."""
+
+    @abstractmethod
+    def verdict(self, words: Column) -> Column:
+        """A struct of the columns to add. ``words`` is cheap to use any number of times."""
+
+    def __call__(self, rows: DataFrame, text: str = "translated_transcript") -> DataFrame:
+        return judge_together(rows, text, self)
+
+
+def judge_together(rows: DataFrame, text: str, *judges: Judge) -> DataFrame:
+    """Add the columns of all ``judges``, cutting each text into words only once."""
+    words = tokens(text)
+    bound = rows
+    for judge in judges:
+        bound = judge.bind(bound, words)
+    verdicts = let(words, lambda said: F.struct(*(judge.verdict(said) for judge in judges)))
+    judged = compute_once(bound, _verdicts=verdicts)
+    added = {
+        name: f"_verdicts.{verdict.name}.{name}"
+        for verdict in judged.schema["_verdicts"].dataType
+        for name in verdict.dataType.names
+    }
+    return judged.selectExpr(*({name: f"`{name}`" for name in rows.columns} | added).values())

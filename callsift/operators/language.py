@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +22,15 @@ def needs_translation() -> Column:
 class LanguageDetector:
     """Adds ``original_language``: the best-scoring profile, or ``unknown`` if none matches.
 
-    ``profiles`` has the columns ``lang``, ``feature`` and ``weight``.
+    ``profiles`` has the columns ``lang``, ``feature`` and ``weight``. Its features are words unless
+    ``features`` says otherwise; pass ``char_ngrams`` for profiles of letter sequences.
     """
 
-    def __init__(self, profiles: DataFrame):
+    def __init__(self, profiles: DataFrame, features: Callable[[str], Column] = tokens):
         self._scorer = CueScorer(profiles.withColumnsRenamed({"lang": "label", "feature": "term"}))
+        self._features = features("transcript")
+        best = F.get(self._scorer.ranking(self._features), 0)
+        self._language = F.coalesce(best["label"], F.lit(UNKNOWN))
 
-    def __call__(self, rows: DataFrame, features: Column | None = None) -> DataFrame:
-        """``features`` are the words of ``transcript`` by default.
-
-        Pass ``char_ngrams("transcript")`` for profiles of character sequences.
-        """
-        features = tokens("transcript") if features is None else features
-        ranked = self._scorer.rank(rows, features, "_ranking")
-        language = F.coalesce(F.get("_ranking", 0)["label"], F.lit(UNKNOWN))
-        return ranked.withColumn("original_language", language).drop("_ranking")
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self._scorer.lookup.compute(rows, self._features, original_language=self._language)

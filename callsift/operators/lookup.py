@@ -8,6 +8,7 @@ each text is resolved where it was read. Larger lists take the join, with the sa
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
@@ -21,27 +22,30 @@ from callsift.sources.scratch import materialize
 MAX_INLINE_ENTRIES = 200_000
 MAX_INLINE_BYTES = 16 * 2**20
 
+_BUCKETS_PER_ROW = 64
+
 
 class Lookup(ABC):
-    """A table of unique, non-null ``key`` strings and their non-null ``value``, ready for use.
+    """A table of unique, non-null ``key`` strings and their non-null ``value``, for expressions.
 
-    Write an expression over an array of keys with :meth:`value`, and evaluate it with
-    :meth:`compute`::
+    Spark searches a map from front to back, so both kinds deal their keys into many tiny maps by
+    hash. For example::
 
-        lookup.compute(rows, keys, values=F.transform(keys, lookup.value))
+        lookup.compute(rows, words, english=F.transform(words, lookup.get))
     """
 
     @staticmethod
     def of(entries: DataFrame) -> Lookup:
         """Measure ``entries`` and prepare the way of looking up that suits their size."""
-        entry = F.array(F.hash("key").cast("string"), "key", F.to_json(F.array("value")))
-        fits = (F.count("*") <= MAX_INLINE_ENTRIES) & (
-            F.coalesce(F.sum(F.octet_length("entry")), F.lit(0)) <= MAX_INLINE_BYTES
+        fits = (
+            f"count(*) <= {MAX_INLINE_ENTRIES} "
+            f"AND coalesce(sum(octet_length(entry)), 0) <= {MAX_INLINE_BYTES}"
         )
+        entry = "to_json(array(string(hash(key)), key, to_json(array(value)))) AS entry"
         [(listed,)] = (
-            entries.select(F.to_json(entry).alias("entry"))
+            entries.selectExpr(entry)
             .limit(MAX_INLINE_ENTRIES + 1)
-            .agg(F.when(fits, F.array_join(F.collect_list("entry"), ",")).alias("listed"))
+            .selectExpr(f"if({fits}, array_join(collect_list(entry), ','), NULL) AS listed")
             .collect()
         )
         if listed is None:
@@ -49,28 +53,29 @@ class Lookup(ABC):
         return InlineLookup(json.loads(f"[{listed}]"), entries.schema["value"].dataType)
 
     @abstractmethod
-    def code(self, key: Column, index: Column) -> Column:
-        """A cheap stand-in for the value of the key at ``index``; null if the key is not listed."""
+    def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
+        """Let expressions on ``rows`` look up each row's array of ``keys``. May add a column."""
+
+    @abstractmethod
+    def code(self, key: Column) -> Column:
+        """A stand-in for the key's value that is cheap to compare; null if it is not listed."""
 
     @abstractmethod
     def decode(self, code: Column) -> Column:
         """The value that a code stands for."""
 
-    @abstractmethod
+    def get(self, key: Column) -> Column:
+        """The key's value; null if it is not listed."""
+        return self.decode(self.code(key))
+
     def compute(self, rows: DataFrame, keys: Column, **columns: Column) -> DataFrame:
         """Add ``columns``, whose expressions look up elements of the array ``keys``."""
-
-    def value(self, key: Column, index: Column) -> Column:
-        """The value of the key at ``index``; null if the key is not listed."""
-        return self.decode(self.code(key, index))
+        computed = compute_once(self.bind(rows, keys), **columns)
+        return computed.drop(*set(computed.columns).difference(rows.columns, columns))
 
 
 class InlineLookup(Lookup):
-    """A small list as a constant: no shuffle, and usable on a streaming DataFrame.
-
-    Spark searches a map from front to back, so the keys are dealt into many tiny maps by hash.
-    A code is a position among the distinct values.
-    """
+    """A small list as a constant: no shuffle, and usable on a streaming DataFrame."""
 
     def __init__(self, entries: list[list[str]], value_type: DataType):
         # One key per map is quickest to search; long lists take fuller maps, which ship faster.
@@ -80,37 +85,52 @@ class InlineLookup(Lookup):
             code = codes.setdefault(bracketed[1:-1], len(codes))
             buckets[int(key_hash) % len(buckets)][key] = code
         self._n_buckets = F.lit(len(buckets))
-        self._buckets = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        self._buckets = F.from_json(
+            F.lit(json.dumps([bucket or None for bucket in buckets])), "array<map<string,int>>"
+        )
         self._values = F.from_json(F.lit(f"[{','.join(codes)}]"), ArrayType(value_type))
 
-    def code(self, key: Column, index: Column) -> Column:
+    def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
+        return rows
+
+    def code(self, key: Column) -> Column:
         return F.get(self._buckets, F.pmod(F.hash(key), self._n_buckets))[key]
 
     def decode(self, code: Column) -> Column:
         return F.get(self._values, code)
 
-    def compute(self, rows: DataFrame, keys: Column, **columns: Column) -> DataFrame:
-        return compute_once(rows, **columns)
-
 
 class JoinedLookup(Lookup):
-    """A list of any size, joined to the exploded keys. Needs a batch DataFrame."""
+    """A list of any size. A join brings each row just the entries that its own keys need."""
 
     def __init__(self, entries: DataFrame):
-        self._entries = entries.select(F.col("key").alias("_key"), F.col("value").alias("_value"))
+        self._entries = entries.select("key", "value")
+        self._column = f"_entries_{uuid.uuid4().hex}"
+
+    def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
+        # Generated ids are only stable once stored: a retried task could number rows differently.
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
+        wanted = numbered.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
+        needed = (
+            join_skewed(wanted, self._entries, ["key"], ["_row"])
+            .repartition("_row")
+            .groupBy("_row", self._bucket(F.col("key")).alias("bucket"))
+            .agg(_as_map("key", "value").alias("entries"))
+            .groupBy("_row")
+            .agg(_as_map("bucket", "entries").alias(self._column))
+        )
+        return numbered.join(needed, "_row", "left").drop("_row")
 
-    def code(self, key: Column, index: Column) -> Column:
-        return F.get("_values", index)
+    def code(self, key: Column) -> Column:
+        return F.col(self._column)[self._bucket(key)][key]
 
     def decode(self, code: Column) -> Column:
         return code
 
-    def compute(self, rows: DataFrame, keys: Column, **columns: Column) -> DataFrame:
-        # Generated ids are only stable once stored: a retried task could number rows differently.
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
-        words = numbered.select("_row", F.posexplode(keys).alias("_index", "_key"))
-        found = join_skewed(words, self._entries, ["_key"], ["_row", "_index"], "left")
-        in_order = F.sort_array(F.collect_list(F.struct("_index", "_value")))["_value"]
-        values = found.groupBy("_row").agg(in_order.alias("_values"))
-        resolved = numbered.join(values, "_row", "left")
-        return compute_once(resolved, **columns).drop("_row", "_values")
+    @staticmethod
+    def _bucket(key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(_BUCKETS_PER_ROW))
+
+
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))

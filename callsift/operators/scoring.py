@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import let
-from callsift.operators.columns import compute_once
+from callsift.functions.arrays import each, let
 from callsift.operators.lookup import Lookup
 
-# From ``_hits``, an array of (cues, times), to one (label, points) for each cue.
+# From a term's (cues, times) to one (label, points) for each cue.
 _POINTS = """
-    flatten(transform(_hits, hit -> transform(hit.cues, cue ->
-        struct(cue.label AS label, cue.weight * hit.times AS points))))
+    hit -> transform(hit.cues, cue -> struct(cue.label AS label, cue.weight * hit.times AS points))
 """
 
-# From ``_points`` to one (label, score) for each label, best first.
+# From an array of (label, points) to one (label, score) for each label, best first.
 _RANKING = """
-    transform(
-        sort_array(transform(array_distinct(_points.label), name -> struct(
-            aggregate(_points, 0L, (sum, p) -> if(p.label = name, sum - p.points, sum)) AS negated,
+    earned -> transform(
+        sort_array(transform(array_distinct(earned.label), name -> struct(
+            aggregate(earned, 0L, (sum, e) -> if(e.label = name, sum - e.points, sum)) AS negated,
             name AS label))),
         entry -> struct(entry.label AS label, -entry.negated AS score))
 """
@@ -30,36 +28,32 @@ def distinct_cues(cues: DataFrame) -> DataFrame:
 
     Incomplete rows go, terms are lower-cased, and a repeated pair keeps its greatest weight.
     """
-    complete = cues.dropna(subset=["label", "term", "weight"])
-    return complete.groupBy("label", F.lower("term").alias("term")).agg(
-        F.max("weight").cast("bigint").alias("weight")
-    )
+    complete = cues.selectExpr("label", "lower(term) AS term", "bigint(weight) AS weight").dropna()
+    return complete.repartition("term").groupBy("label", "term").agg(F.max("weight").alias("weight"))
 
 
 class CueScorer:
     """Sums, for each label, the weights of its terms over all their occurrences in a text."""
 
     def __init__(self, cues: DataFrame):
-        weights = F.sort_array(F.collect_list(F.struct("label", "weight")))
-        by_term = distinct_cues(cues).groupBy(F.col("term").alias("key"))
-        self._lookup = Lookup.of(by_term.agg(weights.alias("value")))
+        weights = F.expr("sort_array(collect_list(struct(label, weight)))")
+        self.lookup = Lookup.of(distinct_cues(cues).groupBy("term").agg(weights).toDF("key", "value"))
 
-    def rank(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add the array of ``(label, score)`` for all labels that ``words`` match at least once.
+    def ranking(self, words: Column) -> Column:
+        """The array of ``(label, score)`` for all labels that ``words`` match at least once.
 
         The highest score comes first, and ties are in code point order of the labels.
         """
-        codes = F.array_compact(F.transform(words, self._lookup.code))
-        rows = self._lookup.compute(rows, words, _hits=let(codes, self._count))
-        rows = rows.withColumn("_points", F.expr(_POINTS))
-        return compute_once(rows, **{name: F.expr(_RANKING)}).drop("_hits", "_points")
+        codes = F.array_compact(F.transform(words, self.lookup.code))
+        points = F.flatten(each(let(codes, self._count), _POINTS))
+        return let(points, _RANKING)
 
     def _count(self, codes: Column) -> Column:
         # Thousands of terms share a few patterns of labels and weights, so count by pattern.
         return F.transform(
             F.array_distinct(codes),
             lambda code: F.struct(
-                self._lookup.decode(code).alias("cues"),
+                self.lookup.decode(code).alias("cues"),
                 (F.size(codes) - F.size(F.array_remove(codes, code))).alias("times"),
             ),
         )

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES, rounded_ratio
-from callsift.functions.text import tokens
+from callsift.operators.judges import Judge
 from callsift.operators.lookup import Lookup
 
 # Words that flip the sign of the word directly after them.
 NEGATORS = ("not", "never")
 
+# From the signed weights of a text's words to what they add up to.
 _EVIDENCE = """
-    named_struct(
-        'net', aggregate(_weights, 0L, (net, weight) -> net + weight),
-        'strength', aggregate(_weights, 0L, (strength, weight) -> strength + abs(weight)),
-        'n_matches', bigint(array_size(_weights)))
+    weights -> struct(
+        aggregate(weights, 0L, (sum, weight) -> sum + weight) AS net,
+        aggregate(weights, 0L, (sum, weight) -> sum + abs(weight)) AS strength,
+        bigint(array_size(weights)) AS n_matches)
 """
 
 
+def is_negated(words: Column, index: Column) -> Column:
+    return F.get(words, index - 1).isin(*NEGATORS)
+
+
 def sentiment_of(net: Column, strength: Column) -> Column:
     """The score for weights that sum to ``net`` and whose absolute values sum to ``strength``.
 
@@ -37,33 +42,27 @@ def distinct_weights(lexicon: DataFrame) -> DataFrame:
     )
 
 
-class SentimentScorer:
-    """Adds ``sentiment`` (four places, 0 without a match) and ``n_matches``.
+class SentimentScorer(Judge):
+    """Adds ``sentiment``, with four places and 0 without a match, and the ``evidence`` for it.
 
+    The evidence is ``(net, strength, n_matches)``, which can be added up over several texts.
     ``lexicon`` has the columns ``term`` and ``weight``.
     """
 
     def __init__(self, lexicon: DataFrame):
         self._lookup = Lookup.of(distinct_weights(lexicon).toDF("key", "value"))
 
-    def __call__(self, rows: DataFrame, words: Column | None = None) -> DataFrame:
-        """``words`` are those of ``translated_transcript`` by default."""
-        words = tokens("translated_transcript") if words is None else words
-        evidence = F.col("_evidence")
-        results = {
-            "sentiment": sentiment_of(evidence["net"], evidence["strength"]),
-            "n_matches": evidence["n_matches"],
-        }
-        return self.attach_evidence(rows, words, "_evidence").withColumns(results).drop("_evidence")
-
-    def attach_evidence(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add the struct ``(net, strength, n_matches)``, whose fields add up over several texts."""
-        rows = self._lookup.compute(rows, words, _weights=let(words, self._signed_weights))
-        return rows.withColumn(name, F.expr(_EVIDENCE)).drop("_weights")
-
-    def _signed_weights(self, words: Column) -> Column:
-        def signed(word: Column, i: Column) -> Column:
-            sign = F.when(F.get(words, i - 1).isin(*NEGATORS), -1).otherwise(1)
-            return self._lookup.value(word, i) * sign
+    def bind(self, rows: DataFrame, words: Column) -> DataFrame:
+        return self._lookup.bind(rows, words)
 
-        return F.array_compact(F.transform(words, signed))
+    def verdict(self, words: Column) -> Column:
+        def signed(word: Column, i: Column) -> Column:
+            return self._lookup.get(word) * F.when(is_negated(words, i), -1).otherwise(1)
+
+        return let(
+            let(F.array_compact(F.transform(words, signed)), _EVIDENCE),
+            lambda evidence: F.struct(
+                sentiment_of(evidence["net"], evidence["strength"]).alias("sentiment"),
+                evidence.alias("evidence"),
+            ),
+        )

@@ -17,10 +17,10 @@ class StopWords:
 
     def remove(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the array of the other ``words``, in order and with repeats."""
-        kept = F.filter(words, lambda word, i: self._lookup.code(word, i).isNull())
+        kept = F.filter(words, lambda word: self._lookup.code(word).isNull())
         return self._lookup.compute(rows, words, **{name: kept})
 
     def blank(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the array of ``words`` with null in place of each stop word."""
-        kept = F.transform(words, lambda word, i: F.when(self._lookup.code(word, i).isNull(), word))
+        kept = F.transform(words, lambda word: F.when(self._lookup.code(word).isNull(), word))
         return self._lookup.compute(rows, words, **{name: kept})

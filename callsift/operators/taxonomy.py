@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from callsift.operators.lookup import Lookup
 # The label that a taxonomy offers for texts that fit none of its siblings.
 FALLBACK_LABEL = "N/A"
 
-Use = Callable[[Column], Column]
+_ROOT = "topics"
 
 
 def label_list(label: str) -> Column:
@@ -40,29 +38,37 @@ def outline(pairs: DataFrame) -> DataFrame:
 
 
 class Taxonomy:
-    """Offers each row its candidate labels, from a table of ``(topic, subtopic)`` pairs.
-
-    The new column holds the array of candidates, or what ``use`` makes of that array.
-    """
+    """The candidate labels for each row, from a table of ``(topic, subtopic)`` pairs."""
 
     def __init__(self, pairs: DataFrame):
-        topics = pairs.agg(F.lit("/").alias("key"), label_list("topic").alias("value"))
-        subtopics = children(pairs).select(_path(F.col("topic_key")), "subtopics")
-        self._labels_by_path = Lookup.of(topics.union(subtopics))
+        # All topics are the children of the root, so both levels are one aggregation.
+        edges = pairs.select(
+            F.stack(F.lit(2), F.lit(_ROOT), F.col("topic"), _path(F.col("topic")), F.col("subtopic"))
+        ).toDF("key", "label")
+        labels = edges.dropna().groupBy("key").agg(label_list("label").alias("value"))
+        self._labels_by_path = Lookup.of(labels)
+
+    def bind(self, rows: DataFrame, topics: Column) -> DataFrame:
+        """Let expressions on ``rows`` ask for all topics, and for the subtopics of ``topics``."""
+        return self._labels_by_path.bind(rows, F.array_append(F.transform(topics, _path), _ROOT))
+
+    def topics(self) -> Column:
+        """The array of all topics."""
+        return F.coalesce(self._labels_by_path.get(F.lit(_ROOT)), F.array())
 
-    def offer_topics(self, rows: DataFrame, name: str, use: Use | None = None) -> DataFrame:
-        """Every row is offered all topics."""
-        return self._offer(rows, F.lit("/"), name, use)
+    def subtopics(self, topic: Column) -> Column:
+        """The array of the subtopics under any spelling of ``topic``; it may be empty."""
+        return F.coalesce(self._labels_by_path.get(_path(topic)), F.array())
 
-    def offer_subtopics(self, rows: DataFrame, name: str, use: Use | None = None) -> DataFrame:
-        """A row is offered the children of its ``primary_topic``, which may be none."""
-        return self._offer(rows, _path(F.lower("primary_topic")), name, use)
+    def offer_topics(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add :meth:`topics` as a column."""
+        return self._labels_by_path.compute(rows, F.lit([_ROOT]), **{name: self.topics()})
 
-    def _offer(self, rows: DataFrame, path: Column, name: str, use: Use | None) -> DataFrame:
-        labels = F.coalesce(self._labels_by_path.value(path, F.lit(0)), F.array())
-        result = use(labels) if use else labels
-        return self._labels_by_path.compute(rows, F.array(path), **{name: result})
+    def offer_subtopics(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the :meth:`subtopics` of each row's ``primary_topic`` as a column."""
+        topic = F.col("primary_topic")
+        return self._labels_by_path.compute(rows, F.array(_path(topic)), **{name: self.subtopics(topic)})
 
 
-def _path(topic_key: Column) -> Column:
-    return F.concat(F.lit("/"), topic_key, F.lit("/"))
+def _path(topic: Column) -> Column:
+    return F.concat(F.lit(f"{_ROOT}/"), F.lower(topic))

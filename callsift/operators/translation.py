@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import WORD, find_all
@@ -24,18 +24,16 @@ class GlossaryTranslator:
     """
 
     def __init__(self, glossary: DataFrame):
-        self._lookup = Lookup.of(distinct_translations(glossary).toDF("key", "value"))
+        words = distinct_translations(glossary).where(F.col("term").rlike(WORD))
+        self._lookup = Lookup.of(words.toDF("key", "value"))
+
+        def in_english(run: Column) -> Column:
+            # Most gaps are one space, which is not worth a lookup.
+            return F.coalesce(F.when(run != " ", self._lookup.get(F.lower(run))), run)
+
+        runs = F.when(needs_translation(), find_all("transcript", rf"{WORD}|\P{{L}}+"))
+        self._keys = F.transform(runs, F.lower)
+        self._english = F.coalesce(F.array_join(F.transform(runs, in_english), ""), "transcript")
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        foreign = F.when(needs_translation(), F.col("transcript"))
-        written = find_all(foreign, WORD)
-        english = F.transform(
-            written, lambda word, i: F.coalesce(self._lookup.value(F.lower(word), i), word)
-        )
-        # A text alternates between gaps and words; either end may be an empty gap.
-        pieces = F.flatten(F.zip_with(F.split(foreign, WORD), english, lambda gap, word: F.array(gap, word)))
-        return self._lookup.compute(
-            rows,
-            F.transform(written, F.lower),
-            translated_transcript=F.coalesce(F.array_join(pieces, ""), "transcript"),
-        )
+        return self._lookup.compute(rows, self._keys, translated_transcript=self._english)

@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.text import is_long_enough, tokens
+from callsift.functions.scores import two_place_score
+from callsift.functions.text import is_long_enough
 from callsift.operators.classification import TopicClassifier
-from callsift.operators.columns import compute_once
 from callsift.operators.dialogue import assemble_transcripts
-from callsift.operators.language import LanguageDetector, needs_translation
+from callsift.operators.judges import Judge, judge_together
+from callsift.operators.language import LanguageDetector
 from callsift.operators.sentiment import SentimentScorer
 from callsift.operators.translation import GlossaryTranslator
+from callsift.schemas import INCREMENTAL_RESULTS
 from callsift.session import side_by_side
-from callsift.sources.catalog import Database
+from callsift.sources.catalog import Database, column_list
 from callsift.sources.dataset import Dataset
 
 PROCESSED_TABLE = "processed_calls"
 PROCESSED_CHATS_TABLE = "processed_chats"
+APPENDED_TABLE = "appended_calls"
 
 # What a processed table copies from each call, and what enrichment adds to it.
 CALL_COLUMNS = ("interaction_id", "date_created", "country", "product")
@@ -44,10 +47,10 @@ class Enricher:
     lists of ordinary size the whole chain runs where the rows are read, without a shuffle.
     """
 
-    detector: Callable[[DataFrame, Column], DataFrame]
+    detector: Callable[[DataFrame], DataFrame]
     translator: GlossaryTranslator
-    scorer: SentimentScorer | None = None
-    classifier: TopicClassifier | None = None
+    scorer: Judge | None = None
+    classifier: Judge | None = None
 
     @classmethod
     def from_dataset(
@@ -71,16 +74,9 @@ class Enricher:
         return cls(*steps)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        words = F.col("_words")
-        rows = compute_once(calls.where(is_long_enough()), _words=tokens("transcript"))
-        rows = self.translator(self.detector(rows, words))
-        judges = [step for step in (self.scorer, self.classifier) if step]
-        if judges:
-            english = F.when(needs_translation(), tokens("translated_transcript")).otherwise(words)
-            rows = compute_once(rows, _words=english)
-        for judge in judges:
-            rows = judge(rows, words)
-        return rows.drop("_words")
+        rows = self.translator(self.detector(calls.where(is_long_enough())))
+        judges = [judge for judge in (self.scorer, self.classifier) if judge]
+        return judge_together(rows, "translated_transcript", *judges) if judges else rows
 
 
 def store_enriched(
@@ -103,8 +99,39 @@ def store_enriched_chats(
     return store_enriched(chats, enrich, database, table, ("conversation_id", "n_turns"))
 
 
+def incremental_columns(calls: DataFrame, copied: Sequence[str]) -> str:
+    """The DDL column list of a table for :func:`incremental_rows`."""
+    return ", ".join(filter(None, [column_list(calls.select(*copied)), INCREMENTAL_RESULTS]))
+
+
+def incremental_rows(calls: DataFrame, enrich: Enrich, copied: Sequence[str]) -> DataFrame:
+    """Enriched calls as they are appended: with two-place scores, and only if translated."""
+    enriched = enrich(calls.select(*copied, "transcript"))
+    return (
+        enriched.where(F.col("translated_transcript").isNotNull())
+        .withColumn("sentiment", two_place_score())
+        .select(*copied, F.col("transcript").alias("source_transcript"), *RESULT_COLUMNS)
+    )
+
+
+def append_enriched(
+    calls: DataFrame,
+    enrich: Enrich,
+    database: Database,
+    table: str = APPENDED_TABLE,
+    copied: Sequence[str] = CALL_COLUMNS,
+) -> DataFrame:
+    """Insert the enriched ``calls`` into a table that stamps each row with the time.
+
+    This is for callers who know which calls are new. ``IncrementalEnrichment`` keeps track itself.
+    """
+    database.create(table, incremental_columns(calls, copied), reset=False)
+    database.insert(table, incremental_rows(calls, enrich, copied))
+    return database.read(table)
+
+
 def reclassify(
-    classifier: TopicClassifier, database: Database, table: str = PROCESSED_TABLE
+    classifier: Judge, database: Database, table: str = PROCESSED_TABLE
 ) -> DataFrame:
     """Bring a processed table up to a changed taxonomy, reusing its stored translations.
 

@@ -54,8 +54,8 @@ def load_exports(exports: ExportFolder, database: Database, *, reset: bool = Tru
     Every file that holds anything is listed in the load history, with the reason if it was refused.
     Without ``reset`` the rows are added to those of earlier loads.
     """
-    tables = {TRANSCRIPTS: schemas.TRANSCRIPT_TABLE, LOAD_HISTORY: schemas.LOAD_HISTORY_TABLE}
-    _prepare(database, tables, reset)
+    database.create(TRANSCRIPTS, schemas.TRANSCRIPT_TABLE, reset=reset)
+    database.create(LOAD_HISTORY, schemas.LOAD_HISTORY_TABLE, reset=reset)
     with scratch_scope(database.spark):
         records = stage(exports.records())
         verdicts = materialize(file_verdicts(records), "verdicts")
@@ -72,8 +72,8 @@ def load_with_quarantine(
     A file with broken quoting is set aside as one entry. Returns the rows of both tables together,
     told apart by ``reject_reason``.
     """
-    tables = {TRANSCRIPTS: schemas.TRANSCRIPT_TABLE, QUARANTINE: schemas.QUARANTINE_TABLE}
-    _prepare(database, tables, reset)
+    database.create(TRANSCRIPTS, schemas.TRANSCRIPT_TABLE, reset=reset)
+    database.create(QUARANTINE, schemas.QUARANTINE_TABLE, reset=reset)
     with scratch_scope(database.spark):
         records = stage(exports.records())
         good = records.where(is_good_record()).select("file_id", *schemas.EXPORT_FIELDS)
@@ -95,9 +95,3 @@ def seed_taxonomy(pairs: DataFrame, database: Database, table: str = TAXONOMY) -
     database.create(table, schemas.TAXONOMY_TABLE)
     database.insert(table, pairs.where(longest <= schemas.LABEL_WIDTH).select("topic", "subtopic"))
     return database.read(table)
-
-
-def _prepare(database: Database, tables: dict[str, str], reset: bool) -> None:
-    for table, columns in tables.items():
-        if reset or not database.has(table):
-            database.create(table, columns)

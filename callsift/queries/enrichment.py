@@ -8,10 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators import dialogue, summaries
-from callsift.operators.classification import TopicClassifier, own_words
+from callsift.operators.classification import (
+    TextClassifier,
+    TopicClassifier,
+    own_words,
+    taxonomy_cues,
+)
 from callsift.operators.custom import language_of_opening_tag, register_text_function
 from callsift.operators.language import LanguageDetector
-from callsift.plans.enrichment import Enricher, store_enriched, store_enriched_chats
+from callsift.operators.reviews import reviewed_topics
+from callsift.operators.taxonomy import Taxonomy
+from callsift.plans.enrichment import (
+    Enricher,
+    append_enriched,
+    store_enriched,
+    store_enriched_chats,
+)
 from callsift.queries import inputs
 from callsift.session import side_by_side
 from callsift.sources.catalog import Database
@@ -43,7 +55,8 @@ def translate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Score each call from -1 to 1, and count the words behind the score."""
-    return inputs.scored_calls(spark, folder).select("interaction_id", "sentiment", "n_matches")
+    calls = inputs.scored_calls(spark, folder)
+    return calls.select("interaction_id", "sentiment", "evidence.n_matches")
 
 
 def classify_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +84,36 @@ def classify_by_label_words(spark: SparkSession, folder: str) -> DataFrame:
     return calls.select("interaction_id", "primary_topic", "secondary_topic")
 
 
+def classify_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest a subtopic for each hand-labelled call, among the children of its given topic."""
+    data = Dataset(spark, folder)
+    pairs = data.table("interaction_topics")
+    translate, taxonomy, classify = side_by_side(
+        spark,
+        lambda: inputs.translator(data),
+        lambda: Taxonomy(pairs),
+        lambda: TextClassifier(taxonomy_cues(pairs, data.table("label_terms")), F.col("labels")),
+    )
+    given = reviewed_topics(data.table("call_reviews"))
+    calls = data.calls().join(given, "interaction_id")
+    calls = translate(calls.withColumnRenamed("reviewed_topic", "primary_topic"))
+    suggested = classify(taxonomy.offer_subtopics(calls, "labels"))
+    return suggested.select("interaction_id", "primary_topic", "label", "score")
+
+
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole enrichment, store it as the processed table and return that table."""
     data = Dataset(spark, folder)
     return store_enriched(data.calls(), Enricher.from_dataset(data), Database.temporary(spark))
 
 
+def insert_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the enriched calls, without keys, to a typed table that fills in the time."""
+    data = Dataset(spark, folder)
+    enrich, database = Enricher.from_dataset(data), Database.temporary(spark)
+    return append_enriched(data.calls(), enrich, database, copied=())
+
+
 def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed into the processed calls, enriching only the calls that changed."""
     data = Dataset(spark, folder)

@@ -32,7 +32,7 @@ def learn_language_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store a language detector, and predict the language of every call."""
     calls = Dataset(spark, folder).calls().where(is_long_enough())
     model = language.fit_detector(language.labelled_texts(calls.where(~is_held_out())))
-    detect = language.LearnedDetector(Database.temporary(spark).replace("language_model", model))
+    detect = language.learned_detector(Database.temporary(spark).replace("language_model", model))
     return detect(calls).select(
         "interaction_id",
         clean_key("language").alias("declared_language"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsift.operators.reviews import reviewed_topics
+from callsift.operators.reviews import hand_translations, reviewed_sentiments, reviewed_topics
 from callsift.plans.enrichment import Enricher
 from callsift.queries import inputs
 from callsift.reports import quality
@@ -42,3 +42,17 @@ def evaluate_topic_labels(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     labelled = data.calls().join(reviewed_topics(data.table("call_reviews")), "interaction_id")
     return quality.precision_and_recall(Enricher.from_dataset(data, sentiment=False)(labelled))
+
+
+def evaluate_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, how close the scores come to the ratings that people gave the same calls."""
+    data = Dataset(spark, folder)
+    rated = data.calls().join(reviewed_sentiments(data.table("call_reviews")), "interaction_id")
+    return quality.sentiment_agreement(Enricher.from_dataset(data, topics=False)(rated))
+
+
+def evaluate_translations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, how many words the glossary translation shares with translations by hand."""
+    data = Dataset(spark, folder)
+    paired = data.calls().join(hand_translations(data.table("call_reviews")), "interaction_id")
+    return quality.translation_agreement(inputs.translator(data)(paired))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import groups
+from callsift.functions.scores import polarity
 from callsift.functions.text import clean_key, tokens
 from callsift.operators.classification import taxonomy_cues
 from callsift.operators.language import needs_translation
@@ -61,6 +62,40 @@ def precision_and_recall(calls: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_agreement(calls: DataFrame) -> DataFrame:
+    """Per detected language, how close ``sentiment`` comes to ``reviewed_sentiment``.
+
+    A positive ``bias`` means that calls are scored more kindly than people rated them.
+    """
+    error = F.col("sentiment") - F.col("reviewed_sentiment")
+    same_polarity = polarity("sentiment") == polarity("reviewed_sentiment")
+    return calls.groupBy("original_language").agg(
+        F.count("*").alias("n_calls"),
+        F.avg(error).alias("bias"),
+        F.sqrt(F.avg(error * error)).alias("rms_error"),
+        F.avg(same_polarity.cast("int")).alias("same_polarity_share"),
+    )
+
+
+def translation_agreement(calls: DataFrame) -> DataFrame:
+    """Per detected language, how far ``translated_transcript`` has the words of ``english_text``.
+
+    Each call's distinct words count once: ``precision`` is the share of the translation's words
+    that the hand translation has too, and ``recall`` the reverse.
+    """
+    worded = calls.select(
+        "original_language",
+        F.array_distinct(tokens("translated_transcript")).alias("produced"),
+        F.array_distinct(tokens("english_text")).alias("expected"),
+    )
+    shared = F.sum(F.array_size(F.array_intersect("produced", "expected")))
+    return worded.groupBy("original_language").agg(
+        F.count("*").alias("n_calls"),
+        F.try_divide(shared, F.sum(F.array_size("produced"))).alias("precision"),
+        F.try_divide(shared, F.sum(F.array_size("expected"))).alias("recall"),
+    )
+
+
 def audit_taxonomy(pairs: DataFrame, label_terms: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per taxonomy entry: its repeats, spellings, fallback, terms and classified calls."""
     topic_key = F.lower("topic").alias("topic_key")

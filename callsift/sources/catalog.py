@@ -1,22 +1,30 @@
 """A database of Parquet tables in Spark's catalog.
 
-All tables are external. Resetting or replacing one points its name at a fresh folder, so a failed
-job leaves the earlier contents readable, and no stored file is ever deleted.
+All tables are external. Resetting or replacing one writes a new version folder and points the name
+at it, so a failed job leaves the earlier contents readable and no stored file is ever deleted. A
+session without a lasting metastore finds a table again by its newest complete version.
 """
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.sources.folders import Folder
 from callsift.sources.scratch import scratch_folder
 
+_VERSION = re.compile(r"v\d{6}-[0-9a-f]{32}")
+_COMPLETE = "_COMPLETE"
+
 
 def identifier(name: str) -> str:
-    """A database or table name, checked and quoted for SQL."""
+    """A database, table or column name, checked and quoted for SQL."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"names may hold only letters, digits and underscores: {name!r}")
     return f"`{name}`"
@@ -38,28 +46,59 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self.spark = spark
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {location(path) if path else ''}")
+        place = location(path) if path else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {place}")
         self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Database:
-        """A new database in the shared scratch folder."""
-        return cls(spark, f"callsift_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
+        """A new database in the shared scratch folder, which lasts as long as the process."""
+        made = cls(spark, f"callsift_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
+
+        @atexit.register
+        def forget() -> None:
+            with suppress(Py4JError, PySparkException, OSError):
+                spark.sql(f"DROP DATABASE IF EXISTS {made.name} CASCADE")
+
+        return made
 
     def qualify(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
 
+    def folder_of(self, table: str) -> Folder:
+        return self.folder / identifier(table).strip("`").lower()
+
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualify(table))
+        return self._is_listed(table) or bool(self.versions(table))
+
+    def versions(self, table: str) -> list[Folder]:
+        """The table's complete version folders, oldest first. Only the last is still needed."""
+        home = self.folder_of(table)
+        folders = [home / name for name in sorted(filter(_VERSION.fullmatch, home.names()))]
+        return [folder for folder in folders if (folder / _COMPLETE).exists()]
 
     def read(self, table: str) -> DataFrame:
-        """The table as it stands now, even if another application has just changed it."""
-        self.spark.catalog.refreshTable(self.qualify(table))
-        return self.spark.table(self.qualify(table))
+        """The table as it stands now, even if another application has just added to it."""
+        name = self.qualify(table)
+        if not self._is_listed(table) and (versions := self.versions(table)):
+            self.spark.catalog.createTable(name, versions[-1].path, "parquet")
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
-    def create(self, table: str, columns: str) -> None:
-        """Create an empty table, or reset an existing one. ``columns`` is a DDL column list."""
-        self._point(table, columns, self.folder.fresh(table).create())
+    def attach(self, table: str, columns: str, path: str) -> None:
+        """Make the Parquet data at ``path`` known to SQL. ``columns`` is a DDL column list."""
+        name = self.qualify(table)
+        if self._is_listed(table):
+            self._check_external(table)
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location(path)}")
+
+    def create(self, table: str, columns: str, *, reset: bool = True) -> None:
+        """Create an empty typed table. Without ``reset``, an existing one keeps its rows."""
+        versions = [] if reset else self.versions(table)
+        folder = versions[-1] if versions else self._next_version(table)
+        folder.mark(_COMPLETE)
+        self.attach(table, columns, folder.path)
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Append by column name. Declared lengths are enforced; omitted columns get defaults."""
@@ -68,18 +107,26 @@ class Database:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may derive from the table itself, and return the stored table."""
-        folder = self.folder.fresh(table)
+        is_listed = self._is_listed(table)
+        if is_listed:
+            self._check_external(table)
+        folder = self._next_version(table)
         rows.write.parquet(folder.path)
-        if self.has(table) and self.read(table).dtypes == rows.dtypes:
+        folder.mark(_COMPLETE)
+        if is_listed and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET {location(folder.path)}")
         else:
-            self._point(table, column_list(rows), folder)
+            self.attach(table, column_list(rows), folder.path)
         return self.read(table)
 
-    def _point(self, table: str, columns: str, folder: Folder) -> None:
-        name = self.qualify(table)
-        if self.has(table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would lose data")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location(folder.path)}")
+    def _is_listed(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualify(table))
+
+    def _check_external(self, table: str) -> None:
+        if self.spark.catalog.getTable(self.qualify(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing it would lose data")
+
+    def _next_version(self, table: str) -> Folder:
+        home = self.folder_of(table)
+        taken = [int(name[1:7]) for name in filter(_VERSION.fullmatch, home.names())]
+        return home.fresh(f"v{max(taken, default=0) + 1:06}")

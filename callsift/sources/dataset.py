@@ -34,8 +34,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def calls(self) -> DataFrame:
         """The landing table of calls, partitioned for text analysis."""

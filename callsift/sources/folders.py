@@ -37,6 +37,11 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def mark(self, name: str) -> None:
+        """Put an empty marker file into the folder, creating the folder if need be."""
+        files, marker = (self / name).hadoop()
+        files.create(marker).close()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         files, path = self.hadoop()

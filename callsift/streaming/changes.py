@@ -39,7 +39,7 @@ class CurrentCalls(KeyedTable):
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, all or nothing. Applying them again has no effect."""
-        self.upsert(self.effects_of(changes), self.next_batch_id())
+        self.upsert(self.effects_of(changes), self.log.next_batch_id())
 
     def effects_of(self, changes: DataFrame) -> DataFrame:
         """The rows to upsert: changed calls enriched afresh, and a marker for each removed one."""
@@ -55,7 +55,7 @@ class ChangeFollower(IncrementalJob):
     """Applies a stream of changes to :class:`CurrentCalls`."""
 
     def __init__(self, changes: DataFrame, calls: CurrentCalls):
-        super().__init__(changes, calls.checkpoint)
+        super().__init__(changes, calls.log)
         self.calls = calls
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -28,7 +28,7 @@ class ChatAssembler(IncrementalJob):
     def __init__(self, turns: DataFrame, database: Database, name: str = "chat_transcripts"):
         self.transcripts = KeyedTable(database, name, _COLUMNS, ["conversation_id"])
         self._turns = AppendTable(database, f"{name}_turns", INPUT_TABLES["call_turns"])
-        super().__init__(turns, self.transcripts.checkpoint)
+        super().__init__(turns, self.transcripts.log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._turns.append(batch, batch_id)

@@ -66,7 +66,7 @@ class TopicDashboard(IncrementalJob):
             database, name, {"date_created": "DATE", "primary_topic": "STRING"}
         )
         self._enrich = enrich
-        super().__init__(calls.select("date_created", "transcript"), self.table.checkpoint)
+        super().__init__(calls.select("date_created", "transcript"), self.table.log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.holds(batch_id):
@@ -100,7 +100,7 @@ class NegativeAlerts(IncrementalJob):
             negative * 100 >= F.col("n_calls") * min_percent
         )
         dated = calls.select(clean_key("product").alias("product"), "date_created", "transcript")
-        super().__init__(dated.dropna(), self._windows.checkpoint)
+        super().__init__(dated.dropna(), self._windows.log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._windows.holds(batch_id):
@@ -145,7 +145,7 @@ class RunLedger(IncrementalJob):
     def __init__(self, calls: DataFrame, database: Database, name: str = "run_ledger"):
         columns = "run_at TIMESTAMP, n_read BIGINT, n_kept BIGINT, n_late BIGINT, oldest_date DATE"
         self.table = KeyedTable(database, name, columns, ["run_at"])
-        super().__init__(due_per_run(calls), self.table.checkpoint)
+        super().__init__(due_per_run(calls), self.table.log)
 
     # Spark saves the aggregate's state only if a batch is read to its end, even on a replay.
     def has_work(self, batch: DataFrame) -> bool:

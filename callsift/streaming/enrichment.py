@@ -7,11 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.scores import two_place_score
 from callsift.operators.changes import inserts
-from callsift.plans.enrichment import CALL_COLUMNS, PROCESSED_TABLE, Enrich, store_enriched
-from callsift.schemas import INCREMENTAL_RESULTS
-from callsift.sources.catalog import Database, column_list
+from callsift.plans.enrichment import (
+    CALL_COLUMNS,
+    PROCESSED_TABLE,
+    Enrich,
+    incremental_columns,
+    incremental_rows,
+    store_enriched,
+)
+from callsift.sources.catalog import Database
 from callsift.sources.dataset import spread
 from callsift.streaming.job import IncrementalJob, RunStatus
 from callsift.streaming.tables import AppendTable
@@ -35,20 +40,17 @@ class IncrementalEnrichment(IncrementalJob):
         table: str = INCREMENTAL_TABLE,
         copied: Sequence[str] = CALL_COLUMNS,
     ):
-        columns = [column_list(source.select(*copied)), INCREMENTAL_RESULTS]
-        self.target = AppendTable(database, table, ", ".join(filter(None, columns)))
+        self.target = AppendTable(database, table, incremental_columns(source, copied))
         self._make_enricher = make_enricher
         self._database = database
         self._copied = copied
-        super().__init__(source, self.target.checkpoint)
+        super().__init__(source, self.target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.target.holds(batch_id):
             return
-        enriched = self._make_enricher()(self.new_calls(batch).select(*self._copied, "transcript"))
-        translated = enriched.where(F.col("translated_transcript").isNotNull())
-        results = {"source_transcript": F.col("transcript"), "sentiment": two_place_score()}
-        self.target.append(translated.withColumns(results), batch_id)
+        rows = incremental_rows(self.new_calls(batch), self._make_enricher(), self._copied)
+        self.target.append(rows, batch_id)
 
     def new_calls(self, batch: DataFrame) -> DataFrame:
         """The rows of a micro-batch that are to be enriched."""
@@ -64,7 +66,8 @@ class IncrementalEnrichment(IncrementalJob):
         def store_history(history: DataFrame, batch_id: int) -> None:
             if batch_id > 0:
                 raise ValueError("a backfill needs a new stream without a limit on its batch size")
-            store_enriched(spread(history), self._make_enricher(), self._database, table, self._copied)
+            enrich = self._make_enricher()
+            store_enriched(spread(history), enrich, self._database, table, self._copied)
 
         status = self.drain(store_history)
         if status.ok and not self._database.has(table):

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callsift.messages import ERROR_PREFIX, SUCCESS_MESSAGE
-from callsift.sources.folders import Folder
 from callsift.sources.scratch import scratch_scope
+from callsift.streaming.tables import AppendTable
 
 # Spark fires a trigger at multiples of its interval since the epoch: 00:00, 08:00 and 16:00 UTC.
 SCHEDULE = "8 hours"
@@ -40,9 +40,9 @@ class RunStatus:
 class IncrementalJob(ABC):
     """Feeds a stream to :meth:`process`. The read position advances only after a batch succeeds."""
 
-    def __init__(self, source: DataFrame, checkpoint: Folder):
+    def __init__(self, source: DataFrame, target: AppendTable):
         self._source = source
-        self._checkpoint = checkpoint
+        self._checkpoint = target.checkpoint()
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -32,7 +32,7 @@ class ExportLoader(IncrementalJob):
         self.transcripts = AppendTable(database, name, schemas.TRANSCRIPT_TABLE)
         self.history = AppendTable(database, f"{name}_history", schemas.LOAD_HISTORY_TABLE)
         self._exports = exports
-        super().__init__(exports.stream(files_per_batch), self.transcripts.checkpoint)
+        super().__init__(exports.stream(files_per_batch), self.transcripts)
 
     # A batch of empty files has no rows, but the files still belong in the history.
     def has_work(self, batch: DataFrame) -> bool:

@@ -27,21 +27,33 @@ class AppendTable:
     def __init__(self, database: Database, name: str, columns: str):
         self._spark = database.spark
         self._name = database.qualify(name)
-        self.folder = (database.folder / name).create()
-        self.checkpoint = self.folder / "_checkpoint"
+        self.folder = database.folder_of(name).create()
+        self._checkpoint = self.folder / "_checkpoint"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name} ({columns}, batch_id BIGINT) "
             f"USING parquet PARTITIONED BY (batch_id) {location(self.folder.path)}"
         )
         if self.batch_ids():
             self._spark.catalog.recoverPartitions(self._name)
-        self.schema = self.read().drop("batch_id").schema
+        self._schema = self.read().drop("batch_id").schema
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
         parts = (name.partition("=") for name in self.folder.names())
         return sorted(int(value) for key, _, value in parts if key == "batch_id")
 
+    def checkpoint(self) -> Folder:
+        """The checkpoint folder for the one stream that feeds this table."""
+        if not self._checkpoint.exists() and max(self.batch_ids(), default=STARTING_BATCH) >= 0:
+            raise ValueError(f"{self._name} holds batches that a new stream would take for its own")
+        return self._checkpoint
+
+    def next_batch_id(self) -> int:
+        """The id for a batch that comes from no stream."""
+        if self._checkpoint.exists():
+            raise ValueError(f"{self._name} is fed by a stream, which numbers its batches")
+        return max(self.batch_ids(), default=STARTING_BATCH) + 1
+
     def read(self) -> DataFrame:
         return self._spark.table(self._name)
 
@@ -56,21 +68,18 @@ class AppendTable:
         """Store a batch unless it is there already. Omitted columns get their declared default."""
         if self.holds(batch_id):
             return
-        values = [
-            (
-                F.col(field.name)
-                if field.name in rows.columns
-                else F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL"))
-            )
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in self.schema
-        ]
-        self.folder.publish(f"batch_id={batch_id}", rows.select(*values))
+        defaults = {
+            field.name: F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL"))
+            for field in self._schema
+            if field.name not in rows.columns
+        }
+        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        self.folder.publish(f"batch_id={batch_id}", rows.withColumns(defaults).select(*typed))
         self._list(batch_id)
 
     def _list(self, batch_id: int) -> None:
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+        partition = f"PARTITION (batch_id = {batch_id})"
+        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partition}")
 
 
 class KeyedTable:
@@ -85,9 +94,8 @@ class KeyedTable:
         self._spark = database.spark
         self._view = database.qualify(name)
         self._log_name = database.qualify(f"{name}_log")
-        self._log = AppendTable(database, f"{name}_log", f"{columns}, is_removed BOOLEAN")
+        self.log = AppendTable(database, f"{name}_log", f"{columns}, is_removed BOOLEAN")
         self.keys = list(keys)
-        self.checkpoint = self._log.checkpoint
         self._define_view()
 
     def read(self) -> DataFrame:
@@ -104,21 +112,18 @@ class KeyedTable:
     def added_up(self, increments: DataFrame) -> DataFrame:
         """The new totals of the keys in ``increments``, whose other columns are all counters."""
         counters = [name for name in increments.columns if name not in self.keys]
-        if self._log.batch_ids():
+        if self.log.batch_ids():
             increments = materialize(increments, "increments")
             stored = self.matching(increments).select(*increments.columns)
             increments = increments.unionByName(stored)
         return increments.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))
 
     def holds(self, batch_id: int) -> bool:
-        stored = self._log.holds(batch_id)
+        stored = self.log.holds(batch_id)
         if stored:
             self._define_view()
         return stored
 
-    def next_batch_id(self) -> int:
-        return max(self._log.batch_ids(), default=STARTING_BATCH) + 1
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch of one row per key. A row with ``is_removed`` true removes its key."""
         if "is_removed" not in rows.columns:
@@ -129,7 +134,7 @@ class KeyedTable:
             rows = materialize(rows, "batch")
             untouched = self._by_keys(self.read_with_removed(), rows, "left_anti")
             rows = untouched.unionByName(rows, allowMissingColumns=True)
-        self._log.append(rows, batch_id)
+        self.log.append(rows, batch_id)
         if starts_period:
             self._define_view()
 
@@ -138,7 +143,7 @@ class KeyedTable:
         return stored.join(wanted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], how)
 
     def _snapshot_id(self) -> int | None:
-        stored = self._log.batch_ids()
+        stored = self.log.batch_ids()
         return next((n for n in stored if _period(n) == _period(stored[-1])), None)
 
     def _newest_rows(self) -> str:
