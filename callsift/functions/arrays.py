@@ -7,19 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Function = Callable[[Column], Column] | str
 
+def each(items: Column, function: str) -> Column:
+    """``transform`` with the function written as an SQL lambda."""
+    return F.call_function("transform", items, F.expr(function))
 
-def each(items: Column, function: Function) -> Column:
-    """``transform``, which also takes the function as the text of an SQL lambda."""
-    if isinstance(function, str):
-        return F.call_function("transform", items, F.expr(function))
-    return F.transform(items, lambda item: function(item))
 
-
-def let(value: Column, body: Function) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` or its lambdas use it."""
-    return each(F.array(value), body)[0]
+def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
+    """Evaluate ``value`` once, however often ``body``, a function or an SQL lambda, uses it."""
+    # Folding an empty array hands the starting value straight to the finishing function.
+    if isinstance(body, str):
+        return F.call_function("aggregate", F.array(), value, F.expr("(v, _) -> v"), F.expr(body))
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def total(numbers: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsift.functions.text import find_all, strip_blanks
+from callsift.functions.arrays import let
+from callsift.functions.text import find_all
 
 # Where the answer stands in a chat reply and in a classifier reply.
 COMPLETION_PATH = "$.choices[0].messages"
@@ -14,7 +15,7 @@ LABEL_PATH = "$.label"
 MAX_TOPIC_WORDS = 5
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
+_JSON_NUMBER = r"\A[ \t\r\n]*+(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?[ \t\r\n]*+\z"
 
 
 def is_json(body: Column) -> Column:
@@ -41,25 +42,26 @@ def offered_label(label: Column, candidates: Column) -> Column:
 
 def is_number(body: Column) -> Column:
     """Whether the text, apart from padding, is a number as JSON writes them; false for null."""
-    return F.coalesce(strip_blanks(body).rlike(_JSON_NUMBER), F.lit(False))
+    return F.coalesce(body.rlike(_JSON_NUMBER), F.lit(False))
 
 
 def score_in_range(body: Column, places: int) -> Column:
     """The written number as a decimal, halves away from zero; null unless it lies in -1 to 1."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(strip_blanks(body), _JSON_NUMBER, group) for group in (1, 2, 3, 4)
-    )
-    # Seen as 0.<digits> times ten to the <magnitude>, a number of any length is judged exactly.
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
-    magnitude = F.length(digits) - F.length(fraction) + shift
-    deciding = F.concat(
-        sign, F.lit("0."), F.left(digits, F.lit(places + 2)), F.lit("e"), magnitude.try_cast("int")
-    )
-    value = F.when((digits == "") | (magnitude < -places), "0").when(
-        (magnitude < 1) | ((magnitude == 1) & digits.rlike(r"\A10*\z")), deciding
-    )
-    return F.when(is_number(body), value.try_cast(f"decimal({places + 1},{places})"))
+
+    def from_parts(parts: Column) -> Column:
+        sign, whole, fraction, exponent = (parts[i] for i in range(4))
+        # Seen as 0.<digits> times ten to the <magnitude>, a number of any length is judged exactly.
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
+        magnitude = F.length(digits) - F.length(fraction) + shift
+        leading = F.left(digits, F.lit(places + 2))
+        shortened = F.concat(sign, F.lit("0."), leading, F.lit("e"), magnitude.cast("int"))
+        is_in_range = (magnitude < 1) | ((magnitude == 1) & digits.rlike(r"\A10*\z"))
+        value = F.when((digits == "") | (magnitude < -places), "0").when(is_in_range, shortened)
+        return value.cast(f"decimal({places + 1},{places})")
+
+    parts = F.split(F.regexp_replace(body, _JSON_NUMBER, "$1,$2,$3,$4"), ",")
+    return F.when(is_number(body), let(parts, from_parts))
 
 
 def listed_topics(body: Column, max_words: int = MAX_TOPIC_WORDS) -> Column:

@@ -56,13 +56,16 @@ def cluster_calls(
         members = moved
 
     named = join_skewed(members, materialize(_names(members), "names"), ["cluster"], [key])
-    described = named.select(key, F.size("terms").cast("bigint").alias("n_terms"), "cluster", "cluster_name")
+    n_terms = F.size("terms").cast("bigint").alias("n_terms")
+    described = named.select(key, n_terms, "cluster", "cluster_name")
     return worded.select(key).join(described, key, "left").fillna({"n_terms": 0})
 
 
 def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
     """Move each call to the centre that it fits best, noting whether it already fitted its own."""
-    entries = members.select(key, "cluster", F.size("terms").alias("n"), F.explode("terms").alias("term"))
+    entries = members.select(
+        key, "cluster", F.size("terms").alias("n"), F.explode("terms").alias("term")
+    )
     weight = (_UNIT / F.sqrt("n")).cast("bigint")
     axes = [f"centre_{cluster}" for cluster in range(1, k + 1)]
     sums = entries.groupBy("term").agg(
@@ -73,9 +76,8 @@ def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
     )
     sums = materialize(sums, "centres")
     lengths = sums.agg(*(F.sqrt(F.sum(wide(F.col(axis)) * F.col(axis))) for axis in axes)).first()
-    centres = sums.withColumns(
-        {axis: (F.col(axis) * (_UNIT / (length or 1))).cast("bigint") for axis, length in zip(axes, lengths)}
-    )
+    scales = {axis: _UNIT / (length or 1) for axis, length in zip(axes, lengths)}
+    centres = sums.withColumns({axis: (F.col(axis) * scales[axis]).cast("bigint") for axis in axes})
 
     fitted = (
         join_skewed(entries, centres, ["term"], [key])
@@ -93,7 +95,7 @@ def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
 
 
 def _names(members: DataFrame) -> DataFrame:
-    counts = members.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
+    counts = members.withColumn("term", F.explode("terms")).groupBy("cluster", "term").count()
     commonest = top_k(counts, ["cluster"], [F.desc("count"), "term"], NAME_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return commonest.groupBy("cluster").agg(F.array_join(in_order, " ").alias("cluster_name"))

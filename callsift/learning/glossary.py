@@ -54,9 +54,9 @@ def _worded_sentences(text: str) -> Column:
 
 def _votes(texts: DataFrame) -> DataFrame:
     # Sentences pair up if both texts have equally many; otherwise each text is one long sentence.
-    whole = F.array(F.struct(F.flatten("source").alias("source"), F.flatten("target").alias("target")))
-    parallel = F.size("source") == F.size("target")
-    aligned = texts.select(F.inline(F.when(parallel, F.arrays_zip("source", "target")).otherwise(whole)))
+    whole = F.struct(F.flatten("source").alias("source"), F.flatten("target").alias("target"))
+    paired = F.when(F.size("source") == F.size("target"), F.arrays_zip("source", "target"))
+    aligned = texts.select(F.inline(paired.otherwise(F.array(whole))))
 
     def neighbourhood(term: Column, i: Column) -> Column:
         place = F.floor((i + 0.5) * F.size("target") / F.size("source")).cast("int")

@@ -28,32 +28,45 @@ def fit_profiles(texts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     Weights fall from ``size`` to 1 by rank, after Cavnar and Trenkle (1994). Words are counted
     first, so that only distinct words have to be cut into sequences.
     """
-    words = texts.select("lang", F.explode(tokens("text")).alias("word")).groupBy("lang", "word").count()
-    features = words.select("lang", "count", F.explode(char_ngrams("word")).alias("feature"))
-    counts = features.groupBy("lang", "feature").agg(F.sum("count").alias("n_occurrences"))
+    counts = (
+        texts.select("lang", F.explode(tokens("text")).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("feature", F.explode(char_ngrams("word")))
+        .groupBy("lang", "feature")
+        .agg(F.sum("count").alias("n_occurrences"))
+    )
     ranked = top_k(counts, ["lang"], [F.desc("n_occurrences"), "feature"], size)
-    return ranked.select("lang", "feature", (size + 1 - F.col("rank")).alias("weight"), "n_occurrences")
+    weight = size + 1 - F.col("rank")
+    return ranked.select("lang", "feature", weight.alias("weight"), "n_occurrences")
 
 
 def confusions(texts: DataFrame, key: str) -> DataFrame:
     """Fit profiles without the held-out texts, then count ``(lang, detected_language)`` on those.
 
-    Nearly every letter sequence matches several profiles, so here joining and summing is quicker
-    than the row-wise lookup that suits sparse word lists. Only sums per text are shuffled.
+    Each distinct word is scored once, and a text's score is the sum over its words.
     """
-    profiles = fit_profiles(texts.where(~is_held_out(key)))
-    profiles = materialize(profiles.select(F.col("lang").alias("guess"), "feature", "weight"), "profiles")
-    features = texts.where(is_held_out(key)).select(
-        key, "lang", F.explode_outer(char_ngrams("text")).alias("feature")
-    )
-    scores = (
-        join_skewed(features, profiles, ["feature"], [key], "left")
+    profiles = fit_profiles(texts.where(~is_held_out(key))).withColumnRenamed("lang", "guess")
+    held_out = texts.where(is_held_out(key))
+    words = held_out.select(key, "lang", F.explode_outer(tokens("text")).alias("word"))
+    word_scores = _score_words(words.select("word").distinct(), materialize(profiles, "profiles"))
+
+    best = F.min(F.when(F.col("guess").isNotNull(), F.struct(-F.col("score"), "guess")))["guess"]
+    return (
+        join_skewed(words, materialize(word_scores, "word_scores"), ["word"], [key], "left")
         .groupBy(key, "lang", "guess")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum("score").alias("score"))
+        .groupBy(key, "lang")
+        .agg(F.coalesce(best, F.lit(UNKNOWN)).alias("detected_language"))
+        .groupBy("lang", "detected_language")
+        .agg(F.count("*").alias("n_docs"))
     )
-    best = F.min(F.when(F.col("guess").isNotNull(), F.struct(-F.col("score"), "guess")))["guess"]
-    detected = scores.groupBy(key, "lang").agg(F.coalesce(best, F.lit(UNKNOWN)).alias("detected_language"))
-    return detected.groupBy("lang", "detected_language").agg(F.count("*").alias("n_docs"))
+
+
+def _score_words(words: DataFrame, profiles: DataFrame) -> DataFrame:
+    features = words.withColumn("feature", F.explode(char_ngrams("word")))
+    matched = join_skewed(features, profiles, ["feature"], ["word"])
+    return matched.groupBy("word", "guess").agg(F.sum("weight").alias("score"))
 
 
 def word_shapes(text: Column | str) -> Column:
@@ -70,7 +83,9 @@ def word_shapes(text: Column | str) -> Column:
 def fit_detector(texts: DataFrame) -> DataFrame:
     """Learn ``(lang, feature, weight)`` over :func:`word_shapes`, tolerating some wrong labels."""
     examples = texts.select(
-        F.lit("language").alias("choice"), F.col("lang").alias("label"), word_shapes("text").alias("terms")
+        F.lit("language").alias("choice"),
+        F.col("lang").alias("label"),
+        word_shapes("text").alias("terms"),
     )
     commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
     return telling_terms(examples).union(default_terms(commonest)).toDF("lang", "feature", "weight")

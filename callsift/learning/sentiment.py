@@ -44,7 +44,8 @@ def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
     terms = let(tokens("translated_transcript"), mood_terms)
     examples = calls.select(terms.alias("terms"), F.col("reviewed_sentiment").alias("label"))
     examples = materialize(examples, "examples")
-    n_calls, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    moments = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
+    n_calls, mean, spread = moments.first()
 
     weights = {ANY_TEXT: mean or 0.0}
     vocabulary = _strongest_terms(examples, mean, spread, n_terms) if spread else []
@@ -65,7 +66,7 @@ class LearnedScorer(Judge):
     """Adds ``sentiment`` by a model from :func:`fit_scorer`. It fits an ``Enricher``."""
 
     def __init__(self, model: DataFrame):
-        self._lookup = Lookup.of(model.select(F.col("term").alias("key"), F.col("weight").alias("value")))
+        self._lookup = Lookup.of(model.select("term", "weight").toDF("key", "value"))
 
     def bind(self, rows: DataFrame, words: Column) -> DataFrame:
         return self._lookup.bind(rows, F.array_append(let(words, mood_terms), ANY_TEXT))

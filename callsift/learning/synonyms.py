@@ -45,31 +45,40 @@ def taxonomy_by_meaning(proposals: DataFrame) -> DataFrame:
 
     subjects = materialize(parsed.groupBy("node").agg(F.sum("n_runs").alias("votes")), "subjects")
     members = connected_components(subjects, _synonyms(parsed, subjects))
-    names = top_k(members, ["component"], [F.desc("votes"), "node"], 1)
-    topics = join_skewed(members, names.select("component", F.col("node").alias("topic")), ["component"], ["node"])
-    filed = join_skewed(parsed, topics.select("node", "topic"), ["node"], ["proposal"])
+    heads = top_k(members, ["component"], [F.desc("votes"), "node"], 1)
+    names = heads.select("component", F.col("node").alias("topic"))
+    topics = join_skewed(members, names, ["component"], ["node"]).select("node", "topic")
     subtopic = F.when(F.col("details") == "", FALLBACK_LABEL).otherwise(F.col("details"))
-    return filed.select("topic", subtopic.alias("subtopic"), "proposal", "n_runs")
+    return join_skewed(parsed, topics, ["node"], ["proposal"]).select(
+        "topic", subtopic.alias("subtopic"), "proposal", "n_runs"
+    )
 
 
 def _fillers(wordings: DataFrame) -> DataFrame:
     """Widespread words that other runs simply leave out of the same wording."""
     uses = wordings.select("words", F.explode(F.array_distinct("words")).alias("term"))
-    shortened = uses.withColumn("proposal", F.array_join(F.array_remove("words", F.col("term")), " "))
-    checked = join_skewed(shortened, wordings.select("proposal", "n_runs"), ["proposal"], ["term"], "left")
-    counts = checked.groupBy("term").agg(F.count("*").alias("n_uses"), F.count("n_runs").alias("n_optional"))
+    rest = F.array_join(F.array_remove("words", F.col("term")), " ")
+    proposed = wordings.select("proposal", "n_runs")
     is_widespread = F.col("n_uses") >= FILLER_SHARE * wordings.count()
-    return counts.where(is_widespread & (F.col("n_optional") >= MIN_WITNESSES))
+    return (
+        join_skewed(uses.withColumn("proposal", rest), proposed, ["proposal"], ["term"], "left")
+        .groupBy("term")
+        .agg(F.count("*").alias("n_uses"), F.count("n_runs").alias("n_optional"))
+        .where(is_widespread & (F.col("n_optional") >= MIN_WITNESSES))
+    )
 
 
 def _synonyms(parsed: DataFrame, subjects: DataFrame) -> DataFrame:
     """Links from a subject to one that is the usual subject of most of what is said about it."""
-    uses = parsed.where(F.col("details") != "").groupBy("details", "node").agg(F.sum("n_runs").alias("n"))
-    usual = top_k(uses, ["details"], [F.desc("n"), "node"], 1).select("details", F.col("node").alias("other"))
+    detailed = parsed.where(F.col("details") != "")
+    uses = detailed.groupBy("details", "node").agg(F.sum("n_runs").alias("n"))
+    leaders = top_k(uses, ["details"], [F.desc("n"), "node"], 1)
+    usual = leaders.select("details", F.col("node").alias("other"))
     overlap = (
         join_skewed(uses, usual, ["details"], ["node"])
         .groupBy("node", "other")
         .agg(F.count("*").alias("n_shared"), F.sum("n").alias("shared_votes"))
     )
     is_alike = (F.col("n_shared") >= MIN_WITNESSES) & (F.col("shared_votes") * 2 >= F.col("votes"))
-    return join_skewed(overlap, subjects, ["node"], ["other"]).where(is_alike).select("node", "other")
+    alike = join_skewed(overlap, subjects, ["node"], ["other"]).where(is_alike)
+    return alike.select("node", "other")

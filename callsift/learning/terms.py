@@ -1,8 +1,8 @@
-"""What the supervised jobs share: the held-out split, and finding the terms that tell labels apart."""
+"""What the supervised jobs share: the held-out split, and the terms that tell labels apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.operators.joins import join_skewed
@@ -25,17 +25,20 @@ def telling_terms(examples: DataFrame, per_label: int = 1000) -> DataFrame:
     """Learn ``(label, term, weight)`` from rows of ``choice``, ``label`` and distinct ``terms``.
 
     Labels compete with the others of the same ``choice``. A term's weight is the lower end of the
-    95 percent interval of its log odds ratio, in half units, so rare terms and mislabelled examples
-    earn nothing. A label's model consists of its ``per_label`` commonest terms with a weight.
+    95 percent interval of its log odds ratio, as a whole number, so that rare terms, weak terms and
+    wrong labels earn nothing. A label's model is its ``per_label`` commonest terms with a weight.
     """
-    mentions = examples.select("choice", "label", F.explode(F.array_append("terms", ANY_TEXT)).alias("term"))
+    mentions = examples.withColumn("term", F.explode(F.array_append("terms", ANY_TEXT)))
     counts = materialize(mentions.groupBy("choice", "label", "term").count(), "counts")
-    by_term = counts.groupBy("choice", "term").agg(F.sum("count").alias("with_term"))
+    # These windows hold one row per label.
+    with_term = F.sum("count").over(Window.partitionBy("choice", "term"))
+    counts = counts.withColumn("with_term", with_term)
 
-    sizes = counts.where(F.col("term") == ANY_TEXT).join(by_term, ["choice", "term"])
-    sizes = sizes.select("choice", "label", F.col("count").alias("with_label"), F.col("with_term").alias("total"))
+    sizes = counts.where(F.col("term") == ANY_TEXT).selectExpr(
+        "choice", "label", "count AS with_label", "with_term AS total"
+    )
     repeated = counts.where((F.col("term") != ANY_TEXT) & (F.col("count") >= 2))
-    table = join_skewed(repeated.join(by_term, ["choice", "term"]), sizes, ["choice", "label"], ["term"])
+    table = join_skewed(repeated, sizes, ["choice", "label"], ["term"])
 
     both, label_only, term_only, neither = cells = [
         F.expr(cell) + 0.5
@@ -48,7 +51,7 @@ def telling_terms(examples: DataFrame, per_label: int = 1000) -> DataFrame:
     ]
     log_odds = F.log(both * neither / (label_only * term_only))
     std_error = F.sqrt(sum(1 / cell for cell in cells))
-    weighted = table.withColumn("weight", F.ceil(2 * (log_odds - 2 * std_error)).cast("int"))
+    weighted = table.withColumn("weight", F.floor(log_odds - 2 * std_error).cast("int"))
     telling = weighted.where(F.col("weight") > 0)
     return top_k(telling, ["choice", "label"], [F.desc("count"), "term"], per_label).select(
         "label", "term", "weight"

@@ -70,14 +70,18 @@ class LearnedClassifier(TopicClassifier):
 
 def _seen_pairs(calls: DataFrame) -> DataFrame:
     """``(topic, subtopic, n_calls)``. Of spellings that differ in case, the commonest stays."""
-    pairs = calls.groupBy(
-        F.col("reviewed_topic").alias("topic"), F.col("reviewed_subtopic").alias("subtopic")
-    ).agg(F.count("*").alias("n_calls"))
-    pairs = pairs.withColumn("topic_calls", F.sum("n_calls").over(Window.partitionBy("topic")))
     topics = Window.partitionBy(F.lower("topic")).orderBy(F.desc("topic_calls"), "topic")
-    subtopics = Window.partitionBy("topic", F.lower("subtopic")).orderBy(F.desc("n_calls"), "subtopic")
-    is_usual = (F.rank().over(topics) == 1) & (F.rank().over(subtopics) == 1)
-    return pairs.withColumn("is_usual", is_usual).where("is_usual").select("topic", "subtopic", "n_calls")
+    siblings = Window.partitionBy("topic", F.lower("subtopic"))
+    subtopics = siblings.orderBy(F.desc("n_calls"), "subtopic")
+    return (
+        calls.groupBy("reviewed_topic", "reviewed_subtopic")
+        .count()
+        .toDF("topic", "subtopic", "n_calls")
+        .withColumn("topic_calls", F.sum("n_calls").over(Window.partitionBy("topic")))
+        .withColumn("is_usual", (F.rank().over(topics) == 1) & (F.rank().over(subtopics) == 1))
+        .where("is_usual")
+        .select("topic", "subtopic", "n_calls")
+    )
 
 
 def _default_labels(taxonomy: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def chat_client(chat: Chat, input_limit: int | None = None) -> Client:
             lead = [{"role": "system", "content": "\n".join(lines)}]
 
         pieces = list(cut(request.text, input_limit)) if input_limit else [request.text]
-        said = [chat(model, [*lead, {"role": "user", "content": piece}], options) for piece in pieces]
+        said = [
+            chat(model, [*lead, {"role": "user", "content": piece}], options) for piece in pieces
+        ]
         weights = [max(len(piece), 1) for piece in pieces]
         if request.task == "complete":
             return completion_reply(_strung_together(said, pieces))

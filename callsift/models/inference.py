@@ -67,7 +67,9 @@ def translate(rows: DataFrame, model: Model) -> DataFrame:
     return _keep(ask(rows, request, model), "translated_transcript", english)
 
 
-def score_sentiment(rows: DataFrame, model: Model, text: str = "translated_transcript") -> DataFrame:
+def score_sentiment(
+    rows: DataFrame, model: Model, text: str = "translated_transcript"
+) -> DataFrame:
     """Add the four-place ``sentiment``; null unless the model gave a number from -1 to 1."""
     score = replies.score_in_range(F.col("reply"), SCORE_PLACES).cast("double")
     return _keep(ask(rows, requests.sentiment_request(F.col(text)), model), "sentiment", score)
@@ -84,7 +86,8 @@ def classify(
     """Add the candidate that the model chose; null if it named none. No candidates, no request."""
     offered = F.when(F.array_size(candidates) > 0, F.col(text))
     request = requests.classifier_request(offered, candidates, task_description)
-    asked = _keep(ask(rows, request, model), name, replies.json_text(F.col("reply"), replies.LABEL_PATH))
+    label = replies.json_text(F.col("reply"), replies.LABEL_PATH)
+    asked = _keep(ask(rows, request, model), name, label)
     return asked.withColumn(name, replies.offered_label(F.col(name), candidates))
 
 
@@ -102,7 +105,10 @@ class ModelEnricher:
 
     @classmethod
     def from_dataset(
-        cls, data: Dataset, model: Model, task_description: str | None = requests.CLASSIFICATION_TASK
+        cls,
+        data: Dataset,
+        model: Model,
+        task_description: str | None = requests.CLASSIFICATION_TASK,
     ) -> ModelEnricher:
         """Use a data folder's language profiles and taxonomy."""
         detector, taxonomy = side_by_side(
@@ -119,7 +125,8 @@ class ModelEnricher:
         return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
 
     def _choose(self, rows: DataFrame, name: str) -> DataFrame:
-        return classify(rows, F.col("_labels"), self.model, name, self.task_description).drop("_labels")
+        chosen = classify(rows, F.col("_labels"), self.model, name, self.task_description)
+        return chosen.drop("_labels")
 
 
 def budget(calls: DataFrame) -> DataFrame:

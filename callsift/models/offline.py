@@ -7,7 +7,6 @@ that a rehearsal also shows how retries and bad answers are handled.
 from __future__ import annotations
 
 import json
-import string
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from decimal import ROUND_HALF_UP, Decimal
@@ -35,7 +34,6 @@ LONGEST_WORD = 40
 
 def shouting_model() -> Model:
     """Upper-cases the letters a to z. It refuses some texts, and is busy once for some others."""
-    capitals = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
     def answer(model: str, request: Request) -> str:
         fault = len(request.text) % FAULT_CYCLE
@@ -43,7 +41,7 @@ def shouting_model() -> Model:
             raise RuntimeError("refused")
         if fault == 1 and request.attempt == 1:
             raise RuntimeError("busy")
-        return completion_reply(request.text.translate(capitals))
+        return completion_reply(request.text.encode().upper().decode())
 
     return _offline("shouting", answer)
 
@@ -96,7 +94,8 @@ def word_list_chat_model(data: Dataset, input_limit: int) -> Model:
             return answer(model, Request("sentiment", text))
         if LABEL_INSTRUCTION in prompt:
             labels = prompt.partition(f"{LABEL_INSTRUCTION}\n")[2].split("\n")
-            return json.loads(answer(model, Request("classify", text, labels=labels)))["label"] or "?"
+            reply = answer(model, Request("classify", text, labels=labels))
+            return json.loads(reply)["label"] or "None of these fits."
         return json.loads(answer(model, Request("complete", text)))["choices"][0]["messages"]
 
     return Model(lambda: chat_client(chat, input_limit), "word-lists-chat", backoff_seconds=0)

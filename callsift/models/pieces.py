@@ -24,7 +24,7 @@ def cut(text: str, limit: int) -> Iterator[str]:
 
 
 def pack(texts: Iterable[str], limit: int) -> Iterator[str]:
-    """All of ``texts``, joined by line breaks into as few inputs within the limit as order allows."""
+    """All of ``texts`` in order, joined by line breaks into inputs that fill the limit."""
     lines: list[str] = []
     size = 0
     for text in texts:

@@ -137,7 +137,8 @@ class _Reducer:
         self._client = self._client or self._model.connect()
         system = {"role": "system", "content": self._instruction}
         requests = [
-            Request("complete", text, [system, {"role": "user", "content": text}]) for text in inputs
+            Request("complete", text, [system, {"role": "user", "content": text}])
+            for text in inputs
         ]
         return self._model.send(self._client, requests)
 

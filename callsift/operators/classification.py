@@ -84,9 +84,9 @@ class TopicClassifier(Judge):
         )
 
     def bind(self, rows: DataFrame, words: Column) -> DataFrame:
-        contenders = F.flatten(F.array_compact(F.transform(words, self._scorer.lookup.get)))["label"]
+        cues = F.flatten(F.array_compact(F.transform(words, self._scorer.lookup.get)))
         rows = self._scorer.lookup.bind(rows, words)
-        return self.taxonomy.bind(rows, F.array_append(contenders, FALLBACK_LABEL))
+        return self.taxonomy.bind(rows, F.array_append(cues["label"], FALLBACK_LABEL))
 
     def verdict(self, words: Column) -> Column:
         def both_levels(ranking: Column) -> Column:

@@ -26,9 +26,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         choice = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
         merges = materialize(around.groupBy("node").agg(choice.alias("choice")), "merges")
 
-        members = _follow(members, "component", merges, "node")
-        members = materialize(members, "members")
-        links = _both_ways(_follow(_follow(links, "node", merges, "other"), "other", merges, "node"))
+        members = materialize(_follow(members, "component", merges, "node"), "members")
+        half_moved = _follow(links, "node", merges, "other")
+        links = _both_ways(_follow(half_moved, "other", merges, "node"))
     return members
 
 

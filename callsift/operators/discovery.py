@@ -54,7 +54,8 @@ def propose_topics(
 
     chosen = _pick_disjoint(candidates, n_topics)
     rank = F.array_position(F.lit(chosen).cast("array<string>"), F.col("topic")).cast("int")
-    return candidates.where(F.col("topic").isin(chosen)).select(rank.alias("rank"), "*").sort("rank")
+    topics = candidates.where(F.col("topic").isin(chosen))
+    return topics.select(rank.alias("rank"), "*").orderBy("rank")
 
 
 def _pick_disjoint(candidates: DataFrame, n_topics: int) -> list[str]:

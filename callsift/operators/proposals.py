@@ -51,12 +51,17 @@ def _links(wordings: DataFrame) -> DataFrame:
     wordings are linked through a set, each is therefore also linked to the shortest wording that
     holds the set. One link per wording and set, at most 31 for five words, loses no connection.
     """
-    worded = wordings.select("node", F.sort_array(F.array_distinct(F.split("topic", " "))).alias("words"))
-    holders = worded.select(
-        "node", F.size("words").alias("length"), F.explode(_subsets(F.col("words"))).alias("shared")
-    ).where(F.col("length") <= 2 * F.size("shared"))
-    holders = holders.select(
-        "node", "length", F.size("shared").alias("overlap"), F.array_join("shared", " ").alias("shared")
+    words = F.sort_array(F.array_distinct(F.split("topic", " ")))
+    holders = (
+        wordings.withColumn("words", words)
+        .withColumn("subset", F.explode(_subsets(F.col("words"))))
+        .select(
+            "node",
+            F.size("words").alias("length"),
+            F.size("subset").alias("overlap"),
+            F.array_join("subset", " ").alias("shared"),
+        )
+        .where(F.col("length") <= 2 * F.col("overlap"))
     )
     shortest = holders.groupBy("shared").agg(
         F.min(F.struct("length", "node")).alias("hub"), F.count("*").alias("n_holders")

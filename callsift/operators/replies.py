@@ -45,7 +45,8 @@ def labels(log: DataFrame, pairs: DataFrame) -> DataFrame:
 def scores(log: DataFrame) -> DataFrame:
     """Each two-place ``sentiment``, with a ``status`` of failed, invalid, out_of_range or ok."""
     body = F.col("body")
-    scored = final_replies(log, "sentiment").withColumn("sentiment", replies.score_in_range(body, 2))
+    score = replies.score_in_range(body, 2)
+    scored = final_replies(log, "sentiment").withColumn("sentiment", score)
     status = (
         F.when(F.col("attempt").isNull(), "failed")
         .when(~replies.is_number(body), "invalid")

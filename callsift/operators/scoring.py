@@ -8,52 +8,51 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import each, let
 from callsift.operators.lookup import Lookup
 
-# From a term's (cues, times) to one (label, points) for each cue.
-_POINTS = """
-    hit -> transform(hit.cues, cue -> struct(cue.label AS label, cue.weight * hit.times AS points))
-"""
-
-# From an array of (label, points) to one (label, score) for each label, best first.
-_RANKING = """
-    earned -> transform(
-        sort_array(transform(array_distinct(earned.label), name -> struct(
-            aggregate(earned, 0L, (sum, e) -> if(e.label = name, sum - e.points, sum)) AS negated,
-            name AS label))),
-        entry -> struct(entry.label AS label, -entry.negated AS score))
-"""
-
 
 def distinct_cues(cues: DataFrame) -> DataFrame:
-    """Tidy hand-kept ``(label, term, weight)`` rows.
+    """Tidy hand-kept ``(label, term, weight)`` rows, leaving them partitioned by term.
 
     Incomplete rows go, terms are lower-cased, and a repeated pair keeps its greatest weight.
     """
-    complete = cues.selectExpr("label", "lower(term) AS term", "bigint(weight) AS weight").dropna()
-    return complete.repartition("term").groupBy("label", "term").agg(F.max("weight").alias("weight"))
+    return (
+        cues.selectExpr("label", "lower(term) AS term", "bigint(weight) AS weight")
+        .dropna()
+        .repartition("term")
+        .groupBy("label", "term")
+        .agg(F.max("weight").alias("weight"))
+    )
 
 
 class CueScorer:
     """Sums, for each label, the weights of its terms over all their occurrences in a text."""
 
     def __init__(self, cues: DataFrame):
-        weights = F.expr("sort_array(collect_list(struct(label, weight)))")
-        self.lookup = Lookup.of(distinct_cues(cues).groupBy("term").agg(weights).toDF("key", "value"))
+        by_term = distinct_cues(cues).groupBy(F.col("term").alias("key"))
+        self.lookup = Lookup.of(
+            by_term.agg(F.expr("sort_array(collect_list(struct(label, weight))) AS value"))
+        )
 
     def ranking(self, words: Column) -> Column:
         """The array of ``(label, score)`` for all labels that ``words`` match at least once.
 
         The highest score comes first, and ties are in code point order of the labels.
         """
-        codes = F.array_compact(F.transform(words, self.lookup.code))
-        points = F.flatten(each(let(codes, self._count), _POINTS))
-        return let(points, _RANKING)
-
-    def _count(self, codes: Column) -> Column:
-        # Thousands of terms share a few patterns of labels and weights, so count by pattern.
-        return F.transform(
-            F.array_distinct(codes),
-            lambda code: F.struct(
-                self.lookup.decode(code).alias("cues"),
-                (F.size(codes) - F.size(F.array_remove(codes, code))).alias("times"),
-            ),
-        )
+        scores = let(F.array_compact(F.transform(words, self.lookup.code)), self._scores)
+        best_first = F.sort_array(each(scores, "s -> struct(-s.value AS negated, s.key AS label)"))
+        return each(best_first, "s -> struct(s.label AS label, -s.negated AS score)")
+
+    def _scores(self, codes: Column) -> Column:
+        # Thousands of terms share a few patterns of labels and weights, so add up by pattern.
+        def add_pattern(scores: Column, code: Column) -> Column:
+            weights = F.map_from_entries(self.lookup.decode(code))
+            return let(
+                F.size(codes) - F.size(F.array_remove(codes, code)),
+                lambda times: F.map_zip_with(
+                    scores,
+                    weights,
+                    lambda _, score, weight: F.zeroifnull(score) + F.zeroifnull(weight * times),
+                ),
+            )
+
+        nothing = F.expr("cast(map() AS map<string, bigint>)")
+        return F.map_entries(F.aggregate(F.array_distinct(codes), nothing, add_pattern))

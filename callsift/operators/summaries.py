@@ -36,14 +36,18 @@ def summarize_each(
 
 
 def _ranked_sentences() -> Column:
-    positions = F.flatten(F.transform("_by_sentence", lambda said, i: F.array_repeat(i, F.size(said))))
+    positions = F.flatten(
+        F.transform("_by_sentence", lambda said, i: F.array_repeat(i, F.size(said)))
+    )
     words = F.arrays_zip(F.col("_terms").alias("term"), positions.alias("position"))
     occurrences = F.filter(words, lambda word: word["term"].isNotNull())
 
     def credits(same_term: Column) -> Column:
         return F.transform(
             F.array_distinct(same_term["position"]),
-            lambda position: F.struct(position.alias("position"), F.size(same_term).alias("weight")),
+            lambda position: F.struct(
+                position.alias("position"), F.size(same_term).alias("weight")
+            ),
         )
 
     credited = F.flatten(F.transform(groups(occurrences, lambda word: word["term"]), credits))
@@ -82,7 +86,10 @@ def summarize_groups(
     said = said.withColumn("digest", F.unhex(F.sha2("sentence", 256)))
     # A sentence can be as long as a whole text, so only its first term carries it along.
     parts = said.select("*", F.posexplode("terms").alias("position", "term")).select(
-        "group", "digest", "term", F.when(F.col("position") == 0, F.col("sentence")).alias("sentence")
+        "group",
+        "digest",
+        "term",
+        F.when(F.col("position") == 0, F.col("sentence")).alias("sentence"),
     )
     scored = (
         join_skewed(parts, weights, ["group", "term"], ["digest"])

@@ -42,9 +42,9 @@ class Taxonomy:
 
     def __init__(self, pairs: DataFrame):
         # All topics are the children of the root, so both levels are one aggregation.
-        edges = pairs.select(
-            F.stack(F.lit(2), F.lit(_ROOT), F.col("topic"), _path(F.col("topic")), F.col("subtopic"))
-        ).toDF("key", "label")
+        topic, subtopic = F.col("topic"), F.col("subtopic")
+        both_levels = F.stack(F.lit(2), F.lit(_ROOT), topic, _path(topic), subtopic)
+        edges = pairs.select(both_levels.alias("key", "label"))
         labels = edges.dropna().groupBy("key").agg(label_list("label").alias("value"))
         self._labels_by_path = Lookup.of(labels)
 
@@ -67,7 +67,8 @@ class Taxonomy:
     def offer_subtopics(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the :meth:`subtopics` of each row's ``primary_topic`` as a column."""
         topic = F.col("primary_topic")
-        return self._labels_by_path.compute(rows, F.array(_path(topic)), **{name: self.subtopics(topic)})
+        paths = F.array(_path(topic))
+        return self._labels_by_path.compute(rows, paths, **{name: self.subtopics(topic)})
 
 
 def _path(topic: Column) -> Column:

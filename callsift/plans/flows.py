@@ -45,9 +45,10 @@ def files_to_reports(exports: ExportFolder, word_lists: Dataset, database: Datab
 def report_on_discovered_topics(
     calls: DataFrame, enricher: Enricher, stop_words: DataFrame, database: Database
 ) -> DataFrame:
-    """For users without a taxonomy: discover one from a sample, store it, and report on all calls."""
+    """Discover a taxonomy from a sample, store it, and report on all calls under it."""
     translate = replace(enricher, scorer=None, classifier=None)
     topics = propose_topics(translate(sample_calls(calls)), StopWords(stop_words))
-    taxonomy = database.replace(TAXONOMY, topics.select("topic", F.lit(FALLBACK_LABEL).alias("subtopic")))
-    classify = replace(enricher, classifier=TopicClassifier(taxonomy, own_words(taxonomy, stop_words)))
-    return sentiment_by(classify(calls), "primary_topic")
+    pairs = topics.select("topic", F.lit(FALLBACK_LABEL).alias("subtopic"))
+    taxonomy = database.replace(TAXONOMY, pairs)
+    classifier = TopicClassifier(taxonomy, own_words(taxonomy, stop_words))
+    return sentiment_by(replace(enricher, classifier=classifier)(calls), "primary_topic")

@@ -40,9 +40,9 @@ def detect_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_language_function(spark: SparkSession, folder: str) -> DataFrame:
     """Detect languages with a user's own Python function, called by name from SQL."""
-    register_text_function(spark, "language_of_opening_tag", language_of_opening_tag)
+    register_text_function(spark, "tag_language", language_of_opening_tag)
     return spark.sql(
-        "SELECT interaction_id, language_of_opening_tag(transcript) AS original_language FROM {calls}",
+        "SELECT interaction_id, tag_language(transcript) AS original_language FROM {calls}",
         calls=Dataset(spark, folder).table("call_transcripts"),
     )
 
@@ -125,7 +125,8 @@ def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the chat log into one speaker-tagged transcript per conversation."""
-    return dialogue.assemble_transcripts(Dataset(spark, folder).table("call_turns")).drop("n_missing")
+    turns = Dataset(spark, folder).table("call_turns")
+    return dialogue.assemble_transcripts(turns).drop("n_missing")
 
 
 def enrich_chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learning word lists and models from the calls. Every fifth id is held out where quality counts."""
+"""Learning word lists and models from the calls. Ids divisible by five are held out for testing."""
 
 from __future__ import annotations
 
@@ -45,8 +45,8 @@ def fit_label_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Derive and store each topic's term list from the hand-labelled calls."""
     data = Dataset(spark, folder)
     translate, stop_words = inputs.translator_and_stop_words(data)
-    labelled = data.calls().join(reviews.reviewed_topics(data.table("call_reviews")), "interaction_id")
-    terms = topics.pure_terms(translate(labelled), stop_words)
+    labels = reviews.reviewed_topics(data.table("call_reviews"))
+    terms = topics.pure_terms(translate(data.calls().join(labels, "interaction_id")), stop_words)
     return Database.temporary(spark).replace("label_terms", terms)
 
 
@@ -68,7 +68,8 @@ def learn_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     calls, translate = data.calls(), inputs.translator(data)
     labels = reviews.reviewed_sentiments(data.table("call_reviews"))
-    model = sentiment.fit_scorer(translate(calls.join(labels.where(~is_held_out()), "interaction_id")))
+    training = translate(calls.join(labels.where(~is_held_out()), "interaction_id"))
+    model = sentiment.fit_scorer(training)
     score = sentiment.LearnedScorer(Database.temporary(spark).replace("sentiment_model", model))
     return _beside_labels(score(translate(calls)), labels, "sentiment")
 
@@ -80,8 +81,9 @@ def learn_glossary(spark: SparkSession, folder: str) -> DataFrame:
     pairs = calls.join(reviews.hand_translations(data.table("call_reviews")), "interaction_id")
     learned = glossary.learn_translations(pairs, data.table("stop_words"))
     stored = Database.temporary(spark).replace("glossary", learned)
-    known = distinct_translations(data.table("glossary")).select("term", F.lit(True).alias("in_glossary"))
-    return stored.join(known, "term", "left").fillna({"in_glossary": False})
+    known = distinct_translations(data.table("glossary")).withColumnRenamed("english", "known")
+    is_known = F.col("known").isNotNull().alias("in_glossary")
+    return stored.join(known, "term", "left").select(*stored.columns, is_known)
 
 
 def _beside_labels(predicted: DataFrame, labels: DataFrame, *predictions: str) -> DataFrame:

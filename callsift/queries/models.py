@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callsift.functions import requests
 from callsift.models import inference, offline, reduction
 from callsift.models.configured import configured_model
+from callsift.models.reduction import DEFAULT_INPUT_LIMIT
 from callsift.operators import replies
 from callsift.operators.language import needs_translation
 from callsift.operators.sampling import sample_calls
@@ -40,8 +41,8 @@ def build_classifier_requests(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     classify = Enricher.from_dataset(data, sentiment=False)
     taxonomy = classify.classifier.taxonomy
-    calls = taxonomy.offer_subtopics(taxonomy.offer_topics(classify(data.calls()), "topic"), "subtopic")
-    stages = calls.unpivot(
+    calls = taxonomy.offer_topics(classify(data.calls()), "topic")
+    stages = taxonomy.offer_subtopics(calls, "subtopic").unpivot(
         ["interaction_id", "translated_transcript"], ["topic", "subtopic"], "stage", "labels"
     )
     request = requests.classifier_request(
@@ -75,7 +76,8 @@ def enrich_with_client(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     model = configured_model(spark) or offline.word_list_model(data, faulty=True)
     enrich = inference.ModelEnricher.from_dataset(data, model)
-    return store_enriched(data.calls(), enrich, Database.temporary(spark), copied=["interaction_id"])
+    database = Database.temporary(spark)
+    return store_enriched(data.calls(), enrich, database, copied=["interaction_id"])
 
 
 def enrich_incremental_with_client(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,17 +97,18 @@ def enrich_incremental_with_client(spark: SparkSession, folder: str) -> DataFram
 def enrich_with_hosted_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the full processed table by prompting a chat model, sending long calls in pieces."""
     data = Dataset(spark, folder)
-    model = configured_model(spark) or offline.word_list_chat_model(data, reduction.DEFAULT_INPUT_LIMIT)
+    model = configured_model(spark) or offline.word_list_chat_model(data, DEFAULT_INPUT_LIMIT)
     enrich = inference.ModelEnricher.from_dataset(data, model)
     return store_enriched(data.calls(), enrich, Database.temporary(spark))
 
 
 def aggregate_text_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce all calls about each product to one answer, within the model's input limit."""
-    model = configured_model(spark) or offline.longest_words_model(reduction.DEFAULT_INPUT_LIMIT)
+    model = configured_model(spark) or offline.longest_words_model(DEFAULT_INPUT_LIMIT)
     calls = inputs.translated_calls(spark, folder)
     instruction = "Reply with the eight longest distinct words of the text, longest first."
-    return reduction.without_errors(reduction.aggregate_text(calls, ["product"], model, instruction))
+    answers = reduction.aggregate_text(calls, ["product"], model, instruction)
+    return reduction.without_errors(answers)
 
 
 def discover_topics_with_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,5 +139,5 @@ def extract_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Get two-place scores out of the raw reply log, rejecting what is no number or out of range."""
+    """Get two-place scores out of the raw reply log, rejecting all but numbers from -1 to 1."""
     return replies.scores(Dataset(spark, folder).table("model_replies"))

@@ -33,8 +33,8 @@ def glossary_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def audit_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeats, case variants, labels without terms and unused entries in the taxonomy."""
     data = Dataset(spark, folder)
-    calls = inputs.classified_calls(spark, folder)
-    return quality.audit_taxonomy(data.table("interaction_topics"), data.table("label_terms"), calls)
+    pairs, label_terms = data.table("interaction_topics"), data.table("label_terms")
+    return quality.audit_taxonomy(pairs, label_terms, inputs.classified_calls(spark, folder))
 
 
 def evaluate_topic_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH words AS (
     SELECT interaction_id, turn_no, speaker,
         unnest(words) AS word, unnest(list_prepend('', words)) AS previous
-    FROM (SELECT *, regexp_extract_all(lower(utterance), '\p{L}+') AS words FROM split_speaker_turns)
+    FROM (
+        SELECT *, regexp_extract_all(lower(utterance), '\p{L}+') AS words FROM split_speaker_turns
+    )
 ), turns AS (
     SELECT interaction_id, turn_no, speaker, coalesce(sum(abs(weight)), 0) AS strength,
         coalesce(sum(if(previous IN ('not', 'never'), -weight, weight)), 0) AS net

@@ -30,7 +30,9 @@ def enrich_inserted_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich each insert of the change feed once, ignoring updates and deletes."""
     data = Dataset(spark, folder)
     job = InsertEnrichment(
-        data.stream("transcript_changes"), lambda: Enricher.from_dataset(data), Database.temporary(spark)
+        data.stream("transcript_changes"),
+        lambda: Enricher.from_dataset(data),
+        Database.temporary(spark),
     )
     job.run_once().or_raise()
     return job.target.read().drop("batch_id", "date_created", "country", "product")
@@ -54,7 +56,8 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_report_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep sentiment per topic right while calls are corrected, added and deleted."""
     data, database = Dataset(spark, folder), Database.temporary(spark)
-    job = ReportFollower(data.stream("transcript_changes"), _current_calls(data, database), database)
+    calls = _current_calls(data, database)
+    job = ReportFollower(data.stream("transcript_changes"), calls, database)
     job.run_once().or_raise()
     return job.report.read().select("primary_topic", "n_calls", "avg_sentiment_score")
 
@@ -62,7 +65,8 @@ def stream_report_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a dashboard of daily volume and sentiment per topic current, late calls included."""
     data = Dataset(spark, folder)
-    job = TopicDashboard(data.stream("call_transcripts"), Enricher.from_dataset(data), Database.temporary(spark))
+    enrich = Enricher.from_dataset(data)
+    job = TopicDashboard(data.stream("call_transcripts"), enrich, Database.temporary(spark))
     job.run_once().or_raise()
     return job.table.read().drop("n_scored", "sentiment_units")
 

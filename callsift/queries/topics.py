@@ -42,7 +42,8 @@ def discover_missing_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Propose topics that the taxonomy lacks, from all the calls that it fails to classify."""
     calls, stop_words = _classified_calls_and_stop_words(spark, folder)
     topic = F.col("primary_topic")
-    return discovery.propose_topics(calls.where(topic.isNull() | (topic == FALLBACK_LABEL)), stop_words)
+    unclassified = calls.where(topic.isNull() | (topic == FALLBACK_LABEL))
+    return discovery.propose_topics(unclassified, stop_words)
 
 
 def classify_into_discovered_topics(spark: SparkSession, folder: str) -> DataFrame:

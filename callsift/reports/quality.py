@@ -19,7 +19,8 @@ from callsift.reports.volume import count_calls, share_of_calls
 
 def language_agreement(calls: DataFrame) -> DataFrame:
     """For each language that staff recorded, the languages detected from the text."""
-    counts = count_calls(calls, clean_key("language").alias("declared_language"), "original_language")
+    declared = clean_key("language").alias("declared_language")
+    counts = count_calls(calls, declared, "original_language")
     return counts.withColumn("share", share_of_calls("declared_language"))
 
 
@@ -42,7 +43,9 @@ def precision_and_recall(calls: DataFrame) -> DataFrame:
     """Per lower-cased topic, how well ``primary_topic`` agrees with ``reviewed_topic``."""
     reviewed, predicted, topic = F.col("reviewed"), F.col("predicted"), F.col("topic")
     confusions = count_calls(
-        calls, F.lower("reviewed_topic").alias("reviewed"), F.lower("primary_topic").alias("predicted")
+        calls,
+        F.lower("reviewed_topic").alias("reviewed"),
+        F.lower("primary_topic").alias("predicted"),
     )
     involved = F.array_compact(F.array_distinct(F.array(reviewed, predicted)))
     roles = {
@@ -51,7 +54,8 @@ def precision_and_recall(calls: DataFrame) -> DataFrame:
         "n_agreed": reviewed == predicted,
     }
     totals = [
-        F.sum(F.when(plays, F.col("n_calls")).otherwise(0)).alias(name) for name, plays in roles.items()
+        F.sum(F.when(plays, F.col("n_calls")).otherwise(0)).alias(name)
+        for name, plays in roles.items()
     ]
     topics = confusions.withColumn("topic", F.explode(involved)).groupBy("topic").agg(*totals)
     return topics.withColumns(

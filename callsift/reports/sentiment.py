@@ -39,7 +39,7 @@ def best_first(calls: DataFrame, *keys: str) -> DataFrame:
 
 
 def by_topic_and_subtopic(calls: DataFrame, *keys: str) -> DataFrame:
-    """:func:`sentiment_by` at both ``level`` s of the taxonomy, in one pass over the calls."""
+    """:func:`sentiment_by` at each ``level`` of the taxonomy, in one pass over the calls."""
     levels = [[*keys, "primary_topic"], [*keys, *LABEL_PAIR]]
     level = F.when(F.grouping("secondary_topic") == 1, "topic").otherwise("subtopic")
     report = calls.groupingSets(levels, *keys, *LABEL_PAIR).agg(
@@ -100,7 +100,7 @@ def quantiles_by_product(calls: DataFrame) -> DataFrame:
 
 
 def estimate_by_topic(sample: DataFrame, percent: int) -> DataFrame:
-    """What the topic report would say, judging by an enriched sample of ``percent`` in a hundred."""
+    """What the topic report would say, judging by an enriched sample of that many percent."""
     return sample.groupBy("primary_topic").agg(
         F.count("*").alias("n_sampled"),
         (F.count("*") / (percent / 100)).alias("est_calls"),

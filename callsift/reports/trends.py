@@ -17,7 +17,7 @@ BASELINE_WEEKS = 4
 
 
 def period_start(grain: str) -> Column:
-    """The first day of the call's ``day``, ``week`` (a Monday), ``month``, ``quarter`` or ``year``."""
+    """The start of the call's day, week, month, quarter or year. Weeks start on Monday."""
     return F.col("date_created") if grain == "day" else F.trunc("date_created", grain)
 
 
@@ -29,7 +29,8 @@ def sentiment_over_time(
         F.struct(F.lit(grain).alias("grain"), period_start(grain).alias("period_start"))
         for grain in grains
     ]
-    return sentiment_by(calls.select("sentiment", F.inline(F.array(*periods))), "grain", "period_start")
+    dated = calls.select("sentiment", F.inline(F.array(*periods)))
+    return sentiment_by(dated, "grain", "period_start")
 
 
 def topic_sentiment_over_time(calls: DataFrame, grain: str = "week") -> DataFrame:
@@ -69,10 +70,11 @@ def emerging_topics(calls: DataFrame, min_calls: int = 5, growth: float = 2.0) -
     """
     dated = calls.where(F.col("date_created").isNotNull())
     weekly = count_calls(dated, "primary_topic", period_start("week").alias("week_start"))
-    weekly = weekly.withColumn("baseline", _weeks_before("n_calls", "primary_topic") / BASELINE_WEEKS)
+    baseline = _weeks_before("n_calls", "primary_topic") / BASELINE_WEEKS
     history = F.datediff("week_start", F.min("week_start").over(Window.partitionBy()))
     needed = F.greatest(F.lit(min_calls), F.col("baseline") * growth)
-    return weekly.withColumn("emerging", (F.col("n_calls") >= needed) & (history >= 7 * BASELINE_WEEKS))
+    is_emerging = (F.col("n_calls") >= needed) & (history >= 7 * BASELINE_WEEKS)
+    return weekly.withColumn("baseline", baseline).withColumn("emerging", is_emerging)
 
 
 def defect_alerts(
@@ -87,11 +89,11 @@ def defect_alerts(
 
     # Counting per fault and per country first keeps a popular product's week out of a single task.
     facets = [[*week, "damage_type"], [*week, "country"]]
-    counts = reports.groupingSets(facets, *week, "damage_type", "country").agg(F.count("*").alias("n"))
+    counts = reports.groupingSets(facets, *week, "damage_type", "country").count()
     of_fault = F.col("damage_type").isNotNull()
-    commonest = F.min(F.when(of_fault, F.struct(-F.col("n"), "damage_type")))["damage_type"]
+    commonest = F.min(F.when(of_fault, F.struct(-F.col("count"), "damage_type")))["damage_type"]
     weekly = counts.groupBy(*week).agg(
-        F.sum(F.when(of_fault, F.col("n"))).alias("n_reports"),
+        F.sum(F.when(of_fault, F.col("count"))).alias("n_reports"),
         F.count("country").alias("n_countries"),
         commonest.alias("top_damage_type"),
     )
@@ -126,6 +128,7 @@ def change_impact(calls: DataFrame, change_date: dt.date, days: int = 28) -> Dat
     )
     before, after = F.col("before"), F.col("after")
     difference = after["units"] * before["n"] - before["units"] * after["n"]
+    variance = sum(F.try_divide(side["variance"], side["n"]) for side in (before, after))
     return totals.select(
         "primary_topic",
         before["n_calls"].alias("n_before"),
@@ -133,9 +136,7 @@ def change_impact(calls: DataFrame, change_date: dt.date, days: int = 28) -> Dat
         mean_of_units(before["units"], before["n"], SCORE_PLACES).alias("avg_before"),
         mean_of_units(after["units"], after["n"], SCORE_PLACES).alias("avg_after"),
         mean_of_units(difference, before["n"] * after["n"], SCORE_PLACES).alias("shift"),
-        F.sqrt(
-            F.try_divide(before["variance"], before["n"]) + F.try_divide(after["variance"], after["n"])
-        ).alias("std_error"),
+        F.sqrt(variance).alias("std_error"),
     )
 
 

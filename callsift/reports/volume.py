@@ -73,7 +73,9 @@ def topic_reach(calls: DataFrame) -> DataFrame:
     product, country = clean_key("product"), clean_key("country")
     market = F.when(product.isNotNull() & country.isNotNull(), F.xxhash64(product, country))
     dated = calls.select(
-        "primary_topic", F.trunc("date_created", "month").alias("month_start"), market.alias("market")
+        "primary_topic",
+        F.trunc("date_created", "month").alias("month_start"),
+        market.alias("market"),
     )
     scopes = [["primary_topic", "month_start"], ["primary_topic"]]
     report = dated.groupingSets(scopes, "primary_topic", "month_start").agg(

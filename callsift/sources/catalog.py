@@ -58,7 +58,7 @@ class Database:
         @atexit.register
         def forget() -> None:
             with suppress(Py4JError, PySparkException, OSError):
-                spark.sql(f"DROP DATABASE IF EXISTS {made.name} CASCADE")
+                SparkSession.active().sql(f"DROP DATABASE IF EXISTS {made.name} CASCADE")
 
         return made
 

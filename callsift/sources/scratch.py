@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from pathlib import Path
@@ -46,12 +46,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the scratch space used inside the block, so that endless streams do not fill it."""
     made = scratch_folder(spark, "scope")
+    remove = _remover(made)
     token = _scope.set(made.path)
     try:
         yield
     finally:
         _scope.reset(token)
-        _remove(made)
+        remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -71,13 +72,18 @@ def _application_folder(spark: SparkSession) -> str:
     with _lock:
         if key not in _application_folders:
             made = Folder(spark, root).fresh("callsift").create()
-            atexit.register(_remove, made)
+            atexit.register(_remover(made))
             _application_folders[key] = made.path
         return _application_folders[key]
 
 
-def _remove(made: Folder) -> None:
-    # At exit the JVM may already be gone, which is no reason to fail a finished job.
-    with suppress(Py4JError, OSError):
-        files, path = made.hadoop()
-        files.delete(path, True)
+def _remover(made: Folder) -> Callable[[], None]:
+    """A function that removes a folder made in this module, even after the session has stopped."""
+    files, path = made.hadoop()
+
+    def remove() -> None:
+        # At exit the JVM may already be gone, which is no reason to fail a finished job.
+        with suppress(Py4JError, OSError):
+            files.delete(path, True)
+
+    return remove

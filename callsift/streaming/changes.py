@@ -9,7 +9,7 @@ from callsift.operators.changes import net_changes
 from callsift.plans.enrichment import CALL_COLUMNS, RESULT_COLUMNS, Enrich
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import spread
-from callsift.sources.scratch import materialize
+from callsift.sources.scratch import materialize, scratch_scope
 from callsift.streaming.dashboards import SentimentTotals
 from callsift.streaming.job import IncrementalJob
 from callsift.streaming.tables import STARTING_BATCH, KeyedTable
@@ -39,7 +39,8 @@ class CurrentCalls(KeyedTable):
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, all or nothing. Applying them again has no effect."""
-        self.upsert(self.effects_of(changes), self.log.next_batch_id())
+        with scratch_scope(changes.sparkSession):
+            self.upsert(self.effects_of(changes), self.log.next_batch_id())
 
     def effects_of(self, changes: DataFrame) -> DataFrame:
         """The rows to upsert: changed calls enriched afresh, and a marker for each removed one."""
@@ -67,7 +68,11 @@ class ReportFollower(ChangeFollower):
     """Also keeps sentiment per topic current, by taking back old rows and adding new ones."""
 
     def __init__(
-        self, changes: DataFrame, calls: CurrentCalls, database: Database, name: str = "topic_report"
+        self,
+        changes: DataFrame,
+        calls: CurrentCalls,
+        database: Database,
+        name: str = "topic_report",
     ):
         super().__init__(changes, calls)
         self.report = SentimentTotals(database, name, {"primary_topic": "STRING"})

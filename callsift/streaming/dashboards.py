@@ -1,4 +1,4 @@
-"""Summary tables that stay current as calls arrive. Each batch rewrites only the keys it touches."""
+"""Summary tables that stay current as calls arrive. A batch writes only the keys it touches."""
 
 from __future__ import annotations
 
@@ -140,7 +140,7 @@ def due_per_run(calls: DataFrame, every: str = SCHEDULE) -> DataFrame:
 
 
 class RunLedger(IncrementalJob):
-    """Keeps :func:`due_per_run` in a table. Its state is three rows a day and needs no watermark."""
+    """Keeps :func:`due_per_run` in a table. State grows by three rows a day, so none expires."""
 
     def __init__(self, calls: DataFrame, database: Database, name: str = "run_ledger"):
         columns = "run_at TIMESTAMP, n_read BIGINT, n_kept BIGINT, n_late BIGINT, oldest_date DATE"

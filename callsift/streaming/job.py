@@ -7,15 +7,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from callsift.messages import ERROR_PREFIX, SUCCESS_MESSAGE
+from callsift.session import unless_set
 from callsift.sources.scratch import scratch_scope
 from callsift.streaming.tables import AppendTable
 
 # Spark fires a trigger at multiples of its interval since the epoch: 00:00, 08:00 and 16:00 UTC.
 SCHEDULE = "8 hours"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class RunStatus:
@@ -71,7 +74,7 @@ class IncrementalJob(ABC):
 
     def start(self, every: str = SCHEDULE) -> StreamingQuery:
         """Catch up now, then keep running on a schedule. Idle triggers do nothing."""
-        return self._writer(self.process).trigger(processingTime=every).start()
+        return self._start(self.process, processingTime=every)
 
     def drain(self, process: Callable[[DataFrame, int], None]) -> RunStatus:
         """Like :meth:`run_once`, with another treatment for the pending batches."""
@@ -87,17 +90,21 @@ class IncrementalJob(ABC):
             done.append(batch_id)
 
         try:
-            self._writer(tracked).trigger(availableNow=True).start().awaitTermination()
+            self._start(tracked, availableNow=True).awaitTermination()
         except Exception as wrapped:
             error = causes[0] if causes else wrapped
             return RunStatus("error", f"{ERROR_PREFIX}{error}", tuple(done), error)
         return RunStatus("ok", SUCCESS_MESSAGE, tuple(done)) if done else RunStatus("skipped")
 
-    def _writer(self, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    def _start(self, process: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        spark = self._source.sparkSession
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self._source.sparkSession):
+            with scratch_scope(spark):
                 if self.has_work(batch):
                     process(batch, batch_id)
 
         writer = self._source.writeStream.outputMode("update").foreachBatch(handle)
-        return writer.option("checkpointLocation", self._checkpoint.path)
+        # Spark would look a batch's files up with one task each. A query keeps its first settings.
+        with unless_set(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)

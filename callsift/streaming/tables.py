@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.sources.catalog import Database, location
+from callsift.sources.folders import Folder
 from callsift.sources.scratch import materialize
 
 # The id under which a table's starting contents are stored, ahead of the stream's first batch.
@@ -126,6 +127,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch of one row per key. A row with ``is_removed`` true removes its key."""
+        if self.holds(batch_id):
+            return
         if "is_removed" not in rows.columns:
             rows = rows.withColumn("is_removed", F.lit(False))
         snapshot = self._snapshot_id()

@@ -112,11 +112,15 @@ def _awkward_rows():
             *(json.dumps({"label": label}) for label in ("ODD", "odd ", "n/a", True, {"a": 1})),
             *('{"Label": "Odd"}', '{"label": "Odd"', '"Odd"', '{"label": "Odd"}{}', " "),
         ],
-        "sentiment": ["0.285", "-0.285", " 1\r\n", "1.004", "-1.0", "5e-3", ".5", "+1", "01", "NaN"],
+        "sentiment": [
+            "0.285", "-0.285", " 1\r\n", "1.004", "-1.0", "5e-3", ".5", "+1", "01", "NaN"
+        ],
         "discover": [
             "\n".join(
                 f"{n}{pick('.)-')}{pick(['', ' ', chr(9)])}"
-                + " ".join(draw.choices("a b c d e f g h i j k l M N".split(), k=draw.randint(0, 6)))
+                + " ".join(
+                    draw.choices("a b c d e f g h i j k l M N".split(), k=draw.randint(0, 6))
+                )
                 for n in range(6)
             )
             for _ in range(8)
@@ -161,8 +165,12 @@ def _awkward_rows():
             *(("leer", ""), ("kein", "really not"), ("ZWEI", "kein two"), ("zwei", "Zwo $1 \\")),
             *((" ", "_"), (",", "comma"), ("", "nothing"), ("Écran", "screen."), ("привет", "hi?")),
         ],
-        "sentiment_lexicon": [("zero", 0), ("NOT", -1), ("alpha", -2), ("Alpha", -4), ("𝐀𝐁", 2**31 - 1)],
-        "language_profiles": [("xx", "Alpha", 1), ("XX", "alpha", 1), ("", "beta", 0), ("yy", "delta", -2)],
+        "sentiment_lexicon": [
+            ("zero", 0), ("NOT", -1), ("alpha", -2), ("Alpha", -4), ("𝐀𝐁", 2**31 - 1)
+        ],
+        "language_profiles": [
+            ("xx", "Alpha", 1), ("XX", "alpha", 1), ("", "beta", 0), ("yy", "delta", -2)
+        ],
         "stop_words": [("",), ("Gamma",), ("two words",)],
     }
 

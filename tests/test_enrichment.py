@@ -171,7 +171,9 @@ def test_storing_replaces_and_appending_adds(frame, enrich, database):
         appended = append_enriched(calls, enrich, database)
     assert by_key(stored, "interaction_id", "sentiment") == {2: 0.6667}
     stamped = appended.where("processing_timestamp <= current_timestamp()")
-    assert by_key(stamped, "interaction_id", F.col("sentiment").cast("string")) == {1: "0.67", 2: "0.67"}
+    assert by_key(stamped, "interaction_id", F.col("sentiment").cast("string")) == {
+        1: "0.67", 2: "0.67"
+    }
 
 
 def test_calls_need_no_key(frame, enrich, database):

@@ -41,12 +41,17 @@ def folder(spark, tmp_path):
 def test_calls_survive_a_trip_through_csv(spark, awkward_folder, tmp_path, folder, database):
     calls = Dataset(spark, awkward_folder).table("call_transcripts").select(*EXPORT_FIELDS)
     lines = [
-        ",".join("" if value is None else '"' + str(value).replace('"', '""') + '"' for value in row)
+        ",".join(
+            "" if value is None else '"' + str(value).replace('"', '""') + '"' for value in row
+        )
         for row in calls.collect()
     ]
     write(
         tmp_path,
-        {"a b/first%20.csv": HEADER + "\n".join(lines[::2]), "c/d/2.csv": HEADER + "\r\n".join(lines[1::2])},
+        {
+            "a b/first%20.csv": HEADER + "\n".join(lines[::2]),
+            "c/d/2.csv": HEADER + "\r\n".join(lines[1::2]),
+        },
     )
     assert bag(loading.load_exports(folder, database), *EXPORT_FIELDS) == bag(calls)
 
@@ -99,7 +104,10 @@ def test_large_files_are_split_into_the_same_records(spark, tmp_path, folder, mo
         + draw.choice(["", "\n", "\r\n"])
         for _ in range(40)
     )
-    files = {f"{file_id}.csv": content for file_id, _, _, content in AWKWARD_ROWS["transcript_files"][:25]}
+    files = {
+        f"{file_id}.csv": content
+        for file_id, _, _, content in AWKWARD_ROWS["transcript_files"][:25]
+    }
     write(tmp_path, files | {"100.csv": long_file, "101.csv": long_file + 'a"b\n' + long_file})
     whole = bag(folder.records())
 
@@ -156,7 +164,9 @@ def test_a_stop_anywhere_in_the_flow_neither_loses_nor_doubles(
     write(tmp_path, {"2.csv": HEADER + record("colis perdu")})
     flow = ExportFlow(folder, lambda: enrich, database)
     assert [flow.run_once().status for _ in range(2)] == ["ok", "skipped"]
-    assert bag(flow.enrichment.target.read(), "file_id", "secondary_topic") == {(1, "Late"): 2, (2, "Lost"): 1}
+    assert bag(flow.enrichment.target.read(), "file_id", "secondary_topic") == {
+        (1, "Late"): 2, (2, "Lost"): 1
+    }
 
 
 def test_the_batch_flow_can_be_run_again(tmp_path, folder, word_lists, database):

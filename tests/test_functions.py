@@ -20,7 +20,8 @@ def text(spark):
 
 
 def assert_maps(frame, expression, expected):
-    assert by_key(frame("text STRING", [(text,) for text in expected]), "text", expression) == expected
+    texts = frame("text STRING", [(text,) for text in expected])
+    assert by_key(texts, "text", expression) == expected
 
 
 def test_tokens_are_runs_of_letters_in_any_script(frame, text):
@@ -65,13 +66,16 @@ def test_ratios_are_exact_with_halves_away_from_zero(frame):
 
 def test_every_four_place_score_converts_exactly(spark):
     every = spark.range(-10_000, 10_001).withColumn("sentiment", F.col("id") / 10_000)
-    for units, found, narrow in every.select("id", scores.score_units(), scores.two_place_score()).collect():
+    converted = every.select("id", scores.score_units(), scores.two_place_score())
+    for units, found, narrow in converted.collect():
         assert found == units
         assert narrow == Decimal(units).scaleb(-4).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
 def test_polarity_includes_its_limits(frame):
-    expected = {0.25: "Positive", 0.2499: "Neutral", -0.2499: "Neutral", -0.25: "Negative", None: None}
+    expected = {
+        0.25: "Positive", 0.2499: "Neutral", -0.2499: "Neutral", -0.25: "Negative", None: None
+    }
     rows = frame("sentiment DOUBLE", [(score,) for score in expected])
     assert by_key(rows, "sentiment", scores.polarity()) == expected
 
@@ -79,7 +83,9 @@ def test_polarity_includes_its_limits(frame):
 def test_only_one_whole_json_value_is_well_formed(frame, text):
     sound = ["{}", " [1, {}]\n", "null", "3", '"a"', '{"a": 1, "a": 2}']
     faulty = [None, "", " ", "{", "{} x", "{}]", "{}{}", "1, 2", "{'a': 1}", "NaN", "[1,]", '"\n"']
-    assert_maps(frame, replies.is_json(text), dict.fromkeys(sound, True) | dict.fromkeys(faulty, False))
+    assert_maps(
+        frame, replies.is_json(text), dict.fromkeys(sound, True) | dict.fromkeys(faulty, False)
+    )
 
 
 def test_completions_come_from_the_first_choice(frame, text):
@@ -87,6 +93,7 @@ def test_completions_come_from_the_first_choice(frame, text):
         '{"choices": [{"messages": " a\\n\\u00e9"}, {"messages": "b"}]}': " a\né",
         '{"choices": [{"messages": {"a": [1, true]}}]}': '{"a":[1,true]}',
         '{"choices": [{"messages": "null"}]}': "null",
+        json.dumps({"choices": [{"messages": "a🙂" * 9000}]}): "a🙂" * 9000,
         '{"choices": [{"messages": null}]}': None,
         '{"choices": [{}, {"messages": "b"}]}': None,
         '{"Choices": [{"messages": "a"}]}': None,
@@ -110,7 +117,9 @@ def test_scores_are_judged_as_written(frame, text):
         "0e999999999999": "0.00",
         "1e-999999999999": "0.00",
     }
-    refused = ["1.004", "1." + "0" * 60 + "1", "1e999999999999", "10", "NaN", "0,4", ".5", "01", "", None]
+    refused = [
+        "1.004", "1." + "0" * 60 + "1", "1e999999999999", "10", "NaN", "0,4", ".5", "01", "", None
+    ]
     score = replies.score_in_range(text, 2).cast("string")
     assert_maps(frame, score, accepted | dict.fromkeys(refused))
 

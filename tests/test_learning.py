@@ -24,8 +24,11 @@ def supplied(data_root):
 
 @pytest.fixture(scope="module")
 def misleading(spark, tmp_path_factory):
-    """Two kinds of call whose held-out copies, the majority, carry labels that must not be learnt."""
-    kinds = [("the wet parcel", "en", "Shipping", "Wet", 1), ("die feine Mahnung", "de", "Billing", None, 5)]
+    """Two kinds of call. Most are held out, and those carry labels that must not be learnt."""
+    kinds = [
+        ("the wet parcel", "en", "Shipping", "Wet", 1),
+        ("die feine Mahnung", "de", "Billing", None, 5),
+    ]
     calls, reviews = [call(1, "123456"), call(2, "zzzzzz")], []
     for n in range(20):
         text, lang, topic, subtopic, rating = kinds[n % 2]
@@ -76,18 +79,23 @@ def test_glossary_accuracy(spark, supplied):
         known[entry["term"].lower()].update(words_of(entry["english"]))
     rows = learning.learn_glossary(spark, supplied).collect()
     assert all(row.in_glossary == (row.term in known) and row.english for row in rows)
-    assert fmean(row.english in known[row.term] for row in rows if row.in_glossary and row.n_pairs >= 5) >= 0.8
+    common = [row for row in rows if row.in_glossary and row.n_pairs >= 5]
+    assert fmean(row.english in known[row.term] for row in common) >= 0.8
 
 
 def test_held_out_languages_are_not_learnt(spark, misleading):
-    found = by_key(learning.learn_language_detector(spark, misleading), "interaction_id", "predicted_language")
+    found = by_key(
+        learning.learn_language_detector(spark, misleading), "interaction_id", "predicted_language"
+    )
     assert [found[n] for n in (10, 11, 20, 21, 1, 2)] == ["en", "en", "de", "de", "unknown", "de"]
 
 
 def test_held_out_topics_are_not_learnt(spark, misleading):
     labelled = learning.learn_topic_classifier(spark, misleading)
     found = by_key(labelled, "interaction_id", "primary_topic", "secondary_topic")
-    assert [found[n] for n in (10, 20, 1)] == [("Shipping", "Wet"), ("Billing", None), ("Billing", None)]
+    assert [found[n] for n in (10, 20, 1)] == [
+        ("Shipping", "Wet"), ("Billing", None), ("Billing", None)
+    ]
 
 
 def test_held_out_ratings_are_not_learnt(spark, misleading):
@@ -97,8 +105,12 @@ def test_held_out_ratings_are_not_learnt(spark, misleading):
 
 
 def test_models_without_training_calls_abstain(spark, unlabelled):
-    assert set(bag(learning.learn_language_detector(spark, unlabelled))) == {(1, None, False, "unknown")}
-    assert set(bag(learning.learn_topic_classifier(spark, unlabelled))) == {(1, None, None, False, None, None)}
+    assert set(bag(learning.learn_language_detector(spark, unlabelled))) == {
+        (1, None, False, "unknown")
+    }
+    assert set(bag(learning.learn_topic_classifier(spark, unlabelled))) == {
+        (1, None, None, False, None, None)
+    }
     assert set(bag(learning.learn_sentiment_model(spark, unlabelled))) == {(1, None, False, 0.0)}
     assert set(bag(cluster_calls(spark, unlabelled))) == {(1, 0, None, None)}
 
@@ -112,7 +124,9 @@ def test_translations_are_learnt_despite_word_order(frame, word_lists):
         ("muet the", "123"),
         ("muet seul the", ""),
     ]
-    learned = learn_translations(frame("transcript STRING, english_text STRING", pairs), word_lists.table("stop_words"))
+    learned = learn_translations(
+        frame("transcript STRING, english_text STRING", pairs), word_lists.table("stop_words")
+    )
     assert by_key(learned, "term", "english", "n_pairs") == {
         "le": ("the", 4),
         "colis": ("parcel", 2),
@@ -126,9 +140,12 @@ def test_translations_are_learnt_despite_word_order(frame, word_lists):
 def test_fitted_profiles_work_in_the_detector(frame):
     texts = frame("lang STRING, text STRING", [("ab", "aab aab"), ("xy", "xyz")])
     profiles = language.fit_profiles(texts, size=2)
-    assert set(bag(profiles)) == {("ab", "a", 2, 4), ("ab", "aa", 1, 2), ("xy", "x", 2, 1), ("xy", "xy", 1, 1)}
+    assert set(bag(profiles)) == {
+        ("ab", "a", 2, 4), ("ab", "aa", 1, 2), ("xy", "x", 2, 1), ("xy", "xy", 1, 1)
+    }
     expected = {"xaa": "ab", "axy": "xy", "qqq": "unknown"}
-    detected = LanguageDetector(profiles, char_ngrams)(frame("transcript STRING", [(text,) for text in expected]))
+    detect = LanguageDetector(profiles, char_ngrams)
+    detected = detect(frame("transcript STRING", [(text,) for text in expected]))
     assert by_key(detected, "transcript", "original_language") == expected
 
 
@@ -136,12 +153,21 @@ def check_clusters(spark, folder):
     """Check what holds for any data, and return the term sets of each cluster's calls."""
     ignored = set(run_sql(folder, Definitions().sql("ignored_words"))["word"].to_pylist())
     calls = run_sql(folder, Definitions().sql("translate_transcripts")).to_pylist()
-    words = {row["interaction_id"]: set(words_of(row["translated_transcript"])) - ignored for row in calls}
+    words = {
+        row["interaction_id"]: set(words_of(row["translated_transcript"])) - ignored
+        for row in calls
+    }
     counts = Counter(word for said in words.values() for word in said)
-    terms = {key: frozenset(word for word in said if counts[word] > 1) for key, said in words.items()}
+    terms = {
+        key: frozenset(word for word in said if counts[word] > 1) for key, said in words.items()
+    }
 
-    found = by_key(cluster_calls(spark, folder), "interaction_id", "n_terms", "cluster", "cluster_name")
-    assert {key: row[0] for key, row in found.items()} == {key: len(said) for key, said in terms.items()}
+    found = by_key(
+        cluster_calls(spark, folder), "interaction_id", "n_terms", "cluster", "cluster_name"
+    )
+    assert {key: row[0] for key, row in found.items()} == {
+        key: len(said) for key, said in terms.items()
+    }
     assert len({(terms[key], row[1]) for key, row in found.items()}) == len(set(terms.values()))
     members = defaultdict(list)
     for key, (_, cluster, name) in found.items():

@@ -96,7 +96,9 @@ def test_each_text_is_sent_once_within_the_limits(spark, frame):
 
 def test_enrichment_asks_no_more_than_it_must(spark, frame, word_lists):
     model, log = watched(spark, offline.word_list_model(word_lists, faulty=True))
-    refused, overrated, mislabelled = "die colis".ljust(50), "the parcel".ljust(51), "the good".ljust(52)
+    refused = "die colis".ljust(50)
+    overrated = "the parcel".ljust(51)
+    mislabelled = "the good".ljust(52)
     texts = ["the parcel is bad", "colis perdu", refused, overrated, mislabelled, "short", None]
     calls = frame("transcript STRING", [(text,) for text in texts])
     enriched = inference.ModelEnricher.from_dataset(word_lists, model)(calls)
@@ -200,7 +202,11 @@ def test_a_chat_model_sees_long_texts_in_pieces():
 
     text = "aaaaaaaa\nbbb"
     requests = [
-        Request("complete", text, [{"role": "system", "content": "Shout"}, {"role": "user", "content": text}]),
+        Request(
+            "complete",
+            text,
+            [{"role": "system", "content": "Shout"}, {"role": "user", "content": text}],
+        ),
         Request("sentiment", text),
         Request("classify", text, labels=["Fees", "Noise"], options={"task_description": "Pick"}),
     ]
@@ -216,7 +222,8 @@ def test_http_chat_posts_json_and_reads_the_first_choice(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     messages = [{"role": "user", "content": "é"}]
-    said = HttpChat("https://example.invalid/chat", {"Authorization": "made-up"})("m", messages, {"n": 1})
+    chat = HttpChat("https://example.invalid/chat", {"Authorization": "made-up"})
+    said = chat("m", messages, {"n": 1})
     assert json.loads(said) == {"model": "m", "messages": messages, "n": 1}
 
 
@@ -227,18 +234,22 @@ def test_queries_use_the_model_that_the_session_names(spark, awkward_folder):
     finally:
         spark.conf.unset(MODEL_SETTING)
     calls = Dataset(spark, awkward_folder).table("call_transcripts")
-    assert bag(completed, "interaction_id", "completion") == bag(calls, "interaction_id", "transcript")
+    echoed = bag(calls, "interaction_id", "transcript")
+    assert bag(completed, "interaction_id", "completion") == echoed
 
 
 def test_prompting_the_stand_in_agrees_with_the_word_lists(spark, data_root):
     folder = str(data_root / "sf0.001")
-    enriched, expected = queries.enrich_with_hosted_models(spark, folder), Definitions().sql("enrich_interactions")
+    enriched = queries.enrich_with_hosted_models(spark, folder)
+    expected = Definitions().sql("enrich_interactions")
     assert_same_table(
         enriched.select("interaction_id", "translated_transcript"),
         run_sql(folder, f"SELECT interaction_id, translated_transcript FROM ({expected})"),
     )
     in_one_piece = f"length(translated_transcript) <= {reduction.DEFAULT_INPUT_LIMIT}"
-    assert_same_table(enriched.where(in_one_piece), run_sql(folder, f"{expected} WHERE {in_one_piece}"))
+    assert_same_table(
+        enriched.where(in_one_piece), run_sql(folder, f"{expected} WHERE {in_one_piece}")
+    )
 
 
 def test_model_topics_and_summaries_cover_the_calls(spark, awkward_folder):

@@ -31,18 +31,27 @@ def processed(folder):
 
 
 def test_the_topic_report_is_exact_and_best_first(frame):
-    scores = [("a", -0.28), ("a", -0.29), (None, 0.0), ("b", 0.28), ("b", 0.29), ("b", None), ("c", None)]
+    scores = [
+        ("a", -0.28), ("a", -0.29), (None, 0.0), ("b", 0.28), ("b", 0.29), ("b", None), ("c", None)
+    ]
     report = sentiment.best_first(frame(SCORED, scores), "primary_topic")
     assert report.collect() == [(None, "c"), (0.29, "b"), (0.0, None), (-0.29, "a")]
 
 
 def test_a_subtopic_with_every_call_has_no_impact(frame):
-    calls = frame("primary_topic STRING, secondary_topic STRING, sentiment DOUBLE", [("a", None, 0.5)])
+    calls = frame(
+        "primary_topic STRING, secondary_topic STRING, sentiment DOUBLE", [("a", None, 0.5)]
+    )
     assert sentiment.impact_of_subtopics(calls).collect() == [("a", None, 1, None, 1)]
 
 
 def test_a_trailing_window_spans_calendar_days(frame):
-    calls = [(None, 0.9, day(0), "P"), (None, 0.0, day(27), "p"), (None, 0.0, day(27), "p "), (None, 0.3, day(28), "p")]
+    calls = [
+        (None, 0.9, day(0), "P"),
+        (None, 0.0, day(27), "p"),
+        (None, 0.0, day(27), "p "),
+        (None, 0.3, day(28), "p"),
+    ]
     rolling = trends.rolling_product_sentiment(frame(SCORED, calls))
     assert by_key(rolling, "date_created", "n_calls_28d", "avg_sentiment_28d") == {
         day(0): (1, 0.9),
@@ -53,7 +62,9 @@ def test_a_trailing_window_spans_calendar_days(frame):
 
 def test_a_topic_emerges_only_against_a_full_baseline(frame):
     volumes = {("a", 0): 10, ("a", 28): 5, (None, 21): 11, (None, 28): 5}
-    calls = [(topic, 0.0, day(offset + 6)) for (topic, offset), n in volumes.items() for _ in range(n)]
+    calls = [
+        (topic, 0.0, day(offset + 6)) for (topic, offset), n in volumes.items() for _ in range(n)
+    ]
     flagged = trends.emerging_topics(frame(SCORED, calls)).where("emerging")
     assert bag(flagged, "primary_topic", "week_start", "baseline") == {("a", day(28), 2.5): 1}
 
@@ -88,7 +99,9 @@ def test_reach_is_within_ten_percent(spark, folder, processed):
         for key in (("month", call["primary_topic"], month), ("all", call["primary_topic"], None)):
             markets[key].append((call["product_key"], call["country_key"]))
     found = queries.approx_topic_reach(spark, folder).collect()
-    assert Counter(row[:4] for row in found) == {(*key, len(all_)): 1 for key, all_ in markets.items()}
+    assert Counter(row[:4] for row in found) == {
+        (*key, len(all_)): 1 for key, all_ in markets.items()
+    }
     for row in found:
         exact = len({pair for pair in markets[row[:3]] if None not in pair})
         assert row.approx_markets == pytest.approx(exact, rel=0.1)

@@ -33,7 +33,9 @@ def test_typed_tables_enforce_lengths_and_fill_defaults(frame, database):
 
 def test_a_taxonomy_is_stored_as_written_unless_overlong(frame, database):
     pairs = [("Fees", "Won't pay, é"), ("Fees", "Won't pay, é"), (None, None), ("é" * 255, " ")]
-    stored = seed_taxonomy(frame("topic STRING, subtopic STRING", [*pairs, ("a", "b" * 256)]), database)
+    stored = seed_taxonomy(
+        frame("topic STRING, subtopic STRING", [*pairs, ("a", "b" * 256)]), database
+    )
     assert bag(stored) == {pairs[0]: 2, pairs[2]: 1, pairs[3]: 1}
 
 
@@ -82,7 +84,13 @@ def test_a_table_is_numbered_by_one_writer_only(spark, database):
 
 def test_a_keyed_table_acts_like_a_dict_across_snapshots(frame, database, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 3)
-    batches = {0: {"a": 1, None: 2}, 1: {"b": 3, None: 4}, 3: {"a": None}, 4: {"b": 5}, 8: {"a": 6, None: None}}
+    batches = {
+        0: {"a": 1, None: 2},
+        1: {"b": 3, None: 4},
+        3: {"a": None},
+        4: {"b": 5},
+        8: {"a": 6, None: None},
+    }
     table = KeyedTable(database, "state", "key STRING, n INT", ["key"])
     expected = {}
     for batch_id, changes in batches.items():

@@ -18,7 +18,9 @@ from tests.samples import AWKWARD_ROWS, MONDAY, NOON, call, change
 from tests.support import bag, by_key, land
 
 CALLS, CHANGES, TURNS = "call_transcripts", "transcript_changes", "call_turns"
-GOOD_PARCEL, BAD_PARCEL, BAD_INVOICE = "the parcel is good", "the parcel is bad", "the invoice is bad"
+GOOD_PARCEL = "the parcel is good"
+BAD_PARCEL = "the parcel is bad"
+BAD_INVOICE = "the invoice is bad"
 
 
 def stop(*_):
@@ -34,9 +36,12 @@ def test_runs_report_their_status_and_resume_without_doubling(source, enrich, da
     prepared = []
 
     def run(**hooks):
-        job = IncrementalEnrichment(source.stream(CALLS), lambda: prepared.append(1) or enrich, database)
+        job = IncrementalEnrichment(
+            source.stream(CALLS), lambda: prepared.append(1) or enrich, database
+        )
         ended = job.run_once(**hooks)
-        return ended.status, ended.message, by_key(job.target.read(), "interaction_id", "processing_timestamp")
+        stamps = by_key(job.target.read(), "interaction_id", "processing_timestamp")
+        return ended.status, ended.message, stamps
 
     land(source.folder, CALLS, [call(1, GOOD_PARCEL), call(2, "short")])
     status, message, first = run()
@@ -97,7 +102,11 @@ def test_each_run_uses_the_taxonomy_as_it_then_stands(source, frame, word_lists,
 def test_an_insert_is_written_once_however_late_it_repeats(source, enrich, database):
     first = change(5, 1, "INSERT", GOOD_PARCEL)
     land(source.folder, CHANGES, [first, first, change(6, 1, "DELETE", GOOD_PARCEL)])
-    land(source.folder, CHANGES, [first, change(2, 1, "INSERT", BAD_PARCEL), change(7, 2, "INSERT", "")])
+    land(
+        source.folder,
+        CHANGES,
+        [first, change(2, 1, "INSERT", BAD_PARCEL), change(7, 2, "INSERT", "")],
+    )
     job = InsertEnrichment(source.stream(CHANGES, files_per_batch=1), lambda: enrich, database)
     assert job.run_once().or_raise().batch_ids == (0, 1)
     assert bag(job.target.read(), "change_seq", "interaction_id") == {(5, 1): 1, (2, 1): 1}
@@ -121,7 +130,8 @@ def test_a_merge_writes_only_changed_calls_and_can_be_repeated(frame, enrich, da
     assert calls.read().count() == 4
     for _ in range(2):
         calls.merge(changes)
-        assert by_key(calls.read(), "interaction_id", "last_change_seq", "date_created", "sentiment") == {
+        shown = ("last_change_seq", "date_created", "sentiment")
+        assert by_key(calls.read(), "interaction_id", *shown) == {
             1: (2, None, -0.5),
             4: (None, MONDAY, 0.5),
             8: (6, None, -0.5),
@@ -132,7 +142,8 @@ def test_a_merge_writes_only_changed_calls_and_can_be_repeated(frame, enrich, da
 def test_calls_and_report_follow_an_unordered_feed(source, frame, enrich, database, monkeypatch):
     def follower():
         calls = CurrentCalls(enrich, database)
-        calls.seed(frame(INPUT_TABLES[CALLS], [call(1, GOOD_PARCEL), call(2, BAD_INVOICE), call(3, "no topic")]))
+        start = [call(1, GOOD_PARCEL), call(2, BAD_INVOICE), call(3, "no topic")]
+        calls.seed(frame(INPUT_TABLES[CALLS], start))
         return ReportFollower(source.stream(CHANGES), calls, database)
 
     land(source.folder, CHANGES, [change(10, 2, "DELETE"), change(11, 1, "UPDATE", "tiny")])
@@ -153,7 +164,11 @@ def test_late_calls_update_their_own_day_once(source, enrich, database):
     land(source.folder, CALLS, [call(1, GOOD_PARCEL), call(2, "nothing", date_created=None)])
     job = TopicDashboard(source.stream(CALLS), enrich, database)
     assert job.run_once(after_write=stop).status == "error"
-    land(source.folder, CALLS, [call(3, "the parcel is terrible"), call(4, "so bad", date_created=None)])
+    land(
+        source.folder,
+        CALLS,
+        [call(3, "the parcel is terrible"), call(4, "so bad", date_created=None)],
+    )
     job.run_once().or_raise()
     assert set(bag(job.table.read().drop("n_scored", "sentiment_units"))) == {
         (MONDAY, "Shipping", 2, 1, 1, -0.13),
@@ -168,9 +183,15 @@ def test_an_alert_is_withdrawn_when_later_calls_outweigh_it(source, enrich, data
     assert job.alerts.read().count() == 7
 
     days = [MONDAY, MONDAY, MONDAY + dt.timedelta(2)]
-    land(source.folder, CALLS, [call(9, GOOD_PARCEL, product="KETTLE", date_created=day) for day in days])
+    land(
+        source.folder,
+        CALLS,
+        [call(9, GOOD_PARCEL, product="KETTLE", date_created=day) for day in days],
+    )
     job.run_once().or_raise()
-    assert set(bag(job.alerts.read())) == {("kettle", MONDAY - dt.timedelta(back), 5, 3) for back in (5, 6)}
+    assert set(bag(job.alerts.read())) == {
+        ("kettle", MONDAY - dt.timedelta(back), 5, 3) for back in (5, 6)
+    }
 
 
 def test_the_ledger_counts_in_utc_and_never_twice(spark, source, database):
@@ -179,9 +200,12 @@ def test_the_ledger_counts_in_utc_and_never_twice(spark, source, database):
     land(source.folder, CALLS, [call(1, GOOD_PARCEL, date_created=day_before), call(2, None)])
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        assert RunLedger(source.stream(CALLS), database).run_once(after_write=stop).status == "error"
+        interrupted = RunLedger(source.stream(CALLS), database)
+        assert interrupted.run_once(after_write=stop).status == "error"
         land(source.folder, CALLS, [call(3, GOOD_PARCEL, date_created=two_before)])
-        land(source.folder, CALLS, [call(4, GOOD_PARCEL, date_created=day_before, landed_at=four_pm)])
+        land(
+            source.folder, CALLS, [call(4, GOOD_PARCEL, date_created=day_before, landed_at=four_pm)]
+        )
         job = RunLedger(source.stream(CALLS), database)
         job.run_once().or_raise()
     finally:
@@ -199,4 +223,5 @@ def test_chats_do_not_depend_on_how_their_turns_arrive(source, frame, database):
     job = ChatAssembler(source.stream(TURNS, files_per_batch=1), database)
     assert job.run_once(after_write=stop).status == "error"
     job.run_once().or_raise()
-    assert bag(job.transcripts.read()) == bag(assemble_transcripts(frame(INPUT_TABLES[TURNS], turns)))
+    at_once = assemble_transcripts(frame(INPUT_TABLES[TURNS], turns))
+    assert bag(job.transcripts.read()) == bag(at_once)

@@ -21,7 +21,9 @@ def stop_words(word_lists):
 
 
 @pytest.mark.parametrize("page_size", [2, 2000])
-def test_topics_share_no_word_however_far_down_the_ranking(frame, stop_words, monkeypatch, page_size):
+def test_topics_share_no_word_however_far_down_the_ranking(
+    frame, stop_words, monkeypatch, page_size
+):
     monkeypatch.setattr(discovery, "PAGE_SIZE", page_size)
     texts = [f"hello the box left in rain {n}" for n in range(3)]
     texts += [f"hello and rain, a fee {n}" for n in range(2)] + ["boiler plate"] * 9
@@ -33,7 +35,9 @@ def test_one_text_proposes_nothing(frame, stop_words):
     assert discovery.propose_topics(frame(TEXTS, [("alone here",)]), stop_words).isEmpty()
 
 
-def test_phrases_are_counted_exactly_when_a_sketch_would_be_too_coarse(frame, stop_words, monkeypatch):
+def test_phrases_are_counted_exactly_when_a_sketch_would_be_too_coarse(
+    frame, stop_words, monkeypatch
+):
     monkeypatch.setattr(discovery, "SKETCH_SLOTS", 8)
     texts = [f"wet box, wet box the {letter}x {letter}y" for letter in "abcdefghij"] + ["123456"]
     found = discovery.frequent_phrases(frame(TEXTS, [(text,) for text in texts]), stop_words, 0.5)
@@ -43,7 +47,9 @@ def test_phrases_are_counted_exactly_when_a_sketch_would_be_too_coarse(frame, st
 def test_a_long_chain_is_connected_in_few_steps(spark, frame, monkeypatch):
     stored = []
     store = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows, label: stored.append(label) or store(rows, label))
+    monkeypatch.setattr(
+        components, "materialize", lambda rows, label: stored.append(label) or store(rows, label)
+    )
     links = frame("node BIGINT, other BIGINT", [(n, n + 1) for n in range(199) if n != 149])
     found = components.connected_components(spark.range(201).toDF("node"), links)
     assert sorted(bag(found, "component").values()) == [1, 50, 150]
@@ -53,7 +59,9 @@ def test_a_long_chain_is_connected_in_few_steps(spark, frame, monkeypatch):
 def test_families_equal_those_from_comparing_all_pairs(frame):
     draw = random.Random(11)
     vocabulary = [f"w{n}" for n in range(40)]
-    wordings = sorted({" ".join(draw.choices(vocabulary, k=draw.randint(1, 5))) for _ in range(150)})
+    wordings = sorted(
+        {" ".join(draw.choices(vocabulary, k=draw.randint(1, 5))) for _ in range(150)}
+    )
     family = {wording: {wording} for wording in wordings}
     for one, other in combinations(wordings, 2):
         a, b = set(one.split()), set(other.split())
@@ -67,7 +75,8 @@ def test_families_equal_those_from_comparing_all_pairs(frame):
 
 
 def test_proposals_without_a_shared_word_meet_through_synonyms(frame):
-    wordings = ["courier box"] * 3 + ["courier customs"] * 2 + ["parcel box", "parcel customs issues"]
+    wordings = ["courier box"] * 3 + ["courier customs"] * 2
+    wordings += ["parcel box", "parcel customs issues"]
     wordings += ["courier box issues", "invoice fee", "invoice fee issues", "tariff fee", "noise"]
     filed = taxonomy_by_meaning(frame(PROPOSALS, list(enumerate(wordings))))
     assert by_key(filed, "proposal", "topic", "subtopic") == {
@@ -95,7 +104,9 @@ def test_a_summary_keeps_its_best_sentences_in_order(frame, stop_words):
 
 
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark):
-    plan = physical_plan(top_k(spark.range(0, 99, 1, 3).selectExpr("id % 2 AS k", "id"), ["k"], ["id"], 3))
+    plan = physical_plan(
+        top_k(spark.range(0, 99, 1, 3).selectExpr("id % 2 AS k", "id"), ["k"], ["id"], 3)
+    )
     assert "Partial" in plan.partition("Exchange")[2]
 
 
