@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from callsift.plans.enrichment import Enricher, store_enriched
-from callsift.plans.flows import files_to_reports
+from callsift.plans.enrichment import Enricher
+from callsift.plans.flows import enrich_table, files_to_reports
 from callsift.queries.index import all_queries
 from callsift.reports.sentiment import best_first
 from callsift.session import build_session
@@ -44,7 +44,7 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.exports:
         report = files_to_reports(ExportFolder(spark, args.exports), data, database)
     else:
-        processed = store_enriched(data.calls(), Enricher.from_dataset(data), database)
+        processed = enrich_table(data.calls(), data.table("interaction_topics"), data, database)
         report = best_first(processed, "primary_topic")
     report.show(ROWS_SHOWN, truncate=False)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +27,9 @@ DEFAULT_INPUT_LIMIT = 8000
 # How many tasks' answers for one group a task of the next level combines.
 FAN_IN = 64
 
+_TOO_LONG = f"{ERROR_PREFIX}the answers are too long to be combined"
+_NO_COMPLETION = f"{ERROR_PREFIX}the reply holds no completion"
+
 
 def aggregate_text(
     rows: DataFrame,
@@ -110,30 +114,49 @@ class _Reducer:
         carried, schema = [], None
         for batch in batches:
             rows, schema = carried + batch.to_pylist(), batch.schema
-            merged = [self._merge(list(same)) for _, same in groupby(rows, self._key)]
+            merged = self._merge([list(same) for _, same in groupby(rows, self._key)])
             carried = merged[-1:]
-            yield pa.RecordBatch.from_pylist(merged[:-1], schema)
+            yield self._as_batch(merged[:-1], schema)
         if carried:
-            yield pa.RecordBatch.from_pylist(carried, schema)
-
-    def _merge(self, rows: list[dict]) -> dict:
-        merged = rows[0] | {"n_calls": sum(row["n_calls"] for row in rows), "answer": None}
-        if merged["branch"] is None:
-            merged["branch"] = TaskContext.get().partitionId()
-        merged["error"] = next((row["error"] for row in rows if row["error"]), None)
-        texts = [row["answer"] for row in rows if row["answer"] is not None]
-        while texts and not merged["error"]:
-            inputs = list(pack(texts, self._limit))
-            answers = [self._read(outcome) for outcome in self._send(inputs)]
-            texts = [answer.reply for answer in answers]
-            merged["error"] = next((answer.error for answer in answers if answer.error), None)
-            if len(answers) == 1:
-                return merged | {"answer": texts[0]}
-            if not merged["error"] and 2 * max(map(len, texts)) >= self._limit:
-                merged["error"] = f"{ERROR_PREFIX}the answers are too long to be combined"
+            yield self._as_batch(carried, schema)
+
+    def _merge(self, groups: list[list[dict]]) -> list[dict]:
+        """Reduce all groups in step, so that even small ones fill the model's batches."""
+        merged, pending = [], {}
+        for number, rows in enumerate(groups):
+            error = next((row["error"] for row in rows if row["error"]), None)
+            n_calls = sum(row["n_calls"] for row in rows)
+            merged.append(rows[0] | {"n_calls": n_calls, "error": error})
+            if len(rows) > 1 or rows[0]["branch"] is None:
+                merged[number]["answer"] = None
+                pending[number] = [row["answer"] for row in rows if row["answer"] is not None]
+
+        while inputs := [
+            (number, text)
+            for number, texts in pending.items()
+            if not merged[number]["error"]
+            for text in pack(texts, self._limit)
+        ]:
+            numbers, texts = zip(*inputs)
+            n_inputs, pending = Counter(numbers), defaultdict(list)
+            for number, outcome in zip(numbers, map(self._read, self._send(texts))):
+                if outcome.error:
+                    merged[number]["error"] = outcome.error
+                elif n_inputs[number] == 1:
+                    merged[number]["answer"] = outcome.reply
+                elif 2 * len(outcome.reply) >= self._limit:
+                    merged[number]["error"] = _TOO_LONG
+                else:
+                    pending[number].append(outcome.reply)
         return merged
 
-    def _send(self, inputs: list[str]) -> list[Outcome]:
+    @staticmethod
+    def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+        own = {"branch": TaskContext.get().partitionId()}
+        placed = [row | own if row["branch"] is None else row for row in rows]
+        return pa.RecordBatch.from_pylist(placed, schema)
+
+    def _send(self, inputs: Sequence[str]) -> list[Outcome]:
         self._client = self._client or self._model.connect()
         system = {"role": "system", "content": self._instruction}
         requests = [
@@ -152,4 +175,4 @@ class _Reducer:
             answer = None
         if isinstance(answer, str):
             return outcome._replace(reply=answer)
-        return outcome._replace(reply=None, error=f"{ERROR_PREFIX}the reply holds no completion")
+        return outcome._replace(reply=None, error=_NO_COMPLETION)

@@ -1,4 +1,4 @@
-"""Joins on words and labels, where a few keys always hold a large share of the rows."""
+"""Joins that stay balanced when a few keys hold a large share of the rows, as words always do."""
 
 from __future__ import annotations
 
@@ -18,6 +18,12 @@ def is_small(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def within_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` that can join ``rows``. Parquet skips the rest by its statistics."""
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(least, greatest))
+
+
 def join_skewed(
     rows: DataFrame,
     table: DataFrame,

@@ -12,7 +12,7 @@ from callsift.operators.discovery import propose_topics
 from callsift.operators.sampling import sample_calls
 from callsift.operators.stop_words import StopWords
 from callsift.operators.taxonomy import FALLBACK_LABEL
-from callsift.plans.enrichment import Enricher, store_enriched
+from callsift.plans.enrichment import PROCESSED_TABLE, Enricher, store_enriched
 from callsift.plans.loading import TAXONOMY, load_exports, seed_taxonomy
 from callsift.reports.sentiment import by_topic_and_subtopic, sentiment_by
 from callsift.session import side_by_side
@@ -23,6 +23,18 @@ from callsift.sources.exports import ExportFolder
 REPORT_TABLE = "sentiment_reports"
 
 
+def enrich_table(
+    source: DataFrame,
+    taxonomy: DataFrame,
+    word_lists: Dataset,
+    database: Database,
+    target: str = PROCESSED_TABLE,
+) -> DataFrame:
+    """Replace the table ``target`` with the enriched calls of ``source``, and return it."""
+    enricher = Enricher.from_dataset(word_lists, taxonomy=taxonomy)
+    return store_enriched(source, enricher, database, target)
+
+
 def files_to_reports(exports: ExportFolder, word_lists: Dataset, database: Database) -> DataFrame:
     """From a folder of CSV exports to both sentiment reports, starting the tables afresh.
 

@@ -18,12 +18,8 @@ from callsift.operators.custom import language_of_opening_tag, register_text_fun
 from callsift.operators.language import LanguageDetector
 from callsift.operators.reviews import reviewed_topics
 from callsift.operators.taxonomy import Taxonomy
-from callsift.plans.enrichment import (
-    Enricher,
-    append_enriched,
-    store_enriched,
-    store_enriched_chats,
-)
+from callsift.plans.enrichment import Enricher, append_enriched, store_enriched_chats
+from callsift.plans.flows import enrich_table
 from callsift.queries import inputs
 from callsift.session import side_by_side
 from callsift.sources.catalog import Database
@@ -104,7 +100,8 @@ def classify_text(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole enrichment, store it as the processed table and return that table."""
     data = Dataset(spark, folder)
-    return store_enriched(data.calls(), Enricher.from_dataset(data), Database.temporary(spark))
+    taxonomy = data.table("interaction_topics")
+    return enrich_table(data.calls(), taxonomy, data, Database.temporary(spark))
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:

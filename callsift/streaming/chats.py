@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.dialogue import assemble_transcripts
-from callsift.operators.joins import join_skewed
+from callsift.operators.joins import join_skewed, within_range_of
 from callsift.schemas import INPUT_TABLES
 from callsift.sources.catalog import Database
 from callsift.streaming.job import IncrementalJob
@@ -36,5 +36,6 @@ class ChatAssembler(IncrementalJob):
         turns = stored.where(F.col("batch_id") == batch_id)
         if len(self._turns.batch_ids()) > 1:
             touched = turns.select("conversation_id").distinct()
-            turns = join_skewed(stored, touched, ["conversation_id"], ["turn", "landed_at"])
+            nearby = within_range_of(stored, turns, "conversation_id")
+            turns = join_skewed(nearby, touched, ["conversation_id"], ["turn", "landed_at"])
         self.transcripts.upsert(assemble_transcripts(turns), batch_id)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callsift.operators.changes import inserts
+from callsift.operators.joins import within_range_of
 from callsift.plans.enrichment import (
     CALL_COLUMNS,
     PROCESSED_TABLE,
@@ -88,8 +88,7 @@ class InsertEnrichment(IncrementalEnrichment):
         super().__init__(changes, make_enricher, database, table, ("change_seq", *CALL_COLUMNS))
 
     def new_calls(self, batch: DataFrame) -> DataFrame:
-        # The target itself remembers what was written. The range lets Parquet skip most of it.
-        first, last = batch.agg(F.min("change_seq"), F.max("change_seq")).first()
-        written = self.target.read().where(F.col("change_seq").between(first, last))
+        # The target itself remembers what was written, so no streaming state has to grow.
+        written = within_range_of(self.target.read(), batch, "change_seq")
         fresh = inserts(batch).join(written, "change_seq", "left_anti")
         return fresh.dropDuplicates(["change_seq"])

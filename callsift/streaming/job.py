@@ -44,6 +44,7 @@ class IncrementalJob(ABC):
     """Feeds a stream to :meth:`process`. The read position advances only after a batch succeeds."""
 
     def __init__(self, source: DataFrame, target: AppendTable):
+        self._spark = source.sparkSession
         self._source = source
         self._checkpoint = target.checkpoint()
 
@@ -89,22 +90,21 @@ class IncrementalJob(ABC):
                 raise
             done.append(batch_id)
 
+        # Left to itself, Spark spends a whole task on looking up each pending file.
+        listing_tasks = str(self._spark.sparkContext.defaultParallelism)
         try:
-            self._start(tracked, availableNow=True).awaitTermination()
+            with unless_set(self._spark, _LISTING_TASKS, listing_tasks):
+                self._start(tracked, availableNow=True).awaitTermination()
         except Exception as wrapped:
             error = causes[0] if causes else wrapped
             return RunStatus("error", f"{ERROR_PREFIX}{error}", tuple(done), error)
         return RunStatus("ok", SUCCESS_MESSAGE, tuple(done)) if done else RunStatus("skipped")
 
     def _start(self, process: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
-        spark = self._source.sparkSession
-
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(spark):
+            with scratch_scope(self._spark):
                 if self.has_work(batch):
                     process(batch, batch_id)
 
         writer = self._source.writeStream.outputMode("update").foreachBatch(handle)
-        # Spark would look a batch's files up with one task each. A query keeps its first settings.
-        with unless_set(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
-            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)
+        return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)
