@@ -26,6 +26,14 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
+def section(items: Column, start: Column, end: Column) -> Column:
+    """The items from index ``start`` up to a greater index ``end``, exclusive.
+
+    Inside a lambda, Spark's ``slice`` copies the whole array each time, which is quadratic.
+    """
+    return F.transform(F.sequence(start, end - 1), lambda i: items[i])
+
+
 def groups(items: Column, key: Callable[[Column], Column] = lambda item: item) -> Column:
     """Sort ``items`` and cut them into one array per key, in O(n log n).
 
@@ -33,22 +41,13 @@ def groups(items: Column, key: Callable[[Column], Column] = lambda item: item) -
     """
 
     def cut(ordered: Column) -> Column:
-        edges = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda i: ~key(F.get(ordered, i)).eqNullSafe(key(F.get(ordered, i - 1))),
-        )
-        return let(
-            edges,
-            lambda edge: F.transform(
-                F.slice(edge, 2, F.size(edge)),
-                lambda end, n: F.slice(ordered, edge[n] + 1, end - edge[n]),
-            ),
-        )
+        def is_edge(i: Column) -> Column:
+            return ~key(F.get(ordered, i)).eqNullSafe(key(F.get(ordered, i - 1)))
 
-    return let(F.sort_array(items), cut)
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, n: section(ordered, edges[n], end))
 
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
 
-def windows(items: Column, width: int | Column) -> Column:
-    """Every run of ``width`` consecutive strings, each joined by single spaces."""
-    starts = F.slice(items, 1, F.greatest(F.size(items) - width + 1, F.lit(0)))
-    return F.transform(starts, lambda _, i: F.array_join(F.slice(items, i + 1, width), " "))
+    return let(F.sort_array(items), cut)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import let, windows
-
 WORD = r"\p{L}+"
 
 # Texts of up to this many code points say nothing worth analysing.
@@ -48,16 +46,15 @@ def char_ngrams(text: Column | str) -> Column:
     return F.concat(*(find_all(F.lower(text), rf"(?=(\p{{L}}{{{n}}}))", 1) for n in (1, 2, 3)))
 
 
-def phrases(words: Column | str, shortest: int, longest: int) -> Column:
+def phrases(words: str, shortest: int, longest: int) -> Column:
     """The distinct runs of ``shortest`` to ``longest`` consecutive words. A null ends a run."""
-    stretches = find_all(
-        F.array_join(words, " ", "|"), rf"[^| ]++(?: [^| ]++){{{shortest - 1},}}+"
-    )
 
-    def within(stretch: Column) -> Column:
-        widths = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size(stretch)))
-        return F.flatten(F.transform(widths, lambda width: windows(stretch, width)))
+    def starting_at(first: Column, i: Column) -> Column:
+        parts, runs = [first], [first]
+        for step in range(1, longest):
+            parts += [F.lit(" "), F.get(words, i + step)]
+            runs.append(F.concat(*parts))
+        return F.when(first.isNotNull(), F.array(*runs[shortest - 1 :]))
 
-    return F.array_distinct(
-        F.flatten(F.transform(stretches, lambda stretch: let(F.split(stretch, " "), within)))
-    )
+    found = F.flatten(F.array_compact(F.transform(words, starting_at)))
+    return F.array_compact(F.array_distinct(found))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.joins import join_skewed
+from callsift.session import side_by_side
 from callsift.sources.scratch import materialize
 
 
@@ -22,14 +23,23 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     step = 0
     while not links.isEmpty():
         step += 1
-        around = links.select("node", F.explode(F.array("node", "other")).alias("neighbour"))
-        choice = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
-        merges = materialize(around.groupBy("node").agg(choice.alias("choice")), "merges")
+        members, links = _contract(members, links, step)
+    return members
+
+
+def _contract(members: DataFrame, links: DataFrame, step: int) -> list[DataFrame]:
+    around = links.select("node", F.explode(F.array("node", "other")).alias("neighbour"))
+    choice = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
+    merges = materialize(around.groupBy("node").agg(choice.alias("choice")), "merges")
 
-        members = materialize(_follow(members, "component", merges, "node"), "members")
+    def move_links() -> DataFrame:
         half_moved = _follow(links, "node", merges, "other")
-        links = _both_ways(_follow(half_moved, "other", merges, "node"))
-    return members
+        return _both_ways(_follow(half_moved, "other", merges, "node"))
+
+    def move_members() -> DataFrame:
+        return materialize(_follow(members, "component", merges, "node"), "members")
+
+    return side_by_side(members.sparkSession, move_members, move_links)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

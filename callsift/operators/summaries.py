@@ -83,7 +83,7 @@ def summarize_groups(
 
     said = texts.select("group", F.explode(sentences(text)).alias("sentence")).distinct()
     said = stop_words.remove(said, F.array_distinct(tokens("sentence")), "terms")
-    said = said.withColumn("digest", F.unhex(F.sha2("sentence", 256)))
+    said = compute_once(said, digest=F.unhex(F.sha2("sentence", 256)))
     # A sentence can be as long as a whole text, so only its first term carries it along.
     parts = said.select("*", F.posexplode("terms").alias("position", "term")).select(
         "group",
@@ -94,7 +94,7 @@ def summarize_groups(
     scored = (
         join_skewed(parts, weights, ["group", "term"], ["digest"])
         .groupBy(F.col("group")[key].alias(key), "digest")
-        .agg(F.max("sentence").alias("sentence"), F.sum("count").alias("score"))
+        .agg(F.collect_list("sentence")[0].alias("sentence"), F.sum("count").alias("score"))
     )
     best = top_k(scored, [key], [F.desc("score"), "sentence"], k)
     return best.select(key, "rank", "sentence", "score")

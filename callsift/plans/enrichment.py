@@ -133,9 +133,7 @@ def append_enriched(
     return database.read(table)
 
 
-def reclassify(
-    classifier: Judge, database: Database, table: str = PROCESSED_TABLE
-) -> DataFrame:
+def reclassify(classifier: Judge, database: Database, table: str = PROCESSED_TABLE) -> DataFrame:
     """Bring a processed table up to a changed taxonomy, reusing its stored translations.
 
     The table keeps the labels that it had before as ``old_topic`` and ``old_subtopic``. Returns how

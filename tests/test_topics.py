@@ -1,6 +1,7 @@
 """Discovering, merging and summarising topics. The texts are made up for the tests."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -44,6 +45,15 @@ def test_phrases_are_counted_exactly_when_a_sketch_would_be_too_coarse(
     assert set(bag(found)) == {("wet box", 10, 11), ("box wet", 10, 11)}
 
 
+def test_a_full_sketch_still_keeps_its_promise(frame, stop_words, monkeypatch):
+    monkeypatch.setattr(discovery, "SKETCH_SLOTS", 64)
+    rare = [f"rare {first}{second}" for first, second in combinations(string.ascii_lowercase, 2)]
+    texts = random.Random(2).sample(["wet box"] * 400 + ["late fee"] * 199 + (rare * 2)[:401], 1000)
+    calls = frame(TEXTS, [(text,) for text in texts]).repartition(2)
+    found = by_key(discovery.frequent_phrases(calls, stop_words, 0.4), "phrase", "approx_calls")
+    assert found == {"wet box": pytest.approx(400, abs=200)}
+
+
 def test_a_long_chain_is_connected_in_few_steps(spark, frame, monkeypatch):
     stored = []
     store = components.materialize
