@@ -80,6 +80,11 @@ class Enricher:
         return judge_together(rows, "translated_transcript", *judges) if judges else rows
 
 
+def results_in(enriched: DataFrame) -> list[str]:
+    """The result columns, less those of any step that was left out."""
+    return [name for name in RESULT_COLUMNS if name in enriched.columns]
+
+
 def store_enriched(
     calls: DataFrame,
     enrich: Enrich,
@@ -90,7 +95,8 @@ def store_enriched(
     """Replace the processed table with the enriched ``calls``, and return it as stored."""
     with scratch_scope(database.spark):
         enriched = enrich(calls.select(*copied, "transcript"))
-        return database.replace(table, enriched.select(*copied, "transcript", *RESULT_COLUMNS))
+        shown = (*copied, "transcript", *results_in(enriched))
+        return database.replace(table, enriched.select(*shown))
 
 
 def store_enriched_chats(
@@ -109,10 +115,10 @@ def incremental_columns(calls: DataFrame, copied: Sequence[str]) -> str:
 def incremental_rows(calls: DataFrame, enrich: Enrich, copied: Sequence[str]) -> DataFrame:
     """Enriched calls as they are appended: with two-place scores, and only if translated."""
     enriched = enrich(calls.select(*copied, "transcript"))
-    return (
-        enriched.where(F.col("translated_transcript").isNotNull())
-        .withColumn("sentiment", two_place_score())
-        .select(*copied, F.col("transcript").alias("source_transcript"), *RESULT_COLUMNS)
+    if "sentiment" in enriched.columns:
+        enriched = enriched.withColumn("sentiment", two_place_score())
+    return enriched.where(F.col("translated_transcript").isNotNull()).select(
+        *copied, F.col("transcript").alias("source_transcript"), *results_in(enriched)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,12 @@ def sentiment_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_calls_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """The five most negative calls about each product, for a person to read."""
+    data = Dataset(spark, folder)
+    enrich = Enricher.from_dataset(data)
+    # Only the calls that make the list need a topic.
+    worst = sentiment.worst_calls(replace(enrich, classifier=None)(data.calls()))
     shown = ("interaction_id", "sentiment", *sentiment.LABEL_PAIR, "translated_transcript")
-    return sentiment.worst_calls(enriched_calls(spark, folder)).select("product", "rank", *shown)
+    return enrich.classifier(worst).select("product", "rank", *shown)
 
 
 def approx_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,10 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or reuse a session with :data:`DEFAULTS`, which ``settings`` override.
+
+    Leave ``master`` unset under ``spark-submit``.
+    """
     builder = SparkSession.builder.appName("callsift").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

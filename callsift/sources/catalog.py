@@ -46,7 +46,7 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self.spark = spark
         self.name = name
-        place = location(path) if path else ""
+        place = location(Folder(spark, path).absolute()) if path else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {place}")
         self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
 

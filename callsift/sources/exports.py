@@ -138,7 +138,8 @@ def split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .groupBy("file_id", "file_path", "broken_quoting", record_no.alias("record_no"))
         .agg(F.array_join(in_order["text"], "\n").alias("record"))
     )
-    return records.unionByName(verdicts.withColumn("record_no", F.lit(0)), True)
+    headers = verdicts.withColumn("record_no", F.lit(0))
+    return records.unionByName(headers, allowMissingColumns=True)
 
 
 def check_records(records: DataFrame) -> DataFrame:

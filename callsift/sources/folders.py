@@ -28,6 +28,11 @@ class Folder:
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
+    def absolute(self) -> str:
+        """The full path, starting with the file system's scheme."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.hadoop()
         return files.exists(path)

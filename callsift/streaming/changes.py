@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.changes import net_changes
-from callsift.plans.enrichment import CALL_COLUMNS, RESULT_COLUMNS, Enrich
+from callsift.plans.enrichment import CALL_COLUMNS, Enrich, results_in
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import spread
 from callsift.sources.scratch import materialize, scratch_scope
@@ -49,7 +49,8 @@ class CurrentCalls(KeyedTable):
         net = materialize(net, "changes")
         enriched = self._enrich(spread(net.where(~F.col("is_removed"))))
         removed = net.where("is_removed").select("interaction_id", "last_change_seq", "is_removed")
-        return enriched.select(*copied, "transcript", *RESULT_COLUMNS).unionByName(removed, True)
+        changed = enriched.select(*copied, "transcript", *results_in(enriched))
+        return changed.unionByName(removed, allowMissingColumns=True)
 
 
 class ChangeFollower(IncrementalJob):

@@ -77,6 +77,7 @@ class ExportFlow:
             rows.parquet(loaded.folder.path),
             make_enricher,
             database,
+            table="processed_landed_calls",
             copied=("file_id", "date_created", "country", "product"),
         )
 
