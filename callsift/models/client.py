@@ -67,7 +67,8 @@ class Model:
 
     ``connect`` is sent to the executors and called once per task that has something to ask.
     ``concurrency`` bounds the tasks, each of which has one batch under way at a time; without it
-    every core of the cluster sends. The wait before a retry doubles from ``backoff_seconds``.
+    every core of the cluster sends. Under that bound a task gets about ``rows_per_task`` rows,
+    which is what a lost task has to ask again. The wait before a retry doubles each time.
     """
 
     connect: Callable[[], Client]
@@ -75,13 +76,14 @@ class Model:
     options: Mapping[str, Any] = field(default_factory=dict)
     batch_size: int = 32
     concurrency: int | None = None
+    rows_per_task: int = 50_000
     max_attempts: int = 3
     backoff_seconds: float = 1.0
 
     def __post_init__(self) -> None:
-        limits = (self.batch_size, self.max_attempts, self.concurrency)
+        limits = (self.batch_size, self.concurrency, self.rows_per_task, self.max_attempts)
         if any(limit is not None and limit < 1 for limit in limits):
-            raise ValueError("batch_size, max_attempts and concurrency must be at least 1")
+            raise ValueError(f"the limits of a model must be at least 1, not {limits}")
 
     def send(self, client: Client, requests: Sequence[Request | None]) -> list[Outcome]:
         """Get an outcome for each request. ``None`` is skipped, and no success is asked again."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,14 +19,31 @@ from callsift.operators.language import LanguageDetector, needs_translation
 from callsift.operators.taxonomy import Taxonomy
 from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
-from callsift.sources.scratch import materialize
+from callsift.sources.scratch import materialize, scratch_folder
 
 _OUTCOME = "reply STRING, attempts INT, error STRING"
 
 
-def limit_concurrency(rows: DataFrame, model: Model) -> DataFrame:
-    """Partition ``rows`` so that no more tasks talk to the model than it allows."""
-    return rows.repartition(model.concurrency) if model.concurrency else rows
+def run_and_store(
+    rows: DataFrame, model: Model, work: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Store the result of ``work``, which talks to the model, within the model's concurrency.
+
+    Merely merging a large table into that many partitions would put days of paid answers into each
+    task. So the rows go in waves of short tasks, and each wave is stored before the next one
+    starts. ``work`` is given a wave and the number of tasks in the waves before it.
+    """
+    if not model.concurrency:
+        return materialize(work(rows, 0), "answers")
+    spark = rows.sparkSession
+    questions, answers = scratch_folder(spark, "questions"), scratch_folder(spark, "answers")
+    rows.write.option("maxRecordsPerFile", model.rows_per_task).parquet(questions.path)
+    reader = spark.read.schema(rows.schema)
+    files = [unquote(uri) for uri in reader.parquet(questions.path).inputFiles()]
+    for done in range(0, len(files), model.concurrency):
+        wave = reader.parquet(*files[done : done + model.concurrency])
+        work(wave.repartition(model.concurrency), done).write.mode("append").parquet(answers.path)
+    return spark.read.parquet(answers.path)
 
 
 def ask(rows: DataFrame, request: Column, model: Model) -> DataFrame:
@@ -46,8 +64,8 @@ def ask(rows: DataFrame, request: Column, model: Model) -> DataFrame:
 
     ship_code()
     send = F.arrow_udf(answer, _OUTCOME).asNondeterministic()
-    answered = limit_concurrency(rows, model).withColumn("_outcome", send(request))
-    return materialize(answered.select("*", "_outcome.*").drop("_outcome"), "replies")
+    answered = run_and_store(rows, model, lambda wave, _: wave.withColumn("_got", send(request)))
+    return answered.select("*", "_got.*").drop("_got")
 
 
 def complete(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callsift.functions.replies import MAX_TOPIC_WORDS, listed_topics
 from callsift.messages import ERROR_PREFIX
 from callsift.models.client import Model, Outcome, Request
-from callsift.models.inference import limit_concurrency
+from callsift.models.inference import run_and_store
 from callsift.models.pieces import pack
 from callsift.operators.discovery import N_TOPICS
 from callsift.session import ship_code
@@ -50,23 +50,25 @@ def aggregate_text(
     answer, since an answer that skips some of the text would mislead.
     """
     ship_code()
-    parts = limit_concurrency(rows.select(*keys, text), model).select(
+    branch = [*keys, "branch"]
+
+    def reduce_branches(parts: DataFrame, first_task: int = 0) -> DataFrame:
+        reducer = _Reducer(branch, model, instruction, input_limit, first_task)
+        return parts.sortWithinPartitions(*branch).mapInArrow(reducer, parts.schema.toNullable())
+
+    leaves = rows.select(
         *keys,
         F.lit(None).cast("int").alias("branch"),
         F.col(text).alias("answer"),
         F.lit(1).cast("bigint").alias("n_calls"),
         F.lit(None).cast("string").alias("error"),
     )
-    branch = [*keys, "branch"]
-    reduce_branches = _Reducer(branch, model, instruction, input_limit)
-    while True:
-        reduced = parts.sortWithinPartitions(*branch).mapInArrow(reduce_branches, parts.schema)
-        parts = materialize(reduced, "answers")
-        if not parts.agg(F.max("branch")).first()[0]:
-            return parts.select(*keys, "n_calls", "answer", "error")
-        tasks = model.concurrency or rows.sparkSession.sparkContext.defaultParallelism
-        parent = F.floor(F.col("branch") / FAN_IN).cast("int")
-        parts = parts.withColumn("branch", parent).repartition(tasks, *branch)
+    answers = run_and_store(leaves, model, reduce_branches)
+    tasks = model.concurrency or rows.sparkSession.sparkContext.defaultParallelism
+    while answers.agg(F.max("branch")).first()[0]:
+        parents = answers.withColumn("branch", F.floor(F.col("branch") / FAN_IN).cast("int"))
+        answers = materialize(reduce_branches(parents.repartition(tasks, *branch)), "answers")
+    return answers.select(*keys, "n_calls", "answer", "error")
 
 
 def without_errors(answers: DataFrame) -> DataFrame:
@@ -103,11 +105,14 @@ class _Reducer:
     that are in no branch of the tree yet form this task's own.
     """
 
-    def __init__(self, keys: Sequence[str], model: Model, instruction: str, limit: int):
+    def __init__(
+        self, keys: Sequence[str], model: Model, instruction: str, limit: int, first_task: int
+    ):
         self._key = itemgetter(*keys)
         self._model = model
         self._instruction = instruction
         self._limit = limit
+        self._first_task = first_task
         self._client = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +155,8 @@ class _Reducer:
                     pending[number].append(outcome.reply)
         return merged
 
-    @staticmethod
-    def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-        own = {"branch": TaskContext.get().partitionId()}
+    def _as_batch(self, rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+        own = {"branch": self._first_task + TaskContext.get().partitionId()}
         placed = [row | own if row["branch"] is None else row for row in rows]
         return pa.RecordBatch.from_pylist(placed, schema)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +103,7 @@ def frequent_phrases(calls: DataFrame, stop_words: StopWords, share: float = 0.0
         counts = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count"))
     else:
         counts, error = mentions.dropna().groupBy("phrase").count(), 0
-    threshold = max(math.floor(share * n_calls - 2 * error), share * n_calls / 2)
+    threshold = round(share * n_calls - 2 * error, 6)
     return (
         counts.toDF("phrase", "approx_calls")
         .where(F.col("approx_calls") >= threshold)

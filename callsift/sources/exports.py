@@ -6,10 +6,10 @@ needs no shuffle. A larger one is read by many tasks at once, although quoted fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions import csv
@@ -24,26 +24,28 @@ QUOTING = "quoting"
 RECORD_FAULTS = ("field_count", "bad_date", "too_long")
 
 
+@dataclass(frozen=True)
 class ExportFolder:
     """All files under a folder and its subfolders, as CSV with one header line.
 
-    A file named by a number, such as ``2024/10/17.csv``, has that number as its ``file_id``
-    wherever it lies. Any other file is identified by a hash of its path.
+    A file's ``file_id`` is a hash of its path. If the exporter numbers its files, give a regular
+    expression whose first group finds that number in the path as ``id_pattern``. A file then keeps
+    its id when it is moved or uploaded again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    spark: SparkSession
+    path: str
+    id_pattern: str | None = None
 
     def records(self) -> DataFrame:
         """The checked records of all files; see :func:`check_records`."""
-        lines = self._reader().text(self.path, wholetext=True)
-        return self._records(_whole_files(lines), self._listing())
+        texts = self._reader().text(self.path, wholetext=True)
+        return self._records(self._whole_files(texts), self._listing())
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files as they land. Hand each micro-batch to :meth:`pending_records`."""
         reader = file_stream(self.spark, files_per_batch).schema("value STRING")
-        return _whole_files(reader.text(self.path, wholetext=True))
+        return self._whole_files(reader.text(self.path, wholetext=True))
 
     def pending_records(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
         """The checked records of a micro-batch, plus those of the files that a stream omits.
@@ -52,7 +54,7 @@ class ExportFolder:
         """
         listing = self._listing()
         paths = pa.table({"path": pa.array(listing.inputFiles(), pa.string())})
-        listed = self.spark.createDataFrame(paths).select(*_identity(F.col("path")))
+        listed = self.spark.createDataFrame(paths).select(*self._identity("path"))
         empty = listed.join(listing, "file_path", "left_anti").join(seen, "file_id", "left_anti")
         files = batch.unionByName(empty.withColumn("content", F.lit("")))
         return self._records(files, listing.join(seen, "file_id", "left_anti"))
@@ -61,15 +63,34 @@ class ExportFolder:
         records = split_files(whole_files)
         large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("path").collect()
         if large:
-            records = records.unionByName(split_large_files(self.spark, [f.path for f in large]))
+            lines = self.spark.read.text([file.path for file in large], lineSep="\n").select(
+                *self._identity(),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("line"),
+                "value",
+            )
+            records = records.unionByName(join_lines(lines))
         return check_records(records)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
     def _listing(self) -> DataFrame:
         files = self._reader().format("binaryFile").load(self.path)
-        return files.select(*_identity(F.col("_metadata.file_path")), "path", "length")
+        return files.select(*self._identity(), "path", "length")
+
+    def _whole_files(self, texts: DataFrame) -> DataFrame:
+        ordinary = texts.where(F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES)
+        return ordinary.select(*self._identity(), F.col("value").alias("content"))
+
+    def _identity(self, uri: str = "_metadata.file_path") -> list[Column]:
+        # Spark writes the same local path with one slash in some places and three in others.
+        path = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+        file_id = F.xxhash64(path)
+        if self.id_pattern:
+            number = F.regexp_extract(path, self.id_pattern, 1).try_cast("bigint")
+            file_id = F.coalesce(number, file_id)
+        return [file_id.alias("file_id"), path.alias("file_path")]
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -95,13 +116,13 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Like :func:`split_files`, but no task reads more than one block of a file.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`split_files`, for files read in blocks: ``value`` by ``block`` and ``line``.
 
     A line starts a record when an even number of quotes comes before it. Each block counts its
     starts under both assumptions; running totals over the blocks then tell which one holds.
     """
-    lines = materialize(_counted_lines(spark, paths), "lines")
+    lines = materialize(_count_within_blocks(lines), "lines")
     file_blocks = Window.partitionBy("file_path")
 
     def before(count: Column) -> Column:
@@ -182,27 +203,9 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def _identity(uri: Column) -> list[Column]:
-    # Spark writes the same local path with one slash in some places and three in others.
-    path = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
-    number = F.regexp_extract(path, r"/(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
-    return [F.coalesce(number, F.xxhash64(path)).alias("file_id"), path.alias("file_path")]
-
-
-def _whole_files(texts: DataFrame) -> DataFrame:
-    return texts.where(F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES).select(
-        *_identity(F.col("_metadata.file_path")), F.col("value").alias("content")
-    )
-
-
-def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        *_identity(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-    )
+def _count_within_blocks(lines: DataFrame) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = lines.withColumn("quotes", quotes)
     so_far = Window.partitionBy("file_path", "block").orderBy("line")
     parity = (F.col("quotes_so_far") - F.col("quotes")) % 2
     filled = ~F.col("value").isin("", "\r")

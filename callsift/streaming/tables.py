@@ -141,6 +141,11 @@ class KeyedTable:
         if starts_period:
             self._define_view()
 
+    def superseded(self) -> list[Folder]:
+        """The folders of the batches before the last snapshot, which nothing reads any more."""
+        snapshot = self._snapshot_id()
+        return [self.log.folder / f"batch_id={n}" for n in self.log.batch_ids() if n < snapshot]
+
     def _by_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         wanted = rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
         return stored.join(wanted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], how)

@@ -17,7 +17,8 @@ from tests.support import to_arrow, write_dataset
 def spark(tmp_path_factory):
     cloudpickle.register_pickle_by_value(tests)
     session = build_session(
-        "local[*]",
+        # Tasks get a second attempt, as they would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

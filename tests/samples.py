@@ -64,9 +64,9 @@ def change(change_seq, interaction_id, action, transcript=None, **others):
     }
 
 
-def _awkward_rows():
+def awkward_rows(seed):
     """Rows that a random generator puts together from the pieces most likely to trip a job."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     pick = draw.choice
     words = [
         *"alpha Beta GAMMA delta not NEVER good bad zero leer kein zwei écran ÉCRAN".split(),
@@ -175,4 +175,4 @@ def _awkward_rows():
     }
 
 
-AWKWARD_ROWS = _awkward_rows()
+AWKWARD_ROWS = awkward_rows(seed=7)

@@ -35,7 +35,7 @@ def stop(*_):
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return ExportFolder(spark, str(tmp_path))
+    return ExportFolder(spark, str(tmp_path), id_pattern=r"/(-?\d+)\.csv$")
 
 
 def test_calls_survive_a_trip_through_csv(spark, awkward_folder, tmp_path, folder, database):
@@ -152,6 +152,15 @@ def test_each_landing_file_loads_once(tmp_path, folder, database, monkeypatch):
     }
 
 
+def test_by_default_files_of_the_same_name_are_different_files(spark, tmp_path, database):
+    write(
+        tmp_path, {"10 é/17.csv": HEADER + record(), "11/17.csv": HEADER + record(), "a b/é%": ""}
+    )
+    loader = ExportLoader(ExportFolder(spark, str(tmp_path)), database)
+    loader.run_once().or_raise()
+    assert bag(loader.summary(), "status", "n_rows") == {("loaded", 1): 2, ("loaded", 0): 1}
+
+
 def test_a_stop_anywhere_in_the_flow_neither_loses_nor_doubles(
     tmp_path, folder, database, enrich, monkeypatch
 ):

@@ -43,11 +43,12 @@ class Appending(AccumulatorParam):
 
 
 def watched(spark, model):
-    """The model, and a log of the ``(task id, requests)`` batches that executors send to it."""
+    """The model, and a log of the ``(task, requests)`` batches that executors send to it."""
     log = spark.sparkContext.accumulator([], Appending())
 
     def client(name, requests):
-        log.add([(TaskContext.get().taskAttemptId(), [vars(request) for request in requests])])
+        task = TaskContext.get().stageId(), TaskContext.get().partitionId()
+        log.add([(task, [vars(request) for request in requests])])
         return model.connect()(name, requests)
 
     return replace(model, connect=lambda: client), log
@@ -83,15 +84,35 @@ def test_limits_must_be_positive():
 
 
 def test_each_text_is_sent_once_within_the_limits(spark, frame):
-    model, log = watched(spark, replace(ECHO, batch_size=7, concurrency=2, options={"top_p": 0.5}))
-    rows = frame("text STRING", [(f"text {n}",) for n in range(60)] + [(None,)])
+    limited = replace(ECHO, batch_size=7, concurrency=2, rows_per_task=16, options={"top_p": 0.5})
+    model, log = watched(spark, limited)
+    rows = frame("text STRING", [(f"text {n}",) for n in range(60)] + [(None,)]).coalesce(1)
     completed = inference.complete(rows, F.col("text"), model)
     assert completed.where("completion = text").count() == 60
     assert completed.where("attempts = 0").count() == 1
     assert Counter(request["text"] for request in sent(log)) == {f"text {n}": 1 for n in range(60)}
     assert all(request["options"] == {"top_p": 0.5} for request in sent(log))
     assert max(len(batch) for _, batch in log.value) == 7
-    assert len({task for task, _ in log.value}) == 2
+    per_task = Counter(task for task, batch in log.value for _ in batch)
+    assert max(per_task.values()) <= 16
+    assert list(Counter(stage for stage, _ in per_task).values()) == [2, 2]
+    assert inference.complete(rows.limit(0), F.col("text"), model).isEmpty()
+
+
+@pytest.mark.parametrize("concurrency", [None, 2])
+def test_lost_tasks_change_no_answer(frame, concurrency):
+    steady = offline.longest_words_model(200, n_words=2)
+
+    def connect():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("every task is lost once")
+        return steady.connect()
+
+    model = replace(steady, connect=connect, concurrency=concurrency, rows_per_task=5)
+    rows = frame("text STRING", [("a" * size,) for size in range(1, 21)]).repartition(3)
+    answers = reduction.aggregate_text(rows, [], model, "Be brief", 200, "text")
+    assert bag(answers) == {(20, f"{'a' * 20} {'a' * 19}", None): 1}
+    assert bag(inference.complete(rows, F.col("text"), model), "completion") == bag(rows)
 
 
 def test_enrichment_asks_no_more_than_it_must(spark, frame, word_lists):

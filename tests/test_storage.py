@@ -100,6 +100,7 @@ def test_a_keyed_table_acts_like_a_dict_across_snapshots(frame, database, monkey
         assert by_key(table.read(), "key", "n") == expected
     again = KeyedTable(reopened(database), "state", "key STRING, n INT", ["key"])
     assert by_key(again.read_with_removed(), "key", "n") == {"a": 6, "b": 5, None: None}
+    assert [folder.path[-1] for folder in again.superseded()] == ["0", "1", "3", "4"]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
