@@ -21,11 +21,16 @@ N_CLUSTERS = 8
 NAME_WORDS = 5
 MAX_ITERATIONS = 30
 
-# Iteration ends once this share of the calls fit their cluster within the tolerance of their best.
-SETTLED_SHARE = 0.96
+# Iteration ends once nearly all calls fit their cluster within the tolerance of their best, and few
+# would move at all. Both are needed: the random clusters of a large table start out so alike that
+# every call fits every one of them.
 TOLERANCE = 0.01
+SETTLED_SHARE = 0.96
+MOVING_SHARE = 0.1
 
-_UNIT = 10**6
+# The integers that stand for 1 in a call's vector and in a centre.
+_CALL_UNIT = 10**6
+_CENTRE_UNIT = 10**12
 
 
 def cluster_calls(
@@ -50,8 +55,7 @@ def cluster_calls(
 
     for _ in range(MAX_ITERATIONS):
         moved = materialize(_reassign(members, k, key), "members")
-        settled = moved.agg(F.avg(F.col("was_settled").cast("int"))).first()[0]
-        if settled is None or settled >= SETTLED_SHARE:
+        if _gains_little(moved):
             break
         members = moved
 
@@ -61,12 +65,19 @@ def cluster_calls(
     return worded.select(key).join(described, key, "left").fillna({"n_terms": 0})
 
 
+def _gains_little(moved: DataFrame) -> bool:
+    gain = F.col("gain")
+    counts = moved.agg(F.count("*"), F.count_if(gain <= TOLERANCE), F.count_if(gain > 0))
+    n_calls, n_settled, n_moving = counts.first()
+    return n_settled >= SETTLED_SHARE * n_calls and n_moving <= MOVING_SHARE * n_calls
+
+
 def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
-    """Move each call to the centre that it fits best, noting whether it already fitted its own."""
+    """Move each call to the centre that it fits best, noting its ``gain`` in cosine."""
     entries = members.select(
         key, "cluster", F.size("terms").alias("n"), F.explode("terms").alias("term")
     )
-    weight = (_UNIT / F.sqrt("n")).cast("bigint")
+    weight = (_CALL_UNIT / F.sqrt("n")).cast("bigint")
     axes = [f"centre_{cluster}" for cluster in range(1, k + 1)]
     sums = entries.groupBy("term").agg(
         *(
@@ -76,7 +87,7 @@ def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
     )
     sums = materialize(sums, "centres")
     lengths = sums.agg(*(F.sqrt(F.sum(wide(F.col(axis)) * F.col(axis))) for axis in axes)).first()
-    scales = {axis: _UNIT / (length or 1) for axis, length in zip(axes, lengths)}
+    scales = {axis: _CENTRE_UNIT / (length or 1) for axis, length in zip(axes, lengths)}
     centres = sums.withColumns({axis: (F.col(axis) * scales[axis]).cast("bigint") for axis in axes})
 
     fitted = (
@@ -85,12 +96,12 @@ def _reassign(members: DataFrame, k: int, key: str) -> DataFrame:
         .agg(F.collect_list("term").alias("terms"), F.array(*map(F.sum, axes)).alias("fits"))
     )
     best = F.array_max("fits")
-    gain = (best - F.element_at("fits", F.col("cluster"))) / (_UNIT * F.sqrt(F.size("terms")))
+    lead = best - F.element_at("fits", F.col("cluster"))
     return fitted.select(
         key,
         "terms",
         F.array_position("fits", best).cast("int").alias("cluster"),
-        (gain <= TOLERANCE).alias("was_settled"),
+        (lead / (_CENTRE_UNIT * F.sqrt(F.size("terms")))).alias("gain"),
     )
 
 

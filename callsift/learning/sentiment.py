@@ -12,7 +12,7 @@ from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import tokens
 from callsift.learning.terms import ANY_TEXT
-from callsift.operators.judges import Judge
+from callsift.operators.analyzer import Analyzer
 from callsift.operators.lookup import Lookup
 from callsift.operators.sentiment import is_negated
 from callsift.sources.scratch import materialize
@@ -62,7 +62,7 @@ def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
     return calls.sparkSession.createDataFrame(model)
 
 
-class LearnedScorer(Judge):
+class LearnedScorer(Analyzer):
     """Adds ``sentiment`` by a model from :func:`fit_scorer`. It fits an ``Enricher``."""
 
     def __init__(self, model: DataFrame):

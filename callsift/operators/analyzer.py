@@ -12,7 +12,7 @@ from callsift.functions.text import tokens
 from callsift.operators.columns import compute_once
 
 
-class Judge(ABC):
+class Analyzer(ABC):
     """Finds something out about each text from its words, such as its mood or its topic."""
 
     @abstractmethod
@@ -24,20 +24,20 @@ class Judge(ABC):
         """A struct of the columns to add. ``words`` is cheap to use any number of times."""
 
     def __call__(self, rows: DataFrame, text: str = "translated_transcript") -> DataFrame:
-        return judge_together(rows, text, self)
+        return analyze_together(rows, text, self)
 
 
-def judge_together(rows: DataFrame, text: str, *judges: Judge) -> DataFrame:
-    """Add the columns of all ``judges``, cutting each text into words only once."""
+def analyze_together(rows: DataFrame, text: str, *analyzers: Analyzer) -> DataFrame:
+    """Add the columns of all ``analyzers``, cutting each text into words only once."""
     words = tokens(text)
     bound = rows
-    for judge in judges:
-        bound = judge.bind(bound, words)
-    verdicts = let(words, lambda said: F.struct(*(judge.verdict(said) for judge in judges)))
-    judged = compute_once(bound, _verdicts=verdicts)
+    for analyzer in analyzers:
+        bound = analyzer.bind(bound, words)
+    verdicts = let(words, lambda said: F.struct(*(step.verdict(said) for step in analyzers)))
+    analyzed = compute_once(bound, _verdicts=verdicts)
     added = {
         name: f"_verdicts.{verdict.name}.{name}"
-        for verdict in judged.schema["_verdicts"].dataType
+        for verdict in analyzed.schema["_verdicts"].dataType
         for name in verdict.dataType.names
     }
-    return judged.selectExpr(*({name: f"`{name}`" for name in rows.columns} | added).values())
+    return analyzed.selectExpr(*({name: f"`{name}`" for name in rows.columns} | added).values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
 from callsift.functions.text import tokens
-from callsift.operators.judges import Judge
+from callsift.operators.analyzer import Analyzer
 from callsift.operators.scoring import CueScorer
 from callsift.operators.taxonomy import FALLBACK_LABEL, Taxonomy
 from callsift.session import side_by_side
@@ -52,7 +52,7 @@ def taxonomy_cues(pairs: DataFrame, label_terms: DataFrame) -> DataFrame:
     return listed.join(scorable_labels(pairs), matching).select("label", "term", "weight")
 
 
-class TextClassifier(Judge):
+class TextClassifier(Analyzer):
     """Adds the best ``label`` among each row's own ``candidates``, and its ``score``.
 
     ``cues`` has the columns ``label``, spelled like the candidates, ``term`` and ``weight``.
@@ -69,7 +69,7 @@ class TextClassifier(Judge):
         return choose_label(self._scorer.ranking(words), self._candidates)
 
 
-class TopicClassifier(Judge):
+class TopicClassifier(Analyzer):
     """Adds ``primary_topic``, its ``topic_score``, and ``secondary_topic`` among its children.
 
     ``pairs`` is the taxonomy; ``label_terms`` has ``label`` (in any case), ``term`` and ``weight``.

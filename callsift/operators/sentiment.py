@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES, rounded_ratio
-from callsift.operators.judges import Judge
+from callsift.operators.analyzer import Analyzer
 from callsift.operators.lookup import Lookup
 
 # Words that flip the sign of the word directly after them.
@@ -42,7 +42,7 @@ def distinct_weights(lexicon: DataFrame) -> DataFrame:
     )
 
 
-class SentimentScorer(Judge):
+class SentimentScorer(Analyzer):
     """Adds ``sentiment``, with four places and 0 without a match, and the ``evidence`` for it.
 
     The evidence is ``(net, strength, n_matches)``, which can be added up over several texts.

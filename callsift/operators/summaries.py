@@ -36,6 +36,11 @@ def summarize_each(
 
 
 def _ranked_sentences() -> Column:
+    """The ``position`` of each distinct sentence with terms, best first.
+
+    Occurrences are grouped by term, each term credits its weight to the sentences that hold it, and
+    the credits are grouped by sentence.
+    """
     positions = F.flatten(
         F.transform("_by_sentence", lambda said, i: F.array_repeat(i, F.size(said)))
     )

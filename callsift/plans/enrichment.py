@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from callsift.functions.scores import two_place_score
 from callsift.functions.text import is_long_enough
+from callsift.operators.analyzer import Analyzer, analyze_together
 from callsift.operators.classification import TopicClassifier
 from callsift.operators.dialogue import assemble_transcripts
-from callsift.operators.judges import Judge, judge_together
 from callsift.operators.language import LanguageDetector
 from callsift.operators.sentiment import SentimentScorer
 from callsift.operators.translation import GlossaryTranslator
@@ -50,8 +50,8 @@ class Enricher:
 
     detector: Callable[[DataFrame], DataFrame]
     translator: GlossaryTranslator
-    scorer: Judge | None = None
-    classifier: Judge | None = None
+    scorer: Analyzer | None = None
+    classifier: Analyzer | None = None
 
     @classmethod
     def from_dataset(
@@ -76,8 +76,8 @@ class Enricher:
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         rows = self.translator(self.detector(calls.where(is_long_enough())))
-        judges = [judge for judge in (self.scorer, self.classifier) if judge]
-        return judge_together(rows, "translated_transcript", *judges) if judges else rows
+        analyzers = [step for step in (self.scorer, self.classifier) if step]
+        return analyze_together(rows, "translated_transcript", *analyzers) if analyzers else rows
 
 
 def results_in(enriched: DataFrame) -> list[str]:
@@ -139,7 +139,7 @@ def append_enriched(
     return database.read(table)
 
 
-def reclassify(classifier: Judge, database: Database, table: str = PROCESSED_TABLE) -> DataFrame:
+def reclassify(classifier: Analyzer, database: Database, table: str = PROCESSED_TABLE) -> DataFrame:
     """Bring a processed table up to a changed taxonomy, reusing its stored translations.
 
     The table keeps the labels that it had before as ``old_topic`` and ``old_subtopic``. Returns how

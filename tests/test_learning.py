@@ -7,9 +7,10 @@ from statistics import fmean
 import pytest
 
 from callsift.functions.text import char_ngrams
-from callsift.learning import language
+from callsift.learning import clusters, language
 from callsift.learning.glossary import learn_translations
 from callsift.operators.language import LanguageDetector
+from callsift.operators.stop_words import StopWords
 from callsift.queries import learning
 from callsift.queries.definitions import Definitions
 from callsift.queries.topics import cluster_calls
@@ -184,6 +185,18 @@ def test_clusters_of_awkward_calls_are_well_formed(spark, awkward_folder):
     assert len(check_clusters(spark, awkward_folder)) <= 8
 
 
+def test_clustering_does_not_stop_while_all_clusters_look_alike(spark, word_lists, monkeypatch):
+    # On a very large table, every call fits all starting clusters within the tolerance.
+    monkeypatch.setattr(clusters, "TOLERANCE", 1.0)
+    subject = "if(id < 100, 'wet box', 'late fee')"
+    noise = "concat(' x', char(97 + id % 7), ' y', char(97 + id % 11))"
+    calls = spark.range(200).selectExpr(
+        "id AS interaction_id", f"{subject} || {noise} AS translated_transcript"
+    )
+    found = clusters.cluster_calls(calls, StopWords(word_lists.table("stop_words")), k=2)
+    assert sorted(bag(found.selectExpr("interaction_id < 100", "cluster")).values()) == [100, 100]
+
+
 def test_clusters_are_balanced_settled_and_tight(spark, supplied):
     def centre(sets):
         sums = Counter()
@@ -192,11 +205,11 @@ def test_clusters_are_balanced_settled_and_tight(spark, supplied):
         length = math.hypot(*sums.values())
         return lambda said: sum(sums[term] for term in said) / length / math.sqrt(len(said))
 
-    clusters = check_clusters(spark, supplied)
-    everyone = [said for sets in clusters for said in sets]
-    assert len(clusters) == 8 and max(map(len, clusters)) <= len(everyone) / 2
-    fits = [centre(sets) for sets in clusters]
-    own = [fit(said) for fit, sets in zip(fits, clusters) for said in sets]
+    groups = check_clusters(spark, supplied)
+    everyone = [said for sets in groups for said in sets]
+    assert len(groups) == 8 and max(map(len, groups)) <= len(everyone) / 2
+    fits = [centre(sets) for sets in groups]
+    own = [fit(said) for fit, sets in zip(fits, groups) for said in sets]
     best = [max(fit(said) for fit in fits) for said in everyone]
     assert fmean(high - mine <= 0.01 for mine, high in zip(own, best)) >= 0.95
     assert fmean(own) >= 1.6 * fmean(map(centre(everyone), everyone))
