@@ -22,6 +22,9 @@ from callsift.sources.scratch import materialize
 MAX_INLINE_ENTRIES = 200_000
 MAX_INLINE_BYTES = 16 * 2**20
 
+# Constants are written as JSON, whose parser limits the length of a key.
+MAX_INLINE_KEY_BYTES = 10_000
+
 _BUCKETS_PER_ROW = 64
 
 
@@ -37,15 +40,15 @@ class Lookup(ABC):
     @staticmethod
     def of(entries: DataFrame) -> Lookup:
         """Measure ``entries`` and prepare the way of looking up that suits their size."""
-        fits = (
-            f"count(*) <= {MAX_INLINE_ENTRIES} "
-            f"AND coalesce(sum(octet_length(entry)), 0) <= {MAX_INLINE_BYTES}"
+        too_large = (
+            f"count(*) > {MAX_INLINE_ENTRIES} OR sum(octet_length(entry)) > {MAX_INLINE_BYTES} "
+            f"OR max(octet_length(key)) > {MAX_INLINE_KEY_BYTES}"
         )
         entry = "to_json(array(string(hash(key)), key, to_json(array(value)))) AS entry"
         [(listed,)] = (
-            entries.selectExpr(entry)
+            entries.selectExpr("key", entry)
             .limit(MAX_INLINE_ENTRIES + 1)
-            .selectExpr(f"if({fits}, array_join(collect_list(entry), ','), NULL) AS listed")
+            .selectExpr(f"if({too_large}, NULL, array_join(collect_list(entry), ',')) AS listed")
             .collect()
         )
         if listed is None:
@@ -75,7 +78,10 @@ class Lookup(ABC):
 
 
 class InlineLookup(Lookup):
-    """A small list as a constant: no shuffle, and usable on a streaming DataFrame."""
+    """A small list as a constant: no shuffle, and usable on a streaming DataFrame.
+
+    Each entry is Spark's hash of the key, the key, and the value as a JSON array of one.
+    """
 
     def __init__(self, entries: list[list[str]], value_type: DataType):
         # One key per map is quickest to search; long lists take fuller maps, which ship faster.
@@ -85,10 +91,9 @@ class InlineLookup(Lookup):
             code = codes.setdefault(bracketed[1:-1], len(codes))
             buckets[int(key_hash) % len(buckets)][key] = code
         self._n_buckets = F.lit(len(buckets))
-        self._buckets = F.from_json(
-            F.lit(json.dumps([bucket or None for bucket in buckets])), "array<map<string,int>>"
-        )
-        self._values = F.from_json(F.lit(f"[{','.join(codes)}]"), ArrayType(value_type))
+        filled = json.dumps([bucket or None for bucket in buckets])
+        self._buckets = _constant(filled, "array<map<string,int>>")
+        self._values = _constant(f"[{','.join(codes)}]", ArrayType(value_type))
 
     def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
         return rows
@@ -132,5 +137,10 @@ class JoinedLookup(Lookup):
         return F.pmod(F.hash(key), F.lit(_BUCKETS_PER_ROW))
 
 
+def _constant(json_text: str, schema: ArrayType | str) -> Column:
+    """A nested literal. Catalyst parses the text once, while it optimises the plan."""
+    return F.from_json(F.lit(json_text), schema, {"mode": "FAILFAST"})
+
+
 def _as_map(key: str, value: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, value)))

@@ -1,8 +1,8 @@
 """A database of Parquet tables in Spark's catalog.
 
 All tables are external. Resetting or replacing one writes a new version folder and points the name
-at it, so a failed job leaves the earlier contents readable and no stored file is ever deleted. A
-session without a lasting metastore finds a table again by its newest complete version.
+at it, so no stored file is ever deleted and a failed replacement changes nothing. A session without
+a lasting metastore finds a table again by its newest complete version.
 """
 
 from __future__ import annotations

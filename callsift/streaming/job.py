@@ -69,10 +69,6 @@ class IncrementalJob(ABC):
 
         return self.drain(process)
 
-    def skip_pending(self) -> RunStatus:
-        """Move the read position past everything that is in the source now."""
-        return self.drain(lambda batch, batch_id: None)
-
     def start(self, every: str = SCHEDULE) -> StreamingQuery:
         """Catch up now, then keep running on a schedule. Idle triggers do nothing."""
         return self._start(self.process, processingTime=every)

@@ -24,7 +24,7 @@ from callsift.queries.enrichment import enrich_interactions
 from callsift.schemas import INPUT_TABLES
 from callsift.sources.dataset import Dataset
 from tests.samples import WORD_LISTS, call
-from tests.support import assert_same_table, bag, by_key, physical_plan, run_sql
+from tests.support import assert_same_table, bag, by_key, land, physical_plan, run_sql
 
 CALLS = INPUT_TABLES["call_transcripts"]
 PAIRS = INPUT_TABLES["interaction_topics"]
@@ -156,6 +156,24 @@ def test_a_list_over_either_limit_is_not_inlined(frame, monkeypatch, limit):
     assert isinstance(lookup.Lookup.of(entries), lookup.JoinedLookup)
 
 
+@pytest.mark.parametrize("longest", [10, 60_000])
+def test_any_string_can_be_a_key(frame, longest):
+    keys = ["", '"', "\\", "\x00\n", "a,b", "🙂", "null", "x" * longest]
+    entries = frame("key STRING, value STRING", [(key, f"]{key}[") for key in keys])
+    table, key = lookup.Lookup.of(entries), F.col("key")
+    found = table.compute(entries, F.array(key), found=table.get(key))
+    assert by_key(found, "key", "found") == {key: f"]{key}[" for key in keys}
+
+
+def test_small_lists_work_directly_on_a_stream(spark, tmp_path, enrich):
+    land(tmp_path, "call_transcripts", [call(1, "colis perdu")])
+    enriched = enrich(Dataset(spark, str(tmp_path)).stream("call_transcripts"))
+    writer = enriched.writeStream.trigger(availableNow=True).format("parquet")
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    writer.start(output, checkpointLocation=checkpoint).awaitTermination()
+    assert bag(spark.read.parquet(output), "secondary_topic") == {("Lost",): 1}
+
+
 def test_lists_too_large_to_inline_or_broadcast_give_the_same(spark, awkward_folder, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

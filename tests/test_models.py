@@ -248,6 +248,15 @@ def test_http_chat_posts_json_and_reads_the_first_choice(monkeypatch):
     assert json.loads(said) == {"model": "m", "messages": messages, "n": 1}
 
 
+def test_a_chat_client_travels_to_the_executors(frame):
+    # A data URL answers every request with its own text, so no server is needed.
+    reply = json.dumps({"choices": [{"message": {"content": "-0.25"}}]})
+    chat = HttpChat(f"data:application/json,{reply}")
+    model = Model(lambda: chat_client(chat), "any")
+    scored = inference.score_sentiment(frame("text STRING", [("a",), (None,)]), model, "text")
+    assert by_key(scored, "text", "sentiment") == {"a": -0.25, None: None}
+
+
 def test_queries_use_the_model_that_the_session_names(spark, awkward_folder):
     spark.conf.set(MODEL_SETTING, f"{__name__}:ECHO")
     try:

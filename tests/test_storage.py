@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callsift.plans.loading import seed_taxonomy
+from callsift.schemas import INPUT_TABLES
 from callsift.sources import scratch
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import spread
@@ -49,6 +50,13 @@ def test_a_failed_replacement_leaves_the_table_readable(spark, database):
     assert len(database.versions("numbers")) == 2
 
 
+def test_existing_files_can_be_read_from_sql_by_name(spark, word_lists, database):
+    for _ in range(2):
+        database.attach("glossary", INPUT_TABLES["glossary"], word_lists.path("glossary"))
+    found = spark.sql(f"SELECT * FROM {database.name.upper()}.Glossary")
+    assert bag(found) == bag(word_lists.table("glossary"))
+
+
 def test_a_managed_table_is_never_replaced(spark, database):
     spark.range(1).write.saveAsTable(database.qualify("theirs"))
     with pytest.raises(ValueError, match="not an external table"):

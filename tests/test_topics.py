@@ -1,5 +1,6 @@
 """Discovering, merging and summarising topics. The texts are made up for the tests."""
 
+import hashlib
 import random
 import string
 from itertools import combinations
@@ -9,6 +10,7 @@ import pytest
 from callsift.learning.synonyms import taxonomy_by_meaning
 from callsift.operators import components, discovery, joins, proposals, summaries
 from callsift.operators.ranking import top_k
+from callsift.operators.sampling import sample_calls
 from callsift.operators.stop_words import StopWords
 from tests.support import bag, by_key, physical_plan
 
@@ -32,6 +34,16 @@ def test_topics_share_no_word_however_far_down_the_ranking(
     assert by_key(topics, "rank", "topic", "n_texts") == {1: ("box left in rain", 3), 2: ("fee", 2)}
 
 
+def test_a_sample_depends_only_on_the_seed_and_the_key(spark):
+    def draw(number):
+        return int(hashlib.md5(f"42:{number}".encode()).hexdigest()[:8], 16) % 100
+
+    calls = spark.range(-50, 500).selectExpr("id AS interaction_id", "'same text' AS transcript")
+    expected = {(number,): 1 for number in range(-50, 500) if draw(number) < 30}
+    for layout in (calls.coalesce(1), calls.repartition(5)):
+        assert bag(sample_calls(layout), "interaction_id") == expected
+
+
 def test_one_text_proposes_nothing(frame, stop_words):
     assert discovery.propose_topics(frame(TEXTS, [("alone here",)]), stop_words).isEmpty()
 
