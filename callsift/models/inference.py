@@ -1,4 +1,7 @@
-"""One model request per row: completion, translation, sentiment and classification."""
+"""One model request per row: completion, translation, sentiment and classification.
+
+If the rows already have the column that one of the last three adds, only its nulls are asked about.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import replies, requests
+from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import is_long_enough
 from callsift.models.client import Model, Request
@@ -21,6 +25,8 @@ from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
 from callsift.sources.scratch import materialize, scratch_folder
 
+ANSWER_COLUMNS = ("translated_transcript", "sentiment", "primary_topic", "secondary_topic")
+
 _OUTCOME = "reply STRING, attempts INT, error STRING"
 
 
@@ -82,7 +88,7 @@ def translate(rows: DataFrame, model: Model) -> DataFrame:
     request = requests.translation_request(F.when(needs_translation(), F.col("transcript")))
     answer = replies.json_text(F.col("reply"), replies.COMPLETION_PATH)
     english = F.when(needs_translation(), answer).otherwise(F.col("transcript"))
-    return _keep(ask(rows, request, model), "translated_transcript", english)
+    return _fill(rows, "translated_transcript", request, model, english)
 
 
 def score_sentiment(
@@ -90,7 +96,7 @@ def score_sentiment(
 ) -> DataFrame:
     """Add the four-place ``sentiment``; null unless the model gave a number from -1 to 1."""
     score = replies.score_in_range(F.col("reply"), SCORE_PLACES).cast("double")
-    return _keep(ask(rows, requests.sentiment_request(F.col(text)), model), "sentiment", score)
+    return _fill(rows, "sentiment", requests.sentiment_request(F.col(text)), model, score)
 
 
 def classify(
@@ -104,9 +110,9 @@ def classify(
     """Add the candidate that the model chose; null if it named none. No candidates, no request."""
     offered = F.when(F.array_size(candidates) > 0, F.col(text))
     request = requests.classifier_request(offered, candidates, task_description)
-    label = replies.json_text(F.col("reply"), replies.LABEL_PATH)
-    asked = _keep(ask(rows, request, model), name, label)
-    return asked.withColumn(name, replies.offered_label(F.col(name), candidates))
+    named = replies.json_text(F.col("reply"), replies.LABEL_PATH)
+    label = let(named, lambda label: replies.offered_label(label, candidates))
+    return _fill(rows, name, request, model, label)
 
 
 @dataclass(frozen=True)
@@ -137,8 +143,11 @@ class ModelEnricher:
         return cls(detector, taxonomy, model, task_description)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        rows = translate(self.detector(calls.where(is_long_enough())), self.model)
-        rows = score_sentiment(rows, self.model)
+        return self.fill_gaps(self.detector(calls.drop(*ANSWER_COLUMNS).where(is_long_enough())))
+
+    def fill_gaps(self, rows: DataFrame) -> DataFrame:
+        """Ask for just the answers that calls of known language do not have yet."""
+        rows = score_sentiment(translate(rows, self.model), self.model)
         rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
         return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
 
@@ -165,5 +174,7 @@ def _as_request(fields: dict) -> Request:
     return Request(**{**fields, "text": text, "options": json.loads(fields["options"])})
 
 
-def _keep(asked: DataFrame, name: str, value: Column) -> DataFrame:
-    return asked.withColumn(name, value).drop("reply", "attempts", "error")
+def _fill(rows: DataFrame, name: str, request: Column, model: Model, answer: Column) -> DataFrame:
+    if name in rows.columns:
+        request, answer = F.when(F.col(name).isNull(), request), F.coalesce(name, answer)
+    return ask(rows, request, model).withColumn(name, answer).drop("reply", "attempts", "error")

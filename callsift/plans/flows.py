@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.models.inference import ANSWER_COLUMNS, ModelEnricher
 from callsift.operators.classification import TopicClassifier, own_words
 from callsift.operators.discovery import propose_topics
 from callsift.operators.sampling import sample_calls
@@ -19,6 +20,7 @@ from callsift.session import side_by_side
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import Dataset, spread
 from callsift.sources.exports import ExportFolder
+from callsift.sources.scratch import scratch_scope
 
 REPORT_TABLE = "sentiment_reports"
 
@@ -35,6 +37,20 @@ def enrich_table(
     return store_enriched(source, enricher, database, target)
 
 
+def retry_failed(
+    enricher: ModelEnricher, database: Database, table: str = PROCESSED_TABLE
+) -> DataFrame:
+    """Ask a model again for the answers that a processed table lacks, and store the result.
+
+    Answers that are already there are neither paid for again nor changed.
+    """
+    stored = database.read(table)
+    has_gap = F.greatest(*(F.col(name).isNull() for name in ANSWER_COLUMNS))
+    with scratch_scope(database.spark):
+        retried = enricher.fill_gaps(stored.where(has_gap))
+        return database.replace(table, stored.where(~has_gap).unionByName(retried))
+
+
 def files_to_reports(exports: ExportFolder, word_lists: Dataset, database: Database) -> DataFrame:
     """From a folder of CSV exports to both sentiment reports, starting the tables afresh.
 

@@ -7,10 +7,11 @@ from statistics import fmean
 import pytest
 
 from callsift.functions.text import char_ngrams
-from callsift.learning import clusters, language
+from callsift.learning import clusters, language, sentiment, topics
 from callsift.learning.glossary import learn_translations
 from callsift.operators.language import LanguageDetector
 from callsift.operators.stop_words import StopWords
+from callsift.plans.enrichment import Enricher
 from callsift.queries import learning
 from callsift.queries.definitions import Definitions
 from callsift.queries.topics import cluster_calls
@@ -116,6 +117,25 @@ def test_models_without_training_calls_abstain(spark, unlabelled):
     assert set(bag(cluster_calls(spark, unlabelled))) == {(1, 0, None, None)}
 
 
+def test_learned_models_fit_into_an_enricher(frame, enrich, database):
+    schema = (
+        "lang STRING, text STRING, reviewed_topic STRING, reviewed_subtopic STRING, "
+        "reviewed_sentiment DOUBLE"
+    )
+    examples = [("en", "wet box", "Shipping", "Wet", -1.0), ("de", "fair fee", "Fees", "Low", 1.0)]
+    calls = frame(schema, examples * 20).selectExpr("*", "text AS translated_transcript")
+    topics.train_classifier(calls, database)
+    learned = Enricher(
+        language.learned_detector(language.fit_detector(calls)),
+        enrich.translator,
+        sentiment.LearnedScorer(sentiment.fit_scorer(calls)),
+        topics.LearnedClassifier(database),
+    )
+    row = learned(frame("transcript STRING", [("my box is wet",)])).first()
+    assert (row.original_language, row.secondary_topic) == ("en", "Wet")
+    assert row.sentiment < -0.7
+
+
 def test_translations_are_learnt_despite_word_order(frame, word_lists):
     pairs = [
         ("le colis rouge. Colis!", "the red parcel. Parcel!"),

@@ -18,6 +18,7 @@ from callsift.models.chat import HttpChat, chat_client
 from callsift.models.client import Model, Request, completion_reply, one_at_a_time
 from callsift.models.configured import MODEL_SETTING
 from callsift.models.pieces import cut, pack
+from callsift.plans.flows import retry_failed
 from callsift.queries import models as queries
 from callsift.queries.definitions import Definitions
 from callsift.sources.dataset import Dataset
@@ -137,6 +138,24 @@ def test_enrichment_asks_no_more_than_it_must(spark, frame, word_lists):
     assert described == [{"task_description": CLASSIFICATION_TASK}] * 7
 
 
+def test_a_retry_asks_only_for_what_is_missing(spark, frame, word_lists, database):
+    schema = (
+        "transcript STRING, original_language STRING, translated_transcript STRING, "
+        "sentiment DOUBLE, primary_topic STRING, secondary_topic STRING"
+    )
+    whole = ("colis", "fr", "kept as it is", 0.9, "Billing", "N/A")
+    unscored = ("bad parcel", "en", "bad parcel", None, "Account", "Locked")
+    database.replace("processed", frame(schema, [whole, unscored, ("colis perdu", "fr")]))
+    model, log = watched(spark, offline.word_list_model(word_lists))
+    enricher = inference.ModelEnricher.from_dataset(word_lists, model)
+    assert set(bag(retry_failed(enricher, database, "processed"))) == {
+        whole,
+        ("bad parcel", "en", "bad parcel", -0.5, "Account", "Locked"),
+        ("colis perdu", "fr", "parcel lost", 0.0, "Shipping", "Lost"),
+    }
+    assert len(sent(log)) == 5
+
+
 def test_a_stream_drops_failed_translations_for_good(spark, tmp_path, word_lists, database):
     model, log = watched(spark, offline.word_list_model(word_lists, faulty=True))
     land(tmp_path, "call_transcripts", [call(1, "colis perdu"), call(2, "die colis".ljust(50))])
