@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegerType, MapType, StringType
 
 from callsift.operators.columns import compute_once
 from callsift.operators.joins import join_skewed
@@ -84,25 +84,31 @@ class InlineLookup(Lookup):
     """
 
     def __init__(self, entries: list[list[str]], value_type: DataType):
-        # One key per map is quickest to search; long lists take fuller maps, which ship faster.
-        buckets = [{} for _ in range(max(min(len(entries), 2048), len(entries) // 4, 1))]
-        codes: dict[str, int] = {}
-        for key_hash, key, bracketed in entries:
-            code = codes.setdefault(bracketed[1:-1], len(codes))
+        # Empty maps are quickest to search; long lists take fuller maps, which ship faster.
+        wanted = max(min(2 * len(entries), 4096), len(entries) // 6, 1)
+        buckets = [{} for _ in range(2 ** (wanted - 1).bit_length())]
+        # A plain value is its own code. Arrays and structs are numbered.
+        is_plain = isinstance(value_type, AtomicType)
+        values = json.loads(f"[{','.join(bracketed for _, _, bracketed in entries)}]")
+        numbers: dict[str, int] = {}
+        for (key_hash, key, bracketed), [value] in zip(entries, values):
+            code = value if is_plain else numbers.setdefault(bracketed[1:-1], len(numbers))
             buckets[int(key_hash) % len(buckets)][key] = code
-        self._n_buckets = F.lit(len(buckets))
+        self._mask = F.lit(len(buckets) - 1)
+        code_type = value_type if is_plain else IntegerType()
         filled = json.dumps([bucket or None for bucket in buckets])
-        self._buckets = _constant(filled, "array<map<string,int>>")
-        self._values = _constant(f"[{','.join(codes)}]", ArrayType(value_type))
+        self._buckets = _constant(filled, ArrayType(MapType(StringType(), code_type)))
+        numbered = f"[{','.join(numbers)}]"
+        self._values = None if is_plain else _constant(numbered, ArrayType(value_type))
 
     def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
         return rows
 
     def code(self, key: Column) -> Column:
-        return F.get(self._buckets, F.pmod(F.hash(key), self._n_buckets))[key]
+        return F.get(self._buckets, F.hash(key).bitwiseAND(self._mask))[key]
 
     def decode(self, code: Column) -> Column:
-        return F.get(self._values, code)
+        return code if self._values is None else F.get(self._values, code)
 
 
 class JoinedLookup(Lookup):

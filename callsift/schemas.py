@@ -5,6 +5,16 @@ CALL_FIELDS = (
     "damage_type STRING, transcript STRING"
 )
 
+# The tables that are kept by hand and do not grow with the calls.
+WORD_LISTS = {
+    "interaction_topics": "topic STRING, subtopic STRING",
+    "label_terms": "label STRING, term STRING, weight INT",
+    "glossary": "term STRING, english STRING",
+    "sentiment_lexicon": "term STRING, weight INT",
+    "language_profiles": "lang STRING, feature STRING, weight INT",
+    "stop_words": "term STRING",
+}
+
 INPUT_TABLES = {
     "call_transcripts": f"interaction_id BIGINT, {CALL_FIELDS}, landed_at TIMESTAMP",
     "transcript_files": "file_id BIGINT, file_path STRING, landed_at TIMESTAMP, content STRING",
@@ -24,12 +34,7 @@ INPUT_TABLES = {
         "subtopic STRING, rating INT, english_text STRING"
     ),
     "documents": "doc_id BIGINT, text STRING, lang STRING",
-    "interaction_topics": "topic STRING, subtopic STRING",
-    "label_terms": "label STRING, term STRING, weight INT",
-    "glossary": "term STRING, english STRING",
-    "sentiment_lexicon": "term STRING, weight INT",
-    "language_profiles": "lang STRING, feature STRING, weight INT",
-    "stop_words": "term STRING",
+    **WORD_LISTS,
 }
 
 # The short text fields of an export, in file order, with their greatest length in code points.

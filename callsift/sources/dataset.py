@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from callsift.schemas import INPUT_TABLES
+from callsift.schemas import INPUT_TABLES, WORD_LISTS
+from callsift.sources.folders import Folder
+
+# With this many splits per core, the scheduler evens out their differences by itself.
+AMPLE_SPLITS_PER_CORE = 4
+
+# A shuffle pays off once a split holds this many times a core's fair share of the rows.
+TOLERATED_IMBALANCE = 1.3
+
+SMALL_WORD_LIST_BYTES = 2 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core an even share of a scan whose splits would leave some of them idle.
 
     Text analysis costs far more per byte than Spark's split size assumes. Large inputs have splits
     to spare and are left as they are, unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if splits >= AMPLE_SPLITS_PER_CORE * cores or (splits >= cores and _is_even(scan, cores)):
+        return scan
+    return scan.repartition(cores)
+
+
+def _is_even(scan: DataFrame, cores: int) -> bool:
+    # Splits are ranges of bytes, but a Parquet row group goes whole to one of them.
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) <= TOLERATED_IMBALANCE * math.ceil(sum(sizes) / cores)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -38,7 +58,12 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        """The whole table. A small word list is one partition, so tidying it takes no shuffle."""
+        path = self.path(name)
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        if name in WORD_LISTS and Folder(self.spark, path).size() <= SMALL_WORD_LIST_BYTES:
+            return rows.coalesce(1)
+        return rows
 
     def calls(self) -> DataFrame:
         """The landing table of calls, partitioned for text analysis."""

@@ -37,6 +37,11 @@ class Folder:
         files, path = self.hadoop()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The number of bytes stored at the path, in one file or in all files under it."""
+        files, path = self.hadoop()
+        return files.getContentSummary(path).getLength()
+
     def create(self) -> Folder:
         files, path = self.hadoop()
         files.mkdirs(path)

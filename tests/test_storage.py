@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from callsift.plans.loading import seed_taxonomy
 from callsift.schemas import INPUT_TABLES
-from callsift.sources import scratch
+from callsift.session import unless_set
+from callsift.sources import dataset, scratch
 from callsift.sources.catalog import Database
-from callsift.sources.dataset import spread
+from callsift.sources.dataset import Dataset, spread
 from callsift.streaming import tables
 from callsift.streaming.tables import AppendTable, KeyedTable
-from tests.support import bag, by_key, physical_plan
+from tests.samples import call
+from tests.support import bag, by_key, physical_plan, write_dataset
 
 
 def reopened(database):
@@ -132,3 +134,25 @@ def test_only_scans_with_too_few_splits_are_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
     assert "Exchange" not in physical_plan(spread(spark.range(0, 100, 1, cores)))
+
+
+def test_a_file_with_one_row_group_is_shared_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folder = write_dataset(tmp_path, {"call_transcripts": [call(n, str(n)) for n in range(5000)]})
+    data = Dataset(spark, folder)
+    size = Path(data.path("call_transcripts")).stat().st_size
+    with unless_set(spark, "spark.sql.files.maxPartitionBytes", str(size // cores)):
+        assert data.table("call_transcripts").rdd.getNumPartitions() >= cores
+        shares = bag(data.calls(), F.spark_partition_id())
+    assert len(shares) == cores
+    assert max(shares.values()) - min(shares.values()) <= 1
+
+
+def test_only_a_small_word_list_is_tidied_in_one_task(word_lists, monkeypatch):
+    def plan(name):
+        return physical_plan(word_lists.table(name).distinct())
+
+    assert "Exchange" not in plan("glossary")
+    assert "Coalesce" not in plan("call_transcripts")
+    monkeypatch.setattr(dataset, "SMALL_WORD_LIST_BYTES", 1)
+    assert "Coalesce" not in plan("glossary")
