@@ -5,12 +5,16 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from callsift.plans.enrichment import Enricher
-from callsift.plans.flows import enrich_table, files_to_reports
+from callsift.models.configured import MODEL_SETTING, configured_model
+from callsift.models.inference import ModelEnricher
+from callsift.operators.classification import TopicClassifier
+from callsift.plans import flows, loading
+from callsift.plans.enrichment import PROCESSED_TABLE, Enrich, reclassify
 from callsift.queries.index import all_queries
 from callsift.reports.sentiment import best_first
+from callsift.reports.stored import REPORTS, processed_calls
 from callsift.session import build_session
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import Dataset
@@ -26,59 +30,128 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:34} {query.__doc__}")
+            print(f"{name:34} {query.__doc__.splitlines()[0]}")
         return 0
-    return args.run(build_session(), args) or 0
+    settings = {MODEL_SETTING: args.model} if args.model else {}
+    return args.run(build_session(settings=settings), args) or 0
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a ready-made query."""
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV exports into the transcript table, and count what was refused."""
+    exports, database = ExportFolder(spark, args.exports), _database(spark, args)
+    if args.quarantine:
+        records = loading.load_with_quarantine(exports, database, reset=not args.append)
+        _deliver(records.groupBy("reject_reason").count().withColumnRenamed("count", "n_records"))
     else:
-        result.show(ROWS_SHOWN, truncate=60)
+        loading.load_exports(exports, database, reset=not args.append)
+        files = database.read(loading.LOAD_HISTORY).groupBy("status", "reject_reason")
+        _deliver(files.count().withColumnRenamed("count", "n_files"))
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
-    data, database = Dataset(spark, args.data), Database(spark, args.database, args.location)
+    """Rebuild the processed table and report on it."""
+    data, database = Dataset(spark, args.data), _database(spark, args)
+    model = configured_model(spark)
     if args.exports:
-        report = files_to_reports(ExportFolder(spark, args.exports), data, database)
+        _deliver(flows.files_to_reports(ExportFolder(spark, args.exports), data, database, model))
     else:
-        processed = enrich_table(data.calls(), data.table("interaction_topics"), data, database)
-        report = best_first(processed, "primary_topic")
-    report.show(ROWS_SHOWN, truncate=False)
+        taxonomy = data.table("interaction_topics")
+        processed = flows.enrich_table(data.calls(), taxonomy, data, database, model=model)
+        _deliver(best_first(processed, "primary_topic"))
 
 
 def _drain(spark: SparkSession, args: argparse.Namespace) -> int:
-    data, database = Dataset(spark, args.data), Database(spark, args.database, args.location)
+    """Enrich what has arrived since the last run."""
+    data, database = Dataset(spark, args.data), _database(spark, args)
 
-    def make_enricher() -> Enricher:
-        return Enricher.from_dataset(data)
+    def make_enricher() -> Enrich:
+        return flows.enricher_for(data, model=configured_model(spark), task_description=None)
 
     if args.exports:
-        job = ExportFlow(ExportFolder(spark, args.exports), make_enricher, database)
+        exports = ExportFolder(spark, args.exports)
+        ended = ExportFlow(exports, make_enricher, database, args.files_per_batch).run_once()
     else:
-        job = IncrementalEnrichment(data.stream("call_transcripts"), make_enricher, database)
-    ended = job.run_once()
+        calls = data.stream("call_transcripts", None if args.backfill else args.files_per_batch)
+        job = IncrementalEnrichment(calls, make_enricher, database)
+        ended = job.backfill() if args.backfill else job.run_once()
     print(ended.message or "Nothing is pending.")
     return 0 if ended.ok else 1
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask the model again for the answers that the processed table lacks."""
+    model = configured_model(spark)
+    if model is None:
+        raise SystemExit(f"retry needs --model or the setting {MODEL_SETTING}")
+    enricher = ModelEnricher.from_dataset(Dataset(spark, args.data), model)
+    _deliver(best_first(flows.retry_failed(enricher, _database(spark, args)), "primary_topic"))
+
+
+def _reclassify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Relabel the processed table by the current taxonomy and its cue words."""
+    data = Dataset(spark, args.data)
+    classifier = TopicClassifier(data.table("interaction_topics"), data.table("label_terms"))
+    _deliver(reclassify(classifier, _database(spark, args)))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on calls that are already processed."""
+    _deliver(REPORTS[args.name](processed_calls(_database(spark, args), args.tables)), args.output)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, args.database, args.location)
+
+
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(ROWS_SHOWN, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callsift", description="Analyse support calls on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the ready-made queries")
-    query = commands.add_parser("query", help="run a ready-made query")
-    enrich = commands.add_parser("enrich", help="rebuild the processed table and report on it")
-    drain = commands.add_parser("drain", help="enrich what has arrived since the last run")
-
-    for command, run in ((query, _query), (enrich, _enrich), (drain, _drain)):
-        command.set_defaults(run=run)
+    commands.add_parser("list", help="Describe the ready-made queries.")
+
+    def add(name: str, run) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, model=None)
+        return command
+
+    query = add("query", _query)
+    load = add("load", _load)
+    enrich = add("enrich", _enrich)
+    drain = add("drain", _drain)
+    retry = add("retry", _retry)
+    relabel = add("reclassify", _reclassify)
+    report = add("report", _report)
+
+    for command in (query, enrich, drain, retry, relabel):
         command.add_argument("--data", required=True, help="folder with the tables and word lists")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", help="new Parquet folder for the whole result")
-    for command in (enrich, drain):
-        command.add_argument("--exports", help="take the calls from this folder of CSV files")
+    for command in (load, enrich, drain, retry, relabel, report):
         command.add_argument("--database", required=True, help="database for the tables")
         command.add_argument("--location", help="the database's folder; by default the warehouse")
+    for command in (query, enrich, drain, retry):
+        command.add_argument("--model", help="language model to ask, as package.module:attribute")
+    for command in (query, report):
+        command.add_argument("--output", help="new Parquet folder for the whole result")
+
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    report.add_argument("--tables", nargs="+", default=[PROCESSED_TABLE], help="tables to cover")
+    load.add_argument("--exports", required=True, help="folder of CSV files")
+    load.add_argument("--quarantine", action="store_true", help="refuse records, not whole files")
+    load.add_argument("--append", action="store_true", help="keep the rows of earlier loads")
+    drain.add_argument("--files-per-batch", type=int, help="save progress after so many files")
+    source = drain.add_mutually_exclusive_group()
+    source.add_argument("--backfill", action="store_true", help="take the history as one batch")
+    for command in (enrich, source):
+        command.add_argument("--exports", help="take the calls from this folder of CSV files")
     return parser

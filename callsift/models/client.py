@@ -109,5 +109,12 @@ class Model:
             pending = [i for i in pending if outcomes[i].error]
         return outcomes
 
+    def send_distinct(self, client: Client, requests: Sequence[Request | None]) -> list[Outcome]:
+        """Like :meth:`send`, but equal requests are sent once and share their outcome."""
+        keys = [repr(request) for request in requests]
+        distinct = dict(zip(keys, requests))
+        outcomes = dict(zip(distinct, self.send(client, list(distinct.values()))))
+        return [outcomes[key] for key in keys]
+
     def _prepare(self, request: Request, attempt: int) -> Request:
         return replace(request, options={**self.options, **request.options}, attempt=attempt)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import pkgutil
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,8 @@ from callsift.models.client import Model
 
 MODEL_SETTING = "spark.callsift.model"
 
+_log = logging.getLogger(__name__)
+
 
 def configured_model(spark: SparkSession) -> Model | None:
     """The :class:`Model` object that the setting names as ``package.module:attribute``, if any."""
@@ -20,3 +24,12 @@ def configured_model(spark: SparkSession) -> Model | None:
     if not isinstance(model, Model):
         raise TypeError(f"{MODEL_SETTING} must name a Model, but {name} is {type(model).__name__}")
     return model
+
+
+def configured_or(spark: SparkSession, make_stand_in: Callable[[], Model]) -> Model:
+    """The configured model, or else a stand-in, with a warning that its answers are not real."""
+    model = configured_model(spark)
+    if model is None:
+        model = make_stand_in()
+        _log.warning("%s is not set, so the offline stand-in %r answers", MODEL_SETTING, model.name)
+    return model

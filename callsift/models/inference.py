@@ -52,11 +52,14 @@ def run_and_store(
     return spark.read.parquet(answers.path)
 
 
-def ask(rows: DataFrame, request: Column, model: Model) -> DataFrame:
+def ask(rows: DataFrame, request: Column, model: Model, *, share: bool = False) -> DataFrame:
     """Send each row's non-null ``request`` now, and add ``reply``, ``attempts`` and ``error``.
 
     Answers are paid for and may differ from one time to the next, so they are stored at once. No
     later filter, action or lost executor makes Spark ask again. Only requests cross into Python.
+
+    With ``share``, equal requests within an Arrow batch are sent once. A boilerplate text that
+    fills much of the table then costs next to nothing, and no shuffle has to gather its copies.
     """
 
     def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,11 +69,12 @@ def ask(rows: DataFrame, request: Column, model: Model) -> DataFrame:
             if client is None and batch.null_count < len(batch):
                 client = model.connect()
             parsed = [fields and _as_request(fields) for fields in batch.to_pylist()]
-            yield pa.array(model.send(client, parsed), outcome)
+            send = model.send_distinct if share else model.send
+            yield pa.array(send(client, parsed), outcome)
 
     ship_code()
-    send = F.arrow_udf(answer, _OUTCOME).asNondeterministic()
-    answered = run_and_store(rows, model, lambda wave, _: wave.withColumn("_got", send(request)))
+    got = F.arrow_udf(answer, _OUTCOME).asNondeterministic()(request)
+    answered = run_and_store(rows, model, lambda wave, _: wave.withColumn("_got", got))
     return answered.select("*", "_got.*").drop("_got")
 
 
@@ -133,14 +137,16 @@ class ModelEnricher:
         data: Dataset,
         model: Model,
         task_description: str | None = requests.CLASSIFICATION_TASK,
+        taxonomy: DataFrame | None = None,
     ) -> ModelEnricher:
-        """Use a data folder's language profiles and taxonomy."""
-        detector, taxonomy = side_by_side(
+        """Use a data folder's language profiles, and its own taxonomy unless another is given."""
+        pairs = data.table("interaction_topics") if taxonomy is None else taxonomy
+        detector, labels = side_by_side(
             data.spark,
             lambda: LanguageDetector(data.table("language_profiles")),
-            lambda: Taxonomy(data.table("interaction_topics")),
+            lambda: Taxonomy(pairs),
         )
-        return cls(detector, taxonomy, model, task_description)
+        return cls(detector, labels, model, task_description)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         return self.fill_gaps(self.detector(calls.drop(*ANSWER_COLUMNS).where(is_long_enough())))
@@ -177,4 +183,5 @@ def _as_request(fields: dict) -> Request:
 def _fill(rows: DataFrame, name: str, request: Column, model: Model, answer: Column) -> DataFrame:
     if name in rows.columns:
         request, answer = F.when(F.col(name).isNull(), request), F.coalesce(name, answer)
-    return ask(rows, request, model).withColumn(name, answer).drop("reply", "attempts", "error")
+    asked = ask(rows, request, model, share=True)
+    return asked.withColumn(name, answer).drop("reply", "attempts", "error")

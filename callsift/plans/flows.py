@@ -7,13 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.requests import CLASSIFICATION_TASK
+from callsift.models.client import Model
 from callsift.models.inference import ANSWER_COLUMNS, ModelEnricher
 from callsift.operators.classification import TopicClassifier, own_words
 from callsift.operators.discovery import propose_topics
 from callsift.operators.sampling import sample_calls
 from callsift.operators.stop_words import StopWords
 from callsift.operators.taxonomy import FALLBACK_LABEL
-from callsift.plans.enrichment import PROCESSED_TABLE, Enricher, store_enriched
+from callsift.plans.enrichment import PROCESSED_TABLE, Enrich, Enricher, store_enriched
 from callsift.plans.loading import TAXONOMY, load_exports, seed_taxonomy
 from callsift.reports.sentiment import by_topic_and_subtopic, sentiment_by
 from callsift.session import side_by_side
@@ -25,16 +27,28 @@ from callsift.sources.scratch import scratch_scope
 REPORT_TABLE = "sentiment_reports"
 
 
+def enricher_for(
+    word_lists: Dataset,
+    taxonomy: DataFrame | None = None,
+    model: Model | None = None,
+    task_description: str | None = CLASSIFICATION_TASK,
+) -> Enrich:
+    """Enrichment through the model if there is one, and otherwise from the word lists."""
+    if model is None:
+        return Enricher.from_dataset(word_lists, taxonomy=taxonomy)
+    return ModelEnricher.from_dataset(word_lists, model, task_description, taxonomy)
+
+
 def enrich_table(
     source: DataFrame,
     taxonomy: DataFrame,
     word_lists: Dataset,
     database: Database,
     target: str = PROCESSED_TABLE,
+    model: Model | None = None,
 ) -> DataFrame:
     """Replace the table ``target`` with the enriched calls of ``source``, and return it."""
-    enricher = Enricher.from_dataset(word_lists, taxonomy=taxonomy)
-    return store_enriched(source, enricher, database, target)
+    return store_enriched(source, enricher_for(word_lists, taxonomy, model), database, target)
 
 
 def retry_failed(
@@ -51,15 +65,17 @@ def retry_failed(
         return database.replace(table, stored.where(~has_gap).unionByName(retried))
 
 
-def files_to_reports(exports: ExportFolder, word_lists: Dataset, database: Database) -> DataFrame:
+def files_to_reports(
+    exports: ExportFolder, word_lists: Dataset, database: Database, model: Model | None = None
+) -> DataFrame:
     """From a folder of CSV exports to both sentiment reports, starting the tables afresh.
 
     Leaves the transcripts, load history, taxonomy, processed calls and reports in ``database``.
     """
 
-    def prepare() -> Enricher:
+    def prepare() -> Enrich:
         taxonomy = seed_taxonomy(word_lists.table("interaction_topics"), database)
-        return Enricher.from_dataset(word_lists, taxonomy=taxonomy)
+        return enricher_for(word_lists, taxonomy, model)
 
     calls, enricher = side_by_side(database.spark, lambda: load_exports(exports, database), prepare)
     copied = ("file_id", "date_created", "country", "product")

@@ -41,11 +41,14 @@ def file_verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_loaded_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The typed rows of the files that ``verdicts`` accepts."""
-    loaded = verdicts.where(F.col("status") == LOADED).select("file_path")
-    rows = join_skewed(records.where(is_good_record()), loaded, ["file_path"], ["record_no"])
-    return rows.select("file_id", *schemas.EXPORT_FIELDS)
+def rows_of_other_files(records: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The typed rows of all files whose ``file_path`` is not in ``left_out``.
+
+    Most files load, so listing the others keeps the join a broadcast and the text out of a shuffle.
+    """
+    marks = left_out.select("file_path", F.lit(True).alias("left_out"))
+    rows = join_skewed(records.where(is_good_record()), marks, ["file_path"], ["record_no"], "left")
+    return rows.where(F.col("left_out").isNull()).select("file_id", *schemas.EXPORT_FIELDS)
 
 
 def load_exports(exports: ExportFolder, database: Database, *, reset: bool = True) -> DataFrame:
@@ -59,7 +62,8 @@ def load_exports(exports: ExportFolder, database: Database, *, reset: bool = Tru
         verdicts = materialize(file_verdicts(records), "verdicts")
         database.create(TRANSCRIPTS, schemas.TRANSCRIPT_TABLE, reset=reset)
         database.create(LOAD_HISTORY, schemas.LOAD_HISTORY_TABLE, reset=reset)
-        database.insert(TRANSCRIPTS, rows_of_loaded_files(records, verdicts))
+        refused = verdicts.where(F.col("status") == REFUSED)
+        database.insert(TRANSCRIPTS, rows_of_other_files(records, refused))
         database.insert(LOAD_HISTORY, verdicts)
     return database.read(TRANSCRIPTS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions import requests
 from callsift.models import inference, offline, reduction
-from callsift.models.configured import configured_model
+from callsift.models.configured import configured_or
 from callsift.models.reduction import DEFAULT_INPUT_LIMIT
 from callsift.operators import replies
 from callsift.operators.language import needs_translation
@@ -65,7 +65,7 @@ def model_call_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Send every transcript to a model, with bounded retries and an error per row."""
-    model = configured_model(spark) or offline.shouting_model()
+    model = configured_or(spark, lambda: offline.shouting_model())
     calls = Dataset(spark, folder).calls().select("interaction_id", "transcript")
     completed = inference.complete(calls, F.col("transcript"), model)
     return completed.select("interaction_id", "completion", "attempts", "error")
@@ -74,7 +74,7 @@ def complete_with_client(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich through a model and store the result, keeping the calls whose requests fail."""
     data = Dataset(spark, folder)
-    model = configured_model(spark) or offline.word_list_model(data, faulty=True)
+    model = configured_or(spark, lambda: offline.word_list_model(data, faulty=True))
     enrich = inference.ModelEnricher.from_dataset(data, model)
     database = Database.temporary(spark)
     return store_enriched(data.calls(), enrich, database, copied=["interaction_id"])
@@ -83,7 +83,7 @@ def enrich_with_client(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_incremental_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the calls through a model as a stream, dropping those whose translation fails."""
     data = Dataset(spark, folder)
-    model = configured_model(spark) or offline.word_list_model(data, faulty=True)
+    model = configured_or(spark, lambda: offline.word_list_model(data, faulty=True))
     job = IncrementalEnrichment(
         data.stream("call_transcripts"),
         lambda: inference.ModelEnricher.from_dataset(data, model, task_description=None),
@@ -97,14 +97,14 @@ def enrich_incremental_with_client(spark: SparkSession, folder: str) -> DataFram
 def enrich_with_hosted_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the full processed table by prompting a chat model, sending long calls in pieces."""
     data = Dataset(spark, folder)
-    model = configured_model(spark) or offline.word_list_chat_model(data, DEFAULT_INPUT_LIMIT)
+    model = configured_or(spark, lambda: offline.word_list_chat_model(data, DEFAULT_INPUT_LIMIT))
     enrich = inference.ModelEnricher.from_dataset(data, model)
     return store_enriched(data.calls(), enrich, Database.temporary(spark))
 
 
 def aggregate_text_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce all calls about each product to one answer, within the model's input limit."""
-    model = configured_model(spark) or offline.longest_words_model(DEFAULT_INPUT_LIMIT)
+    model = configured_or(spark, lambda: offline.longest_words_model(DEFAULT_INPUT_LIMIT))
     calls = inputs.translated_calls(spark, folder)
     instruction = "Reply with the eight longest distinct words of the text, longest first."
     answers = reduction.aggregate_text(calls, ["product"], model, instruction)
@@ -114,7 +114,7 @@ def aggregate_text_with_client(spark: SparkSession, folder: str) -> DataFrame:
 def discover_topics_with_model(spark: SparkSession, folder: str) -> DataFrame:
     """Have a model read a sample of the calls and name eight topics of at most five words."""
     data = Dataset(spark, folder)
-    model = configured_model(spark) or offline.key_phrase_model(data)
+    model = configured_or(spark, lambda: offline.key_phrase_model(data))
     return reduction.name_topics(inputs.translator(data)(sample_calls(data.calls())), model)
 
 
@@ -122,7 +122,7 @@ def summarize_with_model(
     spark: SparkSession, folder: str, instruction: str = SUMMARY_INSTRUCTION
 ) -> DataFrame:
     """Have a model answer a free instruction over all calls of each topic."""
-    model = configured_model(spark) or offline.key_phrase_model(Dataset(spark, folder))
+    model = configured_or(spark, lambda: offline.key_phrase_model(Dataset(spark, folder)))
     calls = inputs.classified_calls(spark, folder)
     return reduction.aggregate_text(calls, ["primary_topic"], model, instruction)
 

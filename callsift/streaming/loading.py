@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsift import schemas
 from callsift.operators.ranking import top_k
 from callsift.plans.enrichment import Enrich
-from callsift.plans.loading import file_verdicts, rows_of_loaded_files, stage
+from callsift.plans.loading import LOADED, file_verdicts, rows_of_other_files, stage
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import file_stream
 from callsift.sources.exports import ExportFolder
@@ -46,8 +46,10 @@ class ExportLoader(IncrementalJob):
         unseen = file_verdicts(records).join(seen, "file_id", "left_anti")
         # The history goes first and decides what is loaded, so a replay loads the very same files.
         self.history.append(top_k(unseen, ["file_id"], ["file_path"], 1), batch_id)
-        verdicts = self.history.read().where(F.col("batch_id") == batch_id)
-        self.transcripts.append(rows_of_loaded_files(records, verdicts), batch_id)
+        decided = self.history.read().where(F.col("batch_id") == batch_id)
+        files = records.where(F.col("record_no") == 0).select("file_path")
+        left_out = files.join(decided.where(F.col("status") == LOADED), "file_path", "left_anti")
+        self.transcripts.append(rows_of_other_files(records, left_out), batch_id)
 
     def summary(self) -> DataFrame:
         """One row per file seen: its status, and the number and date range of its stored rows."""
@@ -68,13 +70,17 @@ class ExportFlow:
     """Exports to transcript table to processed table, with a read position for each step."""
 
     def __init__(
-        self, exports: ExportFolder, make_enricher: Callable[[], Enrich], database: Database
+        self,
+        exports: ExportFolder,
+        make_enricher: Callable[[], Enrich],
+        database: Database,
+        files_per_batch: int | None = None,
     ):
-        self.loader = ExportLoader(exports, database)
+        self.loader = ExportLoader(exports, database, files_per_batch=files_per_batch)
         loaded = self.loader.transcripts
-        rows = file_stream(database.spark).schema(f"file_id BIGINT, {schemas.CALL_FIELDS}")
+        reader = file_stream(database.spark, files_per_batch)
         self.enrichment = IncrementalEnrichment(
-            rows.parquet(loaded.folder.path),
+            reader.schema(f"file_id BIGINT, {schemas.CALL_FIELDS}").parquet(loaded.folder.path),
             make_enricher,
             database,
             table="processed_landed_calls",

@@ -1,11 +1,38 @@
-"""The command line, on a call that is made up for the tests."""
+"""The command line, on calls and model replies that are made up for the tests."""
+
+import json
 
 import pytest
 
 from callsift.cli import main
 from callsift.messages import ERROR_PREFIX, SUCCESS_MESSAGE
+from callsift.models.client import Model, one_at_a_time
+from callsift.models.configured import MODEL_SETTING
 from tests.samples import WORD_LISTS, call
-from tests.support import bag, write_dataset
+from tests.support import bag, land, write_dataset
+
+
+def cheerful_answer(model, request):
+    return "0.9" if request.task == "sentiment" else json.dumps({"label": request.labels[0]})
+
+
+CHEERFUL = Model(lambda: one_at_a_time(cheerful_answer), "cheerful")
+MUTE = Model(lambda: one_at_a_time(lambda model, request: ""), "mute")
+
+
+@pytest.fixture
+def model_option(spark):
+    yield lambda name: ["--model", f"{__name__}:{name}"]
+    spark.conf.unset(MODEL_SETTING)
+
+
+@pytest.fixture
+def exports(tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "sound.csv").write_text("header\n2024-01-01,,,,,,the parcel is bad\n")
+    (folder / "faulty.csv").write_text("header\n2024-01-02,,,,,,the device\ntoo,few\n")
+    return ["--exports", str(folder)]
 
 
 @pytest.fixture
@@ -42,3 +69,50 @@ def test_drain_reports_through_its_exit_code(data, database, tmp_path, capsys):
     glossary.write_bytes(intact)
     assert [main(command), main(command)] == [0, 0]
     assert capsys.readouterr().out.splitlines() == [SUCCESS_MESSAGE, "Nothing is pending."]
+
+
+def test_load_refuses_files_or_only_their_bad_records(exports, database, capsys):
+    command = ["load", *exports, "--database", database.name]
+    assert main(command) == 0
+    assert "|refused|field_count|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main([*command, "--quarantine", "--append"]) == 0
+    stored = bag(database.read("transcripts"), "transcript")
+    assert stored == {("the parcel is bad",): 2, ("the device",): 1}
+
+
+def test_answers_of_a_model_can_be_retried_and_relabelled(data, database, model_option):
+    def stored():
+        return list(bag(database.read("processed_calls"), "sentiment", "primary_topic"))
+
+    target = [*data, "--database", database.name]
+    with pytest.raises(SystemExit, match="needs --model"):
+        main(["retry", *target])
+    main(["enrich", *target, *model_option("MUTE")])
+    assert stored() == [(None, None)]
+    main(["retry", *target, *model_option("CHEERFUL")])
+    assert stored() == [(0.9, "Account")]
+    main(["reclassify", *target])
+    assert stored() == [(0.9, "Shipping")]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [(["enrich"], "processed_calls"), (["drain", "--files-per-batch=1"], "processed_landed_calls")],
+)
+def test_exports_can_go_through_a_model(data, exports, database, model_option, command, table):
+    options = [*data, *exports, "--database", database.name, *model_option("CHEERFUL")]
+    assert main([*command, *options]) == 0
+    assert bag(database.read(table), "primary_topic") == {("Account",): 1}
+
+
+def test_report_covers_a_backfill_and_the_stream_after_it(spark, word_lists, database, tmp_path):
+    for name in WORD_LISTS:
+        (tmp_path / f"{name}.parquet").symlink_to(word_lists.path(name))
+    target, output = ["--database", database.name], str(tmp_path / "report")
+    land(tmp_path, "call_transcripts", [call(1, "the parcel is terrible")])
+    assert main(["drain", "--data", str(tmp_path), *target, "--backfill"]) == 0
+    land(tmp_path, "call_transcripts", [call(2, "the parcel is bad")])
+    assert main(["drain", "--data", str(tmp_path), *target]) == 0
+    tables = ["--tables", "processed_calls", "processed_new_calls"]
+    assert main(["report", "sentiment_by_topic", *target, *tables, "--output", output]) == 0
+    assert bag(spark.read.parquet(output)) == {(-0.63, "Shipping"): 1}

@@ -138,6 +138,22 @@ def test_enrichment_asks_no_more_than_it_must(spark, frame, word_lists):
     assert described == [{"task_description": CLASSIFICATION_TASK}] * 7
 
 
+def test_copies_of_a_text_share_their_requests(spark, frame, word_lists):
+    model, log = watched(spark, offline.word_list_model(word_lists))
+    calls = frame("transcript STRING", [("colis perdu",)] * 500 + [("the bad device",)]).coalesce(1)
+    enriched = inference.ModelEnricher.from_dataset(word_lists, model)(calls)
+    assert bag(enriched, "sentiment", "secondary_topic") == {(0.0, "Lost"): 500, (-0.5, "N/A"): 1}
+    assert len(sent(log)) == 4 + 3
+
+
+def test_equal_texts_with_other_candidates_are_asked_apart(frame, word_lists):
+    offers = [("parcel invoice", [label]) for label in ("Billing", "Shipping")]
+    rows = frame("text STRING, offer ARRAY<STRING>", offers).coalesce(1)
+    model = offline.word_list_model(word_lists)
+    labelled = inference.classify(rows, F.col("offer"), model, text="text")
+    assert bag(labelled, "label") == {("Billing",): 1, ("Shipping",): 1}
+
+
 def test_a_retry_asks_only_for_what_is_missing(spark, frame, word_lists, database):
     schema = (
         "transcript STRING, original_language STRING, translated_transcript STRING, "
