@@ -64,6 +64,9 @@ def confusions(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _score_words(words: DataFrame, profiles: DataFrame) -> DataFrame:
+    # Each word becomes dozens of rows, which Spark cannot see when it sizes partitions by bytes.
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    words = words.repartition(cores, "word")
     features = words.withColumn("feature", F.explode(char_ngrams("word")))
     matched = join_skewed(features, profiles, ["feature"], ["word"])
     return matched.groupBy("word", "guess").agg(F.sum("weight").alias("score"))

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
+
+# Of a larger table, the entries of this many keys are broadcast if they fit that limit.
+COMMON_KEYS = 20_000
+
+# Failing that, this many keys are each salted over so many tasks.
 HOT_KEYS = 1000
 SALTS = 256
 
@@ -33,16 +40,29 @@ def join_skewed(
 ) -> DataFrame:
     """Inner or left join of many ``rows`` to a ``table`` that has few rows per key.
 
-    A table measured to be small is broadcast. Otherwise the commonest keys are salted by the
-    ``spread_by`` columns of ``rows``; no other key can hold more than one row in ``HOT_KEYS``.
-    Both inputs may be read twice, so they should be stored or cheap.
+    A table measured to be small is broadcast. Of a larger one, the part for the commonest keys is,
+    so that only the rows with rare keys are shuffled. If even that part measures too large, the
+    hottest keys are salted by the ``spread_by`` columns of ``rows``.
+
+    Both inputs may be read several times, so they should be stored or cheap.
     """
+    keys = list(keys)
     if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+        return rows.join(F.broadcast(table), keys, how)
+
+    # Equal numbers of different widths join, so they must also hash alike.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    by_count = (F.desc("count"), "_key")
+    counts = rows.groupBy(key.alias("_key")).count()
+    commonest = materialize(counts.orderBy(*by_count).limit(COMMON_KEYS), "keys")
+    common, is_listed = F.broadcast(commonest.select("_key")), key == F.col("_key")
+    head = materialize(table.join(common, is_listed, "left_semi"), "head")
+    if is_small(head):
+        in_place = rows.join(common, is_listed, "left_semi").join(F.broadcast(head), keys, how)
+        shuffled = rows.join(common, is_listed, "left_anti").join(table, keys, how)
+        return in_place.unionByName(shuffled)
 
-    key = F.xxhash64(*keys)
-    commonest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key")
-    hot = [row.key for row in commonest.take(HOT_KEYS)]
+    hot = [row["_key"] for row in commonest.orderBy(*by_count).take(HOT_KEYS)]
     salts = F.when(key.isin(hot), SALTS).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

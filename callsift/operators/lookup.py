@@ -85,7 +85,7 @@ class InlineLookup(Lookup):
 
     def __init__(self, entries: list[list[str]], value_type: DataType):
         # Empty maps are quickest to search; long lists take fuller maps, which ship faster.
-        wanted = max(min(2 * len(entries), 4096), len(entries) // 6, 1)
+        wanted = max(min(2 * len(entries), 4096), len(entries) // 4, 1)
         buckets = [{} for _ in range(2 ** (wanted - 1).bit_length())]
         # A plain value is its own code. Arrays and structs are numbered.
         is_plain = isinstance(value_type, AtomicType)
