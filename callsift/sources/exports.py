@@ -1,24 +1,29 @@
 """CSV exports of calls, read into checked records.
 
-A file is cut into records in one of two ways. A file of ordinary size is read as one value, and
-needs no shuffle. A larger one is read by many tasks at once, although quoted fields span lines.
+A file is cut into records in one of two ways, neither of which shuffles its text. A file of
+ordinary size is read as one value. A larger one is read by many tasks at once, although quoted
+fields span lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions import csv
 from callsift.operators.joins import join_skewed
 from callsift.schemas import EXPORT_FIELDS, FIELD_WIDTHS
+from callsift.session import ship_code
 from callsift.sources.dataset import file_stream
 from callsift.sources.scratch import materialize
 
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
+LINES_PER_CHUNK = 2000
 
 QUOTING = "quoting"
 RECORD_FAULTS = ("field_count", "bad_date", "too_long")
@@ -63,15 +68,24 @@ class ExportFolder:
         records = split_files(whole_files)
         large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("path").collect()
         if large:
-            lines = self.spark.read.text([file.path for file in large], lineSep="\n").select(
-                *self._identity(),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line"),
-                "value",
-            )
-            records = records.unionByName(join_lines(lines))
+            chunks = self._chunks([file.path for file in large])
+            records = records.unionByName(split_chunks(chunks))
         return check_records(records)
 
+    def _chunks(self, paths: list[str]) -> DataFrame:
+        lines = self.spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            "value",
+        )
+        ship_code()
+        chunks = lines.mapInArrow(_pack_lines, "uri STRING, block BIGINT, text STRING, part BIGINT")
+        return chunks.select(
+            *self._identity("uri"),
+            F.struct("block", "part").alias("chunk"),
+            F.concat("text", F.lit("\n")).alias("text"),
+        )
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
@@ -116,51 +130,49 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`split_files`, for files read in blocks: ``value`` by ``block`` and ``line``.
+def split_chunks(chunks: DataFrame) -> DataFrame:
+    """Like :func:`split_files`, for files given as runs of whole lines: ``text`` by ``chunk``.
 
-    A line starts a record when an even number of quotes comes before it. Each block counts its
-    starts under both assumptions; running totals over the blocks then tell which one holds.
+    A chunk starts inside a field if an odd number of quotes comes before it. Closed with a quote at
+    each open end, it reads like a small file. Only counts per chunk, and the few records that span
+    two chunks, are shuffled.
     """
-    lines = materialize(_count_within_blocks(lines), "lines")
-    file_blocks = Window.partitionBy("file_path")
-
-    def before(count: Column) -> Column:
-        return F.sum(count).over(file_blocks.orderBy("block")) - count
-
-    def starts(quotes_before_block: str) -> Column:
-        outside = F.col(quotes_before_block) % 2 == 0
-        return F.when(outside, F.col("starts_if_outside")).otherwise(F.col("starts_if_inside"))
-
-    counters = ("quotes_so_far", "starts_if_outside", "starts_if_inside")
-    offsets = (
-        lines.groupBy("file_path", "block")
-        .agg(*(F.max(name).alias(name) for name in counters))
-        .withColumn("quote_offset", before(F.col("quotes_so_far")))
-        .withColumn("record_offset", before(starts("quote_offset")))
-        .drop(*counters)
+    keys = ["file_path", "chunk"]
+    whole_file = Window.partitionBy("file_path")
+
+    def before(count: str) -> Column:
+        return F.sum(count).over(whole_file.orderBy("chunk")) - F.col(count)
+
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    chunks = materialize(chunks.withColumn("quotes", quotes), "chunks")
+    ends = chunks.select(
+        *keys,
+        (before("quotes") % 2).cast("int").alias("open_start"),
+        ((before("quotes") + F.col("quotes")) % 2).cast("int").alias("open_end"),
+    )
+    closed = join_skewed(chunks, materialize(ends, "ends"), keys, keys).withColumn(
+        "text", F.expr("""repeat('"', open_start) || text || repeat('"', open_end)""")
+    )
+
+    counted = closed.select(
+        "file_id",
+        *keys,
+        "quotes",
+        csv.has_sound_quoting("text").alias("is_sound"),
+        (F.size(csv.split_records("text")) - F.col("open_start")).alias("n_started"),
     )
+    broken = (F.sum("quotes").over(whole_file) % 2 == 1) | ~F.bool_and("is_sound").over(whole_file)
+    numbered = counted.withColumns({"broken_quoting": broken, "n_before": before("n_started")})
+    numbered = materialize(numbered, "offsets")
 
-    quotes_after = F.col("quote_offset") + F.col("quotes_so_far")
-    starts_inside, ends_inside = (quotes_after - F.col("quotes")) % 2 == 1, quotes_after % 2 == 1
-    text = F.when(ends_inside, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
-    closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
-    placed = join_skewed(lines, offsets, ["file_path", "block"], ["line"])
-
-    broken = (F.sum("quotes") % 2 == 1) | ~F.bool_and(csv.has_sound_quoting(closed))
-    verdicts = placed.groupBy("file_id", "file_path").agg(broken.alias("broken_quoting"))
-    verdicts = materialize(verdicts, "quoting")
-
-    record_no = F.col("record_offset") + starts("quote_offset") - 1
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text.alias("text"))))
-    records = (
-        join_skewed(placed, verdicts, ["file_id", "file_path"], ["line"])
-        .where(~F.col("broken_quoting") & (record_no > 0) & (starts_inside | (text != "")))
-        .groupBy("file_id", "file_path", "broken_quoting", record_no.alias("record_no"))
-        .agg(F.array_join(in_order["text"], "\n").alias("record"))
+    offsets = numbered.where(~F.col("broken_quoting")).select(*keys, "n_before")
+    records = _records_in_chunks(join_skewed(closed, offsets, keys, keys))
+    headers = numbered.select("file_id", "file_path", "broken_quoting", F.lit(0).alias("record_no"))
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("broken_quoting", F.lit(False))
+        .unionByName(headers.distinct(), allowMissingColumns=True)
     )
-    headers = verdicts.withColumn("record_no", F.lit(0))
-    return records.unionByName(headers, allowMissingColumns=True)
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -203,15 +215,39 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = lines.withColumn("quotes", quotes)
-    so_far = Window.partitionBy("file_path", "block").orderBy("line")
-    parity = (F.col("quotes_so_far") - F.col("quotes")) % 2
-    filled = ~F.col("value").isin("", "\r")
-    return lines.withColumn("quotes_so_far", F.sum("quotes").over(so_far)).withColumns(
-        {
-            "starts_if_outside": F.count_if(filled & (parity == 0)).over(so_far),
-            "starts_if_inside": F.count_if(filled & (parity == 1)).over(so_far),
-        }
+def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """String neighbouring lines together where they were read, which grouping could not do."""
+    runs = (
+        pa.table(batch.slice(start, LINES_PER_CHUNK))
+        for batch in batches
+        for start in range(0, len(batch), LINES_PER_CHUNK)
+    )
+    for part, run in enumerate(runs):
+        blocks = run.group_by(["uri", "block"], use_threads=False).aggregate([("value", "list")])
+        text, parts = pc.binary_join(blocks["value_list"], "\n"), pa.repeat(part, len(blocks))
+        columns = {"uri": blocks["uri"], "block": blocks["block"], "text": text, "part": parts}
+        yield from pa.table(columns).to_batches()
+
+
+def _records_in_chunks(closed: DataFrame) -> DataFrame:
+    """Number the records of closed chunks, and put together those that an open end cuts."""
+    position, piece = F.col("position"), F.col("piece")
+    cut = closed.withColumn("pieces", csv.split_records("text"))
+    cut = cut.withColumn("last", F.size("pieces") - 1)
+    added_first = F.when(position == 0, F.col("open_start")).otherwise(0)
+    added_last = F.when(position == F.col("last"), F.col("open_end")).otherwise(0)
+    pieces = cut.select("*", F.posexplode_outer("pieces").alias("position", "piece")).select(
+        "file_id",
+        "file_path",
+        "chunk",
+        (F.col("n_before") + position - F.col("open_start")).alias("record_no"),
+        piece.substr(added_first + 1, F.length(piece) - added_first - added_last).alias("record"),
+        (added_first + added_last == 0).alias("is_whole"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "record")))["record"]
+    mended = (
+        pieces.where(~F.col("is_whole"))
+        .groupBy("file_id", "file_path", "record_no")
+        .agg(F.array_join(in_order, "").alias("record"))
     )
+    return pieces.where("is_whole").select(*mended.columns).union(mended)

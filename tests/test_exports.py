@@ -96,7 +96,10 @@ def test_the_quarantine_keeps_bad_records_as_written(tmp_path, folder, database)
     assert quarantine == {1: (2, bad.removesuffix("\n")), 2: (0, None)}
 
 
-def test_large_files_are_split_into_the_same_records(spark, tmp_path, folder, monkeypatch):
+@pytest.mark.parametrize("lines_per_chunk", [1, 3, exports.LINES_PER_CHUNK])
+def test_large_files_are_split_into_the_same_records(
+    spark, tmp_path, folder, monkeypatch, lines_per_chunk
+):
     draw = random.Random(3)
     pieces = ["word ", ",", '""', "\n", "\r\n", "\n\n", "é🙂"]
     long_file = "".join(
@@ -112,6 +115,7 @@ def test_large_files_are_split_into_the_same_records(spark, tmp_path, folder, mo
     whole = bag(folder.records())
 
     monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(exports, "LINES_PER_CHUNK", lines_per_chunk)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 400)
     try:
         split = folder.records()
