@@ -15,7 +15,7 @@ from callsift.functions.text import tokens
 from callsift.operators.joins import join_skewed
 from callsift.operators.ranking import top_k
 from callsift.operators.stop_words import StopWords
-from callsift.sources.scratch import materialize
+from callsift.sources.scratch import ScratchSteps, materialize
 
 N_CLUSTERS = 8
 NAME_WORDS = 5
@@ -53,8 +53,11 @@ def cluster_calls(
     )
     members = materialize(members, "members")
 
+    # The last step only confirms the one before it, which is the result.
+    scratch = ScratchSteps(calls.sparkSession, keep=2)
     for _ in range(MAX_ITERATIONS):
-        moved = materialize(_reassign(members, k, key), "members")
+        with scratch.step():
+            moved = materialize(_reassign(members, k, key), "members")
         if _gains_little(moved):
             break
         members = moved

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from callsift.models.client import Client, Request, completion_reply, one_at_a_time
+from callsift.models.client import Client, Request, completion_reply, in_threads
 from callsift.models.pieces import cut
 
 # Called with the model's name, the messages and the options. Returns what the model said.
@@ -22,11 +22,12 @@ SENTIMENT_INSTRUCTION = (
 LABEL_INSTRUCTION = "Reply with exactly one of these labels and nothing else:"
 
 
-def chat_client(chat: Chat, input_limit: int | None = None) -> Client:
+def chat_client(chat: Chat, input_limit: int | None = None, threads: int = 1) -> Client:
     """Answer all three kinds of request by prompting a chat model.
 
     A text over ``input_limit`` is sent in pieces and never cut short. Their completions are strung
     together, their scores averaged and their labels put to a vote, each weighted by its length.
+    Each task has up to ``threads`` requests under way, for which ``chat`` must be thread-safe.
     """
 
     def answer(model: str, request: Request) -> str:
@@ -51,7 +52,7 @@ def chat_client(chat: Chat, input_limit: int | None = None) -> Client:
             return _mean_score(said, weights)
         return json.dumps({"label": _vote(said, weights, request.labels)})
 
-    return one_at_a_time(answer)
+    return in_threads(answer, threads)
 
 
 @dataclass(frozen=True)

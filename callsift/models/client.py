@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -56,6 +57,20 @@ def one_at_a_time(answer: Callable[[str, Request], str]) -> Client:
     return lambda model, requests: [attempt(model, request) for request in requests]
 
 
+def in_threads(answer: Callable[[str, Request], str], threads: int) -> Client:
+    """Like :func:`one_at_a_time`, with up to ``threads`` requests of a batch under way at once.
+
+    A task that talks to a remote model mostly waits, so this saves as many times the cores.
+    """
+    single = one_at_a_time(answer)
+
+    def client(model: str, requests: Sequence[Request]) -> list[str | Exception]:
+        with ThreadPoolExecutor(threads) as pool:
+            return list(pool.map(lambda request: single(model, [request])[0], requests))
+
+    return single if threads == 1 else client
+
+
 def completion_reply(text: str) -> str:
     """The reply to a ``complete`` request that says ``text``."""
     return json.dumps({"choices": [{"messages": text}]}, ensure_ascii=False)

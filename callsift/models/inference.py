@@ -23,7 +23,7 @@ from callsift.operators.language import LanguageDetector, needs_translation
 from callsift.operators.taxonomy import Taxonomy
 from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
-from callsift.sources.scratch import materialize, scratch_folder
+from callsift.sources.scratch import ScratchSteps, materialize, scratch_folder, scratch_scope
 
 ANSWER_COLUMNS = ("translated_transcript", "sentiment", "primary_topic", "secondary_topic")
 
@@ -42,14 +42,16 @@ def run_and_store(
     if not model.concurrency:
         return materialize(work(rows, 0), "answers")
     spark = rows.sparkSession
-    questions, answers = scratch_folder(spark, "questions"), scratch_folder(spark, "answers")
-    rows.write.option("maxRecordsPerFile", model.rows_per_task).parquet(questions.path)
-    reader = spark.read.schema(rows.schema)
-    files = [unquote(uri) for uri in reader.parquet(questions.path).inputFiles()]
-    for done in range(0, len(files), model.concurrency):
-        wave = reader.parquet(*files[done : done + model.concurrency])
-        work(wave.repartition(model.concurrency), done).write.mode("append").parquet(answers.path)
-    return spark.read.parquet(answers.path)
+    answers = scratch_folder(spark, "answers").path
+    with scratch_scope(spark):
+        questions = scratch_folder(spark, "questions").path
+        rows.write.option("maxRecordsPerFile", model.rows_per_task).parquet(questions)
+        reader = spark.read.schema(rows.schema)
+        files = [unquote(uri) for uri in reader.parquet(questions).inputFiles()]
+        for done in range(0, len(files), model.concurrency):
+            wave = reader.parquet(*files[done : done + model.concurrency])
+            work(wave.repartition(model.concurrency), done).write.mode("append").parquet(answers)
+    return spark.read.parquet(answers)
 
 
 def ask(rows: DataFrame, request: Column, model: Model, *, share: bool = False) -> DataFrame:
@@ -153,9 +155,15 @@ class ModelEnricher:
 
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """Ask for just the answers that calls of known language do not have yet."""
-        rows = score_sentiment(translate(rows, self.model), self.model)
-        rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
-        return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
+        scratch = ScratchSteps(rows.sparkSession)
+        with scratch.step():
+            rows = translate(rows, self.model)
+        with scratch.step():
+            rows = score_sentiment(rows, self.model)
+        with scratch.step():
+            rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
+        with scratch.step():
+            return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
 
     def _choose(self, rows: DataFrame, name: str) -> DataFrame:
         chosen = classify(rows, F.col("_labels"), self.model, name, self.task_description)

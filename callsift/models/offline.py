@@ -31,6 +31,8 @@ from callsift.sources.dataset import Dataset
 FAULT_CYCLE = 50
 LONGEST_WORD = 40
 
+_WORD = regex.compile(WORD)
+
 
 def shouting_model() -> Model:
     """Upper-cases the letters a to z. It refuses some texts, and is busy once for some others."""
@@ -136,11 +138,11 @@ def _share(pairs: DataFrame) -> Broadcast:
 
 
 def _words(text: str) -> list[str]:
-    return regex.findall(WORD, text.lower())
+    return _WORD.findall(text.lower())
 
 
 def _translate(text: str, glossary: dict[str, str]) -> str:
-    return regex.sub(WORD, lambda word: glossary.get(word[0].lower(), word[0]), text)
+    return _WORD.sub(lambda word: glossary.get(word[0].lower(), word[0]), text)
 
 
 def _score(text: str, lexicon: dict[str, int]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.joins import join_skewed
 from callsift.session import side_by_side
-from callsift.sources.scratch import materialize
+from callsift.sources.scratch import ScratchSteps, materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     members = nodes.withColumn("component", F.col("node"))
     links = _both_ways(links)
+    scratch = ScratchSteps(nodes.sparkSession)
     step = 0
     while not links.isEmpty():
         step += 1
-        members, links = _contract(members, links, step)
+        with scratch.step():
+            members, links = _contract(members, links, step)
     return members
 
 

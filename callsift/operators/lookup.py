@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegerType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType
 
 from callsift.operators.columns import compute_once
 from callsift.operators.joins import join_skewed
@@ -87,8 +87,8 @@ class InlineLookup(Lookup):
         # Empty maps are quickest to search; long lists take fuller maps, which ship faster.
         wanted = max(min(2 * len(entries), 4096), len(entries) // 4, 1)
         buckets = [{} for _ in range(2 ** (wanted - 1).bit_length())]
-        # A plain value is its own code. Arrays and structs are numbered.
-        is_plain = isinstance(value_type, AtomicType)
+        # A plain value is its own code. Others, such as arrays and structs, are numbered.
+        is_plain = value_type.simpleString() in ("string", "boolean", "int", "bigint", "double")
         values = json.loads(f"[{','.join(bracketed for _, _, bracketed in entries)}]")
         numbers: dict[str, int] = {}
         for (key_hash, key, bracketed), [value] in zip(entries, values):

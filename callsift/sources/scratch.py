@@ -45,14 +45,37 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the scratch space used inside the block, so that endless streams do not fill it."""
-    made = scratch_folder(spark, "scope")
-    remove = _remover(made)
-    token = _scope.set(made.path)
-    try:
+    with ScratchSteps(spark, keep=0).step():
         yield
-    finally:
-        _scope.reset(token)
-        remove()
+
+
+class ScratchSteps:
+    """Scratch space for a chain of steps, each of which stores all that the next one reads.
+
+    Only the last ``keep`` steps stay, so a long chain takes no more room than a short one.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark = spark
+        self._keep = keep
+        self._removers: list[Callable[[], None]] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Run one step. If it fails, its own space is released and that of earlier steps stays."""
+        made = scratch_folder(self._spark, "scope")
+        remove = _remover(made)
+        token = _scope.set(made.path)
+        try:
+            yield
+        except BaseException:
+            remove()
+            raise
+        finally:
+            _scope.reset(token)
+        self._removers.append(remove)
+        if len(self._removers) > self._keep:
+            self._removers.pop(0)()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import threading
 import urllib.request
 from collections import Counter
 from dataclasses import replace
@@ -270,6 +271,18 @@ def test_a_chat_model_sees_long_texts_in_pieces():
     assert replies == [completion_reply(text.upper()), "0.5", '{"label": "Fees"}']
 
 
+def test_a_chat_client_can_keep_several_requests_under_way():
+    together = threading.Barrier(3, timeout=10)
+
+    def chat(model, messages, options):
+        together.wait()
+        return messages[-1]["content"]
+
+    requests = [Request("sentiment", text) for text in ("0.5", "no number", "-1")]
+    first, failed, last = chat_client(chat, threads=3)("any", requests)
+    assert (first, type(failed), last) == ("0.5", ValueError, "-1.0")
+
+
 def test_http_chat_posts_json_and_reads_the_first_choice(monkeypatch):
     def urlopen(request, timeout):
         assert request.get_header("Authorization") == "made-up"

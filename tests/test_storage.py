@@ -123,6 +123,19 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(
     assert kept.count() == 3
 
 
+def test_a_chain_keeps_only_its_last_steps_and_survives_a_failed_one(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    steps, rows = scratch.ScratchSteps(spark, keep=2), spark.range(1)
+    for _ in range(4):
+        with steps.step():
+            before, rows = rows, scratch.materialize(rows.selectExpr("id + 1 AS id"), "link")
+    with pytest.raises(RuntimeError, match="stopped"), steps.step():
+        scratch.materialize(rows, "link")
+        raise RuntimeError("stopped")
+    assert len(list(shared.glob("*/*/link-*"))) == 2
+    assert (before.first().id, rows.first().id) == (3, 4)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
