@@ -17,7 +17,7 @@ from callsift.reports.sentiment import best_first
 from callsift.reports.stored import REPORTS, processed_calls
 from callsift.session import build_session
 from callsift.sources.catalog import Database
-from callsift.sources.dataset import Dataset
+from callsift.sources.dataset import Dataset, spread
 from callsift.sources.exports import ExportFolder
 from callsift.streaming.enrichment import IncrementalEnrichment
 from callsift.streaming.loading import ExportFlow
@@ -60,8 +60,9 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.exports:
         _deliver(flows.files_to_reports(ExportFolder(spark, args.exports), data, database, model))
     else:
+        calls = spread(database.read(loading.TRANSCRIPTS)) if args.loaded else data.calls()
         taxonomy = data.table("interaction_topics")
-        processed = flows.enrich_table(data.calls(), taxonomy, data, database, model=model)
+        processed = flows.enrich_table(calls, taxonomy, data, database, model=model)
         _deliver(best_first(processed, "primary_topic"))
 
 
@@ -150,8 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", action="store_true", help="refuse records, not whole files")
     load.add_argument("--append", action="store_true", help="keep the rows of earlier loads")
     drain.add_argument("--files-per-batch", type=int, help="save progress after so many files")
-    source = drain.add_mutually_exclusive_group()
-    source.add_argument("--backfill", action="store_true", help="take the history as one batch")
-    for command in (enrich, source):
-        command.add_argument("--exports", help="take the calls from this folder of CSV files")
+    for command, flag, meaning in (
+        (enrich, "--loaded", "take the calls from the table that load has filled"),
+        (drain, "--backfill", "take the history as one batch, and start the stream after it"),
+    ):
+        source = command.add_mutually_exclusive_group()
+        source.add_argument("--exports", help="take the calls from this folder of CSV files")
+        source.add_argument(flag, action="store_true", help=meaning)
     return parser

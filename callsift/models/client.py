@@ -84,6 +84,9 @@ class Model:
     ``concurrency`` bounds the tasks, each of which has one batch under way at a time; without it
     every core of the cluster sends. Under that bound a task gets about ``rows_per_task`` rows,
     which is what a lost task has to ask again. The wait before a retry doubles each time.
+
+    A failed request normally spoils only its own row. If more than ``max_failure_share`` of a
+    step's rows fail, the job fails instead, so that an outage is not taken for an answer.
     """
 
     connect: Callable[[], Client]
@@ -94,11 +97,14 @@ class Model:
     rows_per_task: int = 50_000
     max_attempts: int = 3
     backoff_seconds: float = 1.0
+    max_failure_share: float = 1.0
 
     def __post_init__(self) -> None:
         limits = (self.batch_size, self.concurrency, self.rows_per_task, self.max_attempts)
         if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError(f"the limits of a model must be at least 1, not {limits}")
+        if not 0 <= self.max_failure_share <= 1:
+            raise ValueError(f"a share must lie in 0 to 1, not {self.max_failure_share}")
 
     def send(self, client: Client, requests: Sequence[Request | None]) -> list[Outcome]:
         """Get an outcome for each request. ``None`` is skipped, and no success is asked again."""

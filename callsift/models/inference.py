@@ -77,7 +77,10 @@ def ask(rows: DataFrame, request: Column, model: Model, *, share: bool = False)
     ship_code()
     got = F.arrow_udf(answer, _OUTCOME).asNondeterministic()(request)
     answered = run_and_store(rows, model, lambda wave, _: wave.withColumn("_got", got))
-    return answered.select("*", "_got.*").drop("_got")
+    answered = answered.select("*", "_got.*").drop("_got")
+    if model.max_failure_share < 1:
+        _check_failures(answered, model.max_failure_share)
+    return answered
 
 
 def complete(
@@ -183,6 +186,13 @@ def budget(calls: DataFrame) -> DataFrame:
     )
 
 
+def _check_failures(answered: DataFrame, max_share: float) -> None:
+    totals = answered.agg(F.count_if(F.col("attempts") > 0), F.count("error"), F.min("error"))
+    n_asked, n_failed, example = totals.first()
+    if n_failed > max_share * n_asked:
+        raise RuntimeError(f"the model failed on {n_failed} of {n_asked} rows ({example})")
+
+
 def _as_request(fields: dict) -> Request:
     text = fields["text"] if "text" in fields else fields["messages"][-1]["content"]
     return Request(**{**fields, "text": text, "options": json.loads(fields["options"])})

@@ -27,6 +27,9 @@ MAX_INLINE_KEY_BYTES = 10_000
 
 _BUCKETS_PER_ROW = 64
 
+# Such a value is its own code. Others, such as arrays and structs, are numbered.
+_PLAIN_TYPES = ("string", "boolean", "int", "bigint", "double")
+
 
 class Lookup(ABC):
     """A table of unique, non-null ``key`` strings and their non-null ``value``, for expressions.
@@ -84,22 +87,23 @@ class InlineLookup(Lookup):
     """
 
     def __init__(self, entries: list[list[str]], value_type: DataType):
+        values = [bracketed[1:-1] for _, _, bracketed in entries]
+        if value_type.simpleString() in _PLAIN_TYPES:
+            codes, code_type = json.loads(f"[{','.join(values)}]"), value_type
+            self._values = None
+        else:
+            numbers = {value: number for number, value in enumerate(dict.fromkeys(values))}
+            codes, code_type = [numbers[value] for value in values], IntegerType()
+            self._values = _constant(f"[{','.join(numbers)}]", ArrayType(value_type))
+
         # Empty maps are quickest to search; long lists take fuller maps, which ship faster.
         wanted = max(min(2 * len(entries), 4096), len(entries) // 4, 1)
         buckets = [{} for _ in range(2 ** (wanted - 1).bit_length())]
-        # A plain value is its own code. Others, such as arrays and structs, are numbered.
-        is_plain = value_type.simpleString() in ("string", "boolean", "int", "bigint", "double")
-        values = json.loads(f"[{','.join(bracketed for _, _, bracketed in entries)}]")
-        numbers: dict[str, int] = {}
-        for (key_hash, key, bracketed), [value] in zip(entries, values):
-            code = value if is_plain else numbers.setdefault(bracketed[1:-1], len(numbers))
+        for (key_hash, key, _), code in zip(entries, codes):
             buckets[int(key_hash) % len(buckets)][key] = code
-        self._mask = F.lit(len(buckets) - 1)
-        code_type = value_type if is_plain else IntegerType()
         filled = json.dumps([bucket or None for bucket in buckets])
         self._buckets = _constant(filled, ArrayType(MapType(StringType(), code_type)))
-        numbered = f"[{','.join(numbers)}]"
-        self._values = None if is_plain else _constant(numbered, ArrayType(value_type))
+        self._mask = F.lit(len(buckets) - 1)
 
     def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
         return rows

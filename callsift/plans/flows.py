@@ -15,7 +15,13 @@ from callsift.operators.discovery import propose_topics
 from callsift.operators.sampling import sample_calls
 from callsift.operators.stop_words import StopWords
 from callsift.operators.taxonomy import FALLBACK_LABEL
-from callsift.plans.enrichment import PROCESSED_TABLE, Enrich, Enricher, store_enriched
+from callsift.plans.enrichment import (
+    CALL_COLUMNS,
+    PROCESSED_TABLE,
+    Enrich,
+    Enricher,
+    store_enriched,
+)
 from callsift.plans.loading import TAXONOMY, load_exports, seed_taxonomy
 from callsift.reports.sentiment import by_topic_and_subtopic, sentiment_by
 from callsift.session import side_by_side
@@ -48,7 +54,8 @@ def enrich_table(
     model: Model | None = None,
 ) -> DataFrame:
     """Replace the table ``target`` with the enriched calls of ``source``, and return it."""
-    return store_enriched(source, enricher_for(word_lists, taxonomy, model), database, target)
+    enrich = enricher_for(word_lists, taxonomy, model)
+    return store_enriched(source, enrich, database, target, _copied_from(source))
 
 
 def retry_failed(
@@ -78,8 +85,7 @@ def files_to_reports(
         return enricher_for(word_lists, taxonomy, model)
 
     calls, enricher = side_by_side(database.spark, lambda: load_exports(exports, database), prepare)
-    copied = ("file_id", "date_created", "country", "product")
-    processed = store_enriched(spread(calls), enricher, database, copied=copied)
+    processed = store_enriched(spread(calls), enricher, database, copied=_copied_from(calls))
     reports = by_topic_and_subtopic(processed).withColumnRenamed("level", "report")
     return database.replace(REPORT_TABLE, reports).orderBy(
         F.desc("report"), F.desc_nulls_first("avg_sentiment_score")
@@ -96,3 +102,8 @@ def report_on_discovered_topics(
     taxonomy = database.replace(TAXONOMY, pairs)
     classifier = TopicClassifier(taxonomy, own_words(taxonomy, stop_words))
     return sentiment_by(replace(enricher, classifier=classifier)(calls), "primary_topic")
+
+
+def _copied_from(calls: DataFrame) -> list[str]:
+    """The columns worth keeping. Loaded exports have their file's id in place of a call's."""
+    return [name for name in ("file_id", *CALL_COLUMNS) if name in calls.columns]

@@ -80,6 +80,13 @@ def test_load_refuses_files_or_only_their_bad_records(exports, database, capsys)
     assert stored == {("the parcel is bad",): 2, ("the device",): 1}
 
 
+def test_loaded_exports_can_be_enriched(data, exports, database):
+    assert main(["load", *exports, "--quarantine", "--database", database.name]) == 0
+    assert main(["enrich", *data, "--loaded", "--database", database.name]) == 0
+    stored = bag(database.read("processed_calls"), "primary_topic")
+    assert stored == {("Shipping",): 1, ("Hardware",): 1}
+
+
 def test_answers_of_a_model_can_be_retried_and_relabelled(data, database, model_option):
     def stored():
         return list(bag(database.read("processed_calls"), "sentiment", "primary_topic"))

@@ -189,6 +189,24 @@ def test_a_stream_drops_failed_translations_for_good(spark, tmp_path, word_lists
     assert bag(job.target.read(), "interaction_id") == {(1,): 1}
 
 
+def test_an_outage_can_stop_a_stream_so_that_no_call_is_lost(spark, tmp_path, word_lists, database):
+    def unreachable(request):
+        raise ConnectionError("no route")
+
+    def run(model):
+        enrich = inference.ModelEnricher.from_dataset(word_lists, model)
+        calls = Dataset(spark, str(tmp_path)).stream("call_transcripts")
+        job = IncrementalEnrichment(calls, lambda: enrich, database)
+        return job.run_once(), bag(job.target.read(), "interaction_id")
+
+    land(tmp_path, "call_transcripts", [call(1, "colis perdu"), call(2, "die colis".ljust(50))])
+    ended, stored = run(model_of(unreachable, max_failure_share=0.5))
+    assert "failed on 2 of 2 rows" in ended.message and not stored
+    recovered = offline.word_list_model(word_lists, faulty=True)
+    ended, stored = run(replace(recovered, max_failure_share=0.5))
+    assert (ended.status, stored) == ("ok", {(1,): 1})
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.text("ab \n.é", max_size=60), max_size=5), st.integers(4, 30))
 def test_packing_loses_nothing_and_splits_only_overlong_words(texts, limit):
