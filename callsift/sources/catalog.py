@@ -2,7 +2,7 @@
 
 All tables are external. Resetting or replacing one writes a new version folder and points the name
 at it, so no stored file is ever deleted and a failed replacement changes nothing. A session without
-a lasting metastore finds a table again by its newest complete version.
+a lasting metastore finds a table again by its newest complete version, or by its partitions.
 """
 
 from __future__ import annotations
@@ -80,8 +80,13 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """The table as it stands now, even if another application has just added to it."""
         name = self.qualify(table)
-        if not self._is_listed(table) and (versions := self.versions(table)):
-            self.spark.catalog.createTable(name, versions[-1].path, "parquet")
+        if not self._is_listed(table):
+            home = self.folder_of(table)
+            if versions := self.versions(table):
+                self.spark.catalog.createTable(name, versions[-1].path, "parquet")
+            elif any("=" in partition for partition in home.names()):
+                # Listing it is left to the stream that feeds it, which knows its column defaults.
+                return self.spark.read.parquet(home.path)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 

@@ -224,7 +224,8 @@ def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     for part, run in enumerate(runs):
         blocks = run.group_by(["uri", "block"], use_threads=False).aggregate([("value", "list")])
-        text, parts = pc.binary_join(blocks["value_list"], "\n"), pa.repeat(part, len(blocks))
+        text = pc.binary_join(blocks["value_list"], pa.scalar("\n", run["value"].type))
+        parts = pa.repeat(part, len(blocks))
         columns = {"uri": blocks["uri"], "block": blocks["block"], "text": text, "part": parts}
         yield from pa.table(columns).to_batches()
 

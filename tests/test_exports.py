@@ -1,6 +1,7 @@
 """Reading and loading CSV exports. The files, faulty ones included, are made up for the tests."""
 
 import datetime as dt
+import gzip
 import os
 import random
 
@@ -9,6 +10,7 @@ import pytest
 from callsift.plans import loading
 from callsift.plans.flows import files_to_reports
 from callsift.schemas import EXPORT_FIELDS, INPUT_TABLES
+from callsift.session import unless_set
 from callsift.sources import exports
 from callsift.sources.dataset import Dataset
 from callsift.sources.exports import ExportFolder
@@ -125,6 +127,23 @@ def test_large_files_are_split_into_the_same_records(
     assert sum(1 for row in whole if row[0] == 100) == 40
 
 
+@pytest.mark.parametrize("large_strings", ["false", "true"])
+def test_large_files_may_be_compressed_or_wrongly_encoded(
+    spark, tmp_path, folder, monkeypatch, large_strings
+):
+    content = HEADER + record('"café\nau lait"') * 3
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    # This file is not valid UTF-8, on purpose.
+    (tmp_path / "latin.csv").write_bytes(content.encode("latin-1"))
+    whole = bag(folder.records())
+
+    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(exports, "LINES_PER_CHUNK", 2)
+    with unless_set(spark, "spark.sql.execution.arrow.useLargeVarTypes", large_strings):
+        assert bag(folder.records()) == whole
+    assert len(whole) == 8
+
+
 def test_a_huge_field_does_not_exhaust_the_stack(frame):
     text = '"\n🙂,' * 200_000
     content = HEADER + record('"' + text.replace('"', '""') + '"')

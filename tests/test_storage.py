@@ -81,6 +81,15 @@ def test_a_batch_is_appended_only_once(spark, database):
     assert again.batch_ids() == [0, 1]
 
 
+def test_a_new_process_can_read_a_table_of_batches_without_its_job(spark, database):
+    table = AppendTable(database, "log", "id BIGINT")
+    table.checkpoint().mark("metadata")
+    table.append(spark.range(2), 0)
+    assert bag(reopened(database).read("log")) == bag(table.read())
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        database.read("absent")
+
+
 def test_a_table_is_numbered_by_one_writer_only(spark, database):
     by_hand = AppendTable(database, "by_hand", "id BIGINT")
     by_hand.append(spark.range(1), by_hand.next_batch_id())
