@@ -25,6 +25,10 @@ from callsift.sources.scratch import materialize
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
 LINES_PER_CHUNK = 2000
 
+# Spark unpacks files with these endings, so they count as this many times their stored size.
+COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+EXPANSION = 16
+
 QUOTING = "quoting"
 RECORD_FAULTS = ("field_count", "bad_date", "too_long")
 
@@ -66,7 +70,7 @@ class ExportFolder:
 
     def _records(self, whole_files: DataFrame, listing: DataFrame) -> DataFrame:
         records = split_files(whole_files)
-        large = listing.where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("path").collect()
+        large = listing.where("is_large").select("path").collect()
         if large:
             chunks = self._chunks([file.path for file in large])
             records = records.unionByName(split_chunks(chunks))
@@ -91,10 +95,10 @@ class ExportFolder:
 
     def _listing(self) -> DataFrame:
         files = self._reader().format("binaryFile").load(self.path)
-        return files.select(*self._identity(), "path", "length")
+        return files.select(*self._identity(), "path", _is_large().alias("is_large"))
 
     def _whole_files(self, texts: DataFrame) -> DataFrame:
-        ordinary = texts.where(F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES)
+        ordinary = texts.where(~_is_large())
         return ordinary.select(*self._identity(), F.col("value").alias("content"))
 
     def _identity(self, uri: str = "_metadata.file_path") -> list[Column]:
@@ -215,6 +219,11 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
+def _is_large() -> Column:
+    factor = F.when(F.col("_metadata.file_name").rlike(COMPRESSED_NAME), EXPANSION).otherwise(1)
+    return F.col("_metadata.file_size") * factor > MAX_WHOLE_FILE_BYTES
+
+
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """String neighbouring lines together where they were read, which grouping could not do."""
     runs = (

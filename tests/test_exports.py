@@ -16,7 +16,7 @@ from callsift.sources.dataset import Dataset
 from callsift.sources.exports import ExportFolder
 from callsift.streaming.loading import ExportFlow, ExportLoader
 from tests.samples import AWKWARD_ROWS
-from tests.support import bag, by_key
+from tests.support import bag, by_key, physical_plan
 
 HEADER = "day,lang,market,model,range,fault,text\n"
 
@@ -144,6 +144,26 @@ def test_large_files_may_be_compressed_or_wrongly_encoded(
     assert len(whole) == 8
 
 
+def test_a_file_that_is_small_only_while_packed_is_read_in_chunks(tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 1000)
+    write(tmp_path, {"plain.csv": HEADER + record() * 10})
+    assert "Union" not in physical_plan(folder.records())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((HEADER + record() * 100).encode()))
+    records = folder.records()
+    assert "Union" in physical_plan(records)
+    assert records.where(loading.is_good_record()).count() == 110
+
+
+def test_a_large_file_is_never_opened_as_one_value(tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 1000)
+    packed = tmp_path / "packed.csv.gz"
+    packed.write_bytes(gzip.compress((HEADER + record() * 100).encode()))
+    records = folder.records()
+    # Its chunks are stored by now. The file is corrupted on purpose, so any other read would fail.
+    packed.write_bytes(b"x" * packed.stat().st_size)
+    assert len(bag(records)) == 101
+
+
 def test_a_huge_field_does_not_exhaust_the_stack(frame):
     text = '"\n🙂,' * 200_000
     content = HEADER + record('"' + text.replace('"', '""') + '"')
