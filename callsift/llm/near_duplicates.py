@@ -76,6 +76,7 @@ def find_near_duplicates(
     copies = linkable.join(firsts, "fingerprint").select("node", "other")
 
     members = _candidate_groups(originals, similarity)
+    texts = materialize(texts.join(members.hint("shuffle_hash"), "node", "left_semi"), "candidates")
     components = smallest_reachable(copies.union(_links(_blocks(members), texts, similarity)))
     dealt = members.where(F.col("n_blocks") > 1)
     if not dealt.isEmpty():
