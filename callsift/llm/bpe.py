@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -97,18 +97,18 @@ def decode(
     It is null if the list is null or holds a null or an id outside the vocabulary. Every row is
     returned, with a column named ``output`` replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def decode_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([*map(_to_bytes, pieces), None], pa.binary())
-        for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in slices(sizes, SLICE_BYTES // 4):
-                flat = lists[rows].flatten().fill_null(-1).to_numpy().view(np.uint32)
-                parts = as_lists(tokens.take(np.minimum(flat, len(pieces))), sizes[rows])
-                yield pc.if_else(lists[rows].is_valid(), pc.binary_join(parts, b""), None)
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    unknown = processor.unk_id()
+    tokens = [*map(_to_bytes, processor.id_to_piece(list(range(unknown)))), None]
+    shared = docs.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        sizes, decoded = lists.value_lengths().fill_null(0).to_numpy(), []
+        for rows in slices(sizes, SLICE_BYTES // 4):
+            flat = lists[rows].flatten().fill_null(unknown).to_numpy().view(np.uint32)
+            parts = as_lists(shared.value.take(np.minimum(flat, unknown)), sizes[rows])
+            decoded.append(pc.binary_join(parts, b""))
+        return pc.if_else(lists.is_valid(), pa.concat_arrays(decoded), None)
 
     ship_code()
     decoder = F.arrow_udf(decode_lists, "binary")
