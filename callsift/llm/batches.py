@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.session import ship_code
@@ -16,6 +19,24 @@ from callsift.session import ship_code
 # Work arrays take some twenty times the room of their text, so Spark's batches are cut further.
 SLICE_BYTES = 2 * 2**20
 
+T = TypeVar("T")
+
+
+def share(rows: DataFrame, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size with its code, so that executors need no installation."""
+    ship_code()
+    return rows.sparkSession.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as its value. Broadcasts use plain pickle, which only names a value's class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive runs of rows whose sizes, without each run's last, add up to under ``limit``."""
@@ -24,9 +45,9 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(bounds) if end > start]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts with about :data:`SLICE_BYTES` each."""
-    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Runs of whole texts with about ``slice_bytes`` each."""
+    return slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -48,12 +69,17 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """The column that ``compute`` gives for slices of :func:`whole_text`, one value per text."""
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
 
     ship_code()

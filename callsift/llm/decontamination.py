@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.llm.batches import as_lists, as_struct, offsets, per_text, whole_text
+from callsift.llm.batches import as_lists, as_struct, offsets, per_text, share, whole_text
 from callsift.llm.words import Words, window_hashes
 from callsift.operators.columns import compute_once
 from callsift.sources.scratch import materialize
@@ -94,7 +94,7 @@ def _overlaps(
     distinct = benchmark.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").alias("id"))
     item = F.struct("id", F.xxhash64("text").alias("digest")).alias("item")
     items = materialize(_seeded(distinct, item, "text", overlap), "items")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
+    bitmap = share(docs, _bitmap(items))
     document = _identity(key, text).alias("document")
     suspects = materialize(_seeded(docs, document, text, overlap, bitmap), "suspects")
 

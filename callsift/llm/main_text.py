@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.llm.batches import per_text, text_slices, whole_text
+from callsift.llm.batches import per_text, share, text_slices, whole_text
 from callsift.llm.markup import Token, plain_text, read_page
 from callsift.session import ship_code
 
@@ -89,7 +89,7 @@ def extract_main_text(
     gives an empty text. Of regions that tie, the first wins. Every row is returned, repeats
     included, with a column named ``output`` replaced.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(weights)
+    shared = share(pages, weights)
 
     def extract(sources: pa.Array) -> pa.Array:
         weight_of = functools.cache(shared.value.of)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.llm.batches import as_lists, as_struct, per_text, text_slices, whole_text
+from callsift.llm.batches import as_lists, as_struct, per_text, share, text_slices, whole_text
 from callsift.llm.components import smallest_reachable
 from callsift.llm.minhash import CirculantMinHash, band_keys, shingle_sets
 from callsift.sources.scratch import materialize
@@ -110,8 +110,7 @@ def drop_near_duplicates(
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bands = similarity.bands
-    drawn = CirculantMinHash.draw(bands * similarity.rows)
-    minhash = texts.sparkSession.sparkContext.broadcast(drawn)
+    minhash = share(texts, CirculantMinHash.draw(bands * similarity.rows))
 
     def sketch(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, similarity.shingle_words)
