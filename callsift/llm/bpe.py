@@ -17,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from callsift.llm.batches import SLICE_BYTES, as_lists, per_text, slices
-from callsift.session import ship_code
+from callsift.llm.batches import SLICE_BYTES, as_lists, per_text, share, slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -34,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
 
-_REMEMBERED_PRE_TOKENS = 300_000
+_REMEMBERED_PRE_TOKENS = 600_000
 _REMEMBERED_LENGTH = 32
 
 
@@ -66,6 +64,41 @@ def serialize_model(vocabulary: Sequence[bytes]) -> bytes:
     return listed + _message({2: trainer, 3: normalizer})
 
 
+class Tokenizer:
+    """Encodes and decodes Arrow arrays with a model from :func:`serialize_model`.
+
+    Share it as a broadcast variable: it is then loaded once per worker, and the pre-tokens that it
+    remembers serve all of that worker's tasks.
+    """
+
+    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+        self._model = model
+        self._splitter = regex.compile(pattern)
+        self._known: _PreTokenIds | None = None
+        self._tokens: pa.Array | None = None
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if self._known is None:
+            self._known = _PreTokenIds(SentencePieceProcessor(model_proto=self._model))
+        ids_of, split = self._known.__getitem__, self._splitter.findall
+        packed = [b"".join(map(ids_of, split(t, concurrent=False))) for t in texts.to_pylist()]
+        sizes = np.array([len(ids) // 4 for ids in packed])
+        return as_lists(np.frombuffer(b"".join(packed), "<i4"), sizes)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        if self._tokens is None:
+            processor = SentencePieceProcessor(model_proto=self._model)
+            pieces = processor.id_to_piece(list(range(processor.unk_id())))
+            self._tokens = pa.array([*map(_to_bytes, pieces), None], pa.binary())
+        unknown, decoded = len(self._tokens) - 1, []
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        for rows in slices(sizes, SLICE_BYTES // 4):
+            flat = lists[rows].flatten().fill_null(unknown).to_numpy().view(np.uint32)
+            parts = as_lists(self._tokens.take(np.minimum(flat, unknown)), sizes[rows])
+            decoded.append(pc.binary_join(parts, b""))
+        return pc.if_else(lists.is_valid(), pa.concat_arrays(decoded), None)
+
+
 def encode(
     docs: DataFrame,
     model: bytes,
@@ -78,15 +111,9 @@ def encode(
     ``model`` comes from :func:`serialize_model`. There are no special tokens. A null or empty text
     has no ids. Every row is returned, repeats included, with a column named ``output`` replaced.
     """
-    known = _PreTokenIds(docs.sparkSession.sparkContext.broadcast(model))
-    splitter = regex.compile(pattern)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(known.__getitem__, splitter.findall(t))) for t in texts.to_pylist()]
-        sizes = np.array([len(ids) // 4 for ids in packed])
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), sizes)
-
-    return docs.withColumn(output, per_text(encode_texts, text, "array<int>"))
+    shared = share(docs, Tokenizer(model, pattern))
+    ids = per_text(lambda texts: shared.value.encode(texts), text, "array<int>")
+    return docs.withColumn(output, ids)
 
 
 def decode(
@@ -97,39 +124,24 @@ def decode(
     It is null if the list is null or holds a null or an id outside the vocabulary. Every row is
     returned, with a column named ``output`` replaced.
     """
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    unknown = processor.unk_id()
-    tokens = [*map(_to_bytes, processor.id_to_piece(list(range(unknown)))), None]
-    shared = docs.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
-
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        sizes, decoded = lists.value_lengths().fill_null(0).to_numpy(), []
-        for rows in slices(sizes, SLICE_BYTES // 4):
-            flat = lists[rows].flatten().fill_null(unknown).to_numpy().view(np.uint32)
-            parts = as_lists(shared.value.take(np.minimum(flat, unknown)), sizes[rows])
-            decoded.append(pc.binary_join(parts, b""))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(decoded), None)
-
-    ship_code()
-    decoder = F.arrow_udf(decode_lists, "binary")
+    shared = share(docs, Tokenizer(model))
+    decoder = F.arrow_udf(lambda lists: shared.value.decode(lists), "binary")
     return docs.withColumn(output, decoder(F.col(ids).try_cast("array<int>")))
 
 
 class _PreTokenIds(dict):
     """Maps a pre-token to its packed ids, and remembers a bounded number of short ones."""
 
-    def __init__(self, model: Broadcast[bytes]):
+    def __init__(self, processor: SentencePieceProcessor):
         super().__init__()
-        self._model = model
-        self._processor = None
+        self._processor = processor
+        self._unknown = processor.unk_id()
 
     def __missing__(self, pre_token: str) -> bytes:
-        if self._processor is None:
-            self._processor = sentencepiece.SentencePieceProcessor(model_proto=self._model.value)
         letters = _to_letters(pre_token.encode())
         # A pre-token that is a token itself stays whole, even if no chain of merges leads to it.
         whole = self._processor.piece_to_id(letters)
-        ids = self._processor.encode(letters) if whole == self._processor.unk_id() else [whole]
+        ids = self._processor.encode(letters) if whole == self._unknown else [whole]
         packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(pre_token) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_PRE_TOKENS:

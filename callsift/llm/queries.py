@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm import bpe, pii, search
+from callsift.llm.batches import as_struct, per_text, share
 from callsift.llm.decontamination import find_contamination
 from callsift.llm.language_model import fit_language_model
 from callsift.llm.main_text import extract_main_text, fit_weights
@@ -26,18 +27,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    model = bpe.serialize_model(bpe.read_vocabulary())
-    return bpe.decode(bpe.encode(_documents(spark, folder), model), model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = _documents(spark, folder)
+    tokenizer = share(docs, bpe.Tokenizer(bpe.serialize_model(bpe.read_vocabulary())))
+
+    def digests(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.value.encode(texts)
+        decoded = tokenizer.value.decode(ids)
+        return as_struct(
+            n_tokens=ids.value_lengths().cast(pa.int64()),
+            ids_sha256=[sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],
+            decoded_sha256=[sha256(row).hexdigest() for row in decoded.to_pylist()],
+        )
+
+    found = per_text(digests, "text", "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
