@@ -4,8 +4,8 @@ A *seed* is the hash of the words that a mask selects from a stretch of text. Wh
 benchmark item share one, they are aligned at it and compared word by word. Words are compared in
 lower case and without punctuation.
 
-Nearly all seeds of a corpus are in no item. A bitmap of fixed size lets tasks discard most of those
-before the join. It never discards a shared seed, so a larger benchmark only makes it less useful.
+Nearly all seeds of a corpus are in no item. A Bloom filter of fixed size lets tasks discard most of
+those before the join. It never discards a shared seed, so a larger benchmark only weakens it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from callsift.llm.words import Words, window_hashes
 from callsift.operators.columns import compute_once
 from callsift.sources.scratch import materialize
 
-_BITMAP_ADDRESS_BITS = 26
+# A seed's leading bits choose a word of the filter, and the six at each shift choose a bit in it.
+_WORD_BITS = 20
+_BIT_SHIFTS = (38, 32, 26)
+
 _SEEDED = "words array<bigint>, seeds array<struct<seed: bigint, place: bigint>>"
 
 
@@ -171,18 +174,19 @@ def _seeds(
         if bitmap is None:
             starts = np.arange(len(seeds))
         else:
-            address = (seeds >> 64 - _BITMAP_ADDRESS_BITS).view(np.int64)
-            starts = np.flatnonzero(bitmap.take(address >> 6) >> (address & 63) & 1)
+            words = bitmap.take((seeds >> 64 - _WORD_BITS).view(np.int64))
+            starts = np.flatnonzero(words)
+            for shift in _BIT_SHIFTS:
+                starts = starts[(words[starts] >> (seeds[starts] >> shift & 63) & 1) == 1]
         starts = starts[owners[starts] == owners[starts + selected[-1]]]
         yield seeds[starts], starts
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
-    """One bit for each value of a seed's leading bits, set if some item has such a seed."""
-    address = F.shiftrightunsigned("seed", 64 - _BITMAP_ADDRESS_BITS).alias("address")
-    addresses = items.select(F.inline("seeds")).select(address)
-    bits = F.bit_or(F.expr("shiftleft(1L, int(address % 64))"))
-    filled = addresses.groupBy(F.shiftright("address", 6)).agg(bits).toArrow()
-    bitmap = np.zeros(2**_BITMAP_ADDRESS_BITS // 64, np.int64)
+    """The Bloom filter of all seeds of the items."""
+    word = F.shiftrightunsigned("seed", 64 - _WORD_BITS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _BIT_SHIFTS)
+    filled = items.select(F.inline("seeds")).groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
+    bitmap = np.zeros(2**_WORD_BITS, np.int64)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bitmap
+    return bitmap.view(np.uint64)
