@@ -19,7 +19,9 @@ from callsift.sources.scratch import ScratchSteps, materialize
 
 N_CLUSTERS = 8
 NAME_WORDS = 5
-MAX_ITERATIONS = 30
+
+# Clusters settle long before this. If they do not, the job fails instead of returning them.
+MAX_ITERATIONS = 500
 
 # Iteration ends once nearly all calls fit their cluster within the tolerance of their best, and few
 # would move at all. Both are needed: the random clusters of a large table start out so alike that
@@ -61,6 +63,8 @@ def cluster_calls(
         if _gains_little(moved):
             break
         members = moved
+    else:
+        raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} iterations")
 
     named = join_skewed(members, materialize(_names(members), "names"), ["cluster"], [key])
     n_terms = F.size("terms").cast("bigint").alias("n_terms")

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import groups
+from callsift.functions.arrays import groups, section
 from callsift.functions.text import sentences, tokens
 from callsift.operators.columns import compute_once
 from callsift.operators.joins import join_skewed
 from callsift.operators.ranking import top_k
 from callsift.sources.scratch import materialize
 
-# How many words a translation is taken to move a word from its relative place in the sentence.
-MAX_SHIFT = 4
+# A vote counts half at this many words from the expected place. No distance brings it to nothing.
+HALF_VOTE_DISTANCE = 2.5
+FULL_VOTE = 1000
 
 
 def learn_translations(pairs: DataFrame, stop_words: DataFrame, min_pairs: int = 2) -> DataFrame:
     """From ``(transcript, english_text)`` to ``(term, english, n_pairs)`` for recurring terms.
 
-    Translations keep words near their place. So each source word votes for the English words around
-    the same place, the nearest most, which takes time linear in the length of a text. Votes are set
-    against how common both words are (Dice's coefficient), so that articles do not win them all.
+    Sentences are aligned first. Each source word then votes for every English word of its
+    sentence's counterparts, the nearest most. Votes are set against how common both words are
+    (Dice's coefficient), so that articles do not win them all.
     """
     texts = compute_once(
         pairs, source=_worded_sentences("transcript"), target=_worded_sentences("english_text")
@@ -40,7 +41,7 @@ def learn_translations(pairs: DataFrame, stop_words: DataFrame, min_pairs: int =
     english = english.groupBy("english").agg(F.count("*").alias("english_uses"))
 
     votes = _votes(texts).groupBy("term", "english").agg(F.sum("vote").alias("votes"))
-    votes = join_skewed(votes, terms, ["term"], ["english"])
+    votes = join_skewed(materialize(votes, "votes"), terms, ["term"], ["english"])
     votes = join_skewed(votes, english, ["english"], ["term"])
     dice = F.col("votes") / (F.col("term_uses") + F.col("english_uses"))
     best = top_k(votes, ["term"], [dice.desc(), "english"], 1).select("term", "english")
@@ -53,16 +54,29 @@ def _worded_sentences(text: str) -> Column:
 
 
 def _votes(texts: DataFrame) -> DataFrame:
-    # Sentences pair up if both texts have equally many; otherwise each text is one long sentence.
-    whole = F.struct(F.flatten("source").alias("source"), F.flatten("target").alias("target"))
-    paired = F.when(F.size("source") == F.size("target"), F.arrays_zip("source", "target"))
-    aligned = texts.select(F.inline(paired.otherwise(F.array(whole))))
-
-    def neighbourhood(term: Column, i: Column) -> Column:
-        place = F.floor((i + 0.5) * F.size("target") / F.size("source")).cast("int")
-        around = [F.get("target", place + shift) for shift in range(-MAX_SHIFT, MAX_SHIFT + 1)]
-        return F.struct(term.alias("term"), F.array(*around).alias("around"))
-
-    words = aligned.select(F.inline(F.transform("source", neighbourhood)))
-    voted = words.select("term", F.posexplode("around").alias("slot", "english")).dropna()
-    return voted.withColumn("vote", MAX_SHIFT + 1 - F.abs(F.col("slot") - MAX_SHIFT))
+    def with_counterparts(sentence: Column, i: Column) -> Column:
+        # A sentence meets those that overlap its share of the text: just one if the counts agree.
+        first, end = (n.cast("long") * F.size("target") / F.size("source") for n in (i, i + 1))
+        english = section(F.col("target"), F.floor(first).cast("int"), F.ceil(end).cast("int"))
+        return F.struct(sentence.alias("source"), F.flatten(english).alias("target"))
+
+    translated = texts.where(F.size("target") > 0)
+    aligned = translated.select(F.inline(F.transform("source", with_counterparts)))
+    placed = compute_once(aligned, terms=_places("source"), words=_places("target"))
+    terms = placed.select(
+        "words", F.size("target").alias("length"), F.inline("terms").alias("term", "expected")
+    )
+    pairs = terms.select("term", "expected", "length", F.inline("words").alias("english", "place"))
+    distance = (F.col("place") - F.col("expected")) * F.col("length") / HALF_VOTE_DISTANCE
+    return pairs.withColumn("vote", F.ceil(FULL_VOTE / (1 + distance * distance)))
+
+
+def _places(words: str) -> Column:
+    """Each distinct word with its mean place from 0 to 1, so that repeats add no pairs."""
+
+    def mean_place(same: Column) -> Column:
+        total = F.aggregate(same["i"], F.lit(0.0), lambda so_far, i: so_far + i + 0.5)
+        return F.struct(same[0]["word"], (total / F.size(same) / F.size(words)).alias("place"))
+
+    numbered = F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("i")))
+    return F.transform(groups(numbered, lambda entry: entry["word"]), mean_place)

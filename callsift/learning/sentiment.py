@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
@@ -13,12 +10,13 @@ from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import tokens
 from callsift.learning.terms import ANY_TEXT
 from callsift.operators.analyzer import Analyzer
+from callsift.operators.joins import join_skewed
 from callsift.operators.lookup import Lookup
 from callsift.operators.sentiment import is_negated
-from callsift.sources.scratch import materialize
+from callsift.sources.scratch import ScratchSteps, materialize
 
-# The size of the model. Up to a few thousand terms, the regression is solved in a single pass.
-MODEL_TERMS = 512
+# The fit ends once its remaining error is this share of the one it began with.
+TOLERANCE = 0.02
 
 # Weights shrink as if every term had also been seen in this many calls of average mood.
 PRIOR_CALLS = 5
@@ -36,30 +34,37 @@ def mood_terms(words: Column) -> Column:
     return F.array_distinct(F.transform(words, marked))
 
 
-def fit_scorer(calls: DataFrame, n_terms: int = MODEL_TERMS) -> DataFrame:
+def fit_scorer(calls: DataFrame) -> DataFrame:
     """Learn ``(term, weight)`` from ``translated_transcript`` and ``reviewed_sentiment``.
 
-    The row of the empty term is the intercept.
+    The row of the empty term is the intercept. Terms and weights stay in tables throughout, so
+    every term with enough evidence takes part, however many there are.
     """
     terms = let(tokens("translated_transcript"), mood_terms)
     examples = calls.select(terms.alias("terms"), F.col("reviewed_sentiment").alias("label"))
-    examples = materialize(examples, "examples")
-    moments = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"))
-    n_calls, mean, spread = moments.first()
-
-    weights = {ANY_TEXT: mean or 0.0}
-    vocabulary = _strongest_terms(examples, mean, spread, n_terms) if spread else []
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        # Spark divides the penalty by the labels' spread and the loss by the number of rows.
-        ridge = LinearRegression(
-            regParam=PRIOR_CALLS * spread / n_calls, standardization=False, solver="normal"
-        )
-        fitted = ridge.fit(vectorizer.transform(examples))
-        weights = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
-        weights[ANY_TEXT] = fitted.intercept
-    model = pa.table({"term": list(weights), "weight": list(weights.values())})
-    return calls.sparkSession.createDataFrame(model)
+    examples = materialize(examples.withColumn("call", F.monotonically_increasing_id()), "examples")
+    mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
+        only = calls.sparkSession.range(1).select(F.lit(ANY_TEXT), F.lit(mean or 0.0))
+        return only.toDF("term", "weight")
+
+    mentions = examples.select(
+        "call",
+        (F.col("label") - mean).alias("excess"),
+        F.explode(F.array_append("terms", ANY_TEXT)).alias("term"),
+    )
+    is_intercept = F.col("term") == ANY_TEXT
+    penalty = F.when(is_intercept, 0).otherwise(PRIOR_CALLS)
+    totals = mentions.groupBy("term").agg(
+        penalty.alias("penalty"),
+        (F.count("*") + penalty).alias("diagonal"),
+        F.sum("excess").alias("residual"),
+    )
+    evidence = F.round(F.abs("residual") / (spread * F.sqrt("diagonal")), 6)
+    terms = materialize(totals.where(is_intercept | (evidence >= MIN_EVIDENCE)), "terms")
+    used = join_skewed(mentions.drop("excess"), terms.select("term"), ["term"], ["call"])
+    weight = F.col("weight") + F.when(is_intercept, mean).otherwise(0)
+    return _solve(materialize(used, "mentions"), terms).select("term", weight.alias("weight"))
 
 
 class LearnedScorer(Analyzer):
@@ -79,13 +84,24 @@ class LearnedScorer(Analyzer):
         return F.struct(F.round(bounded, SCORE_PLACES).alias("sentiment"))
 
 
-def _strongest_terms(examples: DataFrame, mean: float, spread: float, n_terms: int) -> list[str]:
-    evidence = F.abs(F.sum(F.col("label") - mean)) / (spread * F.sqrt(F.count("*") + PRIOR_CALLS))
-    mentions = examples.select("label", F.explode("terms").alias("term"))
-    ranked = (
-        mentions.groupBy("term")
-        .agg(F.round(evidence, 6).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-    )
-    return [row.term for row in ranked.take(n_terms)]
+def _solve(mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the ridge ``weight`` to ``terms``, by conjugate gradients scaled by the diagonal."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scaled = residual / F.col("diagonal")
+    terms = terms.withColumns({"weight": F.lit(0.0), "direction": scaled})
+    error = first_error = terms.agg(F.sum(residual * scaled)).first()[0]
+    scratch = ScratchSteps(terms.sparkSession)
+    while error > TOLERANCE**2 * first_error:
+        moves = join_skewed(mentions, terms.select("term", "direction"), ["term"], ["call"])
+        moves = moves.withColumn("move", F.sum(direction).over(Window.partitionBy("call")))
+        moved = terms.join(moves.groupBy("term").agg(F.sum("move").alias("move")), "term")
+        moved = moved.withColumn("image", F.col("move") + F.col("penalty") * direction)
+        with scratch.step():
+            terms = materialize(moved.drop("move"), "terms")
+        step = error / terms.agg(F.sum(direction * image)).first()[0]
+        terms = terms.withColumns(
+            {"weight": F.col("weight") + step * direction, "residual": residual - step * image}
+        )
+        error, before = terms.agg(F.sum(residual * scaled)).first()[0], error
+        terms = terms.withColumn("direction", scaled + error / before * direction)
+    return terms

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.operators.joins import join_skewed
-from callsift.operators.ranking import top_k
 from callsift.sources.scratch import materialize
 
 HOLD_OUT_EVERY = 5
@@ -21,12 +20,12 @@ def is_held_out(key: str = "interaction_id") -> Column:
     return F.col(key) % HOLD_OUT_EVERY == 0
 
 
-def telling_terms(examples: DataFrame, per_label: int = 1000) -> DataFrame:
+def telling_terms(examples: DataFrame) -> DataFrame:
     """Learn ``(label, term, weight)`` from rows of ``choice``, ``label`` and distinct ``terms``.
 
     Labels compete with the others of the same ``choice``. A term's weight is the lower end of the
     95 percent interval of its log odds ratio, as a whole number, so that rare terms, weak terms and
-    wrong labels earn nothing. A label's model is its ``per_label`` commonest terms with a weight.
+    wrong labels earn nothing. Every term that does earn a weight is kept.
     """
     mentions = examples.withColumn("term", F.explode(F.array_append("terms", ANY_TEXT)))
     counts = materialize(mentions.groupBy("choice", "label", "term").count(), "counts")
@@ -52,10 +51,7 @@ def telling_terms(examples: DataFrame, per_label: int = 1000) -> DataFrame:
     log_odds = F.log(both * neither / (label_only * term_only))
     std_error = F.sqrt(sum(1 / cell for cell in cells))
     weighted = table.withColumn("weight", F.floor(log_odds - 2 * std_error).cast("int"))
-    telling = weighted.where(F.col("weight") > 0)
-    return top_k(telling, ["choice", "label"], [F.desc("count"), "term"], per_label).select(
-        "label", "term", "weight"
-    )
+    return weighted.where(F.col("weight") > 0).select("label", "term", "weight")
 
 
 def default_terms(labels: DataFrame) -> DataFrame:

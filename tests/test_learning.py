@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from callsift.functions.text import char_ngrams
 from callsift.learning import clusters, language, sentiment, topics
 from callsift.learning.glossary import learn_translations
+from callsift.learning.terms import telling_terms
 from callsift.operators.language import LanguageDetector
 from callsift.operators.stop_words import StopWords
 from callsift.plans.enrichment import Enricher
@@ -158,6 +160,39 @@ def test_translations_are_learnt_despite_word_order(frame, word_lists):
     }
 
 
+def test_no_telling_term_is_cut(frame):
+    terms = [f"term{n}" for n in range(1200)]
+    examples = [("", "wide", terms), ("", "narrow", ["other"])] * 20
+    learned = telling_terms(frame("choice STRING, label STRING, terms ARRAY<STRING>", examples))
+    assert bag(learned, "label") == {("wide",): 1200, ("narrow",): 1}
+
+
+def test_every_term_with_evidence_moves_the_score(frame):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    rated = [(word, 1.0 if n % 2 else -1.0) for n, word in enumerate(words)]
+    calls = frame("translated_transcript STRING, reviewed_sentiment DOUBLE", rated * 15)
+    weights = by_key(sentiment.fit_scorer(calls), "term", "weight")
+    assert weights == pytest.approx({"": 0} | {word: 0.75 * rating for word, rating in rated})
+
+
+def test_a_translation_far_from_its_place_is_learnt(frame, word_lists):
+    def middle(n):
+        return " ".join(f"{'x' * (n + 1)}{letter}" for letter in "abcdef")
+
+    pairs = [(f"{middle(n)} gekauft", f"bought {middle(n)}") for n in range(40)]
+    learned = learn_translations(
+        frame("transcript STRING, english_text STRING", pairs), word_lists.table("stop_words")
+    )
+    assert by_key(learned, "term", "english") == {"gekauft": "bought"}
+
+
+def test_unsettled_clusters_are_never_returned(frame, word_lists, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 0)
+    calls = frame("interaction_id BIGINT, translated_transcript STRING", [(1, "box"), (2, "box")])
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.cluster_calls(calls, StopWords(word_lists.table("stop_words")))
+
+
 def test_fitted_profiles_work_in_the_detector(frame):
     texts = frame("lang STRING, text STRING", [("ab", "aab aab"), ("xy", "xyz")])
     profiles = language.fit_profiles(texts, size=2)
