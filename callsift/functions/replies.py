@@ -16,6 +16,7 @@ MAX_TOPIC_WORDS = 5
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"\A[ \t\r\n]*+(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?[ \t\r\n]*+\z"
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def is_json(body: Column) -> Column:
@@ -31,7 +32,22 @@ def is_json(body: Column) -> Column:
 
 def json_text(body: Column, path: str) -> Column:
     """The value at a case-sensitive path: a string decoded, anything else as compact JSON."""
-    return F.when(is_json(body), F.get_json_object(body, path))
+    return F.when(is_json(body), value_at(body, path))
+
+
+def value_at(body: Column, path: str) -> Column:
+    """:func:`json_text` for a body that is known to be JSON. Numbers stay as they were written."""
+
+    # Spark would pass numbers through a double, so they travel as strings between two markers.
+    def extract(marker: Column) -> Column:
+        quoted = F.concat(F.lit('$1"<'), marker, F.lit("|$2|"), marker, F.lit('>"'))
+        value = F.get_json_object(F.regexp_replace(body, F.lit(_UP_TO_A_NUMBER), quoted), path)
+        for before, after in (('"<', "|"), ("|", '>"'), ("<", "|"), ("|", ">")):
+            value = F.replace(value, F.concat(F.lit(before), marker, F.lit(after)))
+        return value
+
+    has_number = body.rlike(_UP_TO_A_NUMBER)
+    return F.when(has_number, let(F.md5(body), extract)).otherwise(F.get_json_object(body, path))
 
 
 def offered_label(label: Column, candidates: Column) -> Column:

@@ -66,7 +66,8 @@ def proposals(log: DataFrame) -> DataFrame:
 
 def _with_json_value(rows: DataFrame, path: str) -> DataFrame:
     checked = rows.withColumn("is_json", replies.is_json(F.col("body")))
-    return checked.withColumn("value", F.when(F.col("is_json"), F.get_json_object("body", path)))
+    value = replies.value_at(F.col("body"), path)
+    return checked.withColumn("value", F.when(F.col("is_json"), value))
 
 
 def _json_fault() -> Column:

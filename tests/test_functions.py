@@ -143,3 +143,10 @@ def test_a_request_is_one_value_and_null_for_a_null_text(frame, text):
     assert chat.options == "{}"
     assert (choice.labels, json.loads(choice.options)) == (["x"], {"task_description": "Pick one"})
     assert built[None] == (None, None)
+
+
+def test_numbers_in_replies_stay_as_written(frame):
+    written = ["1e400", "12345678901234567890.123", '[-0.10,{"a1":"2\\"3","b":4E+2}]']
+    bodies = [(f'{{"n": 1, "label": {value}}}',) for value in [*written, '"7.0"']]
+    labels = frame("body STRING", bodies).select(replies.json_text(F.col("body"), "$.label"))
+    assert [label for (label,) in labels.collect()] == [*written, "7.0"]
