@@ -1,13 +1,14 @@
 """Building a two-level taxonomy from topic proposals, by the company that their words keep.
 
-No model is needed. If the runs propose "courier box" and "courier customs" as well as "parcel box"
-and "parcel customs", then "parcel" means "courier". So "parcel customs" and "courier box" belong
-under one topic, although they share no word.
+No model is needed, and word order plays no part. If the runs propose "courier box" and "courier
+customs" as well as "parcel box" and "customs on parcels", then "parcel" can stand for "courier" and
+"box" for "customs". All four belong under one topic, although some share no word. One common word
+is no evidence, so "late delivery" and "late fee" stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.components import connected_components
@@ -15,70 +16,87 @@ from callsift.operators.joins import join_skewed
 from callsift.operators.proposals import popularity
 from callsift.operators.ranking import top_k
 from callsift.operators.stop_words import StopWords
-from callsift.operators.taxonomy import FALLBACK_LABEL
 from callsift.sources.scratch import materialize
 
-# A filler such as "issues" is found in at least this share of the distinct wordings.
+# Words that any topic's name may hold without changing its meaning.
+EMPTY_WORDS = "a about and complaint concern for in issue of on problem the to with"
+
+# Further such fillers are learned. They are found in at least this share of the distinct wordings.
 FILLER_SHARE = 0.05
 
-# How many separate wordings it takes to believe that a word is a filler, or a synonym of another.
+# How many separate wordings it takes to believe that a word is a filler, or can stand for another.
 MIN_WITNESSES = 2
 
 
 def taxonomy_by_meaning(proposals: DataFrame) -> DataFrame:
     """File each distinct ``proposal``, with its ``n_runs``, under a ``topic`` and a ``subtopic``.
 
-    Without its fillers, a proposal is read as a subject followed by details. Subjects that mean the
-    same form a topic, named after the most popular of them, and the details are its subtopics.
+    A proposal's *essence* is the set of its word stems, less fillers. Words that can stand for each
+    other form a *family*, and proposals that draw on the same families form a topic. Its subtopics
+    differ in the word from its largest family, while the smaller ones count as synonyms. Topics and
+    subtopics are named by their most popular proposal.
     """
-    wordings = popularity(proposals).withColumnRenamed("topic", "proposal")
-    wordings = materialize(wordings.withColumn("words", F.split("proposal", " ")), "wordings")
+    words = F.array_except(_stems(F.col("topic")), _stems(F.lit(EMPTY_WORDS)))
+    wordings = popularity(proposals).select("topic", "n_runs", F.sort_array(words))
+    wordings = materialize(wordings.toDF("proposal", "n_runs", "words"), "wordings")
     essential = StopWords(_fillers(wordings)).remove(wordings, F.col("words"), "essence")
-    essence = F.when(F.size("essence") > 0, F.col("essence")).otherwise(F.col("words"))
-    parsed = essential.select(
-        "proposal",
-        "n_runs",
-        essence[0].alias("node"),
-        F.array_join(F.slice(essence, 2, F.size("words")), " ").alias("details"),
+    essence = F.when(F.size("essence") > 0, F.col("essence")).otherwise(F.array("proposal"))
+    uses = essential.select("proposal", "n_runs", "essence", F.explode(essence).alias("node"))
+    uses = materialize(uses.withColumn("context", _without("essence", "node")), "uses")
+
+    nodes = uses.groupBy("node").agg(
+        F.sum("n_runs").alias("votes"), F.count_distinct("context").alias("n_contexts")
     )
-    parsed = materialize(parsed, "parsed")
-
-    subjects = materialize(parsed.groupBy("node").agg(F.sum("n_runs").alias("votes")), "subjects")
-    members = connected_components(subjects, _synonyms(parsed, subjects))
-    heads = top_k(members, ["component"], [F.desc("votes"), "node"], 1)
-    names = heads.select("component", F.col("node").alias("topic"))
-    topics = join_skewed(members, names, ["component"], ["node"]).select("node", "topic")
-    subtopic = F.when(F.col("details") == "", FALLBACK_LABEL).otherwise(F.col("details"))
-    return join_skewed(parsed, topics, ["node"], ["proposal"]).select(
-        "topic", subtopic.alias("subtopic"), "proposal", "n_runs"
+    nodes = materialize(nodes, "words")
+    members = connected_components(nodes, _stand_ins(uses, nodes))
+    families = join_skewed(members, members.groupBy("component").count(), ["component"], ["node"])
+    keyed = join_skewed(uses, materialize(families, "families"), ["node"], ["proposal"])
+    keyed = keyed.groupBy("proposal", "n_runs").agg(
+        F.array_join(F.sort_array(F.collect_set("component")), " ").alias("families"),
+        F.max(F.struct("count", "component", "node"))["node"].alias("detail"),
     )
+    filed = _named(materialize(keyed, "keyed"), ["families"], "topic")
+    filed = _named(filed, ["families", "detail"], "subtopic")
+    return filed.select("topic", "subtopic", "proposal", "n_runs")
+
+
+def _stems(wording: Column) -> Column:
+    return F.split(F.regexp_replace(wording, r"(?<=\p{L}{3})(?:ing|ed|es|e|(?<!s)s)\b", ""), " ")
+
+
+def _without(words: str, word: str) -> Column:
+    return F.array_join(F.array_remove(words, F.col(word)), " ")
 
 
 def _fillers(wordings: DataFrame) -> DataFrame:
     """Widespread words that other runs simply leave out of the same wording."""
-    uses = wordings.select("words", F.explode(F.array_distinct("words")).alias("term"))
-    rest = F.array_join(F.array_remove("words", F.col("term")), " ")
-    proposed = wordings.select("proposal", "n_runs")
+    uses = wordings.withColumn("term", F.explode("words"))
+    uses = uses.select("term", _without("words", "term").alias("rest"))
+    proposed = wordings.groupBy(F.array_join("words", " ").alias("rest")).count()
     is_widespread = F.col("n_uses") >= FILLER_SHARE * wordings.count()
     return (
-        join_skewed(uses.withColumn("proposal", rest), proposed, ["proposal"], ["term"], "left")
+        join_skewed(uses, proposed, ["rest"], ["term"], "left")
         .groupBy("term")
-        .agg(F.count("*").alias("n_uses"), F.count("n_runs").alias("n_optional"))
+        .agg(F.count("*").alias("n_uses"), F.count("count").alias("n_optional"))
         .where(is_widespread & (F.col("n_optional") >= MIN_WITNESSES))
     )
 
 
-def _synonyms(parsed: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Links from a subject to one that is the usual subject of most of what is said about it."""
-    detailed = parsed.where(F.col("details") != "")
-    uses = detailed.groupBy("details", "node").agg(F.sum("n_runs").alias("n"))
-    leaders = top_k(uses, ["details"], [F.desc("n"), "node"], 1)
-    usual = leaders.select("details", F.col("node").alias("other"))
-    overlap = (
-        join_skewed(uses, usual, ["details"], ["node"])
-        .groupBy("node", "other")
-        .agg(F.count("*").alias("n_shared"), F.sum("n").alias("shared_votes"))
+def _stand_ins(uses: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links from a word to the most popular word of at least half of its contexts."""
+    placed = uses.where(F.col("context") != "").select("context", "node").distinct()
+    placed = materialize(join_skewed(placed, nodes, ["node"], ["context"]), "contexts")
+    leaders = top_k(placed, ["context"], [F.desc("votes"), "node"], 1)
+    shared = F.col("count")
+    return (
+        join_skewed(placed, leaders.selectExpr("context", "node AS other"), ["context"], ["node"])
+        .groupBy("node", "other", "n_contexts")
+        .count()
+        .where((shared >= MIN_WITNESSES) & (2 * shared >= F.col("n_contexts")))
+        .select("node", "other")
     )
-    is_alike = (F.col("n_shared") >= MIN_WITNESSES) & (F.col("shared_votes") * 2 >= F.col("votes"))
-    alike = join_skewed(overlap, subjects, ["node"], ["other"]).where(is_alike)
-    return alike.select("node", "other")
+
+
+def _named(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    heads = top_k(rows, keys, [F.desc("n_runs"), F.length("proposal"), "proposal"], 1)
+    return join_skewed(rows, heads.select(*keys, F.col("proposal").alias(name)), keys, ["proposal"])

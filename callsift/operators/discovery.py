@@ -13,37 +13,34 @@ from callsift.sources.scratch import materialize
 N_TOPICS = 8
 PAGE_SIZE = 2000
 
-# A frequent-items sketch with this many slots is off by at most 3.5 / slots of all it was fed.
-SKETCH_SLOTS = 2**16
-SKETCH_ERROR = 3.5
-SKETCHES_PER_MERGE = 64
-
 
 def propose_topics(
     calls: DataFrame,
     stop_words: StopWords,
     n_topics: int = N_TOPICS,
     max_words: int = MAX_TOPIC_WORDS,
+    first: str = "date_created",
 ) -> DataFrame:
-    """Propose topics for translated calls: ``(rank, topic, n_texts, n_calls, first_date)``.
+    """Propose topics for translated calls: ``(rank, topic, n_texts, n_calls, first)``.
 
     Candidates are runs of content words found in at least two and at most half of the distinct
     texts, so boilerplate counts once. They are ranked by texts times words, and taken in that
-    order as long as they share no word with a better one.
+    order as long as they share no word with a better one. ``first`` is the least value of that
+    column among a topic's calls.
     """
     texts = calls.groupBy("translated_transcript").agg(
-        F.count("*").alias("n_calls"), F.min("date_created").alias("first_date")
+        F.count("*").alias("n_calls"), F.min(first).alias("first")
     )
     texts = stop_words.blank(texts, tokens("translated_transcript"), "words")
     # Every text is given the empty phrase, whose count is then the number of texts.
     mentioned = F.array_append(phrases("words", 1, max_words), "")
     counts = (
-        texts.select(F.explode(mentioned).alias("topic"), "n_calls", "first_date")
+        texts.select(F.explode(mentioned).alias("topic"), "n_calls", "first")
         .groupBy("topic")
         .agg(
             F.count("*").alias("n_texts"),
             F.sum("n_calls").alias("n_calls"),
-            F.min("first_date").alias("first_date"),
+            F.min("first").alias("first"),
         )
     )
     shared = materialize(counts.where(F.col("n_texts") >= 2), "phrases")
@@ -77,35 +74,13 @@ def _pick_disjoint(candidates: DataFrame, n_topics: int) -> list[str]:
 def frequent_phrases(calls: DataFrame, stop_words: StopWords, share: float = 0.01) -> DataFrame:
     """The two-word phrases that at least ``share`` of the translated calls mention.
 
-    Each task feeds a sketch of fixed size, so the long tail of rare phrases is never shuffled. No
-    frequent phrase is missed, none below half the share is reported, and counts are off by less
-    than half the share. Where texts are too long for sketches to promise this, counting is exact.
+    Counts are exact at any size. Tasks add up their own phrases before any is shuffled.
     """
     worded = stop_words.blank(calls, tokens("translated_transcript"), "words")
-    mentions = worded.select(F.posexplode_outer(phrases("words", 2, 2)).alias("position", "phrase"))
-    tracked = SKETCH_SLOTS * 3 // 4
-    top = F.expr(f"approx_top_k(phrase, {tracked}, {tracked}) FILTER (WHERE phrase IS NOT NULL)")
-    sketches = (
-        mentions.withColumn("branch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .groupBy("branch")
-        .agg(
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_calls"),
-            F.count("phrase").alias("n_mentions"),
-            top.alias("top"),
-        )
-    )
-    sketches = materialize(sketches, "sketches")
-    n_calls, n_mentions = sketches.agg(F.sum("n_calls"), F.sum("n_mentions")).fillna(0).first()
-
-    # A sketch may overcount a phrase by its error, and leave out one of twice that count.
-    error = n_mentions * SKETCH_ERROR / SKETCH_SLOTS
-    if 3 * error <= share * n_calls / 2:
-        counts = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count"))
-    else:
-        counts, error = mentions.dropna().groupBy("phrase").count(), 0
-    threshold = round(share * n_calls - 2 * error, 6)
-    return (
-        counts.toDF("phrase", "approx_calls")
-        .where(F.col("approx_calls") >= threshold)
-        .withColumn("total_calls", F.lit(n_calls).cast("bigint"))
-    )
+    # Every call is given the empty phrase, whose count is then the number of calls.
+    mentioned = F.explode(F.array_append(phrases("words", 2, 2), "")).alias("phrase")
+    counts = worded.select(mentioned).groupBy("phrase").agg(F.count("*").alias("approx_calls"))
+    counts = materialize(counts, "phrases")
+    n_calls = counts.agg(F.max("approx_calls")).first()[0] or 0
+    is_frequent = (F.col("phrase") != "") & (F.col("approx_calls") >= round(share * n_calls, 6))
+    return counts.where(is_frequent).withColumn("total_calls", F.lit(n_calls).cast("bigint"))

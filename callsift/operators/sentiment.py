@@ -55,6 +55,11 @@ class SentimentScorer(Analyzer):
     def bind(self, rows: DataFrame, words: Column) -> DataFrame:
         return self._lookup.bind(rows, words)
 
+    def without_mood_words(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Add the array of the ``words`` that are neither in the lexicon nor negators."""
+        kept = F.filter(words, lambda w: self._lookup.code(w).isNull() & ~w.isin(*NEGATORS))
+        return self._lookup.compute(rows, words, **{name: kept})
+
     def verdict(self, words: Column) -> Column:
         def signed(word: Column, i: Column) -> Column:
             return self._lookup.get(word) * F.when(is_negated(words, i), -1).otherwise(1)

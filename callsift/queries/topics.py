@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from callsift.learning import clusters, synonyms
 from callsift.operators import discovery, proposals, replies, summaries
 from callsift.operators.sampling import sample_calls
+from callsift.operators.sentiment import SentimentScorer
 from callsift.operators.stop_words import StopWords
 from callsift.operators.taxonomy import FALLBACK_LABEL, outline
 from callsift.plans import flows, loading
 from callsift.plans.enrichment import Enricher
 from callsift.queries import inputs
+from callsift.reports import aspects
 from callsift.session import side_by_side
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import Dataset
@@ -43,7 +45,8 @@ def discover_missing_topics(spark: SparkSession, folder: str) -> DataFrame:
     calls, stop_words = _classified_calls_and_stop_words(spark, folder)
     topic = F.col("primary_topic")
     unclassified = calls.where(topic.isNull() | (topic == FALLBACK_LABEL))
-    return discovery.propose_topics(unclassified, stop_words)
+    topics = discovery.propose_topics(unclassified, stop_words)
+    return topics.withColumnRenamed("first", "first_date")
 
 
 def classify_into_discovered_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +80,14 @@ def summarize_topics(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.summarize_groups(calls, "primary_topic", stop_words)
 
 
+def aspect_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """The features and service aspects that customers praise or blame in their own sentences."""
+    data = Dataset(spark, folder)
+    translate, stop_words = inputs.translator_and_stop_words(data)
+    scorer = SentimentScorer(data.table("sentiment_lexicon"))
+    return aspects.aspect_opinions(translate(data.calls()), scorer, stop_words)
+
+
 def consolidate_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic lists of all logged discovery runs into one list of eight."""
     return proposals.consolidate(_proposals(spark, folder))

@@ -12,6 +12,8 @@ from callsift.operators import components, discovery, joins, proposals, summarie
 from callsift.operators.ranking import top_k
 from callsift.operators.sampling import sample_calls
 from callsift.operators.stop_words import StopWords
+from callsift.queries.topics import consolidate_topics_by_meaning
+from callsift.reports.aspects import aspect_opinions
 from tests.support import bag, by_key, physical_plan
 
 TEXTS = "translated_transcript STRING, date_created DATE"
@@ -48,22 +50,18 @@ def test_one_text_proposes_nothing(frame, stop_words):
     assert discovery.propose_topics(frame(TEXTS, [("alone here",)]), stop_words).isEmpty()
 
 
-def test_phrases_are_counted_exactly_when_a_sketch_would_be_too_coarse(
-    frame, stop_words, monkeypatch
-):
-    monkeypatch.setattr(discovery, "SKETCH_SLOTS", 8)
+def test_a_phrase_counts_once_per_call(frame, stop_words):
     texts = [f"wet box, wet box the {letter}x {letter}y" for letter in "abcdefghij"] + ["123456"]
     found = discovery.frequent_phrases(frame(TEXTS, [(text,) for text in texts]), stop_words, 0.5)
     assert set(bag(found)) == {("wet box", 10, 11), ("box wet", 10, 11)}
 
 
-def test_a_full_sketch_still_keeps_its_promise(frame, stop_words, monkeypatch):
-    monkeypatch.setattr(discovery, "SKETCH_SLOTS", 64)
+def test_frequent_phrases_are_counted_exactly_among_many_rare_ones(frame, stop_words):
     rare = [f"rare {first}{second}" for first, second in combinations(string.ascii_lowercase, 2)]
     texts = random.Random(2).sample(["wet box"] * 400 + ["late fee"] * 199 + (rare * 2)[:401], 1000)
     calls = frame(TEXTS, [(text,) for text in texts]).repartition(2)
     found = by_key(discovery.frequent_phrases(calls, stop_words, 0.4), "phrase", "approx_calls")
-    assert found == {"wet box": pytest.approx(400, abs=200)}
+    assert found == {"wet box": 400}
 
 
 def test_a_long_chain_is_connected_in_few_steps(spark, frame, monkeypatch):
@@ -96,22 +94,39 @@ def test_families_equal_those_from_comparing_all_pairs(frame):
     }
 
 
-def test_proposals_without_a_shared_word_meet_through_synonyms(frame):
-    wordings = ["courier box"] * 3 + ["courier customs"] * 2
-    wordings += ["parcel box", "parcel customs issues"]
-    wordings += ["courier box issues", "invoice fee", "invoice fee issues", "tariff fee", "noise"]
-    filed = taxonomy_by_meaning(frame(PROPOSALS, list(enumerate(wordings))))
-    assert by_key(filed, "proposal", "topic", "subtopic") == {
-        "courier box": ("courier", "box"),
-        "courier box issues": ("courier", "box"),
-        "parcel box": ("courier", "box"),
-        "courier customs": ("courier", "customs"),
-        "parcel customs issues": ("courier", "customs"),
-        "invoice fee": ("invoice", "fee"),
-        "invoice fee issues": ("invoice", "fee"),
-        "tariff fee": ("tariff", "fee"),
-        "noise": ("noise", "N/A"),
+def test_proposals_meet_by_meaning_whatever_their_word_order(frame):
+    expected = {
+        "courier box": ("courier box", "courier box"),
+        "box of the parcel": ("courier box", "courier box"),
+        "customs courier": ("courier box", "customs courier"),
+        "parcel customs issues": ("courier box", "customs courier"),
+        "courier drivers": ("courier box", "parcel driver"),
+        "parcel driver": ("courier box", "parcel driver"),
+        "faded color issues": ("faded color issues", "faded color issues"),
+        "color fading complaints": ("faded color issues", "faded color issues"),
+        "late delivery": ("late delivery", "late delivery"),
+        "late fee": ("late fee", "late fee"),
+        "problems": ("problems", "problems"),
     }
+    filed = taxonomy_by_meaning(frame(PROPOSALS, list(enumerate([*expected, "courier box"]))))
+    assert by_key(filed, "proposal", "topic", "subtopic") == expected
+
+
+def test_supplied_proposals_merge_with_their_synonyms_only(spark, data_root):
+    filed = consolidate_topics_by_meaning(spark, str(data_root / "sf0.01"))
+    places = by_key(filed, "proposal", "topic", "subtopic")
+    assert places["login password"] == places["account password"] != places["account code"]
+    assert places["battery charger"] == places["power charger"]
+    assert places["invoice fee"][0] == places["payment card"][0] != places["tariff fee"][0]
+
+
+def test_aspects_come_from_the_opinions_of_customers(frame, enrich, stop_words):
+    texts = [
+        (1, "Customer: the box is bad. The box is bad! Lid is not. good box Agent: terrible box"),
+        (2, "The box is not good. Plain box. Terrible lid"),
+    ]
+    calls = frame("interaction_id BIGINT, translated_transcript STRING", texts)
+    assert bag(aspect_opinions(calls, enrich.scorer, stop_words)) == {("box", 2, 4, 1, 3, -0.25): 1}
 
 
 def test_a_summary_keeps_its_best_sentences_in_order(frame, stop_words):
