@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ def sample_calls(
     calls: DataFrame,
     percent: int = SAMPLE_PERCENT,
     seed: int = SAMPLE_SEED,
-    key: str = "interaction_id",
+    key: str | Sequence[str] = "interaction_id",
 ) -> DataFrame:
     """Draw ``percent`` in a hundred of the calls that are worth analysing.
 
     A call's fate depends only on the seed and its key, so neither file layout, task retries nor
     newly appended calls change it. Sample before enriching: Spark will not move the filter there.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    parts = [key] if isinstance(key, str) else key
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
     draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
     return calls.where((draw < percent) & is_long_enough())

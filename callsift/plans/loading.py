@@ -19,6 +19,8 @@ TAXONOMY = "taxonomy"
 
 LOADED, REFUSED = "loaded", "refused"
 
+_STORED = (*schemas.RECORD_KEY, *schemas.EXPORT_FIELDS)
+
 
 def is_good_record() -> Column:
     return (F.col("record_no") > 0) & F.col("reject_reason").isNull()
@@ -48,7 +50,7 @@ def rows_of_other_files(records: DataFrame, left_out: DataFrame) -> DataFrame:
     """
     marks = left_out.select("file_path", F.lit(True).alias("left_out"))
     rows = join_skewed(records.where(is_good_record()), marks, ["file_path"], ["record_no"], "left")
-    return rows.where(F.col("left_out").isNull()).select("file_id", *schemas.EXPORT_FIELDS)
+    return rows.where(F.col("left_out").isNull()).select(*_STORED)
 
 
 def load_exports(exports: ExportFolder, database: Database, *, reset: bool = True) -> DataFrame:
@@ -80,7 +82,7 @@ def load_with_quarantine(
         records = stage(exports.records())
         database.create(TRANSCRIPTS, schemas.TRANSCRIPT_TABLE, reset=reset)
         database.create(QUARANTINE, schemas.QUARANTINE_TABLE, reset=reset)
-        good = records.where(is_good_record()).select("file_id", *schemas.EXPORT_FIELDS)
+        good = records.where(is_good_record()).select(*_STORED)
         bad = records.where(F.col("reject_reason").isNotNull()).select(
             "file_id", "file_path", "record_no", "reject_reason", F.col("record").alias("content")
         )
@@ -90,7 +92,8 @@ def load_with_quarantine(
             lambda: database.insert(QUARANTINE, bad),
         )
     rejected = database.read(QUARANTINE).select("file_id", "reject_reason")
-    return rejected.unionByName(database.read(TRANSCRIPTS), allowMissingColumns=True)
+    loaded = database.read(TRANSCRIPTS).drop("record_no")
+    return rejected.unionByName(loaded, allowMissingColumns=True)
 
 
 def seed_taxonomy(pairs: DataFrame, database: Database, table: str = TAXONOMY) -> DataFrame:

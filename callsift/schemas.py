@@ -42,9 +42,13 @@ FIELD_WIDTHS = {"language": 60, "country": 60, "product": 60, "category": 60, "d
 EXPORT_FIELDS = ("date_created", *FIELD_WIDTHS, "transcript")
 LABEL_WIDTH = 255
 
+# A loaded call is known by its file and its place there, counted from 1 after the header.
+RECORD_KEY = ("file_id", "record_no")
+
 TRANSCRIPT_TABLE = ", ".join(
     [
         "file_id BIGINT",
+        "record_no BIGINT",
         "date_created DATE",
         *(f"{name} VARCHAR({width})" for name, width in FIELD_WIDTHS.items()),
         "transcript STRING",

@@ -2,7 +2,8 @@
 
 A file is cut into records in one of two ways, neither of which shuffles its text. A file of
 ordinary size is read as one value. A larger one is read by many tasks at once, although quoted
-fields span lines.
+fields span lines. Both ways give the same records. In a compressed file of any size, a byte-order
+mark is dropped and a final carriage return ends the line.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ LINES_PER_CHUNK = 2000
 COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 EXPANSION = 16
 
+BYTE_ORDER_MARK = "\ufeff"
+
 QUOTING = "quoting"
 RECORD_FAULTS = ("field_count", "bad_date", "too_long")
 
+_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -49,57 +54,60 @@ class ExportFolder:
     def records(self) -> DataFrame:
         """The checked records of all files; see :func:`check_records`."""
         texts = self._reader().text(self.path, wholetext=True)
-        return self._records(self._whole_files(texts), self._listing())
+        return self._records(*self._files(texts, self._listing()))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The files as they land. Hand each micro-batch to :meth:`pending_records`."""
+        """The files as they land, apart from empty ones. Hand each batch to :meth:`records_of`."""
         reader = file_stream(self.spark, files_per_batch).schema("value STRING")
-        return self._whole_files(reader.text(self.path, wholetext=True))
-
-    def pending_records(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
-        """The checked records of a micro-batch, plus those of the files that a stream omits.
+        lister = file_stream(self.spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
+        small, large = self._files(reader.text(self.path, wholetext=True), lister.load(self.path))
+        return small.unionByName(large, allowMissingColumns=True)
 
-        These are the very large files and the empty ones, unless ``seen`` has their ``file_id``.
-        """
+    def empty_files(self) -> DataFrame:
+        """The files without a byte, shaped like a batch. Only a listing of the folder has them."""
         listing = self._listing()
         paths = pa.table({"path": pa.array(listing.inputFiles(), pa.string())})
         listed = self.spark.createDataFrame(paths).select(*self._identity("path"))
-        empty = listed.join(listing, "file_path", "left_anti").join(seen, "file_id", "left_anti")
-        files = batch.unionByName(empty.withColumn("content", F.lit("")))
-        return self._records(files, listing.join(seen, "file_id", "left_anti"))
-
-    def _records(self, whole_files: DataFrame, listing: DataFrame) -> DataFrame:
-        records = split_files(whole_files)
-        large = listing.where("is_large").select("path").collect()
-        if large:
-            chunks = self._chunks([file.path for file in large])
-            records = records.unionByName(split_chunks(chunks))
+        empty = listed.join(listing.select(*self._identity()), "file_path", "left_anti")
+        return empty.selectExpr("*", "'' AS content", "string(NULL) AS large_path")
+
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """The checked records of the files in a micro-batch."""
+        batch, is_large = materialize(batch, "files"), F.col("large_path").isNotNull()
+        return self._records(batch.where(~is_large), batch.where(is_large))
+
+    def _records(self, ordinary: DataFrame, large: DataFrame) -> DataFrame:
+        records = split_files(ordinary)
+        if paths := [path for (path,) in large.select("large_path").collect()]:
+            records = records.unionByName(split_chunks(self._chunks(paths)))
         return check_records(records)
 
     def _chunks(self, paths: list[str]) -> DataFrame:
         lines = self.spark.read.text(paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
+            F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("size"),
             "value",
         )
         ship_code()
-        chunks = lines.mapInArrow(_pack_lines, "uri STRING, block BIGINT, text STRING, part BIGINT")
-        return chunks.select(
-            *self._identity("uri"),
-            F.struct("block", "part").alias("chunk"),
-            F.concat("text", F.lit("\n")).alias("text"),
+        schema = "uri STRING, block BIGINT, size BIGINT, text STRING, part BIGINT"
+        return lines.mapInArrow(_pack_lines, schema).select(
+            *self._identity("uri"), F.struct("block", "part").alias("chunk"), "size", "text"
         )
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
     def _listing(self) -> DataFrame:
-        files = self._reader().format("binaryFile").load(self.path)
-        return files.select(*self._identity(), "path", _is_large().alias("is_large"))
+        return self._reader().format("binaryFile").load(self.path)
 
-    def _whole_files(self, texts: DataFrame) -> DataFrame:
-        ordinary = texts.where(~_is_large())
-        return ordinary.select(*self._identity(), F.col("value").alias("content"))
+    def _files(self, texts: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``content`` of each ordinary file, and the ``large_path`` of each other one."""
+        as_lines = F.concat(F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", ""), F.lit("\n"))
+        content = F.when(_is_compressed(), as_lines).otherwise(F.col("value")).alias("content")
+        ordinary = texts.where(~_is_large()).select(*self._identity(), content)
+        large = listing.where(_is_large()).select(*self._identity(), F.expr("path AS large_path"))
+        return ordinary, large
 
     def _identity(self, uri: str = "_metadata.file_path") -> list[Column]:
         # Spark writes the same local path with one slash in some places and three in others.
@@ -140,6 +148,9 @@ def split_chunks(chunks: DataFrame) -> DataFrame:
     A chunk starts inside a field if an odd number of quotes comes before it. Closed with a quote at
     each open end, it reads like a small file. Only counts per chunk, and the few records that span
     two chunks, are shuffled.
+
+    Reading by lines hides a leading byte-order mark and whether the last line has an end. Both are
+    restored from the bytes that are unaccounted for in the file's ``size``, where that is known.
     """
     keys = ["file_path", "chunk"]
     whole_file = Window.partitionBy("file_path")
@@ -148,14 +159,20 @@ def split_chunks(chunks: DataFrame) -> DataFrame:
         return F.sum(count).over(whole_file.orderBy("chunk")) - F.col(count)
 
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    chunks = materialize(chunks.withColumn("quotes", quotes), "chunks")
+    measures = {"quotes": quotes, "bytes": F.octet_length("text") + 1}
+    chunks = materialize(chunks.withColumns(measures), "chunks")
+    hidden = F.coalesce(F.col("size") - F.sum("bytes").over(whole_file), F.lit(0))
+    is_first, is_last = (F.col("chunk") == end("chunk").over(whole_file) for end in (F.min, F.max))
     ends = chunks.select(
         *keys,
+        F.when(is_first & (hidden > 0), BYTE_ORDER_MARK).otherwise("").alias("mark"),
+        F.when(is_last & hidden.isin(-1, 2), "").otherwise("\n").alias("line_end"),
         (before("quotes") % 2).cast("int").alias("open_start"),
         ((before("quotes") + F.col("quotes")) % 2).cast("int").alias("open_end"),
     )
     closed = join_skewed(chunks, materialize(ends, "ends"), keys, keys).withColumn(
-        "text", F.expr("""repeat('"', open_start) || text || repeat('"', open_end)""")
+        "text",
+        F.expr("""repeat('"', open_start) || mark || text || line_end || repeat('"', open_end)"""),
     )
 
     counted = closed.select(
@@ -219,8 +236,12 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+
+
 def _is_large() -> Column:
-    factor = F.when(F.col("_metadata.file_name").rlike(COMPRESSED_NAME), EXPANSION).otherwise(1)
+    factor = F.when(_is_compressed(), EXPANSION).otherwise(1)
     return F.col("_metadata.file_size") * factor > MAX_WHOLE_FILE_BYTES
 
 
@@ -232,11 +253,11 @@ def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), LINES_PER_CHUNK)
     )
     for part, run in enumerate(runs):
-        blocks = run.group_by(["uri", "block"], use_threads=False).aggregate([("value", "list")])
+        origin = ["uri", "block", "size"]
+        blocks = run.group_by(origin, use_threads=False).aggregate([("value", "list")])
         text = pc.binary_join(blocks["value_list"], pa.scalar("\n", run["value"].type))
-        parts = pa.repeat(part, len(blocks))
-        columns = {"uri": blocks["uri"], "block": blocks["block"], "text": text, "part": parts}
-        yield from pa.table(columns).to_batches()
+        packed = blocks.select(origin).append_column("text", text)
+        yield from packed.append_column("part", pa.repeat(part, len(blocks))).to_batches()
 
 
 def _records_in_chunks(closed: DataFrame) -> DataFrame:

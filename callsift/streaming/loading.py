@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from callsift import schemas
 from callsift.operators.ranking import top_k
 from callsift.plans.enrichment import Enrich
-from callsift.plans.loading import LOADED, file_verdicts, rows_of_other_files, stage
+from callsift.plans.loading import LOAD_HISTORY, LOADED, file_verdicts, rows_of_other_files, stage
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import file_stream
 from callsift.sources.exports import ExportFolder
@@ -18,9 +19,15 @@ from callsift.streaming.enrichment import IncrementalEnrichment
 from callsift.streaming.job import IncrementalJob, RunStatus
 from callsift.streaming.tables import AppendTable
 
+# Empty files take a listing of the whole folder to find: at the start of a run, then this rarely.
+SECONDS_BETWEEN_LISTINGS = 3600
+
 
 class ExportLoader(IncrementalJob):
-    """Loads each ``file_id`` once, or refuses it whole, and records which in a load history."""
+    """Loads each ``file_id`` once, or refuses it whole, and records which in a load history.
+
+    Files that a bulk load into the same database has seen are passed over.
+    """
 
     def __init__(
         self,
@@ -32,17 +39,28 @@ class ExportLoader(IncrementalJob):
         self.transcripts = AppendTable(database, name, schemas.TRANSCRIPT_TABLE)
         self.history = AppendTable(database, f"{name}_history", schemas.LOAD_HISTORY_TABLE)
         self._exports = exports
+        self._database = database
+        self._next_listing = 0.0
         super().__init__(exports.stream(files_per_batch), self.transcripts)
 
     # A batch of empty files has no rows, but the files still belong in the history.
     def has_work(self, batch: DataFrame) -> bool:
         return True
 
+    def drain(self, process: Callable[[DataFrame, int], None]) -> RunStatus:
+        self._next_listing = 0.0
+        return super().drain(process)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.transcripts.holds(batch_id):
             return
         seen = self.history.read().where(F.col("batch_id") < batch_id).select("file_id")
-        records = stage(self._exports.pending_records(batch, seen))
+        if self._database.has(LOAD_HISTORY):
+            seen = seen.union(self._database.read(LOAD_HISTORY).select("file_id"))
+        if time.time() >= self._next_listing:
+            batch = batch.unionByName(self._exports.empty_files())
+            self._next_listing = time.time() + SECONDS_BETWEEN_LISTINGS
+        records = stage(self._exports.records_of(batch))
         unseen = file_verdicts(records).join(seen, "file_id", "left_anti")
         # The history goes first and decides what is loaded, so a replay loads the very same files.
         self.history.append(top_k(unseen, ["file_id"], ["file_path"], 1), batch_id)
@@ -78,19 +96,30 @@ class ExportFlow:
     ):
         self.loader = ExportLoader(exports, database, files_per_batch=files_per_batch)
         loaded = self.loader.transcripts
-        reader = file_stream(database.spark, files_per_batch)
+        columns = f"file_id BIGINT, record_no BIGINT, {schemas.CALL_FIELDS}"
+        reader = file_stream(database.spark, files_per_batch).schema(columns)
         self.enrichment = IncrementalEnrichment(
-            reader.schema(f"file_id BIGINT, {schemas.CALL_FIELDS}").parquet(loaded.folder.path),
+            reader.parquet(loaded.folder.path),
             make_enricher,
             database,
             table="processed_landed_calls",
-            copied=("file_id", "date_created", "country", "product"),
+            copied=(*schemas.RECORD_KEY, "date_created", "country", "product"),
         )
 
     def run_once(self) -> RunStatus:
         """Load pending files, then enrich pending rows, also those left by an interrupted run."""
+        return self._load_then(self.enrichment.run_once)
+
+    def backfill(self) -> RunStatus:
+        """As a first run: load all files in bulk, and enrich them into the batch table.
+
+        Both streams then stand after that history, so later runs take only new files.
+        """
+        return self._load_then(self.enrichment.backfill)
+
+    def _load_then(self, enrich: Callable[[], RunStatus]) -> RunStatus:
         loading = self.loader.run_once()
         if not loading.ok:
             return loading
-        enriching = self.enrichment.run_once()
+        enriching = enrich()
         return loading if enriching.status == "skipped" else enriching

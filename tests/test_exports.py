@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import os
 import random
+from itertools import product
 
 import pytest
 
@@ -144,6 +145,36 @@ def test_large_files_may_be_compressed_or_wrongly_encoded(
     assert len(whole) == 8
 
 
+def test_both_readers_agree_on_the_edges_of_a_file(tmp_path, folder, monkeypatch):
+    starts = ["", "\ufeff", '\ufeff"quoted",', "\ufeff\n"]
+    ends = ["", "\r", "\n", "\r\n", "\r\r\n", "\n\r"]
+    for n, (start, last, end) in enumerate(product(starts, ["bare", '"quoted"'], ends)):
+        content = (start + HEADER + record() + record(last).rstrip() + end).encode()
+        (tmp_path / f"{n}.csv").write_bytes(content)
+        (tmp_path / f"{n}.csv.gz").write_bytes(gzip.compress(content))
+    whole = bag(folder.records())
+    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(exports, "LINES_PER_CHUNK", 2)
+    assert bag(folder.records()) == whole
+
+
+def test_large_files_obey_the_batch_size(tmp_path, folder, database, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
+    write(tmp_path, {"1.csv": HEADER + record(), "2.csv": HEADER + record()})
+    loader = ExportLoader(folder, database, files_per_batch=1)
+    loader.run_once().or_raise()
+    assert bag(loader.transcripts.read(), "batch_id") == {(0,): 1, (1,): 1}
+
+
+def test_a_stream_passes_over_what_a_bulk_load_has_seen(tmp_path, folder, database):
+    write(tmp_path, {"1.csv": HEADER + record()})
+    loading.load_exports(folder, database)
+    write(tmp_path, {"2.csv": HEADER + record() + "\n" + record()})
+    loader = ExportLoader(folder, database)
+    loader.run_once().or_raise()
+    assert bag(loader.transcripts.read(), "file_id", "record_no") == {(2, 1): 1, (2, 2): 1}
+
+
 def test_a_file_that_is_small_only_while_packed_is_read_in_chunks(tmp_path, folder, monkeypatch):
     monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 1000)
     write(tmp_path, {"plain.csv": HEADER + record() * 10})
