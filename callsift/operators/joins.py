@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,9 @@ COMMON_KEYS = 20_000
 HOT_KEYS = 1000
 SALTS = 256
 
+KEY_RANGES = 16
+_KEY_CELLS = 4096
+
 
 def is_small(table: DataFrame) -> bool:
     """Measure a table, written out as JSON, against the broadcast limit."""
@@ -26,9 +32,22 @@ def is_small(table: DataFrame) -> bool:
 
 
 def within_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of ``table`` that can join ``rows``. Parquet skips the rest by its statistics."""
+    """The part of ``table`` that can join ``rows``. Parquet skips the rest by its statistics.
+
+    The integer keys of ``rows`` are covered by up to :data:`KEY_RANGES` ranges, parted at the
+    widest gaps. One late key thus adds itself, and not all the history since.
+    """
     least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(least, greatest))
+    if least is None:
+        return table.limit(0)
+    cell = F.call_function("div", F.col(key), F.lit((greatest - least) // _KEY_CELLS + 1))
+    cells = rows.groupBy(cell.alias("cell")).agg(F.min(key), F.max(key)).dropna()
+    spans = sorted(row[1:] for row in cells.collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1]
+    edges = sorted([least, greatest, *(edge for gap in widest for edge in gap)])
+    ranges = [F.col(key).between(low, high) for low, high in zip(edges[::2], edges[1::2])]
+    return table.where(reduce(or_, ranges))
 
 
 def join_skewed(

@@ -6,7 +6,7 @@ depends on the labels and the calendar and not on the number of calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.scores import (
@@ -38,16 +38,17 @@ def best_first(calls: DataFrame, *keys: str) -> DataFrame:
     return report.orderBy(F.desc_nulls_first("avg_sentiment_score"), *keys)
 
 
-def by_topic_and_subtopic(calls: DataFrame, *keys: str) -> DataFrame:
-    """:func:`sentiment_by` at each ``level`` of the taxonomy, in one pass over the calls."""
+def by_topic_and_subtopic(calls: DataFrame, *keys: str, **counts: Column) -> DataFrame:
+    """:func:`sentiment_by` and any ``counts`` at each ``level`` of the taxonomy, in one pass."""
     levels = [[*keys, "primary_topic"], [*keys, *LABEL_PAIR]]
     level = F.when(F.grouping("secondary_topic") == 1, "topic").otherwise("subtopic")
     report = calls.groupingSets(levels, *keys, *LABEL_PAIR).agg(
         level.alias("level"),
+        *(count.alias(name) for name, count in counts.items()),
         F.count("*").alias("n_calls"),
         mean_score().alias("avg_sentiment_score"),
     )
-    return report.select("level", *keys, *LABEL_PAIR, "n_calls", "avg_sentiment_score")
+    return report.select("level", *keys, *LABEL_PAIR, "n_calls", *counts, "avg_sentiment_score")
 
 
 def by_segment(calls: DataFrame) -> DataFrame:

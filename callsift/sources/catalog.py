@@ -10,17 +10,20 @@ from __future__ import annotations
 import atexit
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from callsift.operators.ranking import latest
 from callsift.sources.folders import Folder
 from callsift.sources.scratch import scratch_folder
 
 _VERSION = re.compile(r"v\d{6}-[0-9a-f]{32}")
 _COMPLETE = "_COMPLETE"
+_VIEW = "_VIEW"
 
 
 def identifier(name: str) -> str:
@@ -40,12 +43,20 @@ def column_list(rows: DataFrame) -> str:
     return ", ".join(f"{identifier(name)} {kind}" for name, kind in rows.dtypes)
 
 
+def _has_private_warehouse(spark: SparkSession) -> bool:
+    """Whether a cluster would use the default warehouse, a local folder on every machine."""
+    default = re.fullmatch("file:.*/spark-warehouse/?", spark.conf.get("spark.sql.warehouse.dir"))
+    return bool(default) and spark.sparkContext.master.partition("[")[0] != "local"
+
+
 class Database:
     """Opens the database ``name``, creating it at ``path`` or in the warehouse if it is new."""
 
     def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self.spark = spark
         self.name = name
+        if not path and _has_private_warehouse(spark) and not spark.catalog.databaseExists(name):
+            raise ValueError(f"give {name} a location or a warehouse that all executors can reach")
         place = location(Folder(spark, path).absolute()) if path else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {place}")
         self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
@@ -87,9 +98,18 @@ class Database:
             elif any("=" in partition for partition in home.names()):
                 # Listing it is left to the stream that feeds it, which knows its column defaults.
                 return self.spark.read.parquet(home.path)
+            elif views := [name.split(".")[1:] for name in home.names() if name.startswith(_VIEW)]:
+                snapshot, log, *keys = max(views, key=lambda view: int(view[0]))
+                batches = self.read(log).where(f"batch_id >= {int(snapshot)}")
+                newest = latest(batches, keys, "batch_id").where("NOT is_removed")
+                return newest.drop("batch_id", "is_removed")
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def remember_view(self, table: str, log: str, keys: Sequence[str], snapshot: int) -> None:
+        """Let any process read ``table``: the newest row per key in ``log`` since ``snapshot``."""
+        self.folder_of(table).mark(".".join([_VIEW, str(snapshot), log, *keys]))
+
     def attach(self, table: str, columns: str, path: str) -> None:
         """Make the Parquet data at ``path`` known to SQL. ``columns`` is a DDL column list."""
         name = self.qualify(table)

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.changes import net_changes
+from callsift.operators.joins import within_range_of
 from callsift.plans.enrichment import CALL_COLUMNS, Enrich, results_in
+from callsift.reports.sentiment import by_topic_and_subtopic
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import spread
 from callsift.sources.scratch import materialize, scratch_scope
 from callsift.streaming.dashboards import SentimentTotals
-from callsift.streaming.job import IncrementalJob
+from callsift.streaming.job import IncrementalJob, RunStatus
 from callsift.streaming.tables import STARTING_BATCH, KeyedTable
 
+CURRENT_CALLS = "current_calls"
+
 _COLUMNS = (
     "interaction_id BIGINT, last_change_seq BIGINT, date_created DATE, country STRING, "
     "product STRING, transcript STRING, original_language STRING, translated_transcript STRING, "
@@ -28,7 +32,7 @@ class CurrentCalls(KeyedTable):
     Feed a table either through :meth:`merge` or from one stream, as each numbers its own batches.
     """
 
-    def __init__(self, enrich: Enrich, database: Database, name: str = "current_calls"):
+    def __init__(self, enrich: Enrich, database: Database, name: str = CURRENT_CALLS):
         super().__init__(database, name, _COLUMNS, ["interaction_id"])
         self._enrich = enrich
 
@@ -45,7 +49,8 @@ class CurrentCalls(KeyedTable):
     def effects_of(self, changes: DataFrame) -> DataFrame:
         """The rows to upsert: changed calls enriched afresh, and a marker for each removed one."""
         copied = ("last_change_seq", "is_removed", *CALL_COLUMNS)
-        net = net_changes(changes, self.read_with_removed()).select(*copied, "transcript")
+        nearby = within_range_of(self.read_with_removed(), changes, "interaction_id")
+        net = net_changes(changes, nearby).select(*copied, "transcript")
         net = materialize(net, "changes")
         enriched = self._enrich(spread(net.where(~F.col("is_removed"))))
         removed = net.where("is_removed").select("interaction_id", "last_change_seq", "is_removed")
@@ -85,7 +90,27 @@ class ReportFollower(ChangeFollower):
         effects = materialize(self.calls.effects_of(batch), "effects")
         counted = ("primary_topic", "sentiment")
         new = effects.where(~F.col("is_removed")).select(*counted, F.lit(1).alias("times"))
-        old = self.calls.matching(effects).select(*counted, F.lit(-1).alias("times"))
+        replaced = within_range_of(self.calls.matching(effects), effects, "interaction_id")
+        old = replaced.select(*counted, F.lit(-1).alias("times"))
         # The report goes first: until the calls are written, a replay still finds their old rows.
         self.report.add(new.unionByName(old), batch_id, F.col("times"))
         self.calls.upsert(effects, batch_id)
+
+
+def merge_pending(
+    calls: DataFrame, changes: DataFrame, enrich: Enrich, database: Database
+) -> RunStatus:
+    """Merge what is new in a stream of ``changes`` and stop. The first run starts from ``calls``.
+
+    The read position and the deletions are kept in ``database``, so runs need share nothing else.
+    """
+    current = CurrentCalls(enrich, database)
+    current.seed(calls)
+    return ChangeFollower(changes, current).run_once()
+
+
+def report_on_merged(database: Database) -> DataFrame:
+    """Both sentiment reports on the merged table, with how many of each group's calls changed."""
+    calls = database.read(CURRENT_CALLS)
+    report = by_topic_and_subtopic(calls, n_changed=F.count("last_change_seq"))
+    return report.withColumnRenamed("level", "report")

@@ -31,7 +31,7 @@ class ChatAssembler(IncrementalJob):
         super().__init__(turns, self.transcripts.log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._turns.append(batch, batch_id)
+        self._turns.append(batch.sortWithinPartitions("conversation_id"), batch_id)
         stored = self._turns.read()
         turns = stored.where(F.col("batch_id") == batch_id)
         if len(self._turns.batch_ids()) > 1:

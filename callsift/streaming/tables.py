@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,7 @@ class KeyedTable:
         self._log_name = database.qualify(f"{name}_log")
         self.log = AppendTable(database, f"{name}_log", f"{columns}, is_removed BOOLEAN")
         self.keys = list(keys)
+        self._remember_view = partial(database.remember_view, name, f"{name}_log", self.keys)
         self._define_view()
 
     def read(self) -> DataFrame:
@@ -137,7 +139,7 @@ class KeyedTable:
             rows = materialize(rows, "batch")
             untouched = self._by_keys(self.read_with_removed(), rows, "left_anti")
             rows = untouched.unionByName(rows, allowMissingColumns=True)
-        self.log.append(rows, batch_id)
+        self.log.append(rows.sortWithinPartitions(self.keys), batch_id)
         if starts_period:
             self._define_view()
 
@@ -173,6 +175,8 @@ class KeyedTable:
         """
 
     def _define_view(self) -> None:
+        if (snapshot := self._snapshot_id()) is not None:
+            self._remember_view(snapshot)
         self._spark.sql(
             f"CREATE OR REPLACE VIEW {self._view} AS "
             f"SELECT * EXCEPT (is_removed) FROM ({self._newest_rows()}) WHERE NOT is_removed"

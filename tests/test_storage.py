@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from callsift.operators.joins import within_range_of
 from callsift.plans.loading import seed_taxonomy
 from callsift.schemas import INPUT_TABLES
 from callsift.session import unless_set
@@ -117,6 +118,7 @@ def test_a_keyed_table_acts_like_a_dict_across_snapshots(frame, database, monkey
         table.upsert(frame("key STRING, n INT, is_removed BOOLEAN", rows), batch_id)
         expected = {key: n for key, n in (expected | changes).items() if n is not None}
         assert by_key(table.read(), "key", "n") == expected
+    assert by_key(reopened(database).read("state"), "key", "n") == expected
     again = KeyedTable(reopened(database), "state", "key STRING, n INT", ["key"])
     assert by_key(again.read_with_removed(), "key", "n") == {"a": 6, "b": 5, None: None}
     assert [folder.path[-1] for folder in again.superseded()] == ["0", "1", "3", "4"]
@@ -152,6 +154,21 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_must_not_keep_tables_in_the_default_warehouse():
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn"),
+        conf={"spark.sql.warehouse.dir": "file:/home/job/spark-warehouse"},
+        catalog=SimpleNamespace(databaseExists=lambda name: False),
+    )
+    with pytest.raises(ValueError, match="all executors"):
+        Database(cluster, "support")
+
+
+def test_one_late_key_does_not_bring_in_the_history_since(spark, frame):
+    touched = frame("id BIGINT", [(7,), (99_998,), (99_999,), (None,)])
+    assert bag(within_range_of(spark.range(100_000), touched, "id")) == bag(touched.dropna())
+
+
 def test_only_scans_with_too_few_splits_are_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
