@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.models.configured import MODEL_SETTING, configured_model
-from callsift.models.inference import ModelEnricher
 from callsift.operators.classification import TopicClassifier
 from callsift.plans import flows, loading
 from callsift.plans.enrichment import PROCESSED_TABLE, Enrich, reclassify
@@ -19,7 +18,9 @@ from callsift.session import build_session
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import Dataset, spread
 from callsift.sources.exports import ExportFolder
+from callsift.streaming.changes import merge_pending
 from callsift.streaming.enrichment import IncrementalEnrichment
+from callsift.streaming.job import RunStatus
 from callsift.streaming.loading import ExportFlow
 
 ROWS_SHOWN = 100
@@ -71,15 +72,25 @@ def _drain(spark: SparkSession, args: argparse.Namespace) -> int:
     data, database = Dataset(spark, args.data), _database(spark, args)
 
     def make_enricher() -> Enrich:
-        return flows.enricher_for(data, model=configured_model(spark), task_description=None)
+        model = configured_model(spark)
+        return flows.enricher_for(data, model=model, task_description=None, database=database)
 
+    limit = None if args.backfill else args.files_per_batch
     if args.exports:
-        exports = ExportFolder(spark, args.exports)
-        ended = ExportFlow(exports, make_enricher, database, args.files_per_batch).run_once()
+        job = ExportFlow(ExportFolder(spark, args.exports), make_enricher, database, limit)
     else:
-        calls = data.stream("call_transcripts", None if args.backfill else args.files_per_batch)
-        job = IncrementalEnrichment(calls, make_enricher, database)
-        ended = job.backfill() if args.backfill else job.run_once()
+        job = IncrementalEnrichment(data.stream("call_transcripts", limit), make_enricher, database)
+    return _announce(job.backfill() if args.backfill else job.run_once())
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge pending inserts, updates and deletes into the table of current calls."""
+    data, database = Dataset(spark, args.data), _database(spark, args)
+    changes = data.stream("transcript_changes")
+    return _announce(merge_pending(data.calls(), changes, flows.enricher_for(data), database))
+
+
+def _announce(ended: RunStatus) -> int:
     print(ended.message or "Nothing is pending.")
     return 0 if ended.ok else 1
 
@@ -89,8 +100,15 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     model = configured_model(spark)
     if model is None:
         raise SystemExit(f"retry needs --model or the setting {MODEL_SETTING}")
-    enricher = ModelEnricher.from_dataset(Dataset(spark, args.data), model)
-    _deliver(best_first(flows.retry_failed(enricher, _database(spark, args)), "primary_topic"))
+    database = _database(spark, args)
+    enricher = flows.enricher_for(Dataset(spark, args.data), model=model, database=database)
+    _deliver(best_first(flows.retry_failed(enricher, database), "primary_topic"))
+
+
+def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV exports afresh, and propose topics from a sample of their calls."""
+    exports, data = ExportFolder(spark, args.exports), Dataset(spark, args.data)
+    _deliver(flows.files_to_topics(exports, data, _database(spark, args)))
 
 
 def _reclassify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,13 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load)
     enrich = add("enrich", _enrich)
     drain = add("drain", _drain)
+    merge = add("merge", _merge)
+    discover = add("discover", _discover)
     retry = add("retry", _retry)
     relabel = add("reclassify", _reclassify)
     report = add("report", _report)
 
-    for command in (query, enrich, drain, retry, relabel):
+    for command in (query, enrich, drain, merge, discover, retry, relabel):
         command.add_argument("--data", required=True, help="folder with the tables and word lists")
-    for command in (load, enrich, drain, retry, relabel, report):
+    for command in (load, enrich, drain, merge, discover, retry, relabel, report):
         command.add_argument("--database", required=True, help="database for the tables")
         command.add_argument("--location", help="the database's folder; by default the warehouse")
     for command in (query, enrich, drain, retry):
@@ -147,15 +167,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--tables", nargs="+", default=[PROCESSED_TABLE], help="tables to cover")
-    load.add_argument("--exports", required=True, help="folder of CSV files")
+    for command in (load, discover):
+        command.add_argument("--exports", required=True, help="folder of CSV files")
     load.add_argument("--quarantine", action="store_true", help="refuse records, not whole files")
     load.add_argument("--append", action="store_true", help="keep the rows of earlier loads")
     drain.add_argument("--files-per-batch", type=int, help="save progress after so many files")
-    for command, flag, meaning in (
-        (enrich, "--loaded", "take the calls from the table that load has filled"),
-        (drain, "--backfill", "take the history as one batch, and start the stream after it"),
-    ):
-        source = command.add_mutually_exclusive_group()
-        source.add_argument("--exports", help="take the calls from this folder of CSV files")
-        source.add_argument(flag, action="store_true", help=meaning)
+    drain.add_argument("--backfill", action="store_true", help="take the history as one batch")
+    source = enrich.add_mutually_exclusive_group()
+    source.add_argument("--loaded", action="store_true", help="take the calls that load has stored")
+    for command in (source, drain):
+        command.add_argument("--exports", help="take the calls from this folder of CSV files")
     return parser

@@ -115,13 +115,8 @@ class Model:
             if pending and attempt > 1:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
             for batch in [pending[start : start + size] for start in range(0, len(pending), size)]:
-                try:
-                    sent = [self._prepare(requests[i], attempt) for i in batch]
-                    replies = dict(zip(batch, client(self.name, sent), strict=True))
-                except Exception as error:
-                    # One request may have spoilt the batch, so the retries go singly.
-                    replies, size = dict.fromkeys(batch, error), 1
-                for i, reply in replies.items():
+                sent = [self._prepare(requests[i], attempt) for i in batch]
+                for i, reply in zip(batch, self._replies(client, sent)):
                     outcomes[i] = (
                         Outcome(reply, attempt)
                         if isinstance(reply, str)
@@ -130,12 +125,12 @@ class Model:
             pending = [i for i in pending if outcomes[i].error]
         return outcomes
 
-    def send_distinct(self, client: Client, requests: Sequence[Request | None]) -> list[Outcome]:
-        """Like :meth:`send`, but equal requests are sent once and share their outcome."""
-        keys = [repr(request) for request in requests]
-        distinct = dict(zip(keys, requests))
-        outcomes = dict(zip(distinct, self.send(client, list(distinct.values()))))
-        return [outcomes[key] for key in keys]
+    def _replies(self, client: Client, batch: list[Request]) -> list[str | Exception]:
+        """If a batch fails whole, each request goes singly, so only a guilty one loses a try."""
+        try:
+            return [reply for _, reply in zip(batch, client(self.name, batch), strict=True)]
+        except Exception as error:
+            return [error] if len(batch) == 1 else [self._replies(client, [r])[0] for r in batch]
 
     def _prepare(self, request: Request, attempt: int) -> Request:
         return replace(request, options={**self.options, **request.options}, attempt=attempt)

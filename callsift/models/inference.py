@@ -1,6 +1,8 @@
 """One model request per row: completion, translation, sentiment and classification.
 
 If the rows already have the column that one of the last three adds, only its nulls are asked about.
+Those three send each distinct request once, and none that the given ``answers`` already settle.
+They also add the run that got the answer, in a column whose name ends in ``_run``.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from callsift.functions import replies, requests
 from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import is_long_enough
+from callsift.models.answers import AnswerStore, request_digest
 from callsift.models.client import Model, Request
+from callsift.operators.columns import compute_once
 from callsift.operators.language import LanguageDetector, needs_translation
 from callsift.operators.taxonomy import Taxonomy
 from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
-from callsift.sources.scratch import ScratchSteps, materialize, scratch_folder, scratch_scope
+from callsift.sources.scratch import materialize, scratch_folder, scratch_scope
 
 ANSWER_COLUMNS = ("translated_transcript", "sentiment", "primary_topic", "secondary_topic")
 
@@ -54,15 +58,19 @@ def run_and_store(
     return spark.read.parquet(answers)
 
 
-def ask(rows: DataFrame, request: Column, model: Model, *, share: bool = False) -> DataFrame:
+def ask(rows: DataFrame, request: Column, model: Model) -> DataFrame:
     """Send each row's non-null ``request`` now, and add ``reply``, ``attempts`` and ``error``.
 
     Answers are paid for and may differ from one time to the next, so they are stored at once. No
     later filter, action or lost executor makes Spark ask again. Only requests cross into Python.
-
-    With ``share``, equal requests within an Arrow batch are sent once. A boilerplate text that
-    fills much of the table then costs next to nothing, and no shuffle has to gather its copies.
     """
+    answered = _send(rows, request, model, rows.columns)
+    _check_failures(answered, model.max_failure_share)
+    return answered
+
+
+def _send(rows: DataFrame, request: Column, model: Model, kept: list[str]) -> DataFrame:
+    """Store the outcome of each row's request beside its ``kept`` columns."""
 
     def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         outcome = pa.struct({"reply": pa.string(), "attempts": pa.int32(), "error": pa.string()})
@@ -71,16 +79,12 @@ def ask(rows: DataFrame, request: Column, model: Model, *, share: bool = False)
             if client is None and batch.null_count < len(batch):
                 client = model.connect()
             parsed = [fields and _as_request(fields) for fields in batch.to_pylist()]
-            send = model.send_distinct if share else model.send
-            yield pa.array(send(client, parsed), outcome)
+            yield pa.array(model.send(client, parsed), outcome)
 
     ship_code()
     got = F.arrow_udf(answer, _OUTCOME).asNondeterministic()(request)
-    answered = run_and_store(rows, model, lambda wave, _: wave.withColumn("_got", got))
-    answered = answered.select("*", "_got.*").drop("_got")
-    if model.max_failure_share < 1:
-        _check_failures(answered, model.max_failure_share)
-    return answered
+    answered = run_and_store(rows, model, lambda wave, _: wave.select(*kept, got.alias("_got")))
+    return answered.select(*kept, "_got.*")
 
 
 def complete(
@@ -92,20 +96,25 @@ def complete(
     return asked.withColumn("completion", completion).drop("reply")
 
 
-def translate(rows: DataFrame, model: Model) -> DataFrame:
+def translate(rows: DataFrame, model: Model, answers: AnswerStore | None = None) -> DataFrame:
     """Add ``translated_transcript``; null if the model failed. English is never sent."""
     request = requests.translation_request(F.when(needs_translation(), F.col("transcript")))
     answer = replies.json_text(F.col("reply"), replies.COMPLETION_PATH)
     english = F.when(needs_translation(), answer).otherwise(F.col("transcript"))
-    return _fill(rows, "translated_transcript", request, model, english)
+    settles = answer.isNotNull()
+    return _fill(rows, "translated_transcript", request, model, answers, english, settles)
 
 
 def score_sentiment(
-    rows: DataFrame, model: Model, text: str = "translated_transcript"
+    rows: DataFrame,
+    model: Model,
+    text: str = "translated_transcript",
+    answers: AnswerStore | None = None,
 ) -> DataFrame:
     """Add the four-place ``sentiment``; null unless the model gave a number from -1 to 1."""
     score = replies.score_in_range(F.col("reply"), SCORE_PLACES).cast("double")
-    return _fill(rows, "sentiment", requests.sentiment_request(F.col(text)), model, score)
+    request = requests.sentiment_request(F.col(text))
+    return _fill(rows, "sentiment", request, model, answers, score, score.isNotNull())
 
 
 def classify(
@@ -115,13 +124,17 @@ def classify(
     name: str = "label",
     task_description: str | None = None,
     text: str = "translated_transcript",
+    answers: AnswerStore | None = None,
 ) -> DataFrame:
     """Add the candidate that the model chose; null if it named none. No candidates, no request."""
     offered = F.when(F.array_size(candidates) > 0, F.col(text))
     request = requests.classifier_request(offered, candidates, task_description)
     named = replies.json_text(F.col("reply"), replies.LABEL_PATH)
     label = let(named, lambda label: replies.offered_label(label, candidates))
-    return _fill(rows, name, request, model, label)
+    # That no label fits is an answer too, whereas an invented label is worth asking again.
+    is_offered = let(named, lambda label: replies.offered_label(label, F.col("labels")).isNotNull())
+    settles = replies.is_json(F.col("reply")) & (named.isNull() | is_offered)
+    return _fill(rows, name, request, model, answers, label, settles, labels=candidates)
 
 
 @dataclass(frozen=True)
@@ -129,12 +142,14 @@ class ModelEnricher:
     """Enriches calls through a model: three requests for an English call, four for any other.
 
     It fits wherever an ``Enricher`` does. A call whose requests fail stays, with null results.
+    With ``answers``, what one run has paid for serves all later ones, even if that run fails.
     """
 
     detector: Callable[[DataFrame], DataFrame]
     taxonomy: Taxonomy
     model: Model
     task_description: str | None = requests.CLASSIFICATION_TASK
+    answers: AnswerStore | None = None
 
     @classmethod
     def from_dataset(
@@ -143,6 +158,7 @@ class ModelEnricher:
         model: Model,
         task_description: str | None = requests.CLASSIFICATION_TASK,
         taxonomy: DataFrame | None = None,
+        answers: AnswerStore | None = None,
     ) -> ModelEnricher:
         """Use a data folder's language profiles, and its own taxonomy unless another is given."""
         pairs = data.table("interaction_topics") if taxonomy is None else taxonomy
@@ -151,26 +167,21 @@ class ModelEnricher:
             lambda: LanguageDetector(data.table("language_profiles")),
             lambda: Taxonomy(pairs),
         )
-        return cls(detector, labels, model, task_description)
+        return cls(detector, labels, model, task_description, answers)
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         return self.fill_gaps(self.detector(calls.drop(*ANSWER_COLUMNS).where(is_long_enough())))
 
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """Ask for just the answers that calls of known language do not have yet."""
-        scratch = ScratchSteps(rows.sparkSession)
-        with scratch.step():
-            rows = translate(rows, self.model)
-        with scratch.step():
-            rows = score_sentiment(rows, self.model)
-        with scratch.step():
-            rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
-        with scratch.step():
-            return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
+        rows = translate(materialize(rows, "calls"), self.model, self.answers)
+        rows = score_sentiment(rows, self.model, answers=self.answers)
+        rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
+        return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
 
     def _choose(self, rows: DataFrame, name: str) -> DataFrame:
-        chosen = classify(rows, F.col("_labels"), self.model, name, self.task_description)
-        return chosen.drop("_labels")
+        labels, task = F.col("_labels"), self.task_description
+        return classify(rows, labels, self.model, name, task, answers=self.answers).drop("_labels")
 
 
 def budget(calls: DataFrame) -> DataFrame:
@@ -187,6 +198,8 @@ def budget(calls: DataFrame) -> DataFrame:
 
 
 def _check_failures(answered: DataFrame, max_share: float) -> None:
+    if max_share == 1:
+        return
     totals = answered.agg(F.count_if(F.col("attempts") > 0), F.count("error"), F.min("error"))
     n_asked, n_failed, example = totals.first()
     if n_failed > max_share * n_asked:
@@ -198,8 +211,32 @@ def _as_request(fields: dict) -> Request:
     return Request(**{**fields, "text": text, "options": json.loads(fields["options"])})
 
 
-def _fill(rows: DataFrame, name: str, request: Column, model: Model, answer: Column) -> DataFrame:
+def _fill(
+    rows: DataFrame,
+    name: str,
+    request: Column,
+    model: Model,
+    answers: AnswerStore | None,
+    value: Column,
+    settles: Column,
+    **context: Column,
+) -> DataFrame:
+    """Set ``name`` to the ``value`` of each row's stored ``reply``, asking for the missing ones.
+
+    Only a reply that ``settles`` its request is stored. That test may use the ``context`` columns.
+    """
+    answers = answers or AnswerStore(scratch_folder(rows.sparkSession, "answers"))
     if name in rows.columns:
-        request, answer = F.when(F.col(name).isNull(), request), F.coalesce(name, answer)
-    asked = ask(rows, request, model, share=True)
-    return asked.withColumn(name, answer).drop("reply", "attempts", "error")
+        request, value = F.when(F.col(name).isNull(), request), F.coalesce(name, value)
+    digest = request_digest(request, model)
+    fields = {"digest": digest, "request": request, **context}
+    wanted = rows.where(request.isNotNull()).select(*fields.values()).toDF(*fields)
+    missing = wanted.join(answers.read(), "digest", "left_anti").dropDuplicates(["digest"])
+    outcomes = _send(missing, F.col("request"), model, ["digest", *context])
+    answers.add(outcomes.where(settles))
+    _check_failures(outcomes, model.max_failure_share)
+
+    run = f"{name}_run"
+    stored = answers.read().toDF("_digest", "reply", run)
+    answered = rows.drop(run).withColumn("_digest", digest).join(stored, "_digest", "left")
+    return compute_once(answered, **{name: value}).drop("_digest", "reply")

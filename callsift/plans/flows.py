@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.requests import CLASSIFICATION_TASK
+from callsift.models.answers import AnswerStore
 from callsift.models.client import Model
 from callsift.models.inference import ANSWER_COLUMNS, ModelEnricher
 from callsift.operators.classification import TopicClassifier, own_words
@@ -18,12 +19,14 @@ from callsift.operators.taxonomy import FALLBACK_LABEL
 from callsift.plans.enrichment import (
     CALL_COLUMNS,
     PROCESSED_TABLE,
+    RESULT_COLUMNS,
     Enrich,
     Enricher,
     store_enriched,
 )
 from callsift.plans.loading import TAXONOMY, load_exports, seed_taxonomy
 from callsift.reports.sentiment import by_topic_and_subtopic, sentiment_by
+from callsift.schemas import RECORD_KEY
 from callsift.session import side_by_side
 from callsift.sources.catalog import Database
 from callsift.sources.dataset import Dataset, spread
@@ -38,11 +41,16 @@ def enricher_for(
     taxonomy: DataFrame | None = None,
     model: Model | None = None,
     task_description: str | None = CLASSIFICATION_TASK,
+    database: Database | None = None,
 ) -> Enrich:
-    """Enrichment through the model if there is one, and otherwise from the word lists."""
+    """Enrichment through the model if there is one, and otherwise from the word lists.
+
+    A model's answers are kept in ``database``, if that is given, for later runs to reuse.
+    """
     if model is None:
         return Enricher.from_dataset(word_lists, taxonomy=taxonomy)
-    return ModelEnricher.from_dataset(word_lists, model, task_description, taxonomy)
+    answers = database and AnswerStore.of(database)
+    return ModelEnricher.from_dataset(word_lists, model, task_description, taxonomy, answers)
 
 
 def enrich_table(
@@ -54,21 +62,46 @@ def enrich_table(
     model: Model | None = None,
 ) -> DataFrame:
     """Replace the table ``target`` with the enriched calls of ``source``, and return it."""
-    enrich = enricher_for(word_lists, taxonomy, model)
+    enrich = enricher_for(word_lists, taxonomy, model, database=database)
     return store_enriched(source, enrich, database, target, _copied_from(source))
 
 
+def enrich_resumably(
+    calls: DataFrame,
+    word_lists: Dataset,
+    model: Model,
+    answers: AnswerStore,
+    database: Database,
+    table: str = PROCESSED_TABLE,
+) -> DataFrame:
+    """Replace the processed table, noting for each answer in which run it was paid for.
+
+    A run that fails leaves the table as it was, and its answers to the next run.
+    """
+    runs = {
+        "translation_run": F.col("translated_transcript_run"),
+        "sentiment_run": F.col("sentiment_run"),
+        "topic_run": F.col("primary_topic_run"),
+    }
+    enrich = ModelEnricher.from_dataset(word_lists, model, answers=answers)
+    given = [*_copied_from(calls), "transcript"]
+    with scratch_scope(database.spark):
+        enriched = enrich(calls.select(given)).withColumns(runs)
+        return database.replace(table, enriched.select(*given, *RESULT_COLUMNS, *runs))
+
+
 def retry_failed(
     enricher: ModelEnricher, database: Database, table: str = PROCESSED_TABLE
 ) -> DataFrame:
     """Ask a model again for the answers that a processed table lacks, and store the result.
 
-    Answers that are already there are neither paid for again nor changed.
+    Answers that are already there are neither paid for again nor changed. Neither is a call for
+    which the enricher's stored answers say that no label fits.
     """
     stored = database.read(table)
     has_gap = F.greatest(*(F.col(name).isNull() for name in ANSWER_COLUMNS))
     with scratch_scope(database.spark):
-        retried = enricher.fill_gaps(stored.where(has_gap))
+        retried = enricher.fill_gaps(stored.where(has_gap)).select(stored.columns)
         return database.replace(table, stored.where(~has_gap).unionByName(retried))
 
 
@@ -82,7 +115,7 @@ def files_to_reports(
 
     def prepare() -> Enrich:
         taxonomy = seed_taxonomy(word_lists.table("interaction_topics"), database)
-        return enricher_for(word_lists, taxonomy, model)
+        return enricher_for(word_lists, taxonomy, model, database=database)
 
     calls, enricher = side_by_side(database.spark, lambda: load_exports(exports, database), prepare)
     processed = store_enriched(spread(calls), enricher, database, copied=_copied_from(calls))
@@ -92,6 +125,19 @@ def files_to_reports(
     )
 
 
+def files_to_topics(exports: ExportFolder, word_lists: Dataset, database: Database) -> DataFrame:
+    """Load a folder of CSV exports afresh, and propose topics from a sample of the stored calls.
+
+    Each topic names the first sampled call that mentions it, by file and record.
+    """
+    sample = sample_calls(spread(load_exports(exports, database)), key=RECORD_KEY)
+    translate = Enricher.from_dataset(word_lists, sentiment=False, topics=False)
+    calls = translate(sample.withColumn("key", F.struct(*RECORD_KEY)))
+    topics = propose_topics(calls, StopWords(word_lists.table("stop_words")), first="key")
+    examples = [F.col("first")[part].alias(f"example_{part}") for part in RECORD_KEY]
+    return topics.select("rank", "topic", "n_texts", *examples)
+
+
 def report_on_discovered_topics(
     calls: DataFrame, enricher: Enricher, stop_words: DataFrame, database: Database
 ) -> DataFrame:
@@ -105,5 +151,5 @@ def report_on_discovered_topics(
 
 
 def _copied_from(calls: DataFrame) -> list[str]:
-    """The columns worth keeping. Loaded exports have their file's id in place of a call's."""
-    return [name for name in ("file_id", *CALL_COLUMNS) if name in calls.columns]
+    """The columns worth keeping. Loaded exports have a file and record in place of an id."""
+    return [name for name in (*RECORD_KEY, *CALL_COLUMNS) if name in calls.columns]

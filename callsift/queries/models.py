@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from callsift.functions import requests
 from callsift.models import inference, offline, reduction
+from callsift.models.answers import AnswerStore
+from callsift.models.client import Model
 from callsift.models.configured import configured_or
 from callsift.models.reduction import DEFAULT_INPUT_LIMIT
 from callsift.operators import replies
@@ -75,8 +77,8 @@ def enrich_with_client(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich through a model and store the result, keeping the calls whose requests fail."""
     data = Dataset(spark, folder)
     model = configured_or(spark, lambda: offline.word_list_model(data, faulty=True))
-    enrich = inference.ModelEnricher.from_dataset(data, model)
     database = Database.temporary(spark)
+    enrich = inference.ModelEnricher.from_dataset(data, model, answers=AnswerStore.of(database))
     return store_enriched(data.calls(), enrich, database, copied=["interaction_id"])
 
 
@@ -84,10 +86,12 @@ def enrich_incremental_with_client(spark: SparkSession, folder: str) -> DataFram
     """Enrich the calls through a model as a stream, dropping those whose translation fails."""
     data = Dataset(spark, folder)
     model = configured_or(spark, lambda: offline.word_list_model(data, faulty=True))
+    database = Database.temporary(spark)
+    answers = AnswerStore.of(database)
     job = IncrementalEnrichment(
         data.stream("call_transcripts"),
-        lambda: inference.ModelEnricher.from_dataset(data, model, task_description=None),
-        Database.temporary(spark),
+        lambda: inference.ModelEnricher.from_dataset(data, model, None, answers=answers),
+        database,
         copied=["interaction_id"],
     )
     job.run_once().or_raise()
@@ -98,8 +102,9 @@ def enrich_with_hosted_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the full processed table by prompting a chat model, sending long calls in pieces."""
     data = Dataset(spark, folder)
     model = configured_or(spark, lambda: offline.word_list_chat_model(data, DEFAULT_INPUT_LIMIT))
-    enrich = inference.ModelEnricher.from_dataset(data, model)
-    return store_enriched(data.calls(), enrich, Database.temporary(spark))
+    database = Database.temporary(spark)
+    enrich = inference.ModelEnricher.from_dataset(data, model, answers=AnswerStore.of(database))
+    return _signed(store_enriched(data.calls(), enrich, database), model)
 
 
 def aggregate_text_with_client(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +120,8 @@ def discover_topics_with_model(spark: SparkSession, folder: str) -> DataFrame:
     """Have a model read a sample of the calls and name eight topics of at most five words."""
     data = Dataset(spark, folder)
     model = configured_or(spark, lambda: offline.key_phrase_model(data))
-    return reduction.name_topics(inputs.translator(data)(sample_calls(data.calls())), model)
+    sample = inputs.translator(data)(sample_calls(data.calls()))
+    return _signed(reduction.name_topics(sample, model), model)
 
 
 def summarize_with_model(
@@ -124,7 +130,7 @@ def summarize_with_model(
     """Have a model answer a free instruction over all calls of each topic."""
     model = configured_or(spark, lambda: offline.key_phrase_model(Dataset(spark, folder)))
     calls = inputs.classified_calls(spark, folder)
-    return reduction.aggregate_text(calls, ["primary_topic"], model, instruction)
+    return _signed(reduction.aggregate_text(calls, ["primary_topic"], model, instruction), model)
 
 
 def extract_completions(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +147,8 @@ def extract_labels(spark: SparkSession, folder: str) -> DataFrame:
 def extract_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Get two-place scores out of the raw reply log, rejecting all but numbers from -1 to 1."""
     return replies.scores(Dataset(spark, folder).table("model_replies"))
+
+
+def _signed(rows: DataFrame, model: Model) -> DataFrame:
+    """Name the model in every row, so that a stand-in's answers cannot pass for real ones."""
+    return rows.withColumn("answered_by", F.lit(model.name))

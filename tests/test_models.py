@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from callsift.functions.requests import CLASSIFICATION_TASK
 from callsift.models import inference, offline, reduction
+from callsift.models.answers import AnswerStore
 from callsift.models.chat import HttpChat, chat_client
 from callsift.models.client import Model, Request, completion_reply, one_at_a_time
 from callsift.models.configured import MODEL_SETTING
 from callsift.models.pieces import cut, pack
-from callsift.plans.flows import retry_failed
+from callsift.plans.flows import enrich_resumably, retry_failed
 from callsift.queries import models as queries
 from callsift.queries.definitions import Definitions
 from callsift.sources.dataset import Dataset
@@ -78,6 +79,7 @@ def test_a_request_that_spoils_its_batch_fails_alone():
 
     outcomes = ECHO.send(client, [Request("sentiment", text) for text in ("a", "", "ab")])
     assert [outcome.reply for outcome in outcomes] == ["1.0", None, "0.5"]
+    assert [outcome.attempts for outcome in outcomes] == [1, 3, 1]
 
 
 def test_limits_must_be_positive():
@@ -173,6 +175,30 @@ def test_a_retry_asks_only_for_what_is_missing(spark, frame, word_lists, databas
     assert len(sent(log)) == 5
 
 
+def test_answers_outlast_an_outage_and_serve_only_their_model(spark, frame, word_lists, database):
+    sound = offline.word_list_model(word_lists)
+    calls = frame("transcript STRING", [("colis perdu",), ("the good",)] * 3)
+
+    def until_topics(request):
+        if request.task == "classify":
+            raise ConnectionError("no route")
+        return sound.connect()(sound.name, [request])[0]
+
+    def run(model):
+        model, log = watched(spark, model)
+        stored = enrich_resumably(calls, word_lists, model, AnswerStore.of(database), database)
+        runs = bag(stored, "primary_topic", "translation_run", "sentiment_run", "topic_run")
+        return Counter(request["task"] for request in sent(log)), runs
+
+    with pytest.raises(RuntimeError, match="no route"):
+        run(replace(model_of(until_topics, max_failure_share=0), name=sound.name))
+    assert not database.has("processed_calls")
+    resumed = {("Shipping", 1, 1, 2): 3, (None, None, 1, 2): 3}
+    assert run(sound) == ({"classify": 3}, resumed)
+    assert run(sound) == ({}, resumed)
+    assert run(replace(sound, name="another"))[0].total() == 6
+
+
 def test_a_stream_drops_failed_translations_for_good(spark, tmp_path, word_lists, database):
     model, log = watched(spark, offline.word_list_model(word_lists, faulty=True))
     land(tmp_path, "call_transcripts", [call(1, "colis perdu"), call(2, "die colis".ljust(50))])
@@ -336,7 +362,9 @@ def test_queries_use_the_model_that_the_session_names(spark, awkward_folder):
 
 def test_prompting_the_stand_in_agrees_with_the_word_lists(spark, data_root):
     folder = str(data_root / "sf0.001")
-    enriched = queries.enrich_with_hosted_models(spark, folder)
+    signed = queries.enrich_with_hosted_models(spark, folder)
+    assert set(bag(signed, "answered_by")) == {("word-lists-chat",)}
+    enriched = signed.drop("answered_by")
     expected = Definitions().sql("enrich_interactions")
     assert_same_table(
         enriched.select("interaction_id", "translated_transcript"),
