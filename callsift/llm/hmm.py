@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -48,54 +49,45 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        places, steps = _by_time(sizes)
-        _, scales = self._forward(_scattered(symbols, places), steps)
-        return np.add.reduceat(np.log10(scales)[places], offsets(sizes)[:-1])
+        longest_first, steps = _by_time(symbols, sizes)
+        totals = np.zeros(len(sizes))
+        for _, scale in self._forward(steps):
+            totals[: len(scale)] += np.log10(scale)
+        return totals[np.argsort(longest_first)]
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One column per state: a row of starts, a row per previous state, and a row per symbol."""
-        places, steps = _by_time(sizes)
-        symbols = _scattered(symbols, places)
-        beliefs, scales = self._forward(symbols, steps)
+        _, steps = _by_time(symbols, sizes)
+        beliefs = [belief for belief, _ in self._forward(steps)]
         moves = np.zeros_like(self.transition)
-        ahead = np.empty((0, len(self.start)))
-        for step in reversed(steps):
-            going_on = beliefs[step][: len(ahead)]
-            backward = ahead @ self.transition.T
-            moves += going_on.T @ ahead
-            going_on *= backward
-            ahead = self.emission.take(symbols[step], axis=0) / scales[step, None]
-            ahead[: len(backward)] *= backward
-        emitted = [np.bincount(symbols, column, len(self.emission)) for column in beliefs.T]
-        starts = beliefs[steps[0]].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.column_stack(emitted)])
-
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> tuple[np.ndarray, np.ndarray]:
-        """The state given each prefix, and the probability of each symbol given those before it."""
-        beliefs = self.emission.take(symbols, axis=0)
-        scales, ones = np.empty(len(symbols)), np.ones(len(self.start))
-        expected = self.start[None]
-        for step in steps:
-            belief = beliefs[step]
-            belief *= expected[: len(belief)]
-            scales[step] = belief @ ones
-            belief /= scales[step, None]
-            expected = belief @ self.transition
-        return beliefs, scales
-
-
-def _by_time(sizes: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """Each symbol's place when all first symbols come first, and the places of each time step.
-
-    Longer sequences come first within a step, so those that go on are always a prefix of it.
+        # Going backwards, each belief is revised by how far hindsight moved the one after it.
+        for later, belief in pairwise(reversed(beliefs)):
+            going_on = belief[:, : later.shape[1]]
+            surprise = later / (self.transition.T @ going_on)
+            moves += going_on @ surprise.T
+            going_on *= self.transition @ surprise
+        seen = np.concatenate(steps, dtype=np.intp)
+        emitted = [np.bincount(seen, np.concatenate(s), len(self.emission)) for s in zip(*beliefs)]
+        return np.vstack([beliefs[0].sum(axis=1), moves * self.transition, np.transpose(emitted)])
+
+    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per step: each sequence's states given its prefix, and how likely its last symbol was."""
+        expected, ones = self.start[:, None], np.ones(len(self.start))
+        for symbols in steps:
+            emitted = self.emission.take(symbols, axis=0).T
+            belief = np.multiply(expected[:, : len(symbols)], emitted, order="C")
+            scale = ones @ belief
+            belief /= scale
+            expected = self.transition.T @ belief
+            yield belief, scale
+
+
+def _by_time(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sequences from longest to shortest, and for each time their symbols in that order.
+
+    Those that go on after a step are thus always its first ones.
     """
-    ranks = np.argsort(np.argsort(-sizes, kind="stable"))
-    bounds = offsets(len(sizes) - np.cumsum(np.bincount(sizes))[:-1])
-    times = np.arange(bounds[-1]) - np.repeat(offsets(sizes)[:-1], sizes)
-    return bounds[times] + np.repeat(ranks, sizes), [slice(*b) for b in pairwise(bounds.tolist())]
-
-
-def _scattered(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-    moved = np.empty(len(symbols), np.intp)
-    moved[places] = symbols
-    return moved
+    longest_first = np.argsort(-sizes, kind="stable")
+    starts = offsets(sizes)[longest_first]
+    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    return longest_first, [symbols[time:][starts[:n]] for time, n in enumerate(running.tolist())]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from callsift.llm.batches import (
     as_struct,
     offsets,
     per_text,
+    share,
     slices,
     text_slices,
     whole_text,
@@ -38,20 +40,22 @@ ENDING_LETTERS, ENDING_CLASSES = 3, 1024
 # Training sees long texts as consecutive windows of this many tokens. Scoring never cuts a text.
 TRAINING_WINDOW = 1024
 
-_TOKENS_PER_STEP = 2**18
+# A recursion loops once per token of its longest text, so it pays to give it many texts at a time.
+_TRAINING_TOKENS = 2**19
+_SCORING_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
 class CommonWords:
     """The most frequent training words, commonest first; the first ``n_symbols`` are symbols."""
 
-    words: np.ndarray
+    words: pd.Index
     counts: np.ndarray
     n_symbols: int
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each token, and its count, or 0 if it is not a common word."""
-        ranks = pc.index_in(tokens.words, pa.array(self.words)).fill_null(-1).to_numpy()
+        ranks = self.words.get_indexer(tokens.words)
         is_symbol = (ranks >= 0) & (ranks < self.n_symbols)
         symbols = np.where(is_symbol, ENDING_CLASSES + ranks, tokens.endings).astype(np.int32)
         return symbols[tokens.codes], np.append(self.counts, 0)[ranks][tokens.codes]
@@ -79,9 +83,9 @@ class LanguageModel:
         or empty text is just its end token. Rows with repeated or null keys are each scored on
         their own, other columns are ignored, and an empty table gives an empty result.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.class_sizes, self.hmm))
+        shared = share(docs, (self.common, self.class_sizes, self.hmm))
         fields = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
-        partial = per_text(lambda texts: _score_common(texts, *shared.value), text, fields)
+        partial = per_text(lambda t: _score_common(t, *shared.value), text, fields, _SCORING_BYTES)
         scored = docs.select(F.col(key).alias("key"), partial.alias("partial"))
         numbered = scored.select(F.monotonically_increasing_id().alias("row"), "key", "partial.*")
         scored = materialize(numbered, "scores")
@@ -124,7 +128,7 @@ def fit_language_model(
 
     top = _commonest(vocabulary, max(common_words, word_symbols))
     words, endings, counts = (top[name].to_numpy() for name in ("word", "ending", "count"))
-    common = CommonWords(words, counts, min(word_symbols, int((counts > 1).sum())))
+    common = CommonWords(pd.Index(words), counts, min(word_symbols, int((counts > 1).sum())))
     uses, distinct = np.zeros((2, ENDING_CLASSES), np.int64)
     for row in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         uses[row.ending], distinct[row.ending] = row[1:]
@@ -155,7 +159,7 @@ def _commonest(vocabulary: DataFrame, n: int) -> pa.Table:
 
 
 def _encode(texts: DataFrame, common: CommonWords) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    shared = share(texts, common)
 
     def encode(batch: pa.Array) -> pa.Array:
         tokens = _Tokens.of(batch)
@@ -166,7 +170,7 @@ def _encode(texts: DataFrame, common: CommonWords) -> DataFrame:
 
 def _expected_counts(sequences: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray:
     """The expectation step: each partition sums its own counts, and Spark adds them row by row."""
-    shared = sequences.sparkSession.sparkContext.broadcast(hmm)
+    shared = share(sequences, hmm)
     states = [f"state_{i}" for i in range(len(hmm.start))]
     shape = (1 + len(states) + len(hmm.emission), len(states))
 
@@ -176,7 +180,7 @@ def _expected_counts(sequences: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray
             symbols = batch["symbols"].flatten().to_numpy()
             sizes = _window_sizes(batch["symbols"].value_lengths().to_numpy())
             bounds = offsets(sizes)
-            for run in slices(sizes, _TOKENS_PER_STEP):
+            for run in slices(sizes, _TRAINING_TOKENS):
                 part = symbols[bounds[run.start] : bounds[run.stop]]
                 counts += shared.value.expected_counts(part, sizes[run])
         rows = np.flatnonzero(counts.any(axis=1))
