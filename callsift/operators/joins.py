@@ -21,6 +21,9 @@ COMMON_KEYS = 20_000
 HOT_KEYS = 1000
 SALTS = 256
 
+# Where the hot keys cannot be counted first, every key gets a salt for so many cores.
+CORES_PER_SALT = 32
+
 KEY_RANGES = 16
 _KEY_CELLS = 4096
 
@@ -86,3 +89,19 @@ def join_skewed(
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_in_one_pass(rows: DataFrame, table: DataFrame, key: str, lot: str) -> DataFrame:
+    """Left join of ``rows``, which are read once and may be a stream, to a stored ``table``.
+
+    A table measured to be small is broadcast. Otherwise all keys are salted by ``lot``, a column of
+    hashes in ``rows``. Rows with a null key match nothing, and are spread by their whole lot.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, "left")
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    salts = F.lit(min(2 + cores // CORES_PER_SALT, SALTS)).cast("long")
+    salt = F.when(F.col(key).isNotNull(), F.pmod(lot, salts)).otherwise(F.col(lot))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [key, "_salt"], "left")
+    return joined.drop("_salt")

@@ -2,7 +2,8 @@
 
 Exploding texts into words, joining and regrouping moves the whole corpus through a shuffle for
 every list. A list that is measured to be small therefore travels with the plan as a constant, and
-each text is resolved where it was read. Larger lists take the join, with the same results.
+each text is resolved where it was read. Larger lists take the join. Both kinds accept the same
+inputs, streams included, give the same results, and store none of the texts.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from callsift.functions.arrays import each, groups
 from callsift.operators.columns import compute_once
-from callsift.operators.joins import join_skewed
+from callsift.operators.joins import join_in_one_pass
 from callsift.sources.scratch import materialize
 
 MAX_INLINE_ENTRIES = 200_000
@@ -78,7 +81,7 @@ class Lookup(ABC):
 
 
 class InlineLookup(Lookup):
-    """A small list as a constant: no shuffle, and usable on a streaming DataFrame.
+    """A small list as a constant, which needs no shuffle.
 
     Each entry is Spark's hash of the key, the key, and the value as a JSON array of one.
     """
@@ -106,25 +109,29 @@ class InlineLookup(Lookup):
 
 
 class JoinedLookup(Lookup):
-    """A list of any size. A join brings each row just the entries that its own keys need."""
+    """A list of any size. A join brings each row just the entries that its own keys need.
+
+    A row is cut into *pieces*: itself, and each of its keys. All pass through the join and then
+    meet again under the row's ticket, so the input is read only once.
+    """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.select("key", "value")
         self._column = f"_entries_{uuid.uuid4().hex}"
 
     def bind(self, rows: DataFrame, keys: Column) -> DataFrame:
-        # Generated ids are only stable once stored: a retried task could number rows differently.
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
-        wanted = numbered.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
-        needed = (
-            join_skewed(wanted, self._entries, ["key"], ["_row"])
-            .repartition("_row")
-            .groupBy("_row", self._bucket(F.col("key")).alias("bucket"))
-            .agg(_as_map("key", "value").alias("entries"))
-            .groupBy("_row")
-            .agg(_as_map("bucket", "entries").alias(self._column))
+        joined = join_in_one_pass(_pieces(rows, keys), self._entries, "key", "ticket")
+        entry = F.struct(self._bucket(F.col("key")).alias("bucket"), "key", "value")
+        is_listed = F.col("value").isNotNull()
+        pieces = joined.where(is_listed | F.col("row").isNotNull()).select(
+            "ticket", "row", F.when(is_listed, entry).alias("entry")
         )
-        return numbered.join(needed, "_row", "left").drop("_row")
+        gathered = _gather_in_stream(pieces) if rows.isStreaming else _gather(pieces)
+
+        buckets = F.transform(groups(F.col("entries"), lambda e: e["bucket"]), F.array_distinct)
+        maps = each(buckets, "b -> struct(b[0].bucket AS n, map_from_arrays(b.key, b.value) AS m)")
+        bound = compute_once(gathered, **{self._column: F.map_from_entries(maps)})
+        return bound.select("row.*", self._column)
 
     def code(self, key: Column) -> Column:
         return F.col(self._column)[self._bucket(key)][key]
@@ -142,5 +149,36 @@ def _constant(json_text: str, schema: ArrayType | str) -> Column:
     return F.from_json(F.lit(json_text), schema, {"mode": "FAILFAST"})
 
 
-def _as_map(key: str, value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+def _pieces(rows: DataFrame, keys: Column) -> DataFrame:
+    """Under each row's ``ticket``: one piece with the whole ``row``, and one per distinct ``key``.
+
+    Tickets need not be unique, as entries of other rows do no harm. Unlike generated ids they are
+    the same in a retried task, and copies of a row share theirs only within one partition.
+    """
+    row = F.struct("*")
+    ticket = F.xxhash64(F.spark_partition_id(), F.to_json(row))
+    keys = F.array_union(F.array(F.lit(None).cast("string")), F.coalesce(keys, F.array()))
+    ticketed = rows.select(ticket.alias("ticket"), row.alias("row"), keys.alias("keys"))
+    pieces = ticketed.select("ticket", "row", F.explode_outer("keys").alias("key"))
+    return pieces.withColumn("row", F.when(F.col("key").isNull(), F.col("row")))
+
+
+def _gather(pieces: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``entries`` of its ticket, which sort before it."""
+    is_row = F.col("row").isNotNull()
+    in_order = Window.partitionBy("ticket").orderBy(is_row.cast("long"))
+    entries = F.collect_set("entry").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return pieces.select("row", entries.alias("entries")).where(is_row)
+
+
+def _gather_in_stream(pieces: DataFrame) -> DataFrame:
+    """Like :func:`_gather`. On a stream, only a grouped map regroups without keeping state."""
+    names = ("row", "entry")
+
+    def as_lists(ticket: pa.Table) -> pa.Table:
+        found = [ticket[name].combine_chunks().drop_null() for name in names]
+        return pa.table([pa.ListArray.from_arrays([0, len(part)], part) for part in found], names)
+
+    lists = pieces.select([F.array(name).alias(name) for name in names]).schema
+    gathered = pieces.groupBy("ticket").applyInArrow(as_lists, lists)
+    return gathered.select(F.explode("row").alias("row"), F.col("entry").alias("entries"))

@@ -174,6 +174,27 @@ def test_small_lists_work_directly_on_a_stream(spark, tmp_path, enrich):
     assert bag(spark.read.parquet(output), "secondary_topic") == {("Lost",): 1}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_large_lists_work_on_a_stream_too_and_store_no_text(
+    spark, tmp_path, word_lists, enrich, monkeypatch, broadcast_bytes
+):
+    calls = [call(number, text) for number, text in enumerate([*WORKED_CASES, None])]
+    land(tmp_path, "call_transcripts", calls * 2)
+    source = Dataset(spark, str(tmp_path))
+    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    by_joins = Enricher.from_dataset(word_lists)
+
+    enriched = by_joins(source.stream("call_transcripts"))
+    writer = enriched.writeStream.trigger(availableNow=True).format("parquet")
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    writer.start(output, checkpointLocation=checkpoint).awaitTermination()
+    table = source.table("call_transcripts")
+    assert bag(spark.read.parquet(output)) == bag(enrich(table))
+    read = {path for path in by_joins(table).inputFiles() if "/lookup-" not in path}
+    assert read == set(table.inputFiles())
+
+
 def test_lists_too_large_to_inline_or_broadcast_give_the_same(spark, awkward_folder, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
