@@ -102,7 +102,7 @@ class Database:
                 snapshot, log, *keys = max(views, key=lambda view: int(view[0]))
                 batches = self.read(log).where(f"batch_id >= {int(snapshot)}")
                 newest = latest(batches, keys, "batch_id").where("NOT is_removed")
-                return newest.drop("batch_id", "is_removed")
+                return newest.drop("batch_id", "key_range", "is_removed")
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.changes import net_changes
-from callsift.operators.joins import within_range_of
 from callsift.plans.enrichment import CALL_COLUMNS, Enrich, results_in
 from callsift.reports.sentiment import by_topic_and_subtopic
 from callsift.sources.catalog import Database
@@ -30,10 +29,13 @@ class CurrentCalls(KeyedTable):
 
     A removed call leaves its ``last_change_seq`` behind, so that no older change can revive it.
     Feed a table either through :meth:`merge` or from one stream, as each numbers its own batches.
+    Turn ``ranged`` off if the ids are hashes, since every batch would then touch every range.
     """
 
-    def __init__(self, enrich: Enrich, database: Database, name: str = CURRENT_CALLS):
-        super().__init__(database, name, _COLUMNS, ["interaction_id"])
+    def __init__(
+        self, enrich: Enrich, database: Database, name: str = CURRENT_CALLS, ranged: bool = True
+    ):
+        super().__init__(database, name, _COLUMNS, ["interaction_id"], ranged)
         self._enrich = enrich
 
     def seed(self, calls: DataFrame) -> None:
@@ -49,8 +51,7 @@ class CurrentCalls(KeyedTable):
     def effects_of(self, changes: DataFrame) -> DataFrame:
         """The rows to upsert: changed calls enriched afresh, and a marker for each removed one."""
         copied = ("last_change_seq", "is_removed", *CALL_COLUMNS)
-        nearby = within_range_of(self.read_with_removed(), changes, "interaction_id")
-        net = net_changes(changes, nearby).select(*copied, "transcript")
+        net = net_changes(changes, self.near(changes)).select(*copied, "transcript")
         net = materialize(net, "changes")
         enriched = self._enrich(spread(net.where(~F.col("is_removed"))))
         removed = net.where("is_removed").select("interaction_id", "last_change_seq", "is_removed")
@@ -90,8 +91,7 @@ class ReportFollower(ChangeFollower):
         effects = materialize(self.calls.effects_of(batch), "effects")
         counted = ("primary_topic", "sentiment")
         new = effects.where(~F.col("is_removed")).select(*counted, F.lit(1).alias("times"))
-        replaced = within_range_of(self.calls.matching(effects), effects, "interaction_id")
-        old = replaced.select(*counted, F.lit(-1).alias("times"))
+        old = self.calls.matching(effects).select(*counted, F.lit(-1).alias("times"))
         # The report goes first: until the calls are written, a replay still finds their old rows.
         self.report.add(new.unionByName(old), batch_id, F.col("times"))
         self.calls.upsert(effects, batch_id)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.dialogue import assemble_transcripts
-from callsift.operators.joins import join_skewed, within_range_of
+from callsift.operators.joins import join_skewed
 from callsift.schemas import INPUT_TABLES
 from callsift.sources.catalog import Database
 from callsift.streaming.job import IncrementalJob
 from callsift.streaming.tables import AppendTable, KeyedTable
 
+_KEY = "conversation_id"
 _COLUMNS = (
     "conversation_id BIGINT, transcript STRING, n_turns BIGINT, n_missing BIGINT, "
     "last_landed_at TIMESTAMP"
@@ -26,16 +27,14 @@ class ChatAssembler(IncrementalJob):
     """
 
     def __init__(self, turns: DataFrame, database: Database, name: str = "chat_transcripts"):
-        self.transcripts = KeyedTable(database, name, _COLUMNS, ["conversation_id"])
-        self._turns = AppendTable(database, f"{name}_turns", INPUT_TABLES["call_turns"])
+        self.transcripts = KeyedTable(database, name, _COLUMNS, [_KEY], ranged=True)
+        self._turns = AppendTable(database, f"{name}_turns", INPUT_TABLES["call_turns"], _KEY)
         super().__init__(turns, self.transcripts.log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._turns.append(batch.sortWithinPartitions("conversation_id"), batch_id)
-        stored = self._turns.read()
-        turns = stored.where(F.col("batch_id") == batch_id)
+        self._turns.append(batch, batch_id)
+        turns = self._turns.read().where(F.col("batch_id") == batch_id)
         if len(self._turns.batch_ids()) > 1:
-            touched = turns.select("conversation_id").distinct()
-            nearby = within_range_of(stored, turns, "conversation_id")
-            turns = join_skewed(nearby, touched, ["conversation_id"], ["turn", "landed_at"])
+            touched = turns.select(_KEY).distinct()
+            turns = join_skewed(self._turns.near(turns), touched, [_KEY], ["turn", "landed_at"])
         self.transcripts.upsert(assemble_transcripts(turns), batch_id)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from callsift.operators.changes import inserts
-from callsift.operators.joins import within_range_of
 from callsift.plans.enrichment import (
     CALL_COLUMNS,
     PROCESSED_TABLE,
@@ -29,7 +28,8 @@ class IncrementalEnrichment(IncrementalJob):
 
     No call is too late. One whose translation failed is left out and not tried again.
     ``make_enricher`` is called for every batch, so each sees the taxonomy and word lists as they
-    then stand, while earlier rows stay as they are. The ``copied`` columns are carried over.
+    then stand, while earlier rows stay as they are. The ``copied`` columns are carried over, and
+    the target may be partitioned into key ranges of one of them, ``ranged_by``.
     """
 
     def __init__(
@@ -39,8 +39,9 @@ class IncrementalEnrichment(IncrementalJob):
         database: Database,
         table: str = INCREMENTAL_TABLE,
         copied: Sequence[str] = CALL_COLUMNS,
+        ranged_by: str | None = None,
     ):
-        self.target = AppendTable(database, table, incremental_columns(source, copied))
+        self.target = AppendTable(database, table, incremental_columns(source, copied), ranged_by)
         self._make_enricher = make_enricher
         self._database = database
         self._copied = copied
@@ -89,10 +90,10 @@ class InsertEnrichment(IncrementalEnrichment):
         database: Database,
         table: str = INCREMENTAL_TABLE,
     ):
-        super().__init__(changes, make_enricher, database, table, ("change_seq", *CALL_COLUMNS))
+        copied = ("change_seq", *CALL_COLUMNS)
+        super().__init__(changes, make_enricher, database, table, copied, ranged_by="change_seq")
 
     def new_calls(self, batch: DataFrame) -> DataFrame:
         # The target itself remembers what was written, so no streaming state has to grow.
-        written = within_range_of(self.target.read(), batch, "change_seq")
-        fresh = inserts(batch).join(written, "change_seq", "left_anti")
+        fresh = inserts(batch).join(self.target.near(batch), "change_seq", "left_anti")
         return fresh.dropDuplicates(["change_seq"])

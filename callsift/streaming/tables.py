@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators.joins import within_range_of
 from callsift.sources.catalog import Database, location
 from callsift.sources.folders import Folder
 from callsift.sources.scratch import materialize
@@ -15,49 +16,101 @@ from callsift.sources.scratch import materialize
 # The id under which a table's starting contents are stored, ahead of the stream's first batch.
 STARTING_BATCH = -1
 
-# A keyed table is written out in full once in this many batches. Stored tables depend on the value.
+# A key range is written out in full at most once in this many batches.
+# Stored tables depend on this value and on the two below.
 BATCHES_PER_SNAPSHOT = 32
 
+# Keys share a range if they agree in their leading bits, or in all but their trailing ones.
+LEADING_BITS = 10
+TRAILING_BITS = 20
+
+# A table that is not partitioned by key counts as this one range.
+_ONLY_RANGE = 0
+
+
+def key_range(key: str) -> Column:
+    """The first key of the range that holds an integer key. Null counts as zero.
+
+    Ranges widen as keys grow, so their number stays bounded without a look at the data.
+    """
+    value = f"coalesce(bigint({key}), 0L)"
+    n_bits = f"length(bin({value} ^ shiftright({value}, 63)))"
+    cleared = f"greatest({TRAILING_BITS}, {n_bits} - {LEADING_BITS})"
+    return F.expr(f"shiftleft(shiftright({value}, {cleared}), {cleared})")
+
 
 class AppendTable:
-    """An append-only Parquet table with one partition per ``batch_id``.
+    """An append-only Parquet table, partitioned by ``batch_id``.
+
+    A table that is ``ranged_by`` an integer column is also partitioned by its :func:`key_range`.
+    That suits ids that rise with time; hashed ids would only scatter into many small files.
 
     The checkpoint of the stream that feeds it lies inside its folder. Batch ids restart with a new
     checkpoint, so the two must never be parted.
     """
 
-    def __init__(self, database: Database, name: str, columns: str):
+    def __init__(self, database: Database, name: str, columns: str, ranged_by: str | None = None):
         self._spark = database.spark
-        self._name = database.qualify(name)
+        self.name = database.qualify(name)
         self.folder = database.folder_of(name).create()
+        self.ranged_by = ranged_by
         self._checkpoint = self.folder / "_checkpoint"
+        levels = "batch_id BIGINT, key_range BIGINT" if ranged_by else "batch_id BIGINT"
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} ({columns}, batch_id BIGINT) "
-            f"USING parquet PARTITIONED BY (batch_id) {location(self.folder.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
+            f"USING parquet PARTITIONED BY ({levels}) {location(self.folder.path)}"
         )
-        if self.batch_ids():
-            self._spark.catalog.recoverPartitions(self._name)
-        self._schema = self.read().drop("batch_id").schema
+        if stored := self.batch_ids():
+            if bool(self._ranges_in(stored[-1])) != bool(ranged_by):
+                raise ValueError(f"{self.name} was stored with other partitions; use a new table")
+            self._spark.catalog.recoverPartitions(self.name)
+        self.schema = self.read().drop("batch_id").schema
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
-        parts = (name.partition("=") for name in self.folder.names())
-        return sorted(int(value) for key, _, value in parts if key == "batch_id")
+        return _partition_values(self.folder, "batch_id")
+
+    def partitions(self) -> dict[tuple[int, int], Folder]:
+        """The folder of each stored batch id and key range, oldest first."""
+        if not self.ranged_by:
+            return {(n, _ONLY_RANGE): self.folder / f"batch_id={n}" for n in self.batch_ids()}
+        found = {
+            tuple(int(level.partition("=")[2]) for level in path.split("/")): self.folder / path
+            for (path,) in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        }
+        return dict(sorted(found.items()))
+
+    def ranges_of(self, rows: DataFrame) -> set[int]:
+        """The key ranges that appending ``rows`` would write to."""
+        if not self.ranged_by:
+            return {_ONLY_RANGE}
+        return {first for (first,) in rows.select(key_range(self.ranged_by)).distinct().collect()}
+
+    def is_within(self, ranges: Collection[int]) -> str:
+        """The SQL condition that prunes the partitions of all other key ranges."""
+        if not ranges:
+            return "false"
+        return f"key_range IN ({', '.join(f'{n}L' for n in ranges)})" if self.ranged_by else "true"
 
     def checkpoint(self) -> Folder:
         """The checkpoint folder for the one stream that feeds this table."""
         if not self._checkpoint.exists() and max(self.batch_ids(), default=STARTING_BATCH) >= 0:
-            raise ValueError(f"{self._name} holds batches that a new stream would take for its own")
+            raise ValueError(f"{self.name} holds batches that a new stream would take for its own")
         return self._checkpoint
 
     def next_batch_id(self) -> int:
         """The id for a batch that comes from no stream."""
         if self._checkpoint.exists():
-            raise ValueError(f"{self._name} is fed by a stream, which numbers its batches")
+            raise ValueError(f"{self.name} is fed by a stream, which numbers its batches")
         return max(self.batch_ids(), default=STARTING_BATCH) + 1
 
     def read(self) -> DataFrame:
-        return self._spark.table(self._name)
+        return self._spark.table(self.name).drop("key_range")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The part of a ranged table that can join ``rows``. No file of another range is opened."""
+        touched = self._spark.table(self.name).where(self.is_within(self.ranges_of(rows)))
+        return within_range_of(touched.drop("key_range"), rows, self.ranged_by)
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch is stored. If a stop came just after storing it, this also lists it."""
@@ -72,16 +125,26 @@ class AppendTable:
             return
         defaults = {
             field.name: F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL"))
-            for field in self._schema
+            for field in self.schema
             if field.name not in rows.columns
         }
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        self.folder.publish(f"batch_id={batch_id}", rows.withColumns(defaults).select(*typed))
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows = rows.withColumns(defaults).select(*typed)
+        if self.ranged_by:
+            rows = rows.withColumn("key_range", key_range(self.ranged_by))
+            rows = rows.sortWithinPartitions("key_range", self.ranged_by)
+        self.folder.publish(f"batch_id={batch_id}", rows, "key_range" if self.ranged_by else None)
         self._list(batch_id)
 
+    def _ranges_in(self, batch_id: int) -> list[int]:
+        return _partition_values(self.folder / f"batch_id={batch_id}", "key_range")
+
     def _list(self, batch_id: int) -> None:
-        partition = f"PARTITION (batch_id = {batch_id})"
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partition}")
+        specs = [f"batch_id = {batch_id}"]
+        if self.ranged_by:
+            specs = [f"{specs[0]}, key_range = '{n}'" for n in self._ranges_in(batch_id)]
+        if listed := " ".join(f"PARTITION ({spec})" for spec in specs):
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
 
 
 class KeyedTable:
@@ -90,14 +153,19 @@ class KeyedTable:
     Parquet cannot be edited in place, and rewriting everything for each batch would cost far more
     than the batch. So batches are appended to ``<name>_log``, and the view lays the newest row of
     each changed key over the last full snapshot.
+
+    A ``ranged`` table is partitioned by its first key, and each range has snapshots of its own. A
+    batch then neither reads nor rewrites the ranges in which it has no key.
     """
 
-    def __init__(self, database: Database, name: str, columns: str, keys: Sequence[str]):
+    def __init__(
+        self, database: Database, name: str, columns: str, keys: Sequence[str], ranged: bool = False
+    ):
         self._spark = database.spark
         self._view = database.qualify(name)
-        self._log_name = database.qualify(f"{name}_log")
-        self.log = AppendTable(database, f"{name}_log", f"{columns}, is_removed BOOLEAN")
         self.keys = list(keys)
+        logged = f"{columns}, is_removed BOOLEAN"
+        self.log = AppendTable(database, f"{name}_log", logged, keys[0] if ranged else None)
         self._remember_view = partial(database.remember_view, name, f"{name}_log", self.keys)
         self._define_view()
 
@@ -108,9 +176,16 @@ class KeyedTable:
         """The newest row of every key ever written, with the flag ``is_removed``."""
         return self._spark.sql(self._newest_rows())
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """A part of :meth:`read_with_removed` that holds at least the keys of ``rows``."""
+        if not self.log.ranged_by:
+            return self.read_with_removed()
+        return within_range_of(self._in_ranges(self.log.ranges_of(rows)), rows, self.log.ranged_by)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``rows``."""
-        return self._by_keys(self.read(), rows, "left_semi")
+        present = self.near(rows).where("NOT is_removed").drop("is_removed")
+        return self._by_keys(present, rows, "left_semi")
 
     def added_up(self, increments: DataFrame) -> DataFrame:
         """The new totals of the keys in ``increments``, whose other columns are all counters."""
@@ -133,40 +208,51 @@ class KeyedTable:
             return
         if "is_removed" not in rows.columns:
             rows = rows.withColumn("is_removed", F.lit(False))
-        snapshot = self._snapshot_id()
-        starts_period = snapshot is None or _period(batch_id) > _period(snapshot)
-        if starts_period and snapshot is not None:
+        snapshots = self._snapshots()
+        if aged := {first for first, n in snapshots.items() if _period(n) < _period(batch_id)}:
             rows = materialize(rows, "batch")
-            untouched = self._by_keys(self.read_with_removed(), rows, "left_anti")
-            rows = untouched.unionByName(rows, allowMissingColumns=True)
-        self.log.append(rows.sortWithinPartitions(self.keys), batch_id)
-        if starts_period:
+            rewritten = self._in_ranges(aged & self.log.ranges_of(rows))
+            unchanged = self._by_keys(rewritten, rows, "left_anti")
+            rows = unchanged.unionByName(rows, allowMissingColumns=True)
+        self.log.append(rows, batch_id)
+        if self._snapshots() != snapshots:
             self._define_view()
 
     def superseded(self) -> list[Folder]:
-        """The folders of the batches before the last snapshot, which nothing reads any more."""
-        snapshot = self._snapshot_id()
-        return [self.log.folder / f"batch_id={n}" for n in self.log.batch_ids() if n < snapshot]
+        """The folders from before the last snapshot of their range, which are no longer needed."""
+        snapshots, partitions = self._snapshots(), self.log.partitions()
+        return [folder for (n, first), folder in partitions.items() if n < snapshots[first]]
 
     def _by_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         wanted = rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
         return stored.join(wanted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], how)
 
-    def _snapshot_id(self) -> int | None:
-        stored = self.log.batch_ids()
-        return next((n for n in stored if _period(n) == _period(stored[-1])), None)
-
-    def _newest_rows(self) -> str:
-        snapshot = self._snapshot_id()
-        snapshot = STARTING_BATCH if snapshot is None else snapshot
-        later = f"SELECT * FROM {self._log_name} WHERE batch_id > {snapshot}"
+    def _in_ranges(self, ranges: Collection[int]) -> DataFrame:
+        return self._spark.sql(self._newest_rows(self.log.is_within(ranges)))
+
+    def _snapshots(self) -> dict[int, int]:
+        """For each key range, the batch that last wrote all of it: its first in a period."""
+        found: dict[int, int] = {}
+        for batch_id, first in self.log.partitions():
+            if first not in found or _period(batch_id) > _period(found[first]):
+                found[first] = batch_id
+        return found
+
+    def _newest_rows(self, condition: str = "true") -> str:
+        snapshots = self._snapshots()
+        snapshot = snapshots.get(_ONLY_RANGE, STARTING_BATCH)
+        if self.log.ranged_by and snapshots:
+            pairs = ", ".join(f"{first}L, {batch_id}" for first, batch_id in snapshots.items())
+            snapshot = f"coalesce(try_element_at(map({pairs}), key_range), {STARTING_BATCH})"
+        log = f"SELECT * FROM {self.log.name} WHERE {condition}"
+        later = f"{log} AND batch_id > {snapshot}"
+        columns = ", ".join(self.log.schema.names)
         return f"""
-            SELECT * EXCEPT (batch_id)
-            FROM {self._log_name} AS stored LEFT ANTI JOIN ({later}) AS changed
+            SELECT {columns}
+            FROM ({log} AND batch_id = {snapshot}) AS stored LEFT ANTI JOIN ({later}) AS changed
                 ON {" AND ".join(f"stored.{key} <=> changed.{key}" for key in self.keys)}
-            WHERE batch_id = {snapshot}
             UNION ALL
-            SELECT * EXCEPT (batch_id, age)
+            SELECT {columns}
             FROM (
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join(self.keys)} ORDER BY batch_id DESC) AS age
@@ -175,13 +261,18 @@ class KeyedTable:
         """
 
     def _define_view(self) -> None:
-        if (snapshot := self._snapshot_id()) is not None:
-            self._remember_view(snapshot)
+        if snapshots := self._snapshots():
+            self._remember_view(min(snapshots.values()))
         self._spark.sql(
             f"CREATE OR REPLACE VIEW {self._view} AS "
             f"SELECT * EXCEPT (is_removed) FROM ({self._newest_rows()}) WHERE NOT is_removed"
         )
 
 
+def _partition_values(folder: Folder, column: str) -> list[int]:
+    parts = (name.partition("=") for name in folder.names())
+    return sorted(int(value) for key, _, value in parts if key == column)
+
+
 def _period(batch_id: int) -> int:
     return (batch_id - STARTING_BATCH) // BATCHES_PER_SNAPSHOT

@@ -124,6 +124,50 @@ def test_a_keyed_table_acts_like_a_dict_across_snapshots(frame, database, monkey
     assert [folder.path[-1] for folder in again.superseded()] == ["0", "1", "3", "4"]
 
 
+def test_key_ranges_hold_their_keys_and_widen_with_them(frame):
+    firsts = {
+        None: 0,
+        2**20 - 1: 0,
+        2**20: 2**20,
+        -1: -(2**20),
+        2**40 + 2**31 - 1: 2**40,
+        2**40 + 2**31: 2**40 + 2**31,
+        2**63 - 1: 2**63 - 2**53,
+        -(2**63): -(2**63),
+    }
+    keys = frame("id BIGINT", [(key,) for key in firsts])
+    assert by_key(keys, "id", tables.key_range("id")) == firsts
+
+
+def test_each_range_of_a_keyed_table_has_its_own_snapshots(frame, database, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 3)
+    low, high = -(2**63), 2**40
+    batches = {
+        -1: {},
+        0: {low: 1, high: 2, high + 1: 3, None: 4},
+        1: {low: 5, 7: 6},
+        3: {high: None},
+        4: {7: 7, high + 2: 8},
+        5: {},
+        8: {None: None},
+    }
+    table = KeyedTable(database, "state", "key BIGINT, n INT", ["key"], ranged=True)
+    expected = {}
+    for batch_id, changes in batches.items():
+        rows = [(key, n, n is None) for key, n in changes.items()]
+        table.upsert(frame("key BIGINT, n INT, is_removed BOOLEAN", rows), batch_id)
+        expected = {key: n for key, n in (expected | changes).items() if n is not None}
+        assert by_key(table.read(), "key", "n") == expected
+    assert bag(reopened(database).read("state")) == bag(table.read())
+    again = KeyedTable(reopened(database), "state", "key BIGINT, n INT", ["key"], ranged=True)
+    assert by_key(again.read(), "key", "n") == expected
+    assert [folder.path.split("batch_id=")[1] for folder in again.superseded()] == [
+        "-1/key_range=-1", "0/key_range=0", f"0/key_range={high}", "1/key_range=0", "4/key_range=0"
+    ]
+    with pytest.raises(ValueError, match="other partitions"):
+        KeyedTable(database, "state", "key BIGINT, n INT", ["key"])
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     kept = scratch.materialize(spark.range(3), "kept")

@@ -2,6 +2,9 @@
 
 import datetime as dt
 import random
+from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +13,7 @@ from callsift.operators.dialogue import assemble_transcripts
 from callsift.plans.enrichment import PROCESSED_TABLE, Enricher
 from callsift.schemas import INPUT_TABLES
 from callsift.sources.dataset import Dataset
+from callsift.streaming import tables
 from callsift.streaming.changes import CurrentCalls, ReportFollower
 from callsift.streaming.chats import ChatAssembler
 from callsift.streaming.dashboards import NegativeAlerts, RunLedger, TopicDashboard
@@ -22,6 +26,10 @@ GOOD_PARCEL = "the parcel is good"
 BAD_PARCEL = "the parcel is bad"
 BAD_INVOICE = "the invoice is bad"
 
+# Each id starts a key range of its own. A batch then brings one late id and one new id.
+HISTORY = [number << tables.TRAILING_BITS for number in range(1, 13)]
+LATE, NEW = HISTORY[1], 2 * HISTORY[-1]
+
 
 def stop(*_):
     raise RuntimeError("forced stop")
@@ -32,6 +40,32 @@ def source(spark, tmp_path):
     return Dataset(spark, str(tmp_path))
 
 
+@pytest.fixture
+def other_ranges_unreadable(database, monkeypatch):
+    """A block in which a snapshot is due, and only the late and the new range may be used."""
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 1)
+    home = Path(urlparse(database.folder.path).path)
+
+    def other_files():
+        touched = (f"key_range={LATE}", f"key_range={NEW}")
+        files = home.glob("*/batch_id=*/key_range=*/*.parquet")
+        return {file for file in files if file.parent.name not in touched}
+
+    @contextmanager
+    def block():
+        contents = {file: file.read_bytes() for file in other_files()}
+        assert len(contents) >= len(HISTORY) - 1
+        # The files are corrupted on purpose, so that any read of them fails.
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+        assert other_files() == contents.keys()
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+    return block
+
+
 def test_runs_report_their_status_and_resume_without_doubling(source, enrich, database):
     prepared = []
 
@@ -225,3 +259,43 @@ def test_chats_do_not_depend_on_how_their_turns_arrive(source, frame, database):
     job.run_once().or_raise()
     at_once = assemble_transcripts(frame(INPUT_TABLES[TURNS], turns))
     assert bag(job.transcripts.read()) == bag(at_once)
+
+
+def test_changes_cost_only_their_ranges(source, frame, enrich, database, other_ranges_unreadable):
+    calls = CurrentCalls(enrich, database)
+    calls.seed(frame(INPUT_TABLES[CALLS], [call(key, GOOD_PARCEL) for key in [*HISTORY, LATE + 1]]))
+    feed = [change(1, LATE, "UPDATE", BAD_INVOICE), change(2, NEW, "INSERT", BAD_INVOICE)]
+    land(source.folder, CHANGES, feed)
+    job = ReportFollower(source.stream(CHANGES), calls, database)
+    with other_ranges_unreadable():
+        job.run_once().or_raise()
+    expected = dict.fromkeys([*HISTORY, LATE + 1], 0.5) | {LATE: -0.5, NEW: -0.5}
+    assert by_key(calls.read(), "interaction_id", "sentiment") == expected
+    report = by_key(job.report.read(), "primary_topic", "n_calls")
+    assert report == {"Shipping": len(HISTORY), "Billing": 2}
+
+
+def test_inserts_cost_only_their_ranges(source, enrich, database, other_ranges_unreadable):
+    land(source.folder, CHANGES, [change(seq, 1, "INSERT", GOOD_PARCEL) for seq in HISTORY])
+    job = InsertEnrichment(source.stream(CHANGES), lambda: enrich, database)
+    job.run_once().or_raise()
+    land(source.folder, CHANGES, [change(seq, 1, "INSERT", GOOD_PARCEL) for seq in (LATE, NEW)])
+    with other_ranges_unreadable():
+        job.run_once().or_raise()
+    expected = dict.fromkeys(HISTORY, 0) | {NEW: 1}
+    assert by_key(job.target.read(), "change_seq", "batch_id") == expected
+
+
+def test_turns_cost_only_their_ranges(source, database, other_ranges_unreadable):
+    def turns(keys, turn):
+        said = {"turn": turn, "speaker": "Agent", "utterance": "Hello", "landed_at": NOON}
+        return [{"conversation_id": key, **said} for key in keys]
+
+    land(source.folder, TURNS, turns(HISTORY, 1))
+    job = ChatAssembler(source.stream(TURNS), database)
+    job.run_once().or_raise()
+    land(source.folder, TURNS, turns([LATE, NEW], 2))
+    with other_ranges_unreadable():
+        job.run_once().or_raise()
+    expected = dict.fromkeys([*HISTORY, NEW], 1) | {LATE: 2}
+    assert by_key(job.transcripts.read(), "conversation_id", "n_turns") == expected
