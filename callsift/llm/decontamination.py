@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.batches import as_lists, as_struct, offsets, per_text, share, whole_text
+from callsift.llm.sieve import sift
 from callsift.llm.words import Words, window_hashes
 from callsift.operators.columns import compute_once
 from callsift.sources.scratch import materialize
@@ -80,10 +81,15 @@ def drop_contaminated(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`find_contamination` finds clean, with all their columns."""
+    """The rows that :func:`find_contamination` finds clean, with all their columns.
+
+    Rows that surely stay are passed on where they were read.
+    """
     found = _overlaps(docs, benchmark, overlap, key, text).select("document")
-    rows = docs.select(F.struct("*").alias("row"), _identity(key, text).alias("document"))
-    return rows.join(found.hint("shuffle_hash"), "document", "left_anti").select("row.*")
+    clean, doubtful = sift(docs, _identity(key, text), found)
+    rows = doubtful.select(F.struct("*").alias("row"), _identity(key, text).alias("document"))
+    cleared = rows.join(found.hint("shuffle_hash"), "document", "left_anti")
+    return clean.union(cleared.select("row.*"))
 
 
 def _identity(key: str, text: str) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from callsift.llm.batches import as_lists, as_struct, per_text, share, text_slices, whole_text
 from callsift.llm.components import smallest_reachable
 from callsift.llm.minhash import CirculantMinHash, band_keys, shingle_sets
+from callsift.llm.sieve import sift
 from callsift.sources.scratch import materialize
 
 # Each document counts as this many shingles more, which bounds the documents in a block too.
@@ -99,13 +100,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns.
 
-    Of rows equal in key and text, one stays. Rows with a null key all stay.
+    Of rows equal in key and text, one stays. Rows with a null key all stay. Rows that surely stay
+    are passed on where they were read.
     """
-    found = find_near_duplicates(docs, similarity, key, text)
-    dropped = materialize(found.where(~F.col("kept")).select(key), "dropped")
-    keyed = docs.where(F.col(key).isNotNull())
-    kept = keyed.join(dropped.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key, text])
-    return docs.where(F.col(key).isNull()).unionByName(kept)
+    found = find_near_duplicates(docs, similarity, key, text).dropna(subset=key)
+    verdicts = materialize(found.select(F.col(key).alias("node"), "kept"), "verdicts")
+    counted = verdicts.groupBy("node", "kept").count()
+    affected = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)), "affected")
+    dropped = affected.where(~F.col("kept")).select(F.col("node").alias(key))
+    unaffected, doubtful = sift(docs, F.col(key).cast("long"), affected.select("node"))
+    kept = doubtful.join(dropped.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key, text])
+    return unaffected.unionByName(kept)
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
