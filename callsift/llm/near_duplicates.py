@@ -63,6 +63,7 @@ def find_near_duplicates(
     ``component_id`` is the smallest key that chains of links reach, and that document is ``kept``.
     A null, empty or blank text has no shingles and no links. Texts of any length are read whole.
     Rows that share a key are each returned, as one document with the links of all of them. A row
+    may repeat any number of times, but the different texts of one key must fit into one task. A row
     with a null key is linked with nothing, has a null component and is kept. Other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -77,7 +78,8 @@ def find_near_duplicates(
     copies = linkable.join(firsts, "fingerprint").select("node", "other")
 
     members = _candidate_groups(originals, similarity)
-    texts = materialize(texts.join(members.hint("shuffle_hash"), "node", "left_semi"), "candidates")
+    candidates = texts.join(members.hint("shuffle_hash"), "node", "left_semi")
+    texts = materialize(candidates.distinct(), "candidates")
     components = smallest_reachable(copies.union(_links(_blocks(members), texts, similarity)))
     dealt = members.where(F.col("n_blocks") > 1)
     if not dealt.isEmpty():
@@ -188,7 +190,8 @@ def _block_pairs(members: DataFrame, components: DataFrame, similarity: Similari
 def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share too few shingles with all others together to be linked with one.
 
-    Without this, documents that have only a passage in common would all have to be compared.
+    Without this, documents that have only a passage in common would all have to be compared. A key
+    with several texts is never among them, as its count says nothing about any one of its texts.
     """
     nodes = materialize(members.groupBy("node").agg(F.max("n_shingles").alias("n")), "crowd")
     shards = math.ceil(nodes.agg(F.sum("n")).first()[0] / similarity.block_weight)
@@ -222,7 +225,9 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .applyInArrow(count_own, "node bigint, own bigint")
     )
     totals = own.groupBy("node").agg(F.sum("own").alias("own")).join(nodes, "node")
-    return totals.where(100 * F.col("own") > (100 - similarity.percent) * F.col("n")).select("node")
+    apart = totals.where(100 * F.col("own") > (100 - similarity.percent) * F.col("n"))
+    several_texts = texts.groupBy("node").count().where(F.col("count") > 1)
+    return apart.join(several_texts.hint("shuffle_hash"), "node", "left_anti").select("node")
 
 
 def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

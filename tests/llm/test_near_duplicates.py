@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from callsift.llm import near_duplicates, queries
 from callsift.llm.minhash import CirculantMinHash, shingle_sets
@@ -116,3 +117,25 @@ def test_one_row_of_each_group_stays_with_its_columns(frame):
 
 def test_empty_table(spark, empty_corpus):
     assert queries.near_duplicates(spark, empty_corpus).collect() == []
+
+
+def test_a_much_repeated_row_is_compared_once(frame):
+    words, repeats = made_up_words(21, 0), 150_000
+    docs = frame(DOCS, [(1, " ".join(words)), (2, " ".join(words[:-1]))])
+    copies = F.sequence(F.lit(1), F.when(F.col("doc_id") == 1, repeats).otherwise(1))
+    found = find_near_duplicates(docs.withColumn("copy", F.explode(copies)))
+    counted = found.groupBy("doc_id", "component_id").count()
+    assert sorted(counted.collect()) == [(1, 1, repeats), (2, 1, 1)]
+
+
+def test_a_second_text_under_a_key_hides_no_link_between_blocks(frame):
+    rows, expected = [], set()
+    for first in range(0, 36, 3):
+        # The longest text leads the group of the two others, but is too long to be linked to them.
+        words = made_up_words(140, first)
+        rows += [(first + n, " ".join(words[:size])) for n, size in enumerate([140, 100, 101])]
+        rows.append((first + 1, " ".join(made_up_words(100, first + 1))))
+        expected |= {(first, first), (first + 1, first + 1), (first + 2, first + 1)}
+    few_buckets = Similarity(bands=2, rows=1, block_weight=1000)
+    found = find_near_duplicates(frame(DOCS, rows), few_buckets)
+    assert set(found.select("doc_id", "component_id").collect()) == expected
