@@ -13,20 +13,18 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import WORD
 from callsift.models.chat import LABEL_INSTRUCTION, SENTIMENT_INSTRUCTION, chat_client
 from callsift.models.client import Model, Request, completion_reply, one_at_a_time
-from callsift.operators.joins import is_small
 from callsift.operators.scoring import distinct_cues
 from callsift.operators.sentiment import NEGATORS, distinct_weights
 from callsift.operators.taxonomy import FALLBACK_LABEL
 from callsift.operators.translation import distinct_translations
 from callsift.session import side_by_side
 from callsift.sources.dataset import Dataset
+from callsift.sources.mappings import Lookup, lookup_in
 
 FAULT_CYCLE = 50
 LONGEST_WORD = 40
@@ -62,15 +60,14 @@ def longest_words_model(input_limit: int, n_words: int = 8) -> Model:
 
 def key_phrase_model(data: Dataset, n_phrases: int = 8) -> Model:
     """Replies to any instruction with a numbered list of the commonest pairs of content words."""
-    stop_words = _share(data.table("stop_words").dropna().select(F.lower("term"), F.lit(True)))
+    is_ignored = lookup_in(data.table("stop_words").dropna().select(F.lower("term"), F.lit(True)))
 
     def answer(model: str, request: Request) -> str:
-        ignored = stop_words.value
         counts = Counter(
             f"{first} {second}"
             for clause in regex.findall(r"[\p{L} ]+", request.text.lower())
             for first, second in pairwise(clause.split())
-            if first not in ignored and second not in ignored
+            if not is_ignored(first) and not is_ignored(second)
         )
         best = sorted(counts, key=lambda phrase: (-counts[phrase], phrase))[:n_phrases]
         return completion_reply("\n".join(f"{n}. {phrase}" for n, phrase in enumerate(best, 1)))
@@ -108,9 +105,9 @@ def _word_list_answers(data: Dataset, faulty: bool) -> Callable[[str, Request],
     weights = F.map_from_entries(F.collect_list(F.struct("label", "weight")))
     glossary, lexicon, terms = side_by_side(
         data.spark,
-        lambda: _share(distinct_translations(data.table("glossary"))),
-        lambda: _share(distinct_weights(data.table("sentiment_lexicon"))),
-        lambda: _share(cues.groupBy("term").agg(weights.alias("weights"))),
+        lambda: lookup_in(distinct_translations(data.table("glossary"))),
+        lambda: lookup_in(distinct_weights(data.table("sentiment_lexicon"))),
+        lambda: lookup_in(cues.groupBy("term").agg(weights.alias("weights"))),
     )
 
     def answer(model: str, request: Request) -> str:
@@ -118,11 +115,11 @@ def _word_list_answers(data: Dataset, faulty: bool) -> Callable[[str, Request],
         if request.task == "complete":
             if fault == 0:
                 raise RuntimeError("refused")
-            return completion_reply(_translate(request.text, glossary.value))
+            return completion_reply(_translate(request.text, glossary))
         if request.task == "sentiment":
-            return "7" if fault == 1 else _score(request.text, lexicon.value)
+            return "7" if fault == 1 else _score(request.text, lexicon)
         invented = "not " + " nor ".join(request.labels)
-        return json.dumps({"label": invented if fault == 2 else _classify(request, terms.value)})
+        return json.dumps({"label": invented if fault == 2 else _classify(request, terms)})
 
     return answer
 
@@ -131,34 +128,32 @@ def _offline(name: str, answer: Callable[[str, Request], str]) -> Model:
     return Model(lambda: one_at_a_time(answer), name, backoff_seconds=0)
 
 
-def _share(pairs: DataFrame) -> Broadcast:
-    if not is_small(pairs):
-        raise ValueError("this word list is too large for a stand-in; use an Enricher instead")
-    return pairs.sparkSession.sparkContext.broadcast(dict(pairs.collect()))
-
-
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _translate(text: str, glossary: dict[str, str]) -> str:
-    return _WORD.sub(lambda word: glossary.get(word[0].lower(), word[0]), text)
+def _translate(text: str, glossary: Lookup) -> str:
+    def translate(word: regex.Match) -> str:
+        english = glossary(word[0].lower())
+        return word[0] if english is None else english
+
+    return _WORD.sub(translate, text)
 
 
-def _score(text: str, lexicon: dict[str, int]) -> str:
+def _score(text: str, lexicon: Lookup) -> str:
     weights = [
-        -lexicon[word] if before in NEGATORS else lexicon[word]
+        -weight if before in NEGATORS else weight
         for before, word in pairwise(["", *_words(text)])
-        if word in lexicon
+        if (weight := lexicon(word)) is not None
     ]
     score = Decimal(sum(weights)) / (sum(map(abs, weights)) + 1)
     return str(score.quantize(Decimal("0.0001"), ROUND_HALF_UP))
 
 
-def _classify(request: Request, terms: dict[str, dict[str, int]]) -> str | None:
+def _classify(request: Request, terms: Lookup) -> str | None:
     scores: Counter[str] = Counter()
-    for word in filter(terms.__contains__, _words(request.text)):
-        scores.update(terms[word])
+    for weights in filter(None, map(terms, _words(request.text))):
+        scores.update(weights)
     matched = [name for name in request.labels if name != FALLBACK_LABEL and name.lower() in scores]
     fallback = FALLBACK_LABEL if FALLBACK_LABEL in request.labels else None
     return min(matched, key=lambda name: (-scores[name.lower()], name), default=fallback)

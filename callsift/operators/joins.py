@@ -28,10 +28,14 @@ KEY_RANGES = 16
 _KEY_CELLS = 4096
 
 
+def json_bytes(table: DataFrame) -> int:
+    """The size of a table, written out as JSON."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def is_small(table: DataFrame) -> bool:
-    """Measure a table, written out as JSON, against the broadcast limit."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure a table against the broadcast limit."""
+    return json_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def within_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

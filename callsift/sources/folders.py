@@ -33,6 +33,11 @@ class Folder:
         files, path = self.hadoop()
         return files.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """Like :meth:`absolute`, but percent-encoded, as libraries outside Hadoop expect."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self.hadoop()
         return files.exists(path)
