@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +12,12 @@ from callsift.llm.batches import offsets
 # Every symbol keeps this share of its overall frequency in every state.
 _BACKGROUND = 0.02
 
+# Beliefs are rescaled after this many steps, or sooner if they could shrink by this many digits.
+_UNSCALED_STEPS, _UNSCALED_DIGITS = 32, 200
+
+# So many beliefs are added to the counts at a time, which keeps the work in the processor's cache.
+_BELIEFS_AT_ONCE = 2**12
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -49,45 +54,73 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        longest_first, steps = _by_time(symbols, sizes)
-        totals = np.zeros(len(sizes))
-        for _, scale in self._forward(steps):
-            totals[: len(scale)] += np.log10(scale)
+        longest_first = np.argsort(-sizes, kind="stable")
+        starts, running = offsets(sizes)[longest_first], _running(sizes)
+        beliefs, ones = np.tile(self.start, (len(sizes), 1)), np.ones(len(self.start))
+        totals, period = np.zeros(len(sizes)), self._scaling_period()
+        for time in range(0, len(running), period):
+            counts = running[time : time + period]
+            places = np.arange(time, time + len(counts))[:, None] + starts[: counts[0]]
+            # Transitions keep a belief's sum, so the one after a last symbol does no harm.
+            for n, step in zip(counts, symbols.take(places, mode="clip").astype(np.intp)):
+                belief, joint = beliefs[:n], self.emission.take(step[:n], axis=0)
+                joint *= belief
+                joint.dot(self.transition, out=belief)
+            scale = beliefs[: counts[0]].dot(ones)
+            beliefs[: counts[0]] /= scale[:, None]
+            totals[: counts[0]] += np.log10(scale)
         return totals[np.argsort(longest_first)]
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One column per state: a row of starts, a row per previous state, and a row per symbol."""
-        _, steps = _by_time(symbols, sizes)
-        beliefs = [belief for belief, _ in self._forward(steps)]
-        moves = np.zeros_like(self.transition)
-        # Going backwards, each belief is revised by how far hindsight moved the one after it.
-        for later, belief in pairwise(reversed(beliefs)):
-            going_on = belief[:, : later.shape[1]]
-            surprise = later / (self.transition.T @ going_on)
-            moves += going_on @ surprise.T
-            going_on *= self.transition @ surprise
-        seen = np.concatenate(steps, dtype=np.intp)
-        emitted = [np.bincount(seen, np.concatenate(s), len(self.emission)) for s in zip(*beliefs)]
-        return np.vstack([beliefs[0].sum(axis=1), moves * self.transition, np.transpose(emitted)])
-
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per step: each sequence's states given its prefix, and how likely its last symbol was."""
-        expected, ones = self.start[:, None], np.ones(len(self.start))
-        for symbols in steps:
-            emitted = self.emission.take(symbols, axis=0).T
-            belief = np.multiply(expected[:, : len(symbols)], emitted, order="C")
-            scale = ones @ belief
-            belief /= scale
-            expected = self.transition.T @ belief
-            yield belief, scale
-
-
-def _by_time(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sequences from longest to shortest, and for each time their symbols in that order.
-
-    Those that go on after a step are thus always its first ones.
-    """
-    longest_first = np.argsort(-sizes, kind="stable")
-    starts = offsets(sizes)[longest_first]
-    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-    return longest_first, [symbols[time:][starts[:n]] for time, n in enumerate(running.tolist())]
+        starts, running = offsets(sizes)[np.argsort(-sizes, kind="stable")], _running(sizes)
+        by_time = [symbols[time:].take(starts[:n]) for time, n in enumerate(running)]
+        seen = np.concatenate(by_time, dtype=np.intp)
+        beliefs = self.emission.astype(float, copy=False).take(seen, axis=0)
+        steps = [beliefs[start:end] for start, end in pairwise(offsets(running).tolist())]
+        self._forward(steps)
+        moves, backwards = np.zeros_like(self.transition), self.transition.T.copy()
+        # Going backwards, each belief is revised by how far hindsight moved the one after it. That
+        # also gives it the same sum as that one, whatever its scale was.
+        for later, belief in pairwise(reversed(steps)):
+            going_on = belief[: len(later)]
+            surprise = going_on.dot(self.transition)
+            np.divide(later, surprise, out=surprise)
+            moves += going_on.T.dot(surprise)
+            going_on *= surprise.dot(backwards)
+        emitted = self._sum_by_symbol(seen, beliefs)
+        return np.vstack([steps[0].sum(axis=0), moves * self.transition, emitted])
+
+    def _forward(self, steps: list[np.ndarray]) -> None:
+        """Turn each step's emission probabilities into weights of the states given the prefix.
+
+        Those of a sequence's last step add up to one.
+        """
+        period, summing = self._scaling_period(), np.ones_like(self.transition)
+        expected = self.start
+        for time, (belief, later) in enumerate(pairwise([*steps, ()]), 1):
+            belief *= expected
+            scaled = belief[len(later) :] if time % period else belief
+            if len(scaled):
+                scaled /= scaled.dot(summing)
+            expected = belief[: len(later)].dot(self.transition)
+
+    def _scaling_period(self) -> int:
+        """How many steps are safe from underflow, even if each has the least likely symbol."""
+        digits = -np.log10(max(self.emission.min(), 10.0**-_UNSCALED_DIGITS))
+        return max(int(_UNSCALED_DIGITS / max(digits, _UNSCALED_DIGITS / _UNSCALED_STEPS)), 1)
+
+    def _sum_by_symbol(self, symbols: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+        # Seen as one complex number, two states are added in one go.
+        cells = beliefs if len(self.start) % 2 else beliefs.view(complex)
+        sums = np.zeros((cells.shape[1], len(self.emission)), cells.dtype)
+        for done in range(0, len(symbols), _BELIEFS_AT_ONCE):
+            part = slice(done, done + _BELIEFS_AT_ONCE)
+            for total, column in zip(sums, cells[part].T):
+                np.add.at(total, symbols[part], column)
+        return sums.T.copy().view(float)
+
+
+def _running(sizes: np.ndarray) -> list[int]:
+    """How many sequences have a symbol at each time. Those are always the longest ones."""
+    return (len(sizes) - np.cumsum(np.bincount(sizes))[:-1]).tolist()

@@ -31,7 +31,7 @@ from callsift.llm.batches import (
     whole_text,
 )
 from callsift.llm.hmm import HiddenMarkovModel
-from callsift.llm.words import Words, hash_strings
+from callsift.llm.spans import hash_spans, suffix_starts, word_spans
 from callsift.session import ship_code
 from callsift.sources.scratch import materialize, scratch_scope
 
@@ -41,9 +41,12 @@ ENDING_LETTERS, ENDING_CLASSES = 3, 1024
 TRAINING_WINDOW = 1024
 
 # A recursion loops once per token of its longest text, so it pays to give it many texts at a time.
-_TRAINING_TOKENS = 2**19
+_TRAINING_TOKENS = 2**20
 _SCORING_BYTES = 6 * 2**20
 
+# A task adds up this many word counts before it hands them on, as Spark's cost is by the row.
+_PENDING_COUNTS = 2**20
+
 
 @dataclass(frozen=True)
 class CommonWords:
@@ -54,11 +57,11 @@ class CommonWords:
     n_symbols: int
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count, or 0 if it is not a common word."""
+        """The symbol of each distinct word, and its count, or 0 if it is not a common word."""
         ranks = self.words.get_indexer(tokens.words)
         is_symbol = (ranks >= 0) & (ranks < self.n_symbols)
         symbols = np.where(is_symbol, ENDING_CLASSES + ranks, tokens.endings).astype(np.int32)
-        return symbols[tokens.codes], np.append(self.counts, 0)[ranks][tokens.codes]
+        return symbols, np.append(self.counts, 0)[ranks]
 
 
 @dataclass(frozen=True)
@@ -159,13 +162,21 @@ def _commonest(vocabulary: DataFrame, n: int) -> pa.Table:
 
 
 def _encode(texts: DataFrame, common: CommonWords) -> DataFrame:
-    shared = share(texts, common)
+    """Each text's ``symbols`` as one binary value, which Spark copies without looking inside."""
+    shared, kind = share(texts, common), _symbol_type(ENDING_CLASSES + common.n_symbols)
 
     def encode(batch: pa.Array) -> pa.Array:
         tokens = _Tokens.of(batch)
-        return as_lists(shared.value.look_up(tokens)[0], tokens.sizes)
+        symbols = shared.value.look_up(tokens)[0].astype(kind)[tokens.codes]
+        bounds = (offsets(tokens.sizes) * kind.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(symbols)]
+        return pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+
+    return texts.select(per_text(encode, "text", "binary").alias("symbols"))
 
-    return texts.select(per_text(encode, "text", "array<int>").alias("symbols"))
+
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype("<u2" if n_symbols <= 2**16 else "<u4")
 
 
 def _expected_counts(sequences: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray:
@@ -173,12 +184,14 @@ def _expected_counts(sequences: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray
     shared = share(sequences, hmm)
     states = [f"state_{i}" for i in range(len(hmm.start))]
     shape = (1 + len(states) + len(hmm.emission), len(states))
+    kind = _symbol_type(len(hmm.emission))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            symbols = batch["symbols"].flatten().to_numpy()
-            sizes = _window_sizes(batch["symbols"].value_lengths().to_numpy())
+            packed = batch["symbols"]
+            symbols = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind)
+            sizes = _window_sizes(pc.binary_length(packed).to_numpy() // kind.itemsize)
             bounds = offsets(sizes)
             for run in slices(sizes, _TRAINING_TOKENS):
                 part = symbols[bounds[run.start] : bounds[run.stop]]
@@ -203,12 +216,33 @@ def _window_sizes(sizes: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, n_pending = [], 0
     for batch in batches:
         for rows in text_slices(batch["text"]):
             tokens = _Tokens.of(batch["text"][rows])
-            counts = np.bincount(tokens.codes)
-            found = {"word": tokens.words, "ending": tokens.endings, "count": counts}
-            yield pa.record_batch(found).filter(counts > 0)
+            pending.append((tokens.words, tokens.endings, np.bincount(tokens.codes)))
+            n_pending += len(tokens.words)
+            if n_pending >= _PENDING_COUNTS:
+                yield _add_up(pending)
+                pending, n_pending = [], 0
+    if pending:
+        yield _add_up(pending)
+
+
+def _add_up(counted: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    words, endings, counts = map(np.concatenate, zip(*counted))
+    codes, examples = _number(words)
+    totals = np.zeros(len(examples), np.int64)
+    np.add.at(totals, codes, counts)
+    return pa.record_batch({"word": words[examples], "ending": endings[examples], "count": totals})
+
+
+def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each value that equal ones share, and for each code a place where it stands."""
+    codes, distinct = pd.factorize(values, size_hint=len(values) // 3)
+    examples = np.empty(len(distinct), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return codes, examples
 
 
 def _score_common(
@@ -219,18 +253,19 @@ def _score_common(
     symbols, counts = common.look_up(tokens)
 
     def per_document(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets(tokens.sizes)[:-1])
+        return np.add.reduceat(values[tokens.codes], offsets(tokens.sizes)[:-1])
 
     log_counts = np.log10(counts + 1)
     within_class = log_counts - np.log10(class_sizes).take(symbols, mode="clip")
     within_classes = per_document(np.where(symbols < ENDING_CLASSES, within_class, 0))
     n_known = per_document(np.sign(counts))
+    rare = tokens.codes[(counts == 0)[tokens.codes]]
     return as_struct(
         n_tokens=tokens.sizes,
         n_known=n_known,
         log_counts=per_document(log_counts),
-        score=hmm.log10_likelihoods(symbols, tokens.sizes) + within_classes,
-        rare=as_lists(tokens.words[tokens.codes[counts == 0]], tokens.sizes - n_known),
+        score=hmm.log10_likelihoods(symbols[tokens.codes], tokens.sizes) + within_classes,
+        rare=as_lists(tokens.words[rare], tokens.sizes - n_known),
     )
 
 
@@ -245,11 +280,17 @@ class _Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
-        found = Words.of(pc.ascii_lower(texts))
-        # The end token is spelled with a space, which no word can hold.
-        spellings = pa.concat_arrays([found.vocabulary, pa.array([" "], found.vocabulary.type)])
-        endings = pc.utf8_slice_codeunits(spellings, -ENDING_LETTERS).dictionary_encode()
-        classes = (hash_strings(endings.dictionary) % ENDING_CLASSES).view(np.int64)
-        codes = np.insert(found.codes, np.cumsum(found.sizes), len(found.vocabulary))
-        hashes = hash_strings(spellings).view(np.int64)
-        return cls(hashes, classes[endings.indices.to_numpy()], codes, found.sizes + 1)
+        # Each text gets one more word, which is then respelled as a space. No other can hold one.
+        mark, nothing = pa.scalar(" . ", texts.type), pa.scalar("", texts.type)
+        marked = pc.binary_join_element_wise(pc.ascii_lower(texts), mark, nothing)
+        bounds = offsets(pc.binary_length(marked).to_numpy())
+        data = np.frombuffer(marked.buffers()[2], np.uint8, bounds[-1]).copy()
+        starts, ends = word_spans(data)
+        data[bounds[1:] - 2] = ord(" ")
+        sizes = np.diff(np.searchsorted(starts, bounds))
+
+        hashes = hash_spans(data, starts, ends).view(np.int64)
+        codes, examples = _number(hashes)
+        starts, ends = starts[examples], ends[examples]
+        endings = hash_spans(data, suffix_starts(data, starts, ends, ENDING_LETTERS), ends)
+        return cls(hashes[examples], (endings % ENDING_CLASSES).view(np.int64), codes, sizes)

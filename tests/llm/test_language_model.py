@@ -4,9 +4,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from callsift.llm import queries
+from callsift.llm import language_model, queries
 from callsift.llm.hmm import HiddenMarkovModel
 from callsift.llm.language_model import fit_language_model
 from tests.llm.support import made_up_words
@@ -42,6 +46,55 @@ def test_expected_counts_weigh_all_paths(hmm):
     assert hmm.expected_counts(SYMBOLS, SIZES) == pytest.approx(expected)
 
 
+def test_a_state_that_is_never_reached_changes_no_count(hmm):
+    transition = np.vstack([np.pad(hmm.transition, [(0, 0), (0, 1)]), np.full(4, 0.25)])
+    emission = np.column_stack([hmm.emission, np.full(4, 0.25)])
+    wider = HiddenMarkovModel(np.append(hmm.start, 0), transition + 1e-30, emission)
+    counts = np.delete(wider.expected_counts(SYMBOLS, SIZES), 4, axis=0)
+    assert counts == pytest.approx(np.pad(hmm.expected_counts(SYMBOLS, SIZES), [(0, 0), (0, 1)]))
+
+
+@pytest.mark.parametrize("rarity", [1e-3, 1e-40, 1e-250])
+def test_long_runs_of_an_unlikely_symbol_do_not_underflow(hmm, rarity):
+    model = HiddenMarkovModel(hmm.start, hmm.transition, np.tile([[rarity], [1 - rarity]], 3))
+    sizes = np.array([33, 700, 1, 64])
+    symbols = np.zeros(sizes.sum(), int)
+    assert model.log10_likelihoods(symbols, sizes) == pytest.approx(sizes * math.log10(rarity))
+    totals = model.expected_counts(symbols, sizes).sum(axis=1)
+    assert [totals[0], totals[1:4].sum(), *totals[4:]] == pytest.approx([4, 794, 798, 0])
+
+
+def counted(*batches):
+    found = language_model._count_words(pa.record_batch({"text": texts}) for texts in batches)
+    rows = [row for batch in found for row in batch.to_pylist()]
+    return sorted((row["word"] % 2**64, row["ending"], row["count"]) for row in rows)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.text("aB.é語😀 \t\r\x08\x0e\xa0") | st.text(), min_size=1, max_size=6))
+def test_words_and_endings_are_known_by_their_xxh3_hashes(texts):
+    texts = [*texts, " ".join("Abcdefghijklmnopqrst"[:size] for size in range(21))]
+    words = Counter(word for text in texts for word in [*text.encode().lower().split(), b" "])
+    digest = xxhash.xxh3_64_intdigest
+    assert counted(texts) == sorted(
+        (digest(word), digest(word.decode()[-3:].encode()) % 1024, n) for word, n in words.items()
+    )
+
+
+def test_a_task_hands_on_each_word_once_without_a_call_per_word(monkeypatch):
+    monkeypatch.delattr(xxhash, "xxh3_64_intdigest")
+    texts = [" ".join(made_up_words(100, 0))]
+    assert [count for _, _, count in counted(texts, texts, texts)] == [3] * 101
+    monkeypatch.setattr(language_model, "_PENDING_COUNTS", 150)
+    assert [count for _, _, count in counted(texts, texts, texts)] == [1, 2] * 101
+
+
+def test_more_symbols_than_two_bytes_can_number(frame):
+    texts = frame("text string", [(" ".join(map(str, range(70_000))),)] * 2)
+    emission = fit_language_model(texts, 1, 1, word_symbols=2**17).hmm.emission
+    assert emission[1024:, 0] == pytest.approx(np.full(70_001, 1 / 70_001), rel=1e-3)
+
+
 def test_odd_rows_score_alike_however_the_work_is_divided(frame):
     words = made_up_words(40, 0)
     training = [(" ".join(words[: 5 + n] * 2),) for n in range(35)] + [(None,), ("x y " * 1500,)]
