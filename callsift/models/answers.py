@@ -22,6 +22,11 @@ def request_digest(request: Column, model: Model) -> Column:
     return F.sha2(F.concat(asked, F.to_json(request)), 256)
 
 
+def join_key(digest: Column) -> Column:
+    """A digest's first 128 bits, which tell requests apart at a quarter of its written size."""
+    return F.unhex(F.substring(digest, 1, 32))
+
+
 @dataclass(frozen=True)
 class AnswerStore:
     """Each ``reply`` by ``digest``, with the number of the ``run`` that got it.
@@ -40,13 +45,18 @@ class AnswerStore:
         folder.mark(f"_run-{run}")
         return cls(folder, run)
 
-    def read(self) -> DataFrame:
+    def read(self, task: str | None = None) -> DataFrame:
+        """All answers. With a ``task``, those that were added for other tasks are not read."""
         reader = self.folder.spark.read.schema("digest STRING, reply STRING, run INT")
         # Spark takes two reads of one path for the same rows, even if answers came in between.
         parts = [name for name in self.folder.names() if name.startswith("part=")]
+        if task:
+            parts = [name for name in parts if name.partition(".")[2] in ("", task)]
         return reader.parquet(*((self.folder / name).path for name in parts))
 
-    def add(self, answers: DataFrame) -> None:
+    def add(self, answers: DataFrame, task: str | None = None) -> None:
         """Store ``digest`` and ``reply`` of all ``answers``, or of none."""
         stamped = answers.select("digest", "reply", F.lit(self.run).alias("run"))
-        self.folder.publish(f"part={uuid.uuid4()}", stamped)
+        part = f"part={uuid.uuid4()}" + (f".{task}" if task else "")
+        # Spark's default codec cannot shrink hexadecimal digests at all.
+        self.folder.publish(part, stamped, codec="zstd")

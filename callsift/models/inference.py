@@ -3,13 +3,14 @@
 If the rows already have the column that one of the last three adds, only its nulls are asked about.
 Those three send each distinct request once, and none that the given ``answers`` already settle.
 They also add the run that got the answer, in a column whose name ends in ``_run``.
+The rows are stored once and stay there: only digests, row numbers and replies are shuffled.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,13 +21,13 @@ from callsift.functions import replies, requests
 from callsift.functions.arrays import let
 from callsift.functions.scores import SCORE_PLACES
 from callsift.functions.text import is_long_enough
-from callsift.models.answers import AnswerStore, request_digest
+from callsift.models.answers import AnswerStore, join_key, request_digest
 from callsift.models.client import Model, Request
-from callsift.operators.columns import compute_once
 from callsift.operators.language import LanguageDetector, needs_translation
 from callsift.operators.taxonomy import Taxonomy
 from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
+from callsift.sources.numbered import ROW_NUMBER, join_by_number, store_numbered
 from callsift.sources.scratch import materialize, scratch_folder, scratch_scope
 
 ANSWER_COLUMNS = ("translated_transcript", "sentiment", "primary_topic", "secondary_topic")
@@ -100,9 +101,9 @@ def translate(rows: DataFrame, model: Model, answers: AnswerStore | None = None)
     """Add ``translated_transcript``; null if the model failed. English is never sent."""
     request = requests.translation_request(F.when(needs_translation(), F.col("transcript")))
     answer = replies.json_text(F.col("reply"), replies.COMPLETION_PATH)
-    english = F.when(needs_translation(), answer).otherwise(F.col("transcript"))
-    settles = answer.isNotNull()
-    return _fill(rows, "translated_transcript", request, model, answers, english, settles)
+    english = F.when(needs_translation(), F.col("_answer")).otherwise(F.col("transcript"))
+    question = _Question("complete", request, answer, answer.isNotNull())
+    return _fill(rows, "translated_transcript", english, question, model, answers)
 
 
 def score_sentiment(
@@ -114,7 +115,8 @@ def score_sentiment(
     """Add the four-place ``sentiment``; null unless the model gave a number from -1 to 1."""
     score = replies.score_in_range(F.col("reply"), SCORE_PLACES).cast("double")
     request = requests.sentiment_request(F.col(text))
-    return _fill(rows, "sentiment", request, model, answers, score, score.isNotNull())
+    question = _Question("sentiment", request, score, score.isNotNull())
+    return _fill(rows, "sentiment", F.col("_answer"), question, model, answers)
 
 
 def classify(
@@ -130,11 +132,12 @@ def classify(
     offered = F.when(F.array_size(candidates) > 0, F.col(text))
     request = requests.classifier_request(offered, candidates, task_description)
     named = replies.json_text(F.col("reply"), replies.LABEL_PATH)
-    label = let(named, lambda label: replies.offered_label(label, candidates))
+    label = replies.offered_label(F.col("_answer"), candidates)
     # That no label fits is an answer too, whereas an invented label is worth asking again.
     is_offered = let(named, lambda label: replies.offered_label(label, F.col("labels")).isNotNull())
     settles = replies.is_json(F.col("reply")) & (named.isNull() | is_offered)
-    return _fill(rows, name, request, model, answers, label, settles, labels=candidates)
+    question = _Question("classify", request, named, settles, {"labels": candidates})
+    return _fill(rows, name, label, question, model, answers)
 
 
 @dataclass(frozen=True)
@@ -174,10 +177,11 @@ class ModelEnricher:
 
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """Ask for just the answers that calls of known language do not have yet."""
-        rows = translate(materialize(rows, "calls"), self.model, self.answers)
+        rows = translate(store_numbered(rows), self.model, self.answers)
         rows = score_sentiment(rows, self.model, answers=self.answers)
         rows = self._choose(self.taxonomy.offer_topics(rows, "_labels"), "primary_topic")
-        return self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
+        rows = self._choose(self.taxonomy.offer_subtopics(rows, "_labels"), "secondary_topic")
+        return rows.drop(ROW_NUMBER)
 
     def _choose(self, rows: DataFrame, name: str) -> DataFrame:
         labels, task = F.col("_labels"), self.task_description
@@ -211,32 +215,53 @@ def _as_request(fields: dict) -> Request:
     return Request(**{**fields, "text": text, "options": json.loads(fields["options"])})
 
 
+@dataclass(frozen=True)
+class _Question:
+    """Each row's ``request`` for a ``task``, and the ``answer`` that its ``reply`` holds.
+
+    Only a reply that ``settles`` its request is stored. That test may use the ``context`` columns.
+    """
+
+    task: str
+    request: Column
+    answer: Column
+    settles: Column
+    context: dict[str, Column] = field(default_factory=dict)
+
+
 def _fill(
     rows: DataFrame,
     name: str,
-    request: Column,
+    value: Column,
+    question: _Question,
     model: Model,
     answers: AnswerStore | None,
-    value: Column,
-    settles: Column,
-    **context: Column,
 ) -> DataFrame:
-    """Set ``name`` to the ``value`` of each row's stored ``reply``, asking for the missing ones.
-
-    Only a reply that ``settles`` its request is stored. That test may use the ``context`` columns.
-    """
+    """Set ``name`` to the ``value`` of each row's stored ``_answer``, asking for missing ones."""
+    if ROW_NUMBER not in rows.columns:
+        return _fill(store_numbered(rows), name, value, question, model, answers).drop(ROW_NUMBER)
     answers = answers or AnswerStore(scratch_folder(rows.sparkSession, "answers"))
+    request, run = question.request, f"{name}_run"
     if name in rows.columns:
         request, value = F.when(F.col(name).isNull(), request), F.coalesce(name, value)
     digest = request_digest(request, model)
-    fields = {"digest": digest, "request": request, **context}
-    wanted = rows.where(request.isNotNull()).select(*fields.values()).toDF(*fields)
-    missing = wanted.join(answers.read(), "digest", "left_anti").dropDuplicates(["digest"])
-    outcomes = _send(missing, F.col("request"), model, ["digest", *context])
-    answers.add(outcomes.where(settles))
+    keys = rows.where(request.isNotNull()).select(ROW_NUMBER, join_key(digest).alias("key"))
+    wanted = materialize(keys, "wanted")
+
+    def stored() -> DataFrame:
+        return answers.read(question.task).withColumn("key", join_key(F.col("digest")))
+
+    distinct = wanted.groupBy("key").agg(F.min(ROW_NUMBER).alias(ROW_NUMBER))
+    askers = join_by_number(rows, distinct.join(stored(), "key", "left_anti").select(ROW_NUMBER))
+    fields = {"digest": F.unhex(digest), "request": request, **question.context}
+    missing = askers.select(*fields.values()).toDF(*fields)
+    outcomes = _send(missing, F.col("request"), model, ["digest", *question.context])
+    settled = outcomes.where(question.settles).withColumn("digest", F.lower(F.hex("digest")))
+    answers.add(settled, question.task)
     _check_failures(outcomes, model.max_failure_share)
 
-    run = f"{name}_run"
-    stored = answers.read().toDF("_digest", "reply", run)
-    answered = rows.drop(run).withColumn("_digest", digest).join(stored, "_digest", "left")
-    return compute_once(answered, **{name: value}).drop("_digest", "reply")
+    found = wanted.join(stored(), "key").select(
+        ROW_NUMBER, question.answer.alias("_answer"), F.col("run").alias(run)
+    )
+    answered = join_by_number(rows.drop(run), found, "left").withColumn("_answer", value)
+    return answered.drop(name).withColumn(name, F.col("_answer")).drop("_answer")

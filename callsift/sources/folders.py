@@ -64,7 +64,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in files.listStatus(path)]
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, codec: str | None = None
+    ) -> None:
         """Write ``rows`` as the new Parquet subfolder ``name``, which appears whole or not at all.
 
         ``partition_by`` may name an integer column. Without rows, its partition -1 gets an empty
@@ -73,7 +75,7 @@ class Folder:
         Like Spark's streaming checkpoints, this relies on the file system's atomic rename.
         """
         draft = self.fresh("_draft")
-        rows.write.parquet(draft.path, partitionBy=partition_by)
+        rows.write.parquet(draft.path, partitionBy=partition_by, compression=codec)
         if partition_by and not any("=" in written for written in draft.names()):
             rows.drop(partition_by).limit(0).write.parquet((draft / f"{partition_by}=-1").path)
         files, target = (self / name).hadoop()

@@ -2,15 +2,18 @@
 
 import io
 import json
+import re
 import threading
 import urllib.request
 from collections import Counter
+from contextlib import redirect_stdout
 from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import AccumulatorParam, TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from callsift.functions.requests import CLASSIFICATION_TASK
@@ -23,6 +26,7 @@ from callsift.models.pieces import cut, pack
 from callsift.plans.flows import enrich_resumably, retry_failed
 from callsift.queries import models as queries
 from callsift.queries.definitions import Definitions
+from callsift.sources import numbered
 from callsift.sources.dataset import Dataset
 from callsift.streaming.enrichment import IncrementalEnrichment
 from tests.samples import call
@@ -61,6 +65,27 @@ def sent(log):
     return [request for _, batch in log.value for request in batch]
 
 
+TEXT_COLUMNS = {"transcript", "translated_transcript", "request"}
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """The columns that writes shuffle by key, when no table is small enough to be broadcast."""
+    names, begin = set(), DataFrameWriter.__init__
+
+    def note(writer, rows):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        for listed in re.findall(r"Exchange\nInput (.*)\nArguments: hash", plan.getvalue()):
+            names.update(re.findall(r"(\w+)#", listed))
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield names
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_only_failures_are_retried_and_only_so_often():
     model = offline.shouting_model()
     requests = [Request("complete", text) for text in ("ab", "x", "x", "")]
@@ -199,6 +224,37 @@ def test_answers_outlast_an_outage_and_serve_only_their_model(spark, frame, word
     assert run(replace(sound, name="another"))[0].total() == 6
 
 
+def test_resuming_shuffles_no_call(frame, word_lists, database, shuffled):
+    model = offline.word_list_model(word_lists)
+    for texts in (["colis perdu"], ["colis perdu", "the bad device"] * 2):
+        calls = frame("transcript STRING", [(text,) for text in texts])
+        stored = enrich_resumably(calls, word_lists, model, AnswerStore.of(database), database)
+    assert bag(stored, "secondary_topic", "topic_run") == {("Lost", 1): 2, ("N/A", 2): 2}
+    assert shuffled and not shuffled & TEXT_COLUMNS
+
+
+def test_a_task_reads_its_own_answers_and_those_filed_under_none(frame, database):
+    answers = AnswerStore.of(database)
+    for digest, task in (("a", "complete"), ("b", "sentiment"), ("c", None)):
+        answers.add(frame("digest STRING, reply STRING", [(digest, "0")]), task)
+    assert set(bag(answers.read("sentiment"), "digest")) == {("b",), ("c",)}
+    assert answers.read().count() == 3
+
+
+def test_large_tables_get_more_buckets_and_leave_no_database(spark, monkeypatch):
+    monkeypatch.setattr(numbered, "BUCKETS_PER_CORE", 1)
+    monkeypatch.setattr(numbered, "MAX_FILES_PER_TASK", 2)
+    monkeypatch.setattr(numbered, "MAX_BUCKET_BYTES", 2000)
+    cores, databases = spark.sparkContext.defaultParallelism, bag(spark.sql("SHOW DATABASES"))
+    texts = spark.range(100 * cores).selectExpr("id", "sha2(string(id), 256) AS text")
+    rows = numbered.store_numbered(texts)
+    found = rows.where("id % 2 = 0").select(numbered.ROW_NUMBER, F.col("text").alias("echo"))
+    joined = numbered.join_by_number(rows, found, "left")
+    assert joined.rdd.getNumPartitions() > cores
+    assert bag(joined, F.col("text") == F.col("echo")) == {(True,): 50 * cores, (None,): 50 * cores}
+    assert bag(spark.sql("SHOW DATABASES")) == databases
+
+
 def test_a_stream_drops_failed_translations_for_good(spark, tmp_path, word_lists, database):
     model, log = watched(spark, offline.word_list_model(word_lists, faulty=True))
     land(tmp_path, "call_transcripts", [call(1, "colis perdu"), call(2, "die colis".ljust(50))])
