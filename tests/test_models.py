@@ -439,3 +439,15 @@ def test_model_topics_and_summaries_cover_the_calls(spark, awkward_folder):
     summaries = queries.summarize_with_model(spark, awkward_folder).where("answer IS NOT NULL")
     volumes = run_sql(awkward_folder, Definitions().sql("volume_by_topic"))
     assert_same_table(summaries.select("primary_topic", "n_calls"), volumes.select([0, 1]))
+
+
+def test_a_retry_shuffles_no_call(frame, word_lists, database, shuffled):
+    schema = (
+        "transcript STRING, original_language STRING, translated_transcript STRING, "
+        "sentiment DOUBLE, primary_topic STRING, secondary_topic STRING"
+    )
+    database.replace("processed", frame(schema, [("colis perdu", "fr")] * 2))
+    enricher = inference.ModelEnricher.from_dataset(word_lists, offline.word_list_model(word_lists))
+    retried = retry_failed(enricher, database, "processed")
+    assert bag(retried) == {("colis perdu", "fr", "parcel lost", 0.0, "Shipping", "Lost"): 2}
+    assert shuffled and not shuffled & TEXT_COLUMNS
