@@ -29,8 +29,8 @@ from callsift.queries.definitions import Definitions
 from callsift.sources import numbered
 from callsift.sources.dataset import Dataset
 from callsift.streaming.enrichment import IncrementalEnrichment
-from tests.samples import call
-from tests.support import assert_same_table, bag, by_key, land, run_sql, words_of
+from tests.samples import WORD_LISTS, call
+from tests.support import assert_same_table, bag, by_key, land, run_sql, words_of, write_dataset
 
 
 def model_of(answer, **limits):
@@ -451,3 +451,14 @@ def test_a_retry_shuffles_no_call(frame, word_lists, database, shuffled):
     retried = retry_failed(enricher, database, "processed")
     assert bag(retried) == {("colis perdu", "fr", "parcel lost", 0.0, "Shipping", "Lost"): 2}
     assert shuffled and not shuffled & TEXT_COLUMNS
+
+
+def test_prompting_a_chat_model_shuffles_no_call(spark, one_call_folder, shuffled):
+    enriched = queries.enrich_with_hosted_models(spark, one_call_folder)
+    assert bag(enriched, "translated_transcript", "secondary_topic") == {("parcel lost", "Lost"): 1}
+    assert shuffled and not shuffled & TEXT_COLUMNS
+
+
+@pytest.fixture
+def one_call_folder(spark, tmp_path):
+    return write_dataset(tmp_path, WORD_LISTS | {"call_transcripts": [call(1, "colis perdu")]})
