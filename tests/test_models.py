@@ -462,3 +462,11 @@ def test_prompting_a_chat_model_shuffles_no_call(spark, one_call_folder, shuffle
 @pytest.fixture
 def one_call_folder(spark, tmp_path):
     return write_dataset(tmp_path, WORD_LISTS | {"call_transcripts": [call(1, "colis perdu")]})
+
+
+def test_enriching_with_a_client_shuffles_no_call(spark, one_call_folder, shuffled):
+    enriched = queries.enrich_with_client(spark, one_call_folder)
+    assert bag(enriched) == {
+        (1, "colis perdu", "unknown", "parcel lost", 0.0, "Shipping", "Lost"): 1
+    }
+    assert shuffled and not shuffled & TEXT_COLUMNS
