@@ -470,3 +470,9 @@ def test_enriching_with_a_client_shuffles_no_call(spark, one_call_folder, shuffl
         (1, "colis perdu", "unknown", "parcel lost", 0.0, "Shipping", "Lost"): 1
     }
     assert shuffled and not shuffled & TEXT_COLUMNS
+
+
+def test_enriching_a_stream_shuffles_no_call(spark, one_call_folder, shuffled):
+    enriched = queries.enrich_incremental_with_client(spark, one_call_folder)
+    assert bag(enriched, "source_transcript", "secondary_topic") == {("colis perdu", "Lost"): 1}
+    assert shuffled and not shuffled & TEXT_COLUMNS
