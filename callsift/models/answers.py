@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,12 @@ from callsift.sources.folders import Folder
 
 ANSWER_TABLE = "model_answers"
 
+# So many hashed keys take about 32 MB when they are broadcast.
+MAX_BROADCAST_KEYS = 500_000
+
+# Broadcasting the keys pays off once the store holds this many times as many answers.
+ANSWERS_PER_BROADCAST_KEY = 4
+
 
 def request_digest(request: Column, model: Model) -> Column:
     """What an answer is filed under: the whole request, and the model's name and options."""
@@ -54,6 +61,23 @@ class AnswerStore:
             parts = [name for name in parts if name.partition(".")[2] in ("", task)]
         return reader.parquet(*((self.folder / name).path for name in parts))
 
+    def reader_for(self, wanted: DataFrame, task: str) -> Callable[[], DataFrame]:
+        """A function that reads, by :func:`join_key`, the answers that ``wanted`` may join.
+
+        A retry or a micro-batch needs few of all the answers ever stored. The others are then
+        dropped where they are read, before any shuffle. ``wanted`` is a stored table of ``key``.
+        """
+
+        def keyed() -> DataFrame:
+            return self.read(task).withColumn("key", join_key(F.col("digest")))
+
+        n_keys = wanted.count()
+        if n_keys > MAX_BROADCAST_KEYS or keyed().count() <= ANSWERS_PER_BROADCAST_KEY * n_keys:
+            return keyed
+        hashed = F.xxhash64("key")
+        listed = F.broadcast(wanted.select(hashed.alias("_listed")))
+        return lambda: keyed().join(listed, hashed == F.col("_listed"), "left_semi")
+
     def add(self, answers: DataFrame, task: str | None = None) -> None:
         """Store ``digest`` and ``reply`` of all ``answers``, or of none."""
         stamped = answers.select("digest", "reply", F.lit(self.run).alias("run"))

@@ -247,9 +247,7 @@ def _fill(
     digest = request_digest(request, model)
     keys = rows.where(request.isNotNull()).select(ROW_NUMBER, join_key(digest).alias("key"))
     wanted = materialize(keys, "wanted")
-
-    def stored() -> DataFrame:
-        return answers.read(question.task).withColumn("key", join_key(F.col("digest")))
+    stored = answers.reader_for(wanted, question.task)
 
     distinct = wanted.groupBy("key").agg(F.min(ROW_NUMBER).alias(ROW_NUMBER))
     askers = join_by_number(rows, distinct.join(stored(), "key", "left_anti").select(ROW_NUMBER))

@@ -476,3 +476,42 @@ def test_enriching_a_stream_shuffles_no_call(spark, one_call_folder, shuffled):
     enriched = queries.enrich_incremental_with_client(spark, one_call_folder)
     assert bag(enriched, "source_transcript", "secondary_topic") == {("colis perdu", "Lost"): 1}
     assert shuffled and not shuffled & TEXT_COLUMNS
+
+
+@pytest.fixture
+def joined_answers(spark, monkeypatch):
+    """How many stored answers went into each join to the requests."""
+    kind = type(spark.range(0))
+    counts, join = [], kind.join
+
+    def note(rows, other, *args, **kwargs):
+        if "reply" in other.columns:
+            counts.append(other.count())
+        return join(rows, other, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "join", note)
+    return counts
+
+
+@pytest.fixture
+def long_history(spark, database):
+    """A store with many answers that no call asks for."""
+    answers = AnswerStore.of(database)
+    answers.add(spark.range(100).selectExpr("sha2(string(id), 256) AS digest", "'0' AS reply"))
+    return answers
+
+
+def test_a_retry_joins_only_the_answers_that_it_needs(
+    spark, frame, word_lists, database, long_history, joined_answers
+):
+    model, log = watched(spark, offline.word_list_model(word_lists))
+    calls = frame("transcript STRING, original_language STRING", [("colis perdu", "fr")] * 2)
+    inference.translate(calls, model, long_history)
+    gaps = {name: F.lit(None).cast("string") for name in inference.ANSWER_COLUMNS}
+    gaps["sentiment"] = F.lit(None).cast("double")
+    database.replace("processed", calls.withColumns(gaps))
+    enricher = inference.ModelEnricher.from_dataset(word_lists, model, answers=long_history)
+    retried = retry_failed(enricher, database, "processed")
+    assert bag(retried) == {("colis perdu", "fr", "parcel lost", 0.0, "Shipping", "Lost"): 2}
+    assert len(sent(log)) == 4
+    assert max(joined_answers) == 1
