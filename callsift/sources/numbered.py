@@ -12,19 +12,22 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators.joins import json_bytes
 from callsift.sources.catalog import Database
 from callsift.sources.scratch import scratch_folder
 
 ROW_NUMBER = "_row_number"
 
 BUCKETS_PER_CORE = 2
-MAX_BUCKET_BYTES = 256 * 2**20
+
+# Sizes are uncompressed, as a task holds them. A bucket that did not fit would spill at each join.
+MAX_BUCKET_BYTES = 128 * 2**20
 
 # Each task writes a file per bucket. With more buckets than this, a shuffle first is cheaper.
 MAX_FILES_PER_TASK = 200
 
 # Buckets up to this size are joined from memory, which spares the wide rows a sort.
-MAX_HASHED_BUCKET_BYTES = 8 * 2**20
+MAX_HASHED_BUCKET_BYTES = 32 * 2**20
 
 
 def store_numbered(rows: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def join_by_number(rows: DataFrame, found: DataFrame, how: str = "inner") -> Dat
 
 
 def _store(rows: DataFrame, buckets: int) -> tuple[DataFrame, int]:
-    """The rows as a bucketed table, and its size in bytes."""
+    """The rows as a bucketed table, and its uncompressed size in bytes."""
     spark = rows.sparkSession
     if buckets > MAX_FILES_PER_TASK:
         rows = rows.repartition(buckets, ROW_NUMBER)
@@ -59,6 +62,7 @@ def _store(rows: DataFrame, buckets: int) -> tuple[DataFrame, int]:
         table = database.qualify("numbered")
         writer = rows.write.bucketBy(buckets, ROW_NUMBER)
         writer.saveAsTable(table, "parquet", path=folder.absolute(), compression="zstd")
-        return spark.table(table), folder.size()
+        stored = spark.table(table)
+        return stored, json_bytes(stored)
     finally:
         spark.sql(f"DROP DATABASE {database.name} CASCADE")

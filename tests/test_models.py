@@ -515,3 +515,20 @@ def test_a_retry_joins_only_the_answers_that_it_needs(
     assert bag(retried) == {("colis perdu", "fr", "parcel lost", 0.0, "Shipping", "Lost"): 2}
     assert len(sent(log)) == 4
     assert max(joined_answers) == 1
+
+
+def test_buckets_are_sized_by_what_a_task_holds_in_memory(spark, monkeypatch):
+    limit = 100_000
+    monkeypatch.setattr(numbered, "MAX_BUCKET_BYTES", limit)
+    monkeypatch.setattr(numbered, "MAX_HASHED_BUCKET_BYTES", limit // 4)
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.range(0, 600 * cores, 1, 1).select(F.repeat(F.lit("a"), 1000).alias("text"))
+    rows = numbered.store_numbered(copies)
+    joined = numbered.join_by_number(rows, rows.withColumnRenamed("text", "echo"), "left")
+    buckets = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("echo")))
+    sizes = [size for _, size in buckets.collect()]
+    assert sum(sizes) == 600_000 * cores
+    assert max(sizes) < 1.5 * limit
+    with redirect_stdout(io.StringIO()) as plan:
+        joined.explain()
+    assert "ShuffledHashJoin" not in plan.getvalue()
