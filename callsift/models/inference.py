@@ -27,6 +27,7 @@ from callsift.operators.language import LanguageDetector, needs_translation
 from callsift.operators.taxonomy import Taxonomy
 from callsift.session import ship_code, side_by_side
 from callsift.sources.dataset import Dataset
+from callsift.sources.folders import text_codec
 from callsift.sources.numbered import ROW_NUMBER, join_by_number, store_numbered
 from callsift.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -44,18 +45,21 @@ def run_and_store(
     task. So the rows go in waves of short tasks, and each wave is stored before the next one
     starts. ``work`` is given a wave and the number of tasks in the waves before it.
     """
-    if not model.concurrency:
-        return materialize(work(rows, 0), "answers")
     spark = rows.sparkSession
+    codec = text_codec(spark)
+    if not model.concurrency:
+        return materialize(work(rows, 0), "answers", codec)
     answers = scratch_folder(spark, "answers").path
     with scratch_scope(spark):
         questions = scratch_folder(spark, "questions").path
-        rows.write.option("maxRecordsPerFile", model.rows_per_task).parquet(questions)
+        writer = rows.write.option("maxRecordsPerFile", model.rows_per_task)
+        writer.parquet(questions, compression=codec)
         reader = spark.read.schema(rows.schema)
         files = [unquote(uri) for uri in reader.parquet(questions).inputFiles()]
         for done in range(0, len(files), model.concurrency):
             wave = reader.parquet(*files[done : done + model.concurrency])
-            work(wave.repartition(model.concurrency), done).write.mode("append").parquet(answers)
+            answered = work(wave.repartition(model.concurrency), done)
+            answered.write.parquet(answers, "append", compression=codec)
     return spark.read.parquet(answers)
 
 

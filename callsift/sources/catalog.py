@@ -18,7 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.operators.ranking import latest
-from callsift.sources.folders import Folder
+from callsift.sources.folders import Folder, text_codec
 from callsift.sources.scratch import scratch_folder
 
 _VERSION = re.compile(r"v\d{6}-[0-9a-f]{32}")
@@ -136,7 +136,7 @@ class Database:
         if is_listed:
             self._check_external(table)
         folder = self._next_version(table)
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, compression=text_codec(self.spark))
         folder.mark(_COMPLETE)
         if is_listed and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET {location(folder.path)}")

@@ -7,6 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
+
+def text_codec(spark: SparkSession) -> str:
+    """The Parquet codec that the user chose, or else one that packs text better than Spark's."""
+    return spark.conf.get(CODEC_SETTING, None) or "zstd"
+
 
 @dataclass(frozen=True)
 class Folder:

@@ -78,14 +78,14 @@ class ScratchSteps:
             self._removers.pop(0)()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from there.
 
     This cuts the lineage, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

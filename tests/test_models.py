@@ -28,6 +28,7 @@ from callsift.queries import models as queries
 from callsift.queries.definitions import Definitions
 from callsift.sources import numbered
 from callsift.sources.dataset import Dataset
+from callsift.sources.folders import CODEC_SETTING
 from callsift.streaming.enrichment import IncrementalEnrichment
 from tests.samples import WORD_LISTS, call
 from tests.support import assert_same_table, bag, by_key, land, run_sql, words_of, write_dataset
@@ -532,3 +533,22 @@ def test_buckets_are_sized_by_what_a_task_holds_in_memory(spark, monkeypatch):
     with redirect_stdout(io.StringIO()) as plan:
         joined.explain()
     assert "ShuffledHashJoin" not in plan.getvalue()
+
+
+def codecs(stored):
+    return {name.split(".")[-2] for name in stored.inputFiles()}
+
+
+def test_replies_and_processed_calls_are_stored_compactly(spark, frame, one_call_folder):
+    assert codecs(queries.enrich_with_client(spark, one_call_folder)) == {"zstd"}
+    texts = frame("text STRING", [("a",)])
+    for model in (ECHO, replace(ECHO, concurrency=1)):
+        assert codecs(inference.complete(texts, F.col("text"), model)) == {"zstd"}
+
+
+def test_a_table_keeps_the_codec_that_the_user_chose(spark, database):
+    spark.conf.set(CODEC_SETTING, "snappy")
+    try:
+        assert codecs(database.replace("processed", spark.range(1))) == {"snappy"}
+    finally:
+        spark.conf.unset(CODEC_SETTING)
