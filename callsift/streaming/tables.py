@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.joins import within_range_of
 from callsift.sources.catalog import Database, location
-from callsift.sources.folders import Folder
+from callsift.sources.folders import Folder, text_codec
 from callsift.sources.scratch import materialize
 
 # The id under which a table's starting contents are stored, ahead of the stream's first batch.
@@ -133,7 +133,8 @@ class AppendTable:
         if self.ranged_by:
             rows = rows.withColumn("key_range", key_range(self.ranged_by))
             rows = rows.sortWithinPartitions("key_range", self.ranged_by)
-        self.folder.publish(f"batch_id={batch_id}", rows, "key_range" if self.ranged_by else None)
+        level = "key_range" if self.ranged_by else None
+        self.folder.publish(f"batch_id={batch_id}", rows, level, text_codec(self._spark))
         self._list(batch_id)
 
     def _ranges_in(self, batch_id: int) -> list[int]:

@@ -552,3 +552,17 @@ def test_a_table_keeps_the_codec_that_the_user_chose(spark, database):
         assert codecs(database.replace("processed", spark.range(1))) == {"snappy"}
     finally:
         spark.conf.unset(CODEC_SETTING)
+
+
+def test_a_micro_batch_is_stored_compactly_and_joins_no_history(
+    spark, one_call_folder, word_lists, database, long_history, joined_answers
+):
+    model = offline.word_list_model(word_lists)
+    enricher = inference.ModelEnricher.from_dataset(word_lists, model, answers=long_history)
+    calls = Dataset(spark, one_call_folder).stream("call_transcripts")
+    job = IncrementalEnrichment(calls, lambda: enricher, database)
+    job.run_once().or_raise()
+    stored = job.target.read()
+    assert bag(stored, "translated_transcript", "secondary_topic") == {("parcel lost", "Lost"): 1}
+    assert codecs(stored) == {"zstd"}
+    assert max(joined_answers) == 1
